@@ -1,15 +1,29 @@
 """Column expressions that state the warehouse's rules for text, time, money and places.
 
 All of them are built from Spark's own functions, so they run in generated JVM code, and none
-depends on the session's time zone.
+depends on the session's time zone. Their arguments are column names or SQL expressions: a formula
+written as SQL reaches the JVM in one call, where each ``Column`` operator takes several.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+
+def named(**columns: Column | str) -> list[Column]:
+    """Name columns or SQL expressions by keyword, for ``select`` and ``agg``."""
+    return [
+        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
+        for name, value in columns.items()
+    ]
+
+
+def quoted(text: str) -> str:
+    """Text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def column(value: ColumnOrName) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(value) if isinstance(value, str) else value
+def one_of(value: str, choices: Iterable[str]) -> str:
+    """SQL condition: the value is one of these texts."""
+    return f"{value} IN ({', '.join(map(quoted, choices))})"

@@ -4,66 +4,62 @@ Money is summed as decimals and divided once, at the end. Rounded figures never
 floating point, so a value that lies exactly between two cents always rounds away from zero.
 """
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feira.functions import ColumnOrName, column
-
 MONEY = "decimal(18,2)"
 SCORE = "decimal(3,2)"
 PERCENT = "decimal(5,2)"
 
 
-def money(amount: ColumnOrName) -> Column:
-    return column(amount).cast(MONEY)
+def money(amount: str) -> Column:
+    return F.expr(f"CAST({amount} AS {MONEY})")
 
 
-def money_or_zero(amount: ColumnOrName) -> Column:
-    return money(F.coalesce(amount, F.lit(0)))
+def money_or_zero(amount: str) -> Column:
+    return money(f"coalesce({amount}, 0)")
 
 
-def money_sum(amount: ColumnOrName) -> Column:
-    return money(F.sum(amount))
+def money_sum(amount: str) -> Column:
+    return money(f"sum({amount})")
 
 
-def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+def ratio(numerator: str, denominator: str) -> Column:
     """Unrounded quotient; null if the denominator is 0."""
-    return F.try_divide(column(numerator).cast("double"), denominator)
+    return F.expr(f"try_divide(CAST({numerator} AS double), {denominator})")
 
 
-def mean(value: ColumnOrName) -> Column:
+def mean(value: str) -> Column:
     """Unrounded mean of the non-null values. ``avg`` would cut a decimal mean at six places."""
-    return ratio(F.sum(value), F.count(value))
+    return ratio(f"sum({value})", f"count({value})")
 
 
-def rounded_ratio(numerator: ColumnOrName, count: ColumnOrName, result: str = MONEY) -> Column:
+def rounded_ratio(numerator: str, count: str, result: str = MONEY) -> Column:
     """Quotient by a count, rounded to the scale of ``result``; null if the count is 0.
 
     The operand types leave Spark's decimal division 20 places, more than any count can use up,
     so the final cast is the only rounding that shows.
     """
-    quotient = F.try_divide(
-        column(numerator).cast("decimal(20,2)"), column(count).cast("decimal(18,0)")
-    )
-    return quotient.cast(result)
+    quotient = f"try_divide(CAST({numerator} AS decimal(20,2)), CAST({count} AS decimal(18,0)))"
+    return F.expr(f"CAST({quotient} AS {result})")
 
 
-def rounded_mean(value: ColumnOrName, result: str = MONEY) -> Column:
-    return rounded_ratio(F.sum(value), F.count(value), result)
+def rounded_mean(value: str, result: str = MONEY) -> Column:
+    return rounded_ratio(f"sum({value})", f"count({value})", result)
 
 
-def percent(part: ColumnOrName, whole: ColumnOrName, result: str = PERCENT) -> Column:
-    return rounded_ratio(column(part) * 100, whole, result)
+def percent(part: str, whole: str, result: str = PERCENT) -> Column:
+    return rounded_ratio(f"100 * ({part})", whole, result)
 
 
-def percent_of_rows(condition: ColumnOrName, result: str = PERCENT) -> Column:
+def percent_of_rows(condition: str) -> Column:
     """Aggregate: the percent of a group's rows that meet the condition."""
-    return percent(F.count_if(condition), F.count("*"), result)
+    return percent(f"count_if({condition})", "count(*)")
 
 
-def percent_of_total(count: ColumnOrName) -> Column:
+def percent_of_total(count: str) -> Column:
     """Each row's share of the column's total, for a result already reduced to a few labels."""
-    return percent(count, F.sum(count).over(Window.partitionBy()))
+    return percent(count, f"sum({count}) OVER ()")
 
 
 def without_leading_zero(number_text: Column) -> Column:

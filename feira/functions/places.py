@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feira.functions import ColumnOrName, column
+from feira.functions import one_of, quoted
 
 # Brazil's five regions and their states, under the names that the warehouse publishes.
 REGIONS = {
@@ -22,49 +22,46 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-COORDINATE = "decimal(11,8)"
+COORDINATE_PLACES = 8
+COORDINATE = f"decimal(11,{COORDINATE_PLACES})"
 COORDINATE_TEXT = r"\A-?\d+(\.\d+)?\z"
 ZIP_LENGTH = 5
-EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = 6371
 
 
-def normal_city(city: ColumnOrName) -> Column:
+def normal_city(city: str) -> Column:
     """Lower case without surrounding white space; accents and inner spaces stay."""
-    return F.btrim(F.lower(city), F.lit(WHITE_SPACE))
+    return F.expr(f"btrim(lower({city}), {quoted(WHITE_SPACE)})")
 
 
-def normal_state(state: ColumnOrName) -> Column:
+def normal_state(state: str) -> Column:
     """Upper case. A padded code stays padded, and so belongs to no region."""
-    return F.upper(state)
+    return F.expr(f"upper({state})")
 
 
-def region(state: ColumnOrName) -> Column:
+def region(state: str) -> Column:
     """The region of a :func:`normal_state`."""
-    state = column(state)
-    matches = (F.when(state.isin(*states), name) for name, states in REGIONS.items())
-    return F.coalesce(*matches, F.lit(UNKNOWN_REGION))
+    cases = (f"WHEN {one_of(state, states)} THEN '{name}'" for name, states in REGIONS.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE '{UNKNOWN_REGION}' END")
 
 
-def padded_zip(zip_prefix: ColumnOrName) -> Column:
-    """Restore lost leading zeros. Longer values stay whole, where ``lpad`` would cut them."""
-    zip_prefix = column(zip_prefix)
-    is_short = F.length(zip_prefix) < ZIP_LENGTH
-    return F.when(is_short, F.lpad(zip_prefix, ZIP_LENGTH, "0")).otherwise(zip_prefix)
+def padded_zip(zip_prefix: str) -> Column:
+    """Restore lost leading zeros; longer values stay whole."""
+    return F.expr(f"lpad({zip_prefix}, greatest({ZIP_LENGTH}, length({zip_prefix})), '0')")
 
 
-def parse_coordinate(text: ColumnOrName) -> Column:
+def parse_coordinate(text: str) -> Column:
     """Plain decimal text rounded to eight places; other text and magnitudes from 1000 are null."""
-    text = column(text)
-    return F.when(text.rlike(COORDINATE_TEXT), text.try_cast(COORDINATE))
+    is_plain = f"{text} RLIKE {quoted(COORDINATE_TEXT)}"
+    return F.expr(f"CASE WHEN {is_plain} THEN try_cast({text} AS {COORDINATE}) END")
 
 
-def great_circle_km(
-    lat_a: ColumnOrName, lng_a: ColumnOrName, lat_b: ColumnOrName, lng_b: ColumnOrName
-) -> Column:
+def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     """Haversine distance between two points given in degrees; null if either is unknown."""
-    lat_a, lng_a, lat_b, lng_b = map(F.radians, (lat_a, lng_a, lat_b, lng_b))
-    north = F.sin((lat_b - lat_a) / 2) ** 2
-    east = F.cos(lat_a) * F.cos(lat_b) * F.sin((lng_b - lng_a) / 2) ** 2
-    haversine = north + east
+    haversine = F.expr(
+        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
+        f" + pow(sin(radians({lng_b} - {lng_a}) / 2), 2)"
+        f" * cos(radians({lat_a})) * cos(radians({lat_b}))"
+    )
     # Floating point can push antipodes just past 1, where the arcsine is undefined.
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))

@@ -5,11 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feira.functions import ColumnOrName, column
+from feira.functions import quoted
 
 TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 SECONDS_PER_DAY = 86_400
-SECONDS_PER_HOUR = 3_600
 
 # Width to which the item star's calendar pads the names of months and days.
 PADDED_NAME_WIDTH = 9
@@ -25,71 +24,65 @@ SEASONS = {
 
 def timestamp(value: datetime) -> Column:
     """A zone-less literal; ``F.lit(datetime)`` would be read in the machine's time zone."""
-    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(' ')}'")
 
 
-def parse_time(text: ColumnOrName) -> Column:
+def parse_time(text: str) -> Column:
     """A real time written exactly ``yyyy-MM-dd HH:mm:ss``; anything else means "missing".
 
     The pattern rejects the looser forms that a cast would accept, and the cast rejects
     impossible values such as 30 February.
     """
-    text = column(text)
-    return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
+    is_well_formed = f"{text} RLIKE {quoted(TIME_TEXT)}"
+    return F.expr(f"CASE WHEN {is_well_formed} THEN try_cast({text} AS timestamp_ntz) END")
 
 
-def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return (column(end) - column(start)).cast("long")
-
-
-def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
+def elapsed_days(start: str, end: str) -> Column:
     """Elapsed time floored to days: 23 hours give 0 and minus one hour gives -1."""
-    return F.floor(elapsed_seconds(start, end) / SECONDS_PER_DAY).cast("int")
+    return F.expr(f"int(floor(bigint({end} - {start}) / {SECONDS_PER_DAY}))")
 
 
-def hour_number(time: ColumnOrName) -> Column:
-    """Hours since 1970, used to cut a long timeline into slices."""
-    return F.floor(elapsed_seconds(timestamp(datetime(1970, 1, 1)), time) / SECONDS_PER_HOUR)
+def elapsed_minutes(start: str, end: str) -> Column:
+    return F.expr(f"double(CAST({end} - {start} AS decimal(20,6))) / 60")
 
 
-def date_number(time: ColumnOrName) -> Column:
+def date_number(time: str) -> Column:
     """The day as the integer ``yyyyMMdd``, which is the item star's date key."""
-    return F.year(time) * 10_000 + F.month(time) * 100 + F.dayofmonth(time)
+    return F.expr(f"year({time}) * 10000 + month({time}) * 100 + day({time})")
 
 
-def month_number(time: ColumnOrName) -> Column:
+def month_number(time: str) -> Column:
     """Months since year 0, so that consecutive months differ by one."""
-    return F.year(time) * 12 + F.month(time) - 1
+    return F.expr(f"year({time}) * 12 + month({time}) - 1")
 
 
-def month_start(number: ColumnOrName) -> Column:
+def month_start(number: str) -> Column:
     """First day of the month with this :func:`month_number`."""
-    number = column(number)
-    return F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1))
+    return F.expr(f"make_date(int({number} DIV 12), {number} % 12 + 1, 1)")
 
 
-def month_name(month: ColumnOrName) -> Column:
+def month_name(month: str) -> Column:
     """English name of month 1 to 12."""
-    return F.date_format(F.make_date(F.lit(2000), month, F.lit(1)), "MMMM")
+    return F.expr(f"date_format(make_date(2000, {month}, 1), 'MMMM')")
 
 
-def day_name(day: ColumnOrName) -> Column:
-    return F.date_format(day, "EEEE")
+def day_name(day: str) -> Column:
+    return F.expr(f"date_format({day}, 'EEEE')")
 
 
 def padded(name: Column) -> Column:
     return F.rpad(name, PADDED_NAME_WIDTH, " ")
 
 
-def weekday_from_sunday(day: ColumnOrName) -> Column:
+def weekday_from_sunday(day: str) -> Column:
     """0 for Sunday to 6 for Saturday."""
-    return F.dayofweek(day) - 1
+    return F.expr(f"dayofweek({day}) - 1")
 
 
-def is_weekend(day: ColumnOrName) -> Column:
-    return F.weekday(day) >= 5
+def is_weekend(day: str) -> Column:
+    return F.expr(f"weekday({day}) >= 5")
 
 
-def season(day: ColumnOrName) -> Column:
-    month = F.month(day)
-    return F.coalesce(*(F.when(month.isin(*months), name) for name, months in SEASONS.items()))
+def season(day: str) -> Column:
+    cases = (f"WHEN month({day}) IN {months} THEN '{name}'" for name, months in SEASONS.items())
+    return F.expr(f"CASE {' '.join(cases)} END")

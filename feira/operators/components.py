@@ -8,7 +8,7 @@ never gathers a node's neighbours: their minimum is an aggregate, joined back wi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.operators.skew import hot_keys, salted_join
+from feira.operators.skew import hot_values, salted_join
 from feira.sources.scratch import materialize
 
 
@@ -41,7 +41,7 @@ def _forms_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node in its neighbourhood."""
     lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    joined = salted_join(links, lowest, "low", hot_keys(links, "low")["low"], ["high"], "left")
+    joined = salted_join(links, lowest, "low", hot_values(links, "low"), "high", "left")
     moved = joined.select("high", F.coalesce("lowest", "low").alias("low"))
     return materialize(moved.distinct(), "links")
 
@@ -49,7 +49,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its lower neighbours, to the lowest of those neighbours."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    joined = salted_join(links, lowest, "high", hot_keys(links, "high")["high"], ["low"])
+    joined = salted_join(links, lowest, "high", hot_values(links, "high"), "low")
     moving = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     moved = joined.select(moving.alias("high"), F.col("lowest").alias("low"))
     return materialize(moved.distinct(), "links")

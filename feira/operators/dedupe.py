@@ -1,41 +1,28 @@
 """Keep one row per key, chosen by an explicit order instead of by physical position.
 
-Both operators are aggregations. Each task reduces its own rows before the shuffle, so a key with
-millions of copies reaches its reducer as one row per task, and Catalyst can drop the columns, or
-the whole outer join, that a query does not use.
+Each task reduces its own rows before the shuffle, so a key with millions of copies reaches its
+reducer as one row per task. For the ranking forms that is Spark's partial ``WindowGroupLimit``.
+Null is a key like any other, and rows that tie in the order must be copies of each other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.functions import ColumnOrName
+from feira.functions import named
 
 
-def first_per_key(
-    rows: DataFrame, key: Sequence[str], by: ColumnOrName = "line_no", **extra: Column
-) -> DataFrame:
-    """The row with the lowest ``by`` for each key; null is a key like any other.
+def first_per_key(rows: DataFrame, key: Sequence[str], order: str = "line_no") -> DataFrame:
+    """Each key's first row in ``order``, which is written as after SQL's ``ORDER BY``."""
+    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})")
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
-    Rows that tie on ``by`` must be copies. ``extra`` adds aggregates over all of a key's rows.
-    """
-    return _one_per_key(rows, key, F.min_by, by, extra)
 
-
-def last_per_key(rows: DataFrame, key: Sequence[str], by: ColumnOrName) -> DataFrame:
-    """The row with the highest ``by`` for each key. Rows that tie on ``by`` must be copies."""
-    return _one_per_key(rows, key, F.max_by, by, {})
-
-
-def _one_per_key(
-    rows: DataFrame,
-    key: Sequence[str],
-    pick: Callable[[str, ColumnOrName], Column],
-    by: ColumnOrName,
-    extra: dict[str, Column],
-) -> DataFrame:
-    columns = rows.columns
-    values = {name: pick(name, by) for name in columns if name not in key} | extra
-    picked = rows.groupBy(*key).agg(*(value.alias(name) for name, value in values.items()))
-    return picked.select(*columns, *extra)
+def first_with_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row with the lowest ``line_no``, and in ``_copies`` how many rows the key had."""
+    return (
+        rows.groupBy(*key)
+        .agg(*named(_first="min_by(struct(*), line_no)", _copies="count(*)"))
+        .select("_first.*", "_copies")
+    )

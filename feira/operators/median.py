@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feira.functions import named
+
 BIN_BITS = 18
 
+# Whether the ``_rows`` ranks that end at ``_through`` include either of the two middle ranks.
+HOLDS_A_MIDDLE_RANK = "2 * _through >= count AND 2 * (_through - _rows) <= count"
+
 
 def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Per key, the ``count`` and the ``median`` of a non-null integer column.
@@ -18,36 +23,25 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """
     counts = (
         rows.groupBy(*key, value)
-        .agg(F.count("*").alias("_rows"))
+        .agg(*named(_rows="count(*)"))
         .withColumn("_bin", F.shiftright(value, BIN_BITS))
-        .repartition(*key, "_bin")
     )
 
-    by_bin = Window.partitionBy(*key).orderBy("_bin")
+    group = Window.partitionBy(*key)
     middle_bins = (
         counts.groupBy(*key, "_bin")
-        .agg(F.sum("_rows").alias("_rows"))
-        .withColumns(
-            {
-                "count": F.sum("_rows").over(Window.partitionBy(*key)),
-                "_through": F.sum("_rows").over(by_bin),
-            }
-        )
-        .where(_holds_a_middle_rank())
-        .select(*key, "_bin", "count", (F.col("_through") - F.col("_rows")).alias("_before"))
+        .agg(*named(_rows="sum(_rows)"))
+        .withColumn("_through", F.sum("_rows").over(group.orderBy("_bin")))
+        .withColumn("count", F.sum("_rows").over(group))
+        .where(HOLDS_A_MIDDLE_RANK)
+        .selectExpr(*key, "_bin", "count", "_through - _rows AS _before")
     )
 
     by_value = Window.partitionBy(*key, "_bin").orderBy(value)
     return (
         counts.join(middle_bins, [*key, "_bin"])
         .withColumn("_through", F.col("_before") + F.sum("_rows").over(by_value))
-        .where(_holds_a_middle_rank())
+        .where(HOLDS_A_MIDDLE_RANK)
         .groupBy(*key)
-        .agg(F.max("count").alias("count"), F.avg(value).alias("median"))
+        .agg(*named(count="max(count)", median=f"avg({value})"))
     )
-
-
-def _holds_a_middle_rank() -> Column:
-    """Whether the ``_rows`` ranks that end at ``_through`` include either middle rank."""
-    half = F.col("count") / 2
-    return (F.col("_through") >= half) & (F.col("_through") - F.col("_rows") <= half)

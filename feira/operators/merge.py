@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from feira.functions.times import timestamp
 from feira.operators.numbering import number_rows
-from feira.sources.scratch import materialize
 from feira.sources.stored_table import DELETED
 
 STAMPS = ("created_at", "updated_at")
@@ -39,24 +38,25 @@ def changes_to_reach(
     """
     values = [name for name in wanted.columns if name not in natural_key]
     new_values = wanted.select(*natural_key, F.struct(*values).alias("_wanted"))
-    is_new, is_gone = F.col(surrogate_key).isNull(), F.col("_wanted").isNull()
-    changes = materialize(
+    changes = (
         stored.join(new_values, list(natural_key), "full")
-        .where(is_new | ~F.col("_wanted").eqNullSafe(F.struct(*values)))
+        .withColumn("_is_stored", F.isnotnull(surrogate_key))
+        .where(~(F.col("_is_stored") & F.equal_null("_wanted", F.struct(*values))))
         .withColumns(
-            {name: F.col("_wanted")[name] for name in values}
+            {name: F.expr(f"_wanted.{name}") for name in values}
             | {
                 "created_at": F.coalesce("created_at", timestamp(run_time)),
                 "updated_at": timestamp(run_time),
-                DELETED: is_gone,
+                DELETED: F.isnull("_wanted"),
             }
         )
-        .drop("_wanted"),
-        "changes",
+        .drop("_wanted")
     )
-    inserts = changes.where(is_new).drop(surrogate_key)
-    return changes.where(~is_new).unionByName(
-        number_rows(inserts, surrogate_key, natural_key, first=next_key)
+    # New rows sort first, so the numbers that they take have no gaps.
+    return (
+        number_rows(changes, "_number", ["_is_stored", *natural_key], first=next_key)
+        .withColumn(surrogate_key, F.coalesce(surrogate_key, "_number"))
+        .drop("_number", "_is_stored")
     )
 
 

@@ -10,6 +10,7 @@ from feira.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` keeps the partition above this many bits, the position below.
 POSITION_BITS = 33
+POSITION_MASK = (1 << POSITION_BITS) - 1
 
 
 def number_rows(
@@ -20,15 +21,17 @@ def number_rows(
     The rows are range-partitioned, sorted and written with their position in their partition.
     A key is that position plus the sizes of all earlier partitions, so only one count per
     partition is collected. Writing fixes the sampled range bounds: the counts and the rows agree
-    even if tasks are run again. Without ``order_by`` nothing is shuffled.
+    even if tasks are run again. Without ``order_by`` nothing is shuffled. A column that already
+    has the name is replaced.
     """
+    others = [column for column in rows.columns if column != name]
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()), name)
+    placed = materialize(rows.selectExpr(*others, "monotonically_increasing_id() AS _place"), name)
 
-    partition = F.shiftright("_place", POSITION_BITS).cast("int")
-    position = F.col("_place").bitwiseAND((1 << POSITION_BITS) - 1)
-    sizes = dict(placed.groupBy(partition).count().collect())
+    partition = f"int(_place >> {POSITION_BITS})"
+    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = F.expr(f"array({', '.join(f'{start}L' for start in accumulate(earlier, initial=first))})")
-    return placed.select((starts[partition] + position).alias(name), *rows.columns)
+    starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=first))
+    key = f"array({starts})[{partition}] + (_place & {POSITION_MASK})"
+    return placed.selectExpr(f"{key} AS {name}", *others)

@@ -1,13 +1,21 @@
-"""Find the keys that hold a large share of a table, and join on them without overloading a task."""
+"""Find the keys that hold a large share of a table, and join on them without overloading a task.
 
-from collections.abc import Collection
+Adaptive execution splits a skewed partition only if both sides of a join come straight from a
+shuffle, which is not so when one side has just been deduplicated or aggregated. Hence the salt.
+"""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_FRACTION = 0.01
-MIN_SAMPLE_HITS = 20
-MAX_HOT_KEYS = 1_000
+# A key is hot once it would fill about a quarter of an average shuffle partition on its own. The
+# sample is sized so that such a key is seen this many times.
+HOT_KEYS_PER_PARTITION = 4
+SAMPLE_HITS = 25
+
+# With few partitions, more slices than partitions even out the collisions among them.
+MIN_SLICES = 64
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -20,58 +28,71 @@ def hot_keys(rows: DataFrame, *keys: str) -> dict[str, list]:
     """For each key column, the values frequent enough to need spreading; null can be one of them.
 
     One sampled scan serves all columns, which must share a type, and a table small enough to
-    broadcast is not scanned at all. The lists only steer where rows go: a key that is missed, or
-    listed needlessly, changes no result. Beyond the ``MAX_HOT_KEYS`` most frequent, a key's share
-    is so small that adaptive execution can split whatever skew is left.
+    broadcast is not scanned at all. The sample's size follows the number of shuffle partitions,
+    not the table's, and so does the length of each list. The lists only steer where rows go: a key
+    that is missed, or listed needlessly, changes no result.
     """
     found = {key: [] for key in keys}
     if fits_broadcast(rows):
         return found
+    sample_size = SAMPLE_HITS * HOT_KEYS_PER_PARTITION * _shuffle_partitions(rows)
     frequent = (
         rows.select(*keys)
-        .sample(SAMPLE_FRACTION, seed=0)
+        .sample(sample_size / max(rows.count(), sample_size), seed=0)
         .unpivot([], list(keys), "key", "value")
         .groupBy("key", "value")
         .count()
-        .where(F.col("count") >= MIN_SAMPLE_HITS)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .where(f"count >= {SAMPLE_HITS}")
     )
     for key, value, _ in frequent.collect():
         found[key].append(value)
     return found
 
 
+def hot_values(rows: DataFrame, key: str) -> list:
+    """:func:`hot_keys` of one column."""
+    return hot_keys(rows, key)[key]
+
+
 def is_among(key: str, values: Collection) -> Column:
-    """Null-safe membership test."""
+    """Membership test in which null is a value like any other."""
     listed = F.col(key).isin([value for value in values if value is not None])
-    return F.coalesce(listed, F.lit(None in values))
+    return F.when(F.isnull(key), None in values).otherwise(listed)
 
 
 def salted_join(
     rows: DataFrame,
     members: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     hot: Collection,
-    spread_by: Collection[str],
+    spread_by: str,
     how: str = "inner",
 ) -> DataFrame:
     """Join rows to ``members``, which has one row per key, spreading the ``hot`` keys.
 
     A hot key's rows are dealt over all shuffle partitions by a hash of ``spread_by``, and its one
     member row is copied to each of them. The hash, unlike a random salt, sends a recomputed row to
-    the same place as before. Without hot keys this is a plain join, and in both cases Spark
-    chooses between broadcast and shuffle by size. ``how`` is ``inner``, ``left`` or ``left_semi``.
+    the same place as before. Without hot keys, or with members that Spark will broadcast, this is
+    a plain join. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Of a key with
+    several columns, ``hot`` lists values of the first.
     """
-    if not hot:
+    key = [on] if isinstance(on, str) else list(on)
+    if not hot or fits_broadcast(members):
         return rows.join(members, key, how)
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # With few partitions, more slices than partitions even out the collisions among them.
-    slices = max(slices, 64)
-    is_hot = is_among(key, hot)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(slices)).cast("int")).otherwise(0)
+    slices = max(_shuffle_partitions(rows), MIN_SLICES)
+    is_hot = is_among(key[0], hot)
+    salt = F.when(is_hot, F.expr(f"int(pmod(xxhash64({spread_by}), {slices}))")).otherwise(0)
     salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))
-    joined = rows.withColumn("_salt", salt).join(
-        members.withColumn("_salt", salts), [key, "_salt"], how
-    )
-    return joined.drop("_salt")
+    salted, copied = rows.withColumn("_salt", salt), members.withColumn("_salt", salts)
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def rows_matching(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+    """The rows whose key occurs in the one-column table ``keys``."""
+    (key,) = keys.columns
+    hot = [] if fits_broadcast(keys) else hot_values(rows, key)
+    return salted_join(rows, keys.distinct(), key, hot, spread_by, "left_semi")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

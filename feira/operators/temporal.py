@@ -1,16 +1,17 @@
 """Validity intervals and point-in-time lookups.
 
 The textbook forms put a key's whole timeline into one window partition or compare each of its
-events with each of its versions. Here a timeline is cut into hours. Most of the work is done within
-an hour, and only a few rows per hour meet in one task to carry state from one hour to the next.
+events with each of its versions. Here a timeline is cut into days. Most of the work is done within
+a day, and only a few rows per day meet in one task to carry state from one day to the next.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feira.functions.times import hour_number
+from feira.functions import named
+from feira.operators.skew import is_among
 from feira.sources.scratch import materialize
 
 
@@ -20,72 +21,77 @@ def to_intervals(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFra
     ``states`` has one row per ``key`` and ``valid_from``. Null equals null in ``tracked``.
     """
     values = F.struct(*tracked)
-    in_hour = Window.partitionBy(key, "_hour").orderBy("valid_from")
+    in_day = Window.partitionBy(key, "_day").orderBy("valid_from")
     changes = (
-        states.withColumn("_hour", hour_number("valid_from"))
-        .withColumn("_repeats", values.eqNullSafe(F.lag(values).over(in_hour)))
-        .where(~F.col("_repeats"))
+        states.withColumn("_day", F.to_date("valid_from"))
+        .withColumn("_repeats", F.equal_null(values, F.lag(values).over(in_day)))
+        .where("NOT _repeats")
         .withColumns(
-            {"_place": F.row_number().over(in_hour), "_next": F.lead("valid_from").over(in_hour)}
+            {"_place": F.row_number().over(in_day), "_next": F.lead("valid_from").over(in_day)}
         )
     )
 
-    # An hour's first state may still repeat the last one of the hour before, which then ends at
-    # the second. Only those three are unsettled; the others stay in their hour's own partition.
-    is_settled = (F.col("_place") > 2) & F.col("_next").isNotNull()
-    across_hours = Window.partitionBy(key, "_settled_in").orderBy("valid_from")
-    repeats = (F.col("_place") == 1) & values.eqNullSafe(F.lag(values).over(across_hours))
+    # A day's first state may still repeat the last one of the day before, which then ends at the
+    # second. Only those three are unsettled; the others stay in their day's own partition.
+    across_days = Window.partitionBy(key, "_settled_in").orderBy("valid_from")
     return (
-        changes.withColumn("_settled_in", F.when(is_settled, F.col("_hour")))
-        .withColumn("_repeats", repeats)
-        .where(~F.col("_repeats"))
-        .withColumn("valid_to", F.coalesce("_next", F.lead("valid_from").over(across_hours)))
+        changes.withColumn("_settled_in", F.expr("if(_place > 2 AND _next IS NOT NULL, _day, NULL)"))
+        .withColumn("_repeats", F.equal_null(values, F.lag(values).over(across_days)))
+        .where("NOT (_place = 1 AND _repeats)")
+        .withColumn("valid_to", F.coalesce("_next", F.lead("valid_from").over(across_days)))
         .select(*states.columns, "valid_to")
     )
 
 
-def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
+def as_of_join(
+    events: DataFrame, versions: DataFrame, key: str, at: str, hot: Collection
+) -> DataFrame:
     """Add to each event the struct ``version`` in force at its time, and its key's ``latest``.
 
     ``versions`` has one row per ``key`` and ``valid_from``. An event before its key's first
     version takes that one; without any version both structs are null. Every event is returned
-    once. Where many events share a key and a time, sum them up first.
+    once. Events and versions are merged into one timeline, which takes a single shuffle; only the
+    timelines of the ``hot`` keys are cut into days.
     """
+    # The structs begin with valid_from, so their minimum is the earliest and maximum the latest.
     details = [name for name in versions.columns if name not in (key, "valid_from")]
-    starts = versions.select(
-        key, F.col("valid_from").alias(at), F.struct("valid_from", *details).alias("_start")
-    )
-    timeline = materialize(
-        events.unionByName(starts, allowMissingColumns=True).withColumn("_hour", hour_number(at)),
-        "timeline",
+    version = F.struct("valid_from", *details)
+    starts = versions.select(key, F.col("valid_from").alias(at), version.alias("_start"))
+    timeline = events.unionByName(starts, allowMissingColumns=True).withColumn(
+        "_day", F.when(is_among(key, hot), F.to_date(at))
     )
+    if hot:
+        timeline = materialize(timeline, "timeline")
 
-    # The structs begin with valid_from, so their minimum is the earliest and maximum the latest.
-    by_hour = Window.partitionBy(key).orderBy("_hour")
-    before = by_hour.rowsBetween(Window.unboundedPreceding, -1)
-    always = by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hours = (
-        timeline.groupBy(key, "_hour")
-        .agg(F.min("_start").alias("_opening"), F.max("_start").alias("_closing"))
-        .select(
-            key,
-            "_hour",
-            F.coalesce(F.max("_closing").over(before), F.min("_opening").over(always)).alias(
-                "_carried"
-            ),
-            F.max("_closing").over(always).alias("latest"),
+    in_order = Window.partitionBy(key, "_day").orderBy(at, F.isnull("_start"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    matched = timeline.withColumns(
+        {
+            "_begun": F.last("_start", ignorenulls=True).over(so_far),
+            "_otherwise": F.first("_start", ignorenulls=True).over(whole),
+            "latest": F.last("_start", ignorenulls=True).over(whole),
+        }
+    ).where("_start IS NULL")
+    if hot:
+        matched = matched.join(_across_days(timeline, key), [key, "_day"], "left").withColumns(
+            {
+                "_otherwise": F.coalesce("_carried", "_otherwise"),
+                "latest": F.coalesce("_latest", "latest"),
+            }
         )
-    )
+    return matched.selectExpr(*events.columns, "coalesce(_begun, _otherwise) AS version", "latest")
 
-    is_event = F.col("_start").isNull()
-    so_far = (
-        Window.partitionBy(key, "_hour")
-        .orderBy(at, is_event)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+
+def _across_days(timeline: DataFrame, key: str) -> DataFrame:
+    """Per day of a timeline that was cut: the version it opens with, and the key's latest."""
+    by_day = Window.partitionBy(key).orderBy("_day")
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = F.coalesce(F.max("_closing").over(before), F.min("_opening").over(whole))
     return (
-        timeline.withColumn("_in_hour", F.max("_start").over(so_far))
-        .where(is_event)
-        .join(hours, [key, "_hour"], "left")
-        .select(*events.columns, F.coalesce("_in_hour", "_carried").alias("version"), "latest")
+        timeline.where("_day IS NOT NULL")
+        .groupBy(key, "_day")
+        .agg(*named(_opening="min(_start)", _closing="max(_start)"))
+        .select(key, "_day", *named(_carried=carried, _latest=F.max("_closing").over(whole)))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from feira.operators.numbering import POSITION_BITS, number_rows
+from feira.operators.numbering import POSITION_BITS, POSITION_MASK, number_rows
 from feira.sources import files, scratch
 
 FORMAT = {
@@ -35,9 +35,8 @@ def read_csv(
     missing = [name for name in schema.names if name not in header and name != "line_no"]
     if missing:
         raise ValueError(f"The header of {path} lacks {', '.join(missing)}.")
-    in_file_order = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    )
+    types = {field.name: field.dataType for field in schema}
+    in_file_order = StructType([StructField(name, types.get(name, StringType())) for name in header])
     # An explicit line end keeps the parser from rewriting line breaks inside quoted fields.
     layout = {"multiLine": True, "lineSep": line_end} if multiline else {}
     rows = (
@@ -61,7 +60,7 @@ def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
 def _with_line_numbers(rows: DataFrame) -> DataFrame:
     """Number records by the rank of their file split and their position in the reading task."""
     split = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
-    position = F.monotonically_increasing_id().bitwiseAND((1 << POSITION_BITS) - 1)
+    position = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK)
     placed = scratch.materialize(rows.select("*", *split, position.alias("_position")), "records")
     splits = number_rows(
         placed.select("file_path", "file_block_start").distinct(),
@@ -76,6 +75,7 @@ def _with_line_numbers(rows: DataFrame) -> DataFrame:
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the folder's files by one CSV file per partition, each with a header."""
+    files.require_replaceable(rows.sparkSession, folder, "csv")
     rows.write.options(**FORMAT, emptyValue="").csv(folder, mode="overwrite")
 
 

@@ -16,6 +16,11 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and root, so that it means the same to every reader."""
     system, location = resolve(spark, path)
@@ -24,22 +29,31 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """Sorted paths that match a glob pattern; none if its folder is missing."""
-    system, location = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    return sorted(status.getPath().toString() for status in _glob(spark, pattern))
 
 
-def any_matching(spark: SparkSession, pattern: str) -> bool:
-    system, location = resolve(spark, pattern)
-    return bool(system.globStatus(location))
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    return len(_glob(spark, pattern))
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names in a folder, without markers and hidden files."""
+    return [path.rsplit("/", 1)[1] for path in matching(spark, join(folder, "[^_.]*"))]
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """Bytes of the data files in a folder, from the listing alone; markers do not count."""
     system, location = resolve(spark, folder)
-    _, hidden = resolve(spark, join(folder, "[_.]*"))
-    markers = (status.getPath() for status in system.globStatus(hidden) or ())
-    visible = system.getContentSummary(location).getLength()
-    return visible - sum(system.getContentSummary(marker).getLength() for marker in markers)
+    markers = (status.getPath() for status in _glob(spark, join(folder, "[_.]*")))
+    everything = system.getContentSummary(location).getLength()
+    return everything - sum(system.getContentSummary(marker).getLength() for marker in markers)
+
+
+def require_replaceable(spark: SparkSession, folder: str, extension: str) -> None:
+    """Refuse to overwrite a folder that holds anything but an earlier write's part files."""
+    parts = count_matching(spark, join(folder, f"part-*.{extension}"))
+    if count_matching(spark, join(folder, "[^_.]*")) > parts:
+        raise FileExistsError(f"{folder} holds other files than an earlier output.")
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -54,3 +68,8 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
         source_system, source_path, target_system, target_path, False, target_system.getConf()
     )
+
+
+def _glob(spark: SparkSession, pattern: str):
+    system, location = resolve(spark, pattern)
+    return system.globStatus(location) or ()

@@ -47,10 +47,14 @@ def _schema(**types: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Export:
-    """One exported table, with times and coordinates still as text."""
+    """One exported table, with times and coordinates still as text.
+
+    The table refers to each of its ``parents`` by a column named like that table's primary key.
+    """
 
     schema: StructType
     primary_key: tuple[str, ...] = ()
+    parents: tuple[str, ...] = ()
     times: tuple[str, ...] = ()
     coordinates: tuple[str, ...] = ()
 
@@ -90,6 +94,7 @@ EXPORTS = {
     "orders": Export(
         _schema(line_no=LONG, order_id=TEXT, **dict.fromkeys(ORDER_VALUES, TEXT)),
         primary_key=("order_id",),
+        parents=("customers",),
         times=ORDER_TIMES,
     ),
     "order_items": Export(
@@ -104,6 +109,7 @@ EXPORTS = {
             freight_value=AMOUNT,
         ),
         primary_key=("order_id", "order_item_id"),
+        parents=("orders", "products", "sellers"),
         times=("shipping_limit_date",),
     ),
     "order_payments": Export(
@@ -116,6 +122,7 @@ EXPORTS = {
             payment_value=AMOUNT,
         ),
         primary_key=("order_id", "payment_sequential"),
+        parents=("orders",),
     ),
     "order_reviews": Export(
         _schema(
@@ -129,6 +136,7 @@ EXPORTS = {
             review_answer_timestamp=TEXT,
         ),
         primary_key=("review_id",),
+        parents=("orders",),
         times=("review_creation_date", "review_answer_timestamp"),
     ),
     "geolocation": Export(
@@ -183,14 +191,23 @@ FEEDS = {
 TABLE_KEYS = {
     "etl_control": ("etl_id",),
     "current_orders": ("order_id",),
+    "landed_orders": ("order_id",),
+    "order_states": ("order_id",),
+    "order_sales": ("order_id",),
     "fct_orders": ("order_id",),
     "dim_date": ("full_date",),
     "dim_calendar": ("date_key",),
-    "dim_customers": ("customer_key",),
-    "dim_products": ("product_key",),
-    "dim_sellers": ("seller_key",),
+    "dim_customers_history": ("customer_key",),
+    "dim_products_history": ("product_key",),
+    "dim_sellers_history": ("seller_key",),
 }
 
+# An order's newest message comes first; its exported row has no changed_at and comes last.
+NEWEST_FIRST = "changed_at DESC NULLS LAST, update_id DESC"
+
+# Tables that streams keep: of the rows written for a key, the first in this order counts.
+PRECEDENCE = {"landed_orders": "line_no", "order_states": NEWEST_FIRST}
+
 
 def declared_schema(table: str) -> StructType:
     return EXPORTS[table].schema if table in EXPORTS else FEEDS[table]

@@ -8,59 +8,51 @@ writes. A stored table therefore alternates between two folders::
     orders/b/_changes/change=1/, _done_1         rows upserted since
 
 A write counts once its empty marker file exists, so a job that stops half way leaves the table as
-it was. One job at a time may write to a table.
+it was. One job at a time may write to a table. Where a cluster has a table format with ``MERGE``,
+this is the one class to exchange for it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feira.operators.dedupe import last_per_key
+from feira.operators.dedupe import first_per_key
 from feira.sources import files
 
 DELETED = "_deleted"
 MAX_PENDING_CHANGES = 100
 
 
-def _marker_number(marker: str) -> int:
-    return int(marker.rsplit("_", 1)[1])
-
-
 class StoredTable:
-    """One table. Upserts need its ``key``.
+    """One table. Upserts need its ``key``, which is never null.
 
-    Of several rows for one key the latest written wins, unless ``precedence`` says that the row
-    with the highest such value does. That lets a stream upsert without reading the table.
+    Of several rows for one key the latest written wins, unless ``precedence`` gives a SQL order in
+    which the first one does. That lets a stream upsert without reading the table.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        precedence: Column | None = None,
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), precedence: str | None = None
     ):
         self.spark = spark
-        self.path = str(path)
+        self.path = files.qualified(spark, path)
         self.key = list(key)
         self.precedence = precedence
-        self._schemas: dict[str, StructType] = {}
+        self._schemas: dict[int, StructType] = {}
 
     def exists(self) -> bool:
-        return self._current_marker() is not None
+        return bool(self._versions())
 
     def snapshot_path(self) -> str:
         """The folder of the current snapshot, which lacks any pending changes."""
-        return self._required_marker().rsplit("/", 1)[0]
+        return self._folder(self._version())
 
     def snapshot(self) -> DataFrame:
-        marker = self._required_marker()
-        folder = marker.rsplit("/", 1)[0]
-        if marker not in self._schemas:
-            self._schemas[marker] = self.spark.read.parquet(folder).schema
-        return self.spark.read.schema(self._schemas[marker]).parquet(folder)
+        version = self._version()
+        if version not in self._schemas:
+            self._schemas[version] = self.spark.read.parquet(self._folder(version)).schema
+        return self.spark.read.schema(self._schemas[version]).parquet(self._folder(version))
 
     def read(self) -> DataFrame:
         """The current rows. The result stays readable until the table is replaced twice more."""
@@ -72,26 +64,22 @@ class StoredTable:
             .option("basePath", self._changes_path())
             .parquet(*(self._changes_path(f"change={number}") for number in numbers))
         )
-        changed_keys = changes.select(*self.key).distinct()
-        if self.precedence is None:
-            winners = last_per_key(changes, self.key, by="change")
-        else:
+        changed_keys = changes.select(*self.key)
+        if self.precedence:
             rivals = snapshot.join(changed_keys, self.key, "left_semi")
-            contest = changes.unionByName(rivals, allowMissingColumns=True)
-            winners = last_per_key(contest, self.key, by=self.precedence)
-        kept = winners.where(~F.coalesce(DELETED, F.lit(False))).select(*snapshot.columns)
-        untouched = snapshot.join(changed_keys, self.key, "left_anti").select(*snapshot.columns)
-        return untouched.unionByName(kept)
+            changes = changes.unionByName(rivals, allowMissingColumns=True)
+        winners = first_per_key(changes, self.key, self.precedence or "change DESC")
+        kept = winners.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "change")
+        return kept.unionByName(snapshot.join(changed_keys, self.key, "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's contents. They may be computed from :meth:`read`."""
-        current = self._current_marker()
-        version = _marker_number(current) + 1 if current else 0
-        folder = files.qualified(self.spark, files.join(self.path, "ab"[version % 2]))
+        version = max(self._versions(), default=-1) + 1
+        folder = self._folder(version)
+        files.require_replaceable(self.spark, folder, "parquet")
         rows.write.parquet(folder, mode="overwrite", compression="snappy")
-        marker = files.join(folder, f"_version_{version}")
-        files.create_marker(self.spark, marker)
-        self._schemas[marker] = rows.schema
+        files.create_marker(self.spark, files.join(folder, f"_version_{version}"))
+        self._schemas[version] = rows.schema
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, one per key; a row with ``_deleted`` true removes its key.
@@ -104,11 +92,11 @@ class StoredTable:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if not self.exists():
-            self.replace(rows.where(~F.col(DELETED)).drop(DELETED))
+            self.replace(rows.where(f"NOT {DELETED}").drop(DELETED))
             return
         number = max(self._pending_changes(), default=0) + 1
-        stored_form = [F.col(field.name).cast(field.dataType) for field in self.snapshot().schema]
-        rows.select(*stored_form, DELETED).write.parquet(
+        stored_form = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.snapshot().dtypes]
+        rows.selectExpr(*stored_form, DELETED).write.parquet(
             self._changes_path(f"change={number}"), mode="overwrite", compression="snappy"
         )
         files.create_marker(self.spark, self._changes_path(f"_done_{number}"))
@@ -124,24 +112,28 @@ class StoredTable:
     def size_in_bytes(self) -> int:
         return files.size_in_bytes(self.spark, self.snapshot_path()) + self._changes_size()
 
-    def _current_marker(self) -> str | None:
-        markers = files.matching(self.spark, files.join(self.path, "[ab]", "_version_*"))
-        return max(markers, key=_marker_number, default=None)
+    def _versions(self) -> list[int]:
+        return self._marker_numbers(files.join(self.path, "[ab]", "_version_*"))
 
-    def _required_marker(self) -> str:
-        marker = self._current_marker()
-        if marker is None:
+    def _version(self) -> int:
+        versions = self._versions()
+        if not versions:
             raise FileNotFoundError(f"No table has been stored at {self.path}.")
-        return marker
+        return versions[-1]
+
+    def _folder(self, version: int) -> str:
+        return files.join(self.path, "ab"[version % 2])
 
     def _changes_path(self, *names: str) -> str:
         return files.join(self.snapshot_path(), "_changes", *names)
 
     def _pending_changes(self) -> list[int]:
-        markers = files.matching(self.spark, self._changes_path("_done_*"))
-        return sorted(map(_marker_number, markers))
+        return self._marker_numbers(self._changes_path("_done_*"))
 
     def _changes_size(self) -> int:
         if not self._pending_changes():
             return 0
         return files.size_in_bytes(self.spark, self._changes_path())
+
+    def _marker_numbers(self, pattern: str) -> list[int]:
+        return sorted(int(path.rsplit("_", 1)[1]) for path in files.matching(self.spark, pattern))

@@ -1,14 +1,12 @@
-"""Named sets of tables: the raw exports, the lake, and small reports built by the jobs."""
+"""Read tables by name from a folder, whichever system or job put them there."""
 
-from collections.abc import Callable, Sequence
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from feira.sources import files
-from feira.sources.schemas import EXPORTS, declared_schema
+from feira.sources.schemas import EXPORTS, FEEDS, PRECEDENCE, TABLE_KEYS, declared_schema
+from feira.sources.stored_table import StoredTable
 
 
 class Tables(Protocol):
@@ -16,68 +14,47 @@ class Tables(Protocol):
 
     def __getitem__(self, name: str) -> DataFrame: ...
 
+    def __contains__(self, name: str) -> bool: ...
 
-class LazyTables(dict[str, DataFrame]):
-    """Opens each table on first use, because listing a large table's files takes time."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        super().__init__()
-        self._open_table = open_table
-
-    def __missing__(self, name: str) -> DataFrame:
-        return self.setdefault(name, self._open_table(name))
-
-
-def raw_file_name(table: str) -> str:
+def delivered_name(table: str) -> str:
+    """The name of the Parquet file or folder in which the source system delivers a table."""
     return f"raw_{table}.parquet" if table in EXPORTS else f"{table}.parquet"
 
 
-def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The exports and feeds in a folder of uncleaned Parquet tables, each a file or a folder."""
+def stored_table(spark: SparkSession, root: str, name: str) -> StoredTable:
+    """The stored table of this name under ``root``, with the key that the name stands for."""
+    return StoredTable(spark, files.join(root, name), TABLE_KEYS.get(name, ()), PRECEDENCE.get(name))
 
-    def open_table(name: str) -> DataFrame:
-        path = files.join(data_dir, raw_file_name(name))
-        return spark.read.schema(declared_schema(name)).parquet(path)
 
-    return LazyTables(open_table)
+class DataFolder:
+    """A read-only view of delivered exports and feeds, stored tables or plain Parquet folders.
 
-
-class Lake:
-    """Plain Snappy Parquet, one folder per table, for any tool to read."""
+    A table is opened on first use and only once, because listing its files takes time.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
-        self._written: dict[str, StructType] = {}
-
-    def path(self, name: str) -> str:
-        return files.join(self.root, name)
+        self._opened: dict[str, DataFrame | None] = {}
 
-    def names(self) -> list[str]:
-        """The tables whose folders hold data files."""
-        folders = files.matching(self.spark, files.join(self.root, "*"))
-        return [
-            folder.rsplit("/", 1)[1]
-            for folder in folders
-            if files.any_matching(self.spark, files.join(folder, "*.parquet"))
-        ]
+    def __contains__(self, name: str) -> bool:
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name] is not None
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.read
-        if name in self._written:
-            reader = reader.schema(self._written[name])
-        return reader.parquet(self.path(name))
-
-    def replace(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet(self.path(name), mode="overwrite", compression="snappy")
-        self._written[name] = rows.schema
-
-    def size_mb(self, name: str) -> float:
-        return files.size_in_bytes(self.spark, self.path(name)) / files.BYTES_PER_MB
-
-
-def report_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A job's report, one row per table or check, as a local relation that needs no task."""
-    declared = StructType.fromDDL(schema)
-    columns = {name: [row[place] for row in rows] for place, name in enumerate(declared.names)}
-    return spark.createDataFrame(pa.table(columns), declared)
+        if name not in self:
+            raise FileNotFoundError(f"{self.root} holds no table {name}.")
+        return self._opened[name]
+
+    def _open(self, name: str) -> DataFrame | None:
+        delivered = files.join(self.root, delivered_name(name))
+        if (name in EXPORTS or name in FEEDS) and files.exists(self.spark, delivered):
+            return self.spark.read.schema(declared_schema(name)).parquet(delivered)
+        stored = stored_table(self.spark, self.root, name)
+        if stored.exists():
+            return stored.read()
+        if files.count_matching(self.spark, files.join(stored.path, "*.parquet")):
+            return self.spark.read.parquet(stored.path)
+        return None

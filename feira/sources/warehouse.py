@@ -1,29 +1,34 @@
 """Folders of stored tables, and their publication in the Spark catalog."""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feira.functions import quoted
 from feira.sources import files, scratch
-from feira.sources.schemas import TABLE_KEYS
 from feira.sources.stored_table import StoredTable
+from feira.sources.tables import stored_table
 
 
 class TableFolder:
-    """Stored tables under one root, each in a folder of its name."""
+    """Stored tables under one root, each in a folder of its name.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Without a ``root`` the tables lie in this run's scratch folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = files.qualified(spark, root)
+        self.root = files.qualified(spark, root or scratch.new_folder(spark, "tables"))
         self._tables: dict[str, StoredTable] = {}
 
     def table(self, name: str) -> StoredTable:
-        opened = StoredTable(self.spark, files.join(self.root, name), TABLE_KEYS.get(name, ()))
-        return self._tables.setdefault(name, opened)
+        if name not in self._tables:
+            self._tables[name] = stored_table(self.spark, self.root, name)
+        return self._tables[name]
 
     def names(self) -> list[str]:
-        folders = files.matching(self.spark, files.join(self.root, "*"))
-        return [name for name in (path.rsplit("/", 1)[1] for path in folders) if name in self]
+        return [name for name in files.names_in(self.spark, self.root) if name in self]
 
     def __contains__(self, name: str) -> bool:
         return self.table(name).exists()
@@ -39,48 +44,48 @@ class TableFolder:
 
     def truncate(self, name: str) -> None:
         if name in self:
-            self.replace(name, self.table(name).snapshot().limit(0))
+            self.replace(name, self.table(name).snapshot().where("false"))
+
+    def size_mb(self, name: str) -> float:
+        return self.table(name).size_in_bytes() / files.BYTES_PER_MB
 
 
 class Warehouse(TableFolder):
     """A table folder whose tables can also be queried in SQL, as ``database.name``.
 
     A catalog table points at a snapshot and is moved only after the next one is complete, so
-    readers never see a half-written table.
+    readers never see a half-written table. Without a ``database`` a new one is made up, which
+    cannot collide with a real one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str):
-        if not re.fullmatch(r"\w+", database):
-            raise ValueError(f"{database!r} is not a valid database name.")
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         super().__init__(spark, root)
-        self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.root)}")
-
-    @classmethod
-    def in_scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new warehouse for one run, which cannot collide with a real one."""
-        root = scratch.new_folder(spark, "feira_warehouse")
-        return cls(spark, root, database=root.rsplit("/", 1)[1])
+        self.database = database or f"feira_{uuid.uuid4().hex[:12]}"
+        if not re.fullmatch(r"\w+", self.database):
+            raise ValueError(f"{database!r} is not a valid database name.")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {quoted(self.root)}")
 
     def sql_name(self, name: str) -> str:
         return f"{self.database}.{name}"
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        # An earlier run may have stopped before it moved the catalog table, which would then
-        # still point at the folder that is about to be reused.
-        if name in self:
-            self._point_catalog_at_snapshot(name)
+        self._catch_up(name)
         super().replace(name, rows)
         self._point_catalog_at_snapshot(name)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
-        """Upsert and publish. A catalog table cannot show pending changes, so they are folded."""
-        self._point_catalog_at_snapshot(name)
+        """Upsert and publish.
+
+        A catalog table cannot show pending changes, so this rewrites the table. To batch several
+        upserts into one rewrite, make them through a :class:`TableFolder` and publish afterwards.
+        """
+        self._catch_up(name)
         super().upsert(name, rows)
         self.publish(name)
 
     def publish(self, name: str) -> None:
         """Make a stored table's current rows queryable, also in a catalog that has lost it."""
+        self._catch_up(name)
         self.table(name).compact()
         self._point_catalog_at_snapshot(name)
 
@@ -88,15 +93,20 @@ class Warehouse(TableFolder):
         """Keep the row count and column statistics with the table, for the optimizer."""
         self.spark.sql(f"ANALYZE TABLE {self.sql_name(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
 
+    def _catch_up(self, name: str) -> None:
+        """Move a catalog table that an earlier run left pointing at the folder to be reused."""
+        if name in self:
+            self._point_catalog_at_snapshot(name)
+
     def _point_catalog_at_snapshot(self, name: str) -> None:
         spark, table, sql_name = self.spark, self.table(name), self.sql_name(name)
         schema, location = table.snapshot().schema, table.snapshot_path()
-        if spark.catalog.tableExists(sql_name) and spark.table(sql_name).schema == schema:
-            spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {_quoted(location)}")
-        else:
-            spark.sql(f"DROP TABLE IF EXISTS {sql_name}")
-            spark.catalog.createTable(sql_name, location, "parquet", schema)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        if spark.catalog.tableExists(sql_name):
+            # Dropping an external table leaves its files alone; dropping any other would not.
+            if spark.catalog.getTable(sql_name).tableType != "EXTERNAL":
+                raise ValueError(f"{sql_name} exists and does not belong to this warehouse.")
+            if spark.table(sql_name).schema == schema:
+                spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {quoted(location)}")
+                return
+            spark.sql(f"DROP TABLE {sql_name}")
+        spark.catalog.createTable(sql_name, location, "parquet", schema)
