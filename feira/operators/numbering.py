@@ -29,7 +29,7 @@ def number_rows(
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     placed = materialize(rows.selectExpr(*others, "monotonically_increasing_id() AS _place"), name)
 
-    partition = f"int(_place >> {POSITION_BITS})"
+    partition = f"int(shiftright(_place, {POSITION_BITS}))"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=first))

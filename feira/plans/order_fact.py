@@ -5,6 +5,7 @@ each item its own.
 """
 
 import logging
+from collections import ChainMap
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,11 @@ def order_star_tables(spark: SparkSession, tables: Tables) -> dict[str, DataFram
     return dimensions | {"fct_orders": order_fact(tables, dimensions)}
 
 
+def stored_or_built(spark: SparkSession, tables: Tables) -> Tables:
+    """The same tables with an order star among them, built from the sources if they hold none."""
+    return tables if "fct_orders" in tables else ChainMap(order_star_tables(spark, tables), tables)
+
+
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order with its item, payment and review totals, delivery times and keys."""
     return order_star_tables(spark, DataFolder(spark, data_dir))["fct_orders"]

@@ -7,12 +7,19 @@ nulls included. It is the newest by when it happened, not by when it arrived.
 from pyspark.sql import DataFrame
 
 from feira.operators.dedupe import first_per_key
-from feira.plans.cleaning import normalised
+from feira.plans.cleaning import clean, normalised
 from feira.sources.schemas import NEWEST_FIRST, ORDER_VALUES
+from feira.sources.tables import Tables
 
 ORDER_STATE = ("order_id", *ORDER_VALUES, "update_id", "changed_at")
 
 
+def exported_states(tables: Tables) -> DataFrame:
+    """The cleaned orders as states that any message replaces."""
+    unchanged = ("bigint(NULL) AS update_id", "CAST(NULL AS timestamp_ntz) AS changed_at")
+    return clean(tables, "orders").selectExpr("order_id", *ORDER_VALUES, *unchanged)
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The cleaned newest message of each order in the feed."""
     newest = first_per_key(normalised(updates, "orders"), ["order_id"], NEWEST_FIRST)

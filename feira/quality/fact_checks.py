@@ -32,6 +32,18 @@ def fact_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled(profiles, "table_name")
 
 
+def undelivered_order_items(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+    """The first items, by order and position, that have no delivery date whatever their status."""
+    return (
+        item_star_in(DataFolder(spark, data_dir))
+        .facts()
+        .where("delivery_date_key IS NULL")
+        .select("order_id", "order_item_id", "purchase_date_key", "delivery_date_key")
+        .orderBy("order_id", "order_item_id")
+        .limit(count)
+    )
+
+
 def reconcile(orders: OrderStar, items: ItemStar) -> DataFrame:
     """Compare the two facts order by order, and sum the findings up by purchase month."""
     item_values = (

@@ -1,25 +1,43 @@
 """The small results in which a job accounts for its work."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from feira.concurrency import for_each
+from feira.functions import named
+
 SHOWN_ROWS = 30
 SHOWN_CHARACTERS = 40
 
 
-def report_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def report_frame(
+    spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
+) -> DataFrame:
     """A job's report, one row per table or check, as a local relation that needs no task."""
-    declared = StructType.fromDDL(schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[place] for row in rows] for place, name in enumerate(declared.names)}
     return spark.createDataFrame(pa.table(columns), declared)
 
 
-def log_rows(log: logging.Logger, title: str, rows: DataFrame, count: int = SHOWN_ROWS) -> None:
-    """Log the first rows of a result as a table under a title."""
-    shown = pd.DataFrame(rows.take(count), columns=rows.columns, dtype=object)
-    log.info("%s\n%s", title, shown.to_string(index=False, max_colwidth=SHOWN_CHARACTERS))
+def observe_sums(rows: DataFrame, observation: Observation, **values: str) -> DataFrame:
+    """Sum SQL expressions while the rows are written, at no further pass.
+
+    No shuffle may follow: only in a job's last stage does a task that is run again count once.
+    """
+    sums = {name: f"coalesce(sum({value}), 0)" for name, value in values.items()}
+    return rows.observe(observation, *named(**sums))
+
+
+def log_tables(
+    log: logging.Logger, tables: Mapping[str, DataFrame], count: int = SHOWN_ROWS
+) -> None:
+    """Log the columns and the first rows of each result under its title."""
+    shown = for_each(SparkSession.active(), tables, lambda title: tables[title].take(count))
+    for title, rows in shown.items():
+        text = pd.DataFrame(rows, columns=tables[title].columns, dtype=object)
+        log.info("%s\n%s", title, text.to_string(index=False, max_colwidth=SHOWN_CHARACTERS))

@@ -50,6 +50,7 @@ def orders_and_customers() -> list[Column]:
 
 
 def sales_by_month(star: OrderStar) -> DataFrame:
+    """Orders, accounts, units, revenue, score and delays per purchase month."""
     return (
         star.facts("items", "reviews")
         .where(IS_SALE)
@@ -72,6 +73,7 @@ def sales_by_month(star: OrderStar) -> DataFrame:
 
 
 def sales_by_region(star: OrderStar) -> DataFrame:
+    """Orders, accounts, revenue, delivery time, score and delays per customer region."""
     return (
         star.facts("customer", "items", "reviews")
         .where(IS_SALE)
@@ -82,6 +84,7 @@ def sales_by_region(star: OrderStar) -> DataFrame:
 
 
 def top_products(star: OrderStar) -> DataFrame:
+    """The thousand products with the highest revenue, each order booked on its first product."""
     measures = {
         "total_orders": "count(*)",
         "total_units_sold": "sum(items_count)",
@@ -103,6 +106,7 @@ def top_products(star: OrderStar) -> DataFrame:
 
 
 def seller_performance(star: OrderStar) -> DataFrame:
+    """Revenue, delivery time, score and delays per seller, each order booked on its first."""
     measures = [*named(total_orders="count(*)"), *performance()]
     return (
         sales_per_member(star, "seller", measures, "reviews")
@@ -112,6 +116,7 @@ def seller_performance(star: OrderStar) -> DataFrame:
 
 
 def delivery_analysis(star: OrderStar) -> DataFrame:
+    """Actual against estimated delivery time per purchase quarter, for delivered orders."""
     return (
         star.facts()
         .where(IS_DELIVERED)
@@ -135,6 +140,7 @@ def delivery_analysis(star: OrderStar) -> DataFrame:
 
 
 def payment_analysis(star: OrderStar) -> DataFrame:
+    """Orders, revenue, instalments and score by the type of each order's first payment."""
     return (
         star.facts("items", "payments", "reviews")
         .where(IS_SALE)
@@ -154,6 +160,7 @@ def payment_analysis(star: OrderStar) -> DataFrame:
 
 
 def product_categories(star: OrderStar) -> DataFrame:
+    """Products, orders, revenue, score, weight and volume by the category of the first product."""
     per_product = named(
         orders="count(*)",
         units="sum(items_count)",
@@ -185,6 +192,7 @@ def product_categories(star: OrderStar) -> DataFrame:
 
 
 def customer_recurrence(star: OrderStar) -> DataFrame:
+    """Accounts by their number of orders, with revenue and score. Each account weighs the same."""
     accounts = (
         star.facts("items", "reviews")
         .where(IS_SALE)
@@ -214,7 +222,7 @@ def customer_recurrence(star: OrderStar) -> DataFrame:
 
 
 def executive_dashboard(star: OrderStar) -> DataFrame:
-    """All six figures come from one pass over the fact."""
+    """Six headline figures as text for a dashboard, all from one pass over the fact."""
     on_time, delivered = f"count_if({IS_DELIVERED} AND NOT is_delayed)", f"count_if({IS_DELIVERED})"
     figures = (
         star.facts("items", "reviews")

@@ -46,7 +46,7 @@ def sales_per_month(star: ItemStar) -> DataFrame:
 
 
 def monthly_sales(star: ItemStar) -> DataFrame:
-    """Definition of the item star's one materialized view."""
+    """Orders and revenue per purchase month: the item star's one materialized view."""
     return _without_split(sales_per_month(star)).withColumnRenamed("num_orders", "total_orders")
 
 

@@ -18,9 +18,12 @@ FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Spark reads ``""`` as null as well, unless null has a spelling of its own.
+UNUSED_NULL_SPELLING = "\0null"
+
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = False
 ) -> DataFrame:
     """Read the declared columns by header name from a file, folder or glob.
 
@@ -28,8 +31,8 @@ def read_csv(
     or a value that does not fit its type is an error. ``line_no`` alone may be missing, and then
     follows the order of file names and of the records in each file.
 
-    With ``multiline``, quoted fields may hold line breaks and each file is read by one task, so a
-    large export should come as many files. Without it Spark splits large files by itself.
+    Quoted fields may hold line breaks. An empty field is null, and so is ``""`` unless
+    ``keep_empty_text`` is set.
     """
     header, line_end = _read_header(spark, path)
     missing = [name for name in schema.names if name not in header and name != "line_no"]
@@ -38,7 +41,8 @@ def read_csv(
     types = {field.name: field.dataType for field in schema}
     in_file_order = StructType([StructField(name, types.get(name, StringType())) for name in header])
     # An explicit line end keeps the parser from rewriting line breaks inside quoted fields.
-    layout = {"multiLine": True, "lineSep": line_end} if multiline else {}
+    layout = {"multiLine": True, "lineSep": line_end}
+    layout["nullValue"] = UNUSED_NULL_SPELLING if keep_empty_text else ""
     rows = (
         spark.read.schema(in_file_order)
         .options(**FORMAT, **layout, mode="FAILFAST", enforceSchema=False)
@@ -76,7 +80,7 @@ def _with_line_numbers(rows: DataFrame) -> DataFrame:
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the folder's files by one CSV file per partition, each with a header."""
     files.require_replaceable(rows.sparkSession, folder, "csv")
-    rows.write.options(**FORMAT, emptyValue="").csv(folder, mode="overwrite")
+    rows.write.options(**FORMAT).csv(folder, mode="overwrite")
 
 
 def write_csv_file(report: DataFrame, path: str, *order: Column) -> None:

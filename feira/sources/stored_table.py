@@ -74,12 +74,19 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's contents. They may be computed from :meth:`read`."""
+        self.commit(self.prepare(rows))
+
+    def prepare(self, rows: DataFrame) -> int:
+        """Write the next snapshot and return its version, which no reader sees until committed."""
         version = max(self._versions(), default=-1) + 1
         folder = self._folder(version)
         files.require_replaceable(self.spark, folder, "parquet")
         rows.write.parquet(folder, mode="overwrite", compression="snappy")
-        files.create_marker(self.spark, files.join(folder, f"_version_{version}"))
         self._schemas[version] = rows.schema
+        return version
+
+    def commit(self, version: int) -> None:
+        files.create_marker(self.spark, files.join(self._folder(version), f"_version_{version}"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, one per key; a row with ``_deleted`` true removes its key.

@@ -1,5 +1,6 @@
 """Read tables by name from a folder, whichever system or job put them there."""
 
+from collections.abc import Iterable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,14 @@ def stored_table(spark: SparkSession, root: str, name: str) -> StoredTable:
     return StoredTable(spark, files.join(root, name), TABLE_KEYS.get(name, ()), PRECEDENCE.get(name))
 
 
+def query_tables(spark: SparkSession, query: str, tables: Tables, names: Iterable[str]) -> DataFrame:
+    """Run SQL in which the named tables go by their names, without registering any view."""
+    known = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in names)
+    text = query.replace("{", "{{").replace("}", "}}")
+    frames = {name: tables[name] for name in names}
+    return spark.sql(f"WITH {known} SELECT * FROM (\n{text}\n)", **frames)
+
+
 class DataFolder:
     """A read-only view of delivered exports and feeds, stored tables or plain Parquet folders.
 
@@ -38,6 +47,10 @@ class DataFolder:
         self.root = str(root)
         self._opened: dict[str, DataFrame | None] = {}
 
+    def is_delivery(self) -> bool:
+        """Whether the folder holds raw tables from the source system, not the output of a job."""
+        return files.exists(self.spark, files.join(self.root, delivered_name("orders")))
+
     def __contains__(self, name: str) -> bool:
         if name not in self._opened:
             self._opened[name] = self._open(name)

@@ -4,8 +4,10 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feira.functions import quoted
+from feira.reporting import report_frame
 from feira.sources import files, scratch
 from feira.sources.stored_table import StoredTable
 from feira.sources.tables import stored_table
@@ -36,6 +38,10 @@ class TableFolder:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def get(self, name: str, schema: StructType | str) -> DataFrame:
+        """A table, or no rows with this schema if it has not been stored yet."""
+        return self[name] if name in self else report_frame(self.spark, [], schema)
+
     def replace(self, name: str, rows: DataFrame) -> None:
         self.table(name).replace(rows)
 
@@ -69,8 +75,15 @@ class Warehouse(TableFolder):
         return f"{self.database}.{name}"
 
     def replace(self, name: str, rows: DataFrame) -> None:
+        self.commit(name, self.prepare(name, rows))
+
+    def prepare(self, name: str, rows: DataFrame) -> int:
+        """Write a table's next version, which no reader sees until it is committed."""
         self._catch_up(name)
-        super().replace(name, rows)
+        return self.table(name).prepare(rows)
+
+    def commit(self, name: str, version: int) -> None:
+        self.table(name).commit(version)
         self._point_catalog_at_snapshot(name)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
@@ -93,6 +106,10 @@ class Warehouse(TableFolder):
         """Keep the row count and column statistics with the table, for the optimizer."""
         self.spark.sql(f"ANALYZE TABLE {self.sql_name(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
 
+    def column_statistics(self, name: str, column: str) -> dict[str, str]:
+        """What :meth:`analyze` kept: ``min``, ``max``, ``num_nulls``, ``distinct_count`` and more."""
+        return dict(self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(name)} {column}").collect())
+
     def _catch_up(self, name: str) -> None:
         """Move a catalog table that an earlier run left pointing at the folder to be reused."""
         if name in self:
