@@ -1,7 +1,7 @@
 """All entry points by name, for the command line.
 
-An entry point is a public function of one of these modules that takes a session and the folder
-that it reads, and returns a DataFrame.
+An entry point is a public function of one of these modules that takes a session and then the
+place that it works on, and returns a DataFrame.
 """
 
 import inspect
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from feira.jobs import (
     clean,
     daily_load,
+    database,
     export,
     extract,
     fact_merge,
@@ -28,7 +29,7 @@ from feira.jobs import (
     verify,
     views,
 )
-from feira.learning import churn, late_delivery, segments
+from feira.learning import backtest, churn, late_delivery, segments
 from feira.plans import (
     calendars,
     cleaning,
@@ -54,8 +55,10 @@ from feira.reports import (
 )
 from feira.streaming import daily_sales, orders
 
+PLACES = ("data_dir", "csv_dir", "target_dir", "source")
+
 TOPICS = {
-    "Full loads": (full_run, extract, stage, clean, transform, load, item_star),
+    "Full loads": (full_run, extract, stage, clean, transform, load, item_star, database),
     "Incremental loads": (daily_load, fact_merge, history, load_audit, run_log),
     "Streams": (orders, daily_sales),
     "Views and exports": (views, export),
@@ -64,7 +67,7 @@ TOPICS = {
     "Star tables": (dimensions, calendars, order_fact, item_fact, summaries),
     "Sales reports": (overview, sales, categories, sellers, funnel),
     "Customer reports": (customers, cohorts, delivery, satisfaction),
-    "Models": (segments, late_delivery, churn),
+    "Models": (segments, late_delivery, churn, backtest),
 }
 
 
@@ -73,7 +76,7 @@ def entry_points(*modules: ModuleType) -> Iterator[tuple[str, Callable[..., Data
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_own = function.__module__ == module.__name__ and not name.startswith("_")
             leading = list(inspect.signature(function).parameters)[:2]
-            if is_own and leading in (["spark", "data_dir"], ["spark", "csv_dir"]):
+            if is_own and any(leading == ["spark", place] for place in PLACES):
                 yield name, function
 
 

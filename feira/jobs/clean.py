@@ -52,8 +52,8 @@ def clean_all_tables(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Store the seven business tables cleaned, and report what each lost to which rule."""
-    store = partial(store_cleaned, DataFolder(spark, data_dir), Lake(spark, target_dir))
-    cleaned = list(for_each(spark, RULES, store).values())
+    tables, lake = DataFolder(spark, data_dir), Lake(spark, target_dir, fed_from=data_dir)
+    cleaned = list(for_each(spark, RULES, partial(store_cleaned, tables, lake)).values())
     log.info("%d cleaned rows in all.", sum(table.rows_out for table in cleaned))
     return report_frame(spark, cleaned, REPORT)
 
@@ -63,6 +63,6 @@ def clean_customers(spark: SparkSession, data_dir: str, target_dir: str | None =
 
     The table is stored, and the number of repeats removed is logged.
     """
-    lake = Lake(spark, target_dir)
+    lake = Lake(spark, target_dir, fed_from=data_dir)
     store_cleaned(DataFolder(spark, data_dir), lake, "customers")
     return lake["customers"].drop("line_no")

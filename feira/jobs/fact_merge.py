@@ -10,7 +10,7 @@ from feira.functions.orders import PURCHASE
 from feira.jobs import DEFAULT_RUN_TIME
 from feira.operators.merge import changes_to_reach, key_after, with_stamps
 from feira.operators.skew import rows_matching
-from feira.plans.calendars import day_span, order_star_dates
+from feira.plans.calendars import day_span, order_star_dates, purchase_dates
 from feira.plans.feeds import with_news_since
 from feira.plans.order_fact import LACKS_A_REQUIRED_KEY, keyed_orders, order_dimensions, order_fact
 from feira.plans.order_states import latest_updates
@@ -103,6 +103,5 @@ def fct_orders_incremental_merge(
     tables, star = DataFolder(spark, data_dir), TableFolder(spark, target_dir)
     store_first_star(tables, star, run_time)
     merge_order_updates(tables, star, run_time, since)
-    dates = star["dim_date"].selectExpr("date_key AS purchase_date_key", "full_date AS purchase_date")
-    orders = star["fct_orders"].join(dates, "purchase_date_key")
+    orders = star["fct_orders"].join(purchase_dates(star["dim_date"]), "purchase_date_key")
     return orders.select("order_id", "order_key", "customer_key", "purchase_date", *MERGED_MEASURES)

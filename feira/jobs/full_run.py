@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from feira.concurrency import for_each
 from feira.functions import named
 from feira.functions.numbers import money, money_or_zero
 from feira.jobs import DEFAULT_RUN_TIME
@@ -21,6 +22,7 @@ from feira.jobs.stage import stage_all
 from feira.jobs.transform import transform
 from feira.operators.stacking import stack_labelled
 from feira.plans.order_fact import ORDER_STAR
+from feira.quality.inventory import largest_first
 from feira.reporting import report_frame
 from feira.sources import files, scratch
 from feira.sources.lake import Lake
@@ -83,9 +85,11 @@ def etl_full_run(
     return report_frame(spark, written, REPORT)
 
 
-def reset_sources(spark: SparkSession, target_dir: str) -> None:
-    """Empty the nine source tables of a full run's target. They keep their columns."""
-    for_each(spark, EXPORTS, TableFolder(spark, files.join(target_dir, "sources")).truncate)
+def reset_sources(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Empty the nine source tables of a full run's target, and list them. Their columns stay."""
+    sources = TableFolder(spark, files.join(target_dir, "sources"))
+    for_each(spark, EXPORTS, sources.truncate)
+    return largest_first(sources)
 
 
 def _star_totals(star: Tables) -> list[Row]:

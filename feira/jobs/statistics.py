@@ -1,11 +1,12 @@
-"""Planning statistics of the order fact, computed by Spark and kept in its catalog."""
+"""Planning statistics of the warehouse's tables, computed by Spark and kept in its catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StructField
 
-from feira.plans.order_fact import ORDER_FACT_COLUMNS, stored_or_built
+from feira.concurrency import for_each
+from feira.plans.order_fact import ORDER_FACT_COLUMNS, fct_orders
+from feira.quality.inventory import largest_first
 from feira.reporting import report_frame
-from feira.sources.tables import DataFolder
 from feira.sources.warehouse import TableFolder, Warehouse
 
 REPORT = (
@@ -14,21 +15,35 @@ REPORT = (
 )
 
 
+def publish_warehouse(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
+    """Make every stored table of a folder queryable in SQL with fresh statistics, and list them.
+
+    Run it after incremental loads, whose upserts it folds in, or to fill a new catalog.
+    """
+    warehouse = Warehouse(spark, data_dir, database)
+
+    def publish(table: str) -> None:
+        warehouse.publish(table)
+        warehouse.analyze(table)
+
+    for_each(spark, warehouse.names(), publish)
+    return largest_first(warehouse)
+
+
 def fact_column_statistics(
     spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Refresh and show the nulls, range and estimated distinct values of each fact column.
 
-    ``data_dir`` is a warehouse, whose table then keeps the statistics. From any other folder the
-    fact is first stored in a scratch warehouse.
+    ``data_dir`` is a warehouse, whose table then keeps the statistics. From source tables the
+    fact is first built and stored in a scratch warehouse.
     """
     if "fct_orders" in TableFolder(spark, data_dir):
         warehouse = Warehouse(spark, data_dir, database)
         warehouse.publish("fct_orders")
     else:
-        star = stored_or_built(spark, DataFolder(spark, data_dir))
         warehouse = Warehouse(spark)
-        warehouse.replace("fct_orders", star["fct_orders"])
+        warehouse.replace("fct_orders", fct_orders(spark, data_dir))
     warehouse.analyze("fct_orders")
 
     fact = warehouse["fct_orders"].select("order_key", *ORDER_FACT_COLUMNS)

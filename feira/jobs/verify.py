@@ -14,7 +14,7 @@ from feira.jobs.stage import source_tables, stage_all
 from feira.jobs.transform import transform
 from feira.plans.order_fact import ORDER_STAR, order_star_tables
 from feira.plans.stars import order_star_in
-from feira.quality.inventory import INVENTORY, inventory
+from feira.quality.inventory import INVENTORY, inventory, largest_first
 from feira.quality.profiles import order_profile
 from feira.quality.references import audit_stored_fact
 from feira.reporting import log_tables, report_frame
@@ -40,7 +40,7 @@ def verify_staging_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     found = inventory(lake, lake.names())
     if not found:
         log.warning("The staging folder %s is missing or empty.", data_dir)
-    log_tables(log, {table.table_name: lake[table.table_name] for table in found}, SAMPLE_ROWS)
+    log_tables(spark, {table.table_name: lake[table.table_name] for table in found}, SAMPLE_ROWS)
     rows, size = sum(table.row_count for table in found), sum(table.size_mb for table in found)
     return report_frame(spark, [*found, ("TOTAL", rows, None, None, float(size))], INVENTORY)
 
@@ -55,7 +55,7 @@ def verify_transformed_star(spark: SparkSession, data_dir: str) -> DataFrame:
     present = [table for table in ORDER_STAR if table in star]
     if missing := [table for table in ORDER_STAR if table not in present]:
         log.warning("The star in %s lacks %s.", star.root, ", ".join(missing))
-    log_tables(log, {table: star[table] for table in present}, SAMPLE_ROWS)
+    log_tables(spark, {table: star[table] for table in present}, SAMPLE_ROWS)
 
     rows = {table.table_name: table.row_count for table in inventory(star, present)}
     sizes = [("rows", table, float(count), None) for table, count in rows.items()]
@@ -74,14 +74,13 @@ def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     if missing := [table for table in ORDER_STAR if table not in warehouse]:
         raise FileNotFoundError(f"The warehouse in {data_dir} lacks {', '.join(missing)}.")
 
-    stored = sorted(inventory(warehouse, warehouse.names()), key=lambda table: -table.size_mb)
     star = order_star_in(warehouse)
     findings = {
-        "Tables and views": report_frame(spark, stored, INVENTORY).drop("column_names"),
+        "Tables and views": largest_first(warehouse),
         "Order statuses": overview.status_shares(star),
         "Leading categories": overview.leading_categories(star),
         "Sales by region": overview.regional_sales(star),
         "Foreign keys": audit_stored_fact(warehouse, "fct_orders"),
     }
-    log_tables(log, findings)
+    log_tables(spark, findings)
     return overview.headline_figures(star)

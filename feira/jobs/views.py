@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,31 +91,76 @@ def refresh_materialized_views(
     return stack_labelled(refreshed, "view_name")
 
 
-def _entry_point(view: str) -> Callable[..., DataFrame]:
-    """A function that creates or refreshes this one view and returns its stored rows."""
-
-    def refreshed(
-        spark: SparkSession,
-        data_dir: str,
-        target_dir: str | None = None,
-        database: str | None = None,
-    ) -> DataFrame:
-        warehouse = Warehouse(spark, target_dir, database)
-        refresh(DataFolder(spark, data_dir), warehouse, [view])
-        return warehouse[view]
-
-    refreshed.__name__ = refreshed.__qualname__ = view
-    refreshed.__doc__ = (ORDER_VIEWS | ITEM_VIEWS)[view].__doc__
-    return refreshed
-
-
-mv_customer_recurrence = _entry_point("mv_customer_recurrence")
-mv_delivery_analysis = _entry_point("mv_delivery_analysis")
-mv_executive_dashboard = _entry_point("mv_executive_dashboard")
-mv_monthly_sales = _entry_point("mv_monthly_sales")
-mv_payment_analysis = _entry_point("mv_payment_analysis")
-mv_product_categories = _entry_point("mv_product_categories")
-mv_sales_by_month = _entry_point("mv_sales_by_month")
-mv_sales_by_region = _entry_point("mv_sales_by_region")
-mv_seller_performance = _entry_point("mv_seller_performance")
-mv_top_products = _entry_point("mv_top_products")
+def mv_customer_recurrence(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh and read the view of accounts by their number of orders, with revenue and score."""
+    return _refreshed("mv_customer_recurrence", data_dir, Warehouse(spark, target_dir, database))
+
+
+def mv_delivery_analysis(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh and read the view of actual against estimated delivery time per purchase quarter."""
+    return _refreshed("mv_delivery_analysis", data_dir, Warehouse(spark, target_dir, database))
+
+
+def mv_executive_dashboard(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh and read the view of six headline figures, formatted as text."""
+    return _refreshed("mv_executive_dashboard", data_dir, Warehouse(spark, target_dir, database))
+
+
+def mv_monthly_sales(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh and read the view of the item star's orders and revenue per purchase month."""
+    return _refreshed("mv_monthly_sales", data_dir, Warehouse(spark, target_dir, database))
+
+
+def mv_payment_analysis(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh and read the view of orders, revenue, instalments and score per payment type."""
+    return _refreshed("mv_payment_analysis", data_dir, Warehouse(spark, target_dir, database))
+
+
+def mv_product_categories(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh and read the view of products, orders, revenue, weight and volume per category."""
+    return _refreshed("mv_product_categories", data_dir, Warehouse(spark, target_dir, database))
+
+
+def mv_sales_by_month(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh and read the view of orders, customers, units, revenue, score and delays per month."""
+    return _refreshed("mv_sales_by_month", data_dir, Warehouse(spark, target_dir, database))
+
+
+def mv_sales_by_region(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh and read the view of orders, revenue, delivery time and delays per customer region."""
+    return _refreshed("mv_sales_by_region", data_dir, Warehouse(spark, target_dir, database))
+
+
+def mv_seller_performance(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh and read the view of orders, revenue, delivery time, score and delays per seller."""
+    return _refreshed("mv_seller_performance", data_dir, Warehouse(spark, target_dir, database))
+
+
+def mv_top_products(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh and read the view of the thousand products with the highest revenue."""
+    return _refreshed("mv_top_products", data_dir, Warehouse(spark, target_dir, database))
+
+
+def _refreshed(view: str, data_dir: str, warehouse: Warehouse) -> DataFrame:
+    refresh(DataFolder(warehouse.spark, data_dir), warehouse, [view])
+    return warehouse[view]

@@ -1,27 +1,27 @@
-"""K-means on a few standardised measures, in two passes over the rows however long it iterates."""
+"""K-means on a few standardised measures."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feira.functions import named
+from feira.concurrency import run_together
 
-# Rows are clustered as the weighted cells of a grid this fine. Moving a row to its cell's centre
-# adds about 1 / (12 * 8**2) of a measure's variance, or 0.13%.
-CELLS_PER_DEVIATION = 8
+# A single start now and then spends a centre on a few outliers, so the best of several is kept.
+STARTS = 3
 
 # Centres that move less than this many standard deviations have settled.
-TOLERANCE = 0.02
+TOLERANCE = 0.03
 
 
 def learn_clusters(rows: DataFrame, measures: Sequence[str], count: int) -> Column:
     """Find up to ``count`` centres, and return the number of a row's nearest as an expression.
 
     The measures are SQL expressions that are never null. Each is scaled to mean 0 and variance 1,
-    and one that does not vary is ignored.
+    and one that does not vary is ignored. Centres are numbered along the first measure.
     """
     moments = (f"array(avg({measure}), stddev_pop({measure}))" for measure in measures)
     scaled = [
@@ -32,17 +32,19 @@ def learn_clusters(rows: DataFrame, measures: Sequence[str], count: int) -> Colu
     if not scaled:
         return F.lit(0)
 
-    cell = ", ".join(f"rint({value} * {CELLS_PER_DEVIATION}) / {CELLS_PER_DEVIATION}" for value in scaled)
-    cells = rows.groupBy(*named(cell=f"array({cell})")).agg(*named(weight="double(count(*))"))
-    learner = KMeans(k=count, weightCol="weight", tol=TOLERANCE, maxIter=50, seed=0)
-    model = learner.fit(cells.select("weight", array_to_vector("cell").alias("features")))
+    points = rows.select(array_to_vector(F.expr(f"array({', '.join(scaled)})")).alias("features"))
+    starts = {
+        f"seed {seed}": partial(KMeans(k=count, tol=TOLERANCE, seed=seed).fit, points)
+        for seed in range(STARTS)
+    }
+    models = run_together(rows.sparkSession, starts).values()
+    best = min(models, key=lambda model: model.summary.trainingCost)
 
     def squared_distance(centre: Sequence[float]) -> str:
-        return " + ".join(f"pow({value} - {float(at)!r}D, 2)" for value, at in zip(scaled, centre))
+        return " + ".join(f"pow({value} - {at!r}D, 2)" for value, at in zip(scaled, centre))
 
-    centres = sorted(map(tuple, model.clusterCenters()))
     choices = (
         f"({squared_distance(centre)} AS distance, {number} AS number)"
-        for number, centre in enumerate(centres)
+        for number, centre in enumerate(sorted(centre.tolist() for centre in best.clusterCenters()))
     )
     return F.expr(f"array_min(array({', '.join(choices)})).number")

@@ -17,11 +17,23 @@ SAMPLE_HITS = 25
 # With few partitions, more slices than partitions even out the collisions among them.
 MIN_SLICES = 64
 
+# A task may hold this much of a join's side as a hash table, which spares sorting the other side.
+# Beyond it the join sorts and merges, because that can spill.
+HASHED_BYTES = 16 * 1024 * 1024
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate from file sizes. It credits no filter, and multiplies the sides of a join."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, taken from file sizes, is within its broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table that does not grow with the business, such as a calendar, for broadcast."""
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= HASHED_BYTES else lookup
 
 
 def hot_keys(rows: DataFrame, *keys: str) -> dict[str, list]:
@@ -77,9 +89,14 @@ def salted_join(
     several columns, ``hot`` lists values of the first.
     """
     key = [on] if isinstance(on, str) else list(on)
-    if not hot or fits_broadcast(members):
+    if fits_broadcast(members):
+        return rows.join(members, key, how)
+    partitions = _shuffle_partitions(rows)
+    if estimated_bytes(members) <= partitions * HASHED_BYTES:
+        members = members.hint("shuffle_hash")
+    if not hot:
         return rows.join(members, key, how)
-    slices = max(_shuffle_partitions(rows), MIN_SLICES)
+    slices = max(partitions, MIN_SLICES)
     is_hot = is_among(key[0], hot)
     salt = F.when(is_hot, F.expr(f"int(pmod(xxhash64({spread_by}), {slices}))")).otherwise(0)
     salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feira.functions import named, times
 from feira.functions.orders import PURCHASE
-from feira.plans.cleaning import clean
+from feira.operators.skew import broadcast_if_small
+from feira.plans.cleaning import with_types
 from feira.sources.tables import DataFolder, Tables
 
 
@@ -17,7 +18,9 @@ def day_span(rows: DataFrame, time: str) -> DataFrame:
 
 def purchase_span(tables: Tables) -> DataFrame:
     """The span of all purchases, whatever their status or customer."""
-    return day_span(clean(tables, "orders"), PURCHASE)
+    exported = with_types(tables["orders"], "orders")
+    purchases = exported.groupBy("order_id").agg(*named(bought=f"min_by({PURCHASE}, line_no)"))
+    return day_span(purchases, "bought")
 
 
 def fixed_span(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
@@ -75,6 +78,12 @@ def item_star_dates(full_dates: DataFrame) -> DataFrame:
     )
 
 
+def purchase_dates(calendar: DataFrame) -> DataFrame:
+    """Either calendar as a lookup between ``purchase_date_key`` and ``purchase_date``."""
+    columns = ("date_key AS purchase_date_key", "full_date AS purchase_date")
+    return broadcast_if_small(calendar.selectExpr(*columns))
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day from the first to the last purchase, also the days without orders."""
     return order_star_dates(purchase_span(DataFolder(spark, data_dir)))

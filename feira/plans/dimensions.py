@@ -7,7 +7,8 @@ from feira.functions import named
 from feira.functions.places import region
 from feira.functions.products import NO_TRANSLATION, size_class, volume
 from feira.operators.numbering import number_rows
-from feira.plans.cleaning import clean, exported_columns, with_types
+from feira.operators.skew import broadcast_if_small
+from feira.plans.cleaning import RULES, clean, exported_columns, with_types
 from feira.sources.schemas import PRODUCT_MEASURES
 from feira.sources.tables import DataFolder, Tables
 
@@ -38,8 +39,19 @@ def members(tables: Tables, kind: str) -> DataFrame:
 
 
 def listed(tables: Tables, kind: str) -> DataFrame:
-    """Just the ids and provisional keys of the products or the sellers."""
-    return tables[f"{kind}s"].groupBy(f"{kind}_id").agg(F.expr(f"min(line_no) AS {kind}_key"))
+    """Just the ids and provisional keys of :func:`members`, which an aggregate finds unsorted."""
+    first_is_valid = f"min_by({RULES[f'{kind}s'].valid}, line_no)"
+    return (
+        tables[f"{kind}s"]
+        .groupBy(f"{kind}_id")
+        .agg(F.expr(f"if({first_is_valid}, min(line_no), NULL) AS {kind}_key"))
+        .where(f"{kind}_key IS NOT NULL")
+    )
+
+
+def surrogate_keys(tables: Tables, kind: str) -> DataFrame:
+    """Just the ids and keys of :func:`dimension`."""
+    return number_rows(listed(tables, kind), f"{kind}_key", order_by=[f"{kind}_key"])
 
 
 def dimension(tables: Tables, kind: str) -> DataFrame:
@@ -51,7 +63,7 @@ def with_english_category(products: DataFrame, tables: Tables) -> DataFrame:
     """Add the translation of the category, which must match exactly, letter case included."""
     english = "product_category_name_english"
     translations = tables["category_translation"].select("product_category_name", english)
-    translated = products.join(translations, "product_category_name", "left")
+    translated = products.join(broadcast_if_small(translations), "product_category_name", "left")
     return translated.fillna({english: NO_TRANSLATION})
 
 

@@ -14,8 +14,8 @@ from feira.operators.allocation import allocate
 from feira.operators.dedupe import first_per_key
 from feira.operators.skew import hot_keys, salted_join
 from feira.plans.cleaning import clean
-from feira.plans.dimensions import DIMENSION_TABLES, dimension, listed, members
-from feira.plans.orders import accepted, payment_totals, timed_orders, with_rating
+from feira.plans.dimensions import DIMENSION_TABLES, listed, surrogate_keys
+from feira.plans.orders import admitted_orders, payment_totals, with_rating, with_totals
 from feira.sources.tables import DataFolder, Tables
 
 DATE_KEYS = {
@@ -61,30 +61,36 @@ def sold_items(
     ``reviews`` adds ``review_score`` and ``payments`` adds ``payment_value``.
     """
     hot = hot_keys(tables["order_items"], "order_id", "product_id", "seller_id")
+
+    def known(kind: str) -> DataFrame:
+        return dimensions[kind] if kind in dimensions else listed(tables, kind)
+
+    # Members are looked up before repeats are dropped, here and for the orders. So the shuffle by
+    # order is the last one, and serves the deduplication, the joins and all later work per order.
     items = clean(tables, "order_items")
+    for kind in ("seller", "product"):
+        items = salted_join(items, known(kind), f"{kind}_id", hot[f"{kind}_id"], "line_no", "left")
     if not hot["order_id"]:
-        # No order is large, so there is nothing to reduce before the shuffle, and this one
-        # partitioning serves the deduplication, the join with orders and all work per order.
         items = items.repartition("order_id")
-    items = first_per_key(items, ["order_id", "order_item_id"]).withColumns(
-        {"order_fact_key": F.col("line_no"), "total_order_value": money("price + freight_value")}
+    items = (
+        first_per_key(items, ["order_id", "order_item_id"])
+        .where("product_key IS NOT NULL AND seller_key IS NOT NULL")
+        .withColumn("total_order_value", money("price + freight_value"))
+        .withColumnRenamed("line_no", "order_fact_key")
     )
 
-    for kind in ("product", "seller"):
-        known = dimensions[kind] if kind in dimensions else listed(tables, kind)
-        items = salted_join(items, known, f"{kind}_id", hot[f"{kind}_id"], "order_fact_key")
-
-    orders = timed_orders(tables).withColumns(
+    orders = admitted_orders(tables, known("customer")).withColumns(
         {key: date_number(time) for key, time in DATE_KEYS.items()}
         | {"is_cancelled": F.expr(IS_CANCELLED)}
     )
     if reviews:
         orders = with_rating(orders, tables)
     if payments:
-        orders = orders.join(payment_totals(tables), "order_id", "left")
-    customers = dimensions["customer"] if "customer" in dimensions else members(tables, "customer")
-    orders = accepted(orders, customers, tables).drop("line_no")
-    items = salted_join(items, orders, "order_id", hot["order_id"], "order_fact_key")
+        orders = with_totals(orders, payment_totals(tables))
+    if hot["order_id"]:
+        items = salted_join(items, orders, "order_id", hot["order_id"], "order_fact_key")
+    else:
+        items = items.join(orders.hint("merge"), "order_id")
 
     if not payments:
         return items
@@ -107,7 +113,7 @@ def item_fact(tables: Tables, dimensions: Mapping[str, DataFrame]) -> DataFrame:
 def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item with its own product and seller, four date keys, delivery and rating."""
     tables = DataFolder(spark, data_dir)
-    return item_fact(tables, for_each(spark, DIMENSION_TABLES, partial(dimension, tables)))
+    return item_fact(tables, for_each(spark, DIMENSION_TABLES, partial(surrogate_keys, tables)))
 
 
 def item_payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

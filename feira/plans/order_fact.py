@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from feira.concurrency import run_together
 from feira.operators.numbering import number_rows
 from feira.operators.skew import hot_keys, salted_join
-from feira.plans.calendars import order_star_dates, purchase_span
-from feira.plans.dimensions import DIMENSION_TABLES, dimension
+from feira.plans.calendars import order_star_dates, purchase_dates, purchase_span
+from feira.plans.dimensions import DIMENSION_TABLES, dimension, surrogate_keys
 from feira.plans.orders import timed_orders, with_items, with_payments, with_review_score
 from feira.sources.scratch import materialize
 from feira.sources.tables import DataFolder, Tables
@@ -72,9 +72,7 @@ def keyed_orders(tables: Tables, dimensions: Tables) -> DataFrame:
     for kind, table in DIMENSION_TABLES.items():
         keys = dimensions[table].select(f"{kind}_id", f"{kind}_key")
         orders = salted_join(orders, keys, f"{kind}_id", hot[f"{kind}_id"], "order_id", "left")
-    dates = dimensions["dim_date"].selectExpr(
-        "full_date AS purchase_date", "date_key AS purchase_date_key"
-    )
+    dates = purchase_dates(dimensions["dim_date"])
     return orders.join(dates, "purchase_date", "left").select("line_no", *ORDER_FACT_COLUMNS)
 
 
@@ -91,9 +89,12 @@ def order_fact(tables: Tables, dimensions: Tables) -> DataFrame:
     return numbered.where("NOT _dropped").drop("_dropped", "line_no")
 
 
-def order_dimensions(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
+def order_dimensions(
+    spark: SparkSession, tables: Tables, keys_only: bool = False
+) -> dict[str, DataFrame]:
     """The four dimensions by table name, each computed once and all side by side."""
-    steps = {table: partial(dimension, tables, kind) for kind, table in DIMENSION_TABLES.items()}
+    build = surrogate_keys if keys_only else dimension
+    steps = {table: partial(build, tables, kind) for kind, table in DIMENSION_TABLES.items()}
     steps["dim_date"] = lambda: materialize(order_star_dates(purchase_span(tables)), "dim_date")
     return run_together(spark, steps)
 
@@ -111,4 +112,5 @@ def stored_or_built(spark: SparkSession, tables: Tables) -> Tables:
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order with its item, payment and review totals, delivery times and keys."""
-    return order_star_tables(spark, DataFolder(spark, data_dir))["fct_orders"]
+    tables = DataFolder(spark, data_dir)
+    return order_fact(tables, order_dimensions(spark, tables, keys_only=True))

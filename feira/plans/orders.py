@@ -11,7 +11,7 @@ from feira.functions import named
 from feira.functions.numbers import SCORE, money_or_zero, money_sum, rounded_ratio
 from feira.functions.orders import PURCHASE, delivery_measures
 from feira.operators.skew import hot_values, salted_join
-from feira.plans.cleaning import clean
+from feira.plans.cleaning import clean, with_types
 from feira.sources.tables import Tables
 
 
@@ -28,6 +28,20 @@ def accepted(orders: DataFrame, customers: DataFrame, tables: Tables) -> DataFra
     return salted_join(dated, customers, "customer_id", hot, spread_by="order_id")
 
 
+def admitted_orders(tables: Tables, customers: DataFrame) -> DataFrame:
+    """The same orders as :func:`accepted` gives, but partitioned by order instead of by customer."""
+    exported = with_types(tables["orders"], "orders")
+    hot = hot_values(exported, "customer_id")
+    matched = salted_join(exported, customers, "customer_id", hot, "line_no", "left")
+    admitted = f"{PURCHASE} IS NOT NULL AND customer_key IS NOT NULL"
+    return timed_orders({"orders": matched}).where(admitted)
+
+
+def with_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Both sides are already partitioned by order, so merging them costs less than a broadcast."""
+    return orders.join(totals.hint("merge"), "order_id", "left")
+
+
 def item_totals(tables: Tables) -> DataFrame:
     """Per order, the sums over its usable items, and the product and seller of the first."""
     totals = named(
@@ -58,7 +72,7 @@ def review_totals(tables: Tables) -> DataFrame:
 
 def with_items(orders: DataFrame, tables: Tables) -> DataFrame:
     """Add the item totals, which are 0 for an order without items."""
-    return orders.join(item_totals(tables), "order_id", "left").withColumns(
+    return with_totals(orders, item_totals(tables)).withColumns(
         {
             "items_count": F.zeroifnull("items_count"),
             "total_items_price": money_or_zero("total_items_price"),
@@ -70,7 +84,7 @@ def with_items(orders: DataFrame, tables: Tables) -> DataFrame:
 
 def with_payments(orders: DataFrame, tables: Tables) -> DataFrame:
     """Add the payment totals. An order without payments has paid 0, in one instalment."""
-    return orders.join(payment_totals(tables), "order_id", "left").withColumns(
+    return with_totals(orders, payment_totals(tables)).withColumns(
         {
             "total_payment": money_or_zero("total_payment"),
             "max_installments": F.expr("coalesce(max_installments, 1)"),
@@ -81,10 +95,10 @@ def with_payments(orders: DataFrame, tables: Tables) -> DataFrame:
 def with_review_score(orders: DataFrame, tables: Tables) -> DataFrame:
     """Add the mean score to two places. An unreviewed order scores 0, which lowers later means."""
     score = rounded_ratio("coalesce(review_points, 0)", "coalesce(reviews, 1)", SCORE)
-    return orders.join(review_totals(tables), "order_id", "left").withColumn("review_score", score)
+    return with_totals(orders, review_totals(tables)).withColumn("review_score", score)
 
 
 def with_rating(orders: DataFrame, tables: Tables) -> DataFrame:
     """Add the mean score in whole points, halves up. An unreviewed order has none."""
     rating = F.expr("int((2 * review_points + reviews) DIV (2 * reviews))")
-    return orders.join(review_totals(tables), "order_id", "left").withColumn("review_score", rating)
+    return with_totals(orders, review_totals(tables)).withColumn("review_score", rating)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from feira.operators.merge import STAMPS
 from feira.operators.skew import hot_keys, salted_join
-from feira.plans.dimensions import DIMENSION_TABLES, members
+from feira.plans.calendars import purchase_dates
+from feira.plans.dimensions import DIMENSION_TABLES, listed, members
 from feira.plans.history import VALIDITY
 from feira.plans.item_fact import sold_items
 from feira.plans.order_fact import TOTALS, measured_orders
@@ -56,10 +57,7 @@ class StoredStar:
         hot = hot_keys(rows, *keys.values()) if keys else {}
         for kind, key in keys.items():
             rows = salted_join(rows, self.members(kind), key, hot[key], self.fact_key)
-        dates = self.tables[self.calendar].selectExpr(
-            "date_key AS purchase_date_key", "full_date AS purchase_date"
-        )
-        return rows.join(dates, "purchase_date_key")
+        return rows.join(purchase_dates(self.tables[self.calendar]), "purchase_date_key")
 
     def members(self, kind: str) -> DataFrame:
         rows = self.tables[DIMENSION_TABLES[kind]]
@@ -77,7 +75,8 @@ class DerivedOrderStar:
     def facts(self, *parts: str) -> DataFrame:
         orders = measured_orders(self.tables, *(part for part in parts if part in TOTALS))
         orders = orders.withColumnsRenamed({"product_id": "product_key", "seller_id": "seller_key"})
-        return accepted(orders, members(self.tables, "customer"), self.tables)
+        customers = (members if "customer" in parts else listed)(self.tables, "customer")
+        return accepted(orders, customers, self.tables)
 
     def members(self, kind: str) -> DataFrame:
         return members(self.tables, kind).withColumn(f"{kind}_key", F.col(f"{kind}_id"))

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.functions import named
 from feira.functions.numbers import SCORE, money_sum, rounded_mean
 from feira.functions.orders import purchase_month
-from feira.operators.numbering import number_rows
-from feira.plans.dimensions import listed, members
+from feira.plans.dimensions import surrogate_keys
 from feira.plans.item_fact import sold_items
 from feira.sources.tables import DataFolder
 
@@ -52,13 +51,12 @@ def customer_summary(items: DataFrame) -> DataFrame:
 def fct_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, product revenue, freight, mean price and orders per product and purchase month."""
     tables = DataFolder(spark, data_dir)
-    products = number_rows(listed(tables, "product"), "product_key", order_by=["product_key"])
+    products = surrogate_keys(tables, "product")
     return monthly_product_sales(sold_items(tables, {"product": products}))
 
 
 def fct_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, spending, lifetime and rating of every account that bought an item."""
     tables = DataFolder(spark, data_dir)
-    accounts = members(tables, "customer").select("customer_id", "customer_key")
-    customers = number_rows(accounts, "customer_key", order_by=["customer_key"])
+    customers = surrogate_keys(tables, "customer")
     return customer_summary(sold_items(tables, {"customer": customers}, reviews=True))

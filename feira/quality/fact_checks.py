@@ -7,7 +7,7 @@ from feira.functions.numbers import money_or_zero, money_sum
 from feira.functions.orders import purchase_month
 from feira.operators.stacking import stack_labelled
 from feira.plans.calendars import order_star_dates, purchase_span
-from feira.plans.dimensions import listed, members
+from feira.plans.dimensions import listed
 from feira.plans.item_fact import sold_items
 from feira.plans.order_fact import LACKS_A_REQUIRED_KEY, keyed_orders
 from feira.plans.stars import ItemStar, OrderStar, item_star_in, order_star_in
@@ -86,7 +86,7 @@ def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _derived(tables: Tables) -> dict[str, DataFrame]:
     """Both facts under provisional keys, which are null exactly where the final ones are."""
     dimensions = {
-        "dim_customers": members(tables, "customer"),
+        "dim_customers": listed(tables, "customer"),
         "dim_products": listed(tables, "product"),
         "dim_sellers": listed(tables, "seller"),
         "dim_date": order_star_dates(purchase_span(tables)),

@@ -3,8 +3,11 @@
 from collections.abc import Iterable
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from feira.concurrency import for_each
 from feira.operators.stacking import row_counts
+from feira.reporting import report_frame
 from feira.sources.lake import Lake
 from feira.sources.warehouse import TableFolder
 
@@ -31,3 +34,9 @@ def inventory(folder: Lake | TableFolder, names: Iterable[str]) -> list[Inventor
         )
         for name, rows in tables.items()
     ]
+
+
+def largest_first(folder: TableFolder) -> DataFrame:
+    """Every stored table and view with its rows, number of columns and size."""
+    found = sorted(inventory(folder, folder.names()), key=lambda table: -table.size_mb)
+    return report_frame(folder.spark, found, INVENTORY).drop("column_names")

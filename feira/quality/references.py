@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feira.functions import named, quoted
 from feira.operators.stacking import stack_labelled
 from feira.plans.calendars import days, purchase_span
-from feira.plans.cleaning import clean
+from feira.plans.dimensions import listed
 from feira.plans.order_fact import measured_orders
 from feira.sources.tables import DataFolder, Tables
 
@@ -99,7 +99,7 @@ def fact_foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         if fact in tables:
             return audit_stored_fact(tables, fact)
     dimensions = {
-        "dim_customers": clean(tables, "customers"),
+        "dim_customers": listed(tables, "customer"),
         "dim_products": tables["products"],
         "dim_sellers": tables["sellers"],
         "dim_date": days(purchase_span(tables)),

@@ -25,11 +25,17 @@ LENGTH_LIMITS = {
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Each non-null key on several rows, how many (``duplicados``), and whether they disagree."""
-    variants = rows.where(f"{key} IS NOT NULL").groupBy(*rows.columns).count()
+    """Each non-null key on several rows, how many (``duplicados``), and whether they disagree.
+
+    Rows travel as a fingerprint instead of whole, review texts included. It is compared only within
+    a key, so a disagreement is missed once in 2**64.
+    """
+    values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns if name != key)
     return (
-        variants.groupBy(*named(natural_key=key))
-        .agg(*named(duplicados="sum(count)", conflicting="count(*) > 1"))
+        rows.selectExpr(f"{key} AS natural_key", f"xxhash64({values}) AS fingerprint")
+        .where("natural_key IS NOT NULL")
+        .groupBy("natural_key")
+        .agg(*named(duplicados="count(*)", conflicting="min(fingerprint) < max(fingerprint)"))
         .where("duplicados > 1")
     )
 

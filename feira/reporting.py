@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from feira.concurrency import for_each
 from feira.functions import named
 
+log = logging.getLogger(__name__)
+
 SHOWN_ROWS = 30
 SHOWN_CHARACTERS = 40
 
@@ -34,10 +36,10 @@ def observe_sums(rows: DataFrame, observation: Observation, **values: str) -> Da
 
 
 def log_tables(
-    log: logging.Logger, tables: Mapping[str, DataFrame], count: int = SHOWN_ROWS
+    spark: SparkSession, tables: Mapping[str, DataFrame], count: int = SHOWN_ROWS
 ) -> None:
     """Log the columns and the first rows of each result under its title."""
-    shown = for_each(SparkSession.active(), tables, lambda title: tables[title].take(count))
+    shown = for_each(spark, tables, lambda title: tables[title].take(count))
     for title, rows in shown.items():
         text = pd.DataFrame(rows, columns=tables[title].columns, dtype=object)
         log.info("%s\n%s", title, text.to_string(index=False, max_colwidth=SHOWN_CHARACTERS))

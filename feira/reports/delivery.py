@@ -133,6 +133,6 @@ def _placed_members(tables: Tables, kind: str, places: DataFrame) -> DataFrame:
     """The customers or sellers with ``<kind>_lat`` and ``<kind>_lng``, null without a place."""
     zip_prefix = named(zip_code_prefix=padded_zip(f"{kind}_zip_code_prefix"))
     hot = hot_values(tables[f"{kind}s"].select(*zip_prefix), "zip_code_prefix")
-    addresses = members(tables, kind).select(f"{kind}_id", *zip_prefix)
+    addresses = members(tables, kind).select(f"{kind}_id", f"{kind}_key", *zip_prefix)
     placed = salted_join(addresses, places, "zip_code_prefix", hot, f"{kind}_id", "left")
-    return placed.selectExpr(f"{kind}_id", f"lat AS {kind}_lat", f"lng AS {kind}_lng")
+    return placed.selectExpr(f"{kind}_id", f"{kind}_key", f"lat AS {kind}_lat", f"lng AS {kind}_lng")

@@ -1,7 +1,8 @@
 """Definitions of the order star's nine materialized views.
 
 Views by product or seller sum the fact up by key first and join the dimension afterwards, so a
-best seller reaches the join as one row.
+best seller reaches the join as one row. A stored table keeps an order only within its files, so that
+is all the views sort; a small view is one file.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -68,7 +69,7 @@ def sales_by_month(star: OrderStar) -> DataFrame:
             ),
             *delays(),
         )
-        .orderBy("year", "month")
+        .sortWithinPartitions("year", "month")
     )
 
 
@@ -79,7 +80,7 @@ def sales_by_region(star: OrderStar) -> DataFrame:
         .where(IS_SALE)
         .groupBy("customer_region")
         .agg(*orders_and_customers(), *performance())
-        .orderBy(F.desc("total_revenue"))
+        .sortWithinPartitions(F.desc("total_revenue"))
     )
 
 
@@ -111,7 +112,7 @@ def seller_performance(star: OrderStar) -> DataFrame:
     return (
         sales_per_member(star, "seller", measures, "reviews")
         .drop("seller_key", "seller_zip_code_prefix")
-        .orderBy(F.desc("total_revenue"))
+        .sortWithinPartitions(F.desc("total_revenue"))
     )
 
 
@@ -135,7 +136,7 @@ def delivery_analysis(star: OrderStar) -> DataFrame:
                 delivered_after_month="count_if(delivery_time_days > 30)",
             ),
         )
-        .orderBy("year", "quarter")
+        .sortWithinPartitions("year", "quarter")
     )
 
 
@@ -155,7 +156,7 @@ def payment_analysis(star: OrderStar) -> DataFrame:
             )
         )
         .withColumn("percentage_of_orders", percent_of_total("total_orders"))
-        .orderBy(F.desc("total_orders"))
+        .sortWithinPartitions(F.desc("total_orders"))
     )
 
 
@@ -187,7 +188,7 @@ def product_categories(star: OrderStar) -> DataFrame:
                 avg_product_volume=mean_over_orders("product_volume_cm3"),
             )
         )
-        .orderBy(F.desc("total_revenue"))
+        .sortWithinPartitions(F.desc("total_revenue"))
     )
 
 
@@ -217,7 +218,7 @@ def customer_recurrence(star: OrderStar) -> DataFrame:
                 avg_review_score="avg(score)",
             )
         )
-        .orderBy("customer_segment")
+        .sortWithinPartitions("customer_segment")
     )
 
 

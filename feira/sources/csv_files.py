@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from feira.operators.numbering import POSITION_BITS, POSITION_MASK, number_rows
 from feira.sources import files, scratch
+from feira.sources.csv_splitting import in_parallel
 
 FORMAT = {
     "header": True,
@@ -34,31 +35,32 @@ def read_csv(
     Quoted fields may hold line breaks. An empty field is null, and so is ``""`` unless
     ``keep_empty_text`` is set.
     """
-    header, line_end = _read_header(spark, path)
+    header_line = _first_line(spark, path)
+    header = next(csv.reader([header_line]))
     missing = [name for name in schema.names if name not in header and name != "line_no"]
     if missing:
         raise ValueError(f"The header of {path} lacks {', '.join(missing)}.")
     types = {field.name: field.dataType for field in schema}
     in_file_order = StructType([StructField(name, types.get(name, StringType())) for name in header])
     # An explicit line end keeps the parser from rewriting line breaks inside quoted fields.
-    layout = {"multiLine": True, "lineSep": line_end}
-    layout["nullValue"] = UNUSED_NULL_SPELLING if keep_empty_text else ""
+    line_end = "\r\n" if header_line.endswith("\r") else "\n"
     rows = (
         spark.read.schema(in_file_order)
-        .options(**FORMAT, **layout, mode="FAILFAST", enforceSchema=False)
-        .csv(path)
+        .options(**FORMAT, lineSep=line_end, mode="FAILFAST", enforceSchema=False)
+        .options(nullValue=UNUSED_NULL_SPELLING if keep_empty_text else "")
+        .csv(**in_parallel(spark, path, header_line))
     )
     if "line_no" in schema.names and "line_no" not in header:
         rows = _with_line_numbers(rows)
     return rows.select(*schema.names)
 
 
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+def _first_line(spark: SparkSession, path: str) -> str:
     lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
     first = lines.first()
     if first is None:
         raise ValueError(f"{path} holds no header.")
-    return next(csv.reader([first.value])), "\r\n" if first.value.endswith("\r") else "\n"
+    return first.value
 
 
 def _with_line_numbers(rows: DataFrame) -> DataFrame:

@@ -189,13 +189,11 @@ FEEDS = {
 
 # Keys of the stored tables that are changed by upserts.
 TABLE_KEYS = {
-    "etl_control": ("etl_id",),
     "current_orders": ("order_id",),
     "landed_orders": ("order_id",),
     "order_states": ("order_id",),
     "order_sales": ("order_id",),
     "fct_orders": ("order_id",),
-    "dim_date": ("full_date",),
     "dim_calendar": ("date_key",),
     "dim_customers_history": ("customer_key",),
     "dim_products_history": ("product_key",),

@@ -1,37 +1,35 @@
 """Working space in the folder that the cluster shares, for results that must outlive executors."""
 
+import atexit
 import tempfile
 import uuid
+from contextlib import ExitStack, suppress
 from threading import Lock
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from feira.functions import quoted
 from feira.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
+_made = ExitStack()
 _lock = Lock()
 
 
-def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-    return "file://" + tempfile.gettempdir()
-
-
-def _run_folder(spark: SparkSession) -> str:
-    root = _shared_root(spark)
-    with _lock:
-        return _run_folders.setdefault(root, files.join(root, f"feira-{uuid.uuid4().hex}"))
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this run's own part of the shared folder."""
-    return files.join(_run_folder(spark), f"{label}_{uuid.uuid4().hex[:12]}")
+    return files.join(_run_folder(spark), _unique(label))
+
+
+def new_database(spark: SparkSession) -> str:
+    """An empty catalog database under a name that no real one has."""
+    name = _unique("feira")
+    spark.sql(f"CREATE DATABASE {name} LOCATION {quoted(new_folder(spark, 'database'))}")
+    _made.callback(_drop_database, spark, name)
+    return name
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -46,9 +44,38 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def release(spark: SparkSession) -> None:
-    """Delete the working folders that this process created. Call it once nothing reads them."""
+@atexit.register
+def release() -> None:
+    """Remove the folders and databases that this process made up. Nothing may still read them."""
+    with _lock, suppress(Py4JError, ConnectionError):
+        _run_folders.clear()
+        _made.close()
+
+
+def _unique(label: str) -> str:
+    return f"{label}_{uuid.uuid4().hex[:16]}"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
+    return "file://" + tempfile.gettempdir()
+
+
+def _run_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
     with _lock:
-        while _run_folders:
-            system, location = files.resolve(spark, _run_folders.popitem()[1])
-            system.delete(location, True)
+        if root not in _run_folders:
+            _run_folders[root] = files.join(root, _unique("feira"))
+            system, own_folder = files.resolve(spark, _run_folders[root])
+            _made.callback(system.delete, own_folder, True)
+        return _run_folders[root]
+
+
+def _drop_database(spark: SparkSession, name: str) -> None:
+    """Its tables are all external, so their files stay. A stopped session has no catalog left."""
+    if spark.sparkContext._jsc is not None:
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")

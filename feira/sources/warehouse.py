@@ -1,7 +1,6 @@
 """Folders of stored tables, and their publication in the Spark catalog."""
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -60,16 +59,17 @@ class Warehouse(TableFolder):
     """A table folder whose tables can also be queried in SQL, as ``database.name``.
 
     A catalog table points at a snapshot and is moved only after the next one is complete, so
-    readers never see a half-written table. Without a ``database`` a new one is made up, which
-    cannot collide with a real one.
+    readers never see a half-written table. Without a ``database`` the tables are listed in a
+    scratch one that ends with the run.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         super().__init__(spark, root)
-        self.database = database or f"feira_{uuid.uuid4().hex[:12]}"
-        if not re.fullmatch(r"\w+", self.database):
+        if database and not re.fullmatch(r"\w+", database):
             raise ValueError(f"{database!r} is not a valid database name.")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {quoted(self.root)}")
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.database = database or scratch.new_database(spark)
 
     def sql_name(self, name: str) -> str:
         return f"{self.database}.{name}"
@@ -86,18 +86,8 @@ class Warehouse(TableFolder):
         self.table(name).commit(version)
         self._point_catalog_at_snapshot(name)
 
-    def upsert(self, name: str, rows: DataFrame) -> None:
-        """Upsert and publish.
-
-        A catalog table cannot show pending changes, so this rewrites the table. To batch several
-        upserts into one rewrite, make them through a :class:`TableFolder` and publish afterwards.
-        """
-        self._catch_up(name)
-        super().upsert(name, rows)
-        self.publish(name)
-
     def publish(self, name: str) -> None:
-        """Make a stored table's current rows queryable, also in a catalog that has lost it."""
+        """Make a table's current rows queryable in SQL, which until then sees no upserts."""
         self._catch_up(name)
         self.table(name).compact()
         self._point_catalog_at_snapshot(name)

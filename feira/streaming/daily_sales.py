@@ -16,7 +16,7 @@ from feira.functions.numbers import MONEY, money, money_or_zero, money_sum
 from feira.functions.orders import IS_SALE, PURCHASE
 from feira.plans.cleaning import RULES, normalised
 from feira.sources.warehouse import TableFolder
-from feira.streaming.landing import CATCH_UP, Pace, arriving, keep_current
+from feira.streaming.landing import FILES_PER_BATCH, arriving, keep_current
 
 # Per order: its first line so far, its day if it counts as a sale, and its items so far.
 ORDER_SALES = (
@@ -53,16 +53,22 @@ def apply_batch(target: TableFolder, events: DataFrame, batch_id: int) -> None:
 
 
 def stream_daily_sales(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep orders, units and revenue per purchase day current, however late either stream is.
 
     Canceled and unavailable orders do not count, and an item counts once its order has come.
     """
     target = TableFolder(spark, target_dir)
-    orders, items = (arriving(spark, data_dir, name, pace) for name in ("orders", "order_items"))
-    events = sales_events(orders, items)
-    keep_current(target, "daily_sales", events, partial(apply_batch, target), pace)
+    events = sales_events(
+        arriving(spark, data_dir, "orders", files_per_batch),
+        arriving(spark, data_dir, "order_items", files_per_batch),
+    )
+    keep_current(target, "daily_sales", events, partial(apply_batch, target), every)
     return target.get("daily_sales", DAILY_SALES).drop("batch_id")
 
 

@@ -1,7 +1,6 @@
 """Read the files that land in a delivery folder, and hand them on in batches."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,32 +9,20 @@ from feira.sources.schemas import declared_schema
 from feira.sources.tables import delivered_name
 from feira.sources.warehouse import TableFolder
 
+# A backlog is worked off in batches of this many files, so a stop loses at most one batch's work.
+FILES_PER_BATCH = 10_000
+
 # By default Spark ignores a file that is dated a week before the newest one that it has seen.
 ANY_FILE_AGE = "36500d"
 
 
-@dataclass(frozen=True)
-class Pace:
-    """How a stream takes in its files.
-
-    With an interval such as ``"5 minutes"`` in ``every`` it runs until it is stopped. Without one
-    it works through what has landed and then returns.
-    """
-
-    files_per_batch: int = 10_000
-    every: str | None = None
-
-
-CATCH_UP = Pace()
-
-
-def arriving(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
+def arriving(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """A delivered table as a stream of its Parquet files."""
     # A stream's path must be a folder or a glob. As a glob it may name a single file as well.
     path = files.join(data_dir, "{" + delivered_name(table) + "}")
     return (
         spark.readStream.schema(declared_schema(table))
-        .options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .parquet(path)
     )
 
@@ -45,10 +32,14 @@ def keep_current(
     table: str,
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
-    pace: Pace,
+    every: str | None,
 ) -> None:
-    """Run the stream that feeds a table. Its progress is kept beside it, so a new run resumes."""
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    """Run the stream that feeds a table. Its progress is kept beside it, so a new run resumes.
+
+    With an interval such as ``"5 minutes"`` in ``every`` it runs until it is stopped. Without one
+    it works through what has landed and then returns.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", files.join(target.root, "_progress", table))

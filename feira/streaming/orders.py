@@ -10,27 +10,36 @@ from feira.plans.cleaning import clean, normalised
 from feira.plans.order_states import exported_states, latest_updates
 from feira.sources.tables import DataFolder
 from feira.sources.warehouse import TableFolder
-from feira.streaming.landing import CATCH_UP, Pace, arriving, keep_current
+from feira.streaming.landing import FILES_PER_BATCH, arriving, keep_current
 
 
 def stream_orders_ingest(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Load order exports as they land, keeping each order's first row, cleaned.
 
     The first row is the one with the lowest ``line_no``, even if it lands last.
     """
-    target, exports = TableFolder(spark, target_dir), arriving(spark, data_dir, "orders", pace)
+    target = TableFolder(spark, target_dir)
+    exports = arriving(spark, data_dir, "orders", files_per_batch)
 
     def store(batch: DataFrame, _: int) -> None:
         target.upsert("landed_orders", clean({"orders": batch}, "orders"))
 
-    keep_current(target, "landed_orders", exports, store, pace)
+    keep_current(target, "landed_orders", exports, store, every)
     return target.get("landed_orders", normalised(exports, "orders").schema)
 
 
 def stream_order_upserts(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each order's latest state from the change feed, despite late and repeated messages.
 
@@ -43,6 +52,6 @@ def stream_order_upserts(
     def store(batch: DataFrame, _: int) -> None:
         target.upsert("order_states", latest_updates(batch))
 
-    messages = arriving(spark, data_dir, "order_updates", pace)
-    keep_current(target, "order_states", messages, store, pace)
+    messages = arriving(spark, data_dir, "order_updates", files_per_batch)
+    keep_current(target, "order_states", messages, store, every)
     return target["order_states"]

@@ -31,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session("feira-tests", settings)
     session.sparkContext.setLogLevel("FATAL")
     yield session
-    scratch.release(session)
+    scratch.release()
 
 
 @pytest.fixture(scope="session")

@@ -29,7 +29,7 @@ COMMENTS = (None, "", " ", 'said "no", twice', "a\\b\\", "one\ntwo", "one\r\ntwo
 
 # The first does not exist on clocks in São Paulo, and the second comes twice.
 RARE_TIMES = ("2017-10-15 00:30:00", "2018-02-17 23:30:00", "2015-12-31 23:59:59")
-CITIES = (None, "", "Santos", "santos ", "\t São Paulo\r\n", "SÃO PAULO", "a,b", "x" * 101)
+CITIES = (None, "", "Santos", "santos\u00a0", "\t São Paulo\r\n", "SÃO PAULO", "a,b", "x" * 101)
 STATES = (None, "SP", "sp", "SP ", "rj", "BA", "RS", "df", "AM", "XX", "")
 ZIPS = (None, "01310", "1310", "20040", "40010", "69900", "99999", "", "12345678901")
 CATEGORIES = (None, "livros", "Livros", "jogos", "brinquedos", "moveis", "raros", "sin_categoria")
