@@ -40,7 +40,9 @@ READERS = {
 
 def build_parser() -> argparse.ArgumentParser:
     as_written = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("feira", None, __doc__, _overview(), formatter_class=as_written)
+    parser = argparse.ArgumentParser(
+        prog="feira", description=__doc__, epilog=_overview(), formatter_class=as_written
+    )
     commands = parser.add_subparsers(required=True, metavar="NAME")
     for name, function in ENTRY_POINTS.items():
         described = inspect.getdoc(function)

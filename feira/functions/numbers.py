@@ -1,6 +1,7 @@
 """Sums, means and percents that do not depend on how rows are partitioned.
 
-Money is summed as decimals and divided once, at the end. Rounded figures never pass through
+Every measure is whole or has two places, so all are summed as whole hundredths. That is exact, and
+much cheaper than Spark's sums of decimals, which leave 64 bits. Rounded figures never pass through
 floating point, so a value that lies exactly between two cents always rounds away from zero.
 """
 
@@ -12,6 +13,11 @@ SCORE = "decimal(3,2)"
 PERCENT = "decimal(5,2)"
 
 
+def hundredths(value: str) -> str:
+    """SQL for a value with at most two places as a whole number, such as money in cents."""
+    return f"bigint(({value}) * 100L)"
+
+
 def money(amount: str) -> Column:
     return F.expr(f"CAST({amount} AS {MONEY})")
 
@@ -21,7 +27,7 @@ def money_or_zero(amount: str) -> Column:
 
 
 def money_sum(amount: str) -> Column:
-    return money(f"sum({amount})")
+    return money(f"sum({hundredths(amount)}) * 0.01")
 
 
 def ratio(numerator: str, denominator: str) -> Column:
@@ -31,25 +37,26 @@ def ratio(numerator: str, denominator: str) -> Column:
 
 def mean(value: str) -> Column:
     """Unrounded mean of the non-null values. ``avg`` would cut a decimal mean at six places."""
-    return ratio(f"sum({value})", f"count({value})")
+    return ratio(f"sum({hundredths(value)})", f"100 * count({value})")
 
 
-def rounded_ratio(numerator: str, count: str, result: str = MONEY) -> Column:
-    """Quotient by a count, rounded to the scale of ``result``; null if the count is 0.
+def nearest_whole(numerator: str, count: str) -> str:
+    """SQL for a whole number over a count, rounded away from zero at halves; null without any."""
+    half = f"if({numerator} < 0, -1, 1) * ({count})"
+    return f"((2 * ({numerator}) + {half}) DIV if({count} = 0, NULL, 2 * ({count})))"
 
-    The operand types leave Spark's decimal division 20 places, more than any count can use up,
-    so the final cast is the only rounding that shows.
-    """
-    quotient = f"try_divide(CAST({numerator} AS decimal(20,2)), CAST({count} AS decimal(18,0)))"
-    return F.expr(f"CAST({quotient} AS {result})")
+
+def rounded_ratio(numerator: str, count: str, result: str = MONEY) -> Column:
+    """Quotient by a count, rounded to two places; null if the count is 0."""
+    return _two_places(nearest_whole(hundredths(numerator), count), result)
 
 
 def rounded_mean(value: str, result: str = MONEY) -> Column:
-    return rounded_ratio(f"sum({value})", f"count({value})", result)
+    return _two_places(nearest_whole(f"sum({hundredths(value)})", f"count({value})"), result)
 
 
-def percent(part: str, whole: str, result: str = PERCENT) -> Column:
-    return rounded_ratio(f"100 * ({part})", whole, result)
+def percent(part: str, whole: str) -> Column:
+    return rounded_ratio(f"100 * ({part})", whole, PERCENT)
 
 
 def percent_of_rows(condition: str) -> Column:
@@ -65,3 +72,7 @@ def percent_of_total(count: str) -> Column:
 def without_leading_zero(number_text: Column) -> Column:
     """``0.50`` as ``.50``, the way the dashboard prints amounts and ratings."""
     return F.regexp_replace(number_text, r"^0\.", ".")
+
+
+def _two_places(whole_hundredths: str, result: str) -> Column:
+    return F.expr(f"CAST({whole_hundredths} * 0.01 AS {result})")

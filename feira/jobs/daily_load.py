@@ -14,6 +14,7 @@ from feira.plans.history import HISTORY_START
 from feira.plans.order_states import ORDER_STATE, latest_states, latest_updates
 from feira.reporting import observe_sums
 from feira.sources.schemas import ORDER_VALUES
+from feira.sources.scratch import materialize
 from feira.sources.tables import DataFolder
 from feira.sources.warehouse import TableFolder
 
@@ -29,9 +30,9 @@ def order_changes(stored: DataFrame, updates: DataFrame, run_time: datetime) ->
     A newer message that changes no value is stored as well, so that later arrivals are judged
     against it, but the order keeps its ``updated_at``.
     """
-    newest = latest_updates(updates)
+    newest = materialize(latest_updates(updates), "updates")
     image, position = F.struct(*ORDER_VALUES), F.struct("changed_at", "update_id")
-    # Filtering by the day's ids lets Spark scan the stored table instead of shuffling it.
+    # While the day's ids are few enough to broadcast, the stored table is scanned, not shuffled.
     before = stored.join(newest.select("order_id"), "order_id", "left_semi").select(
         "order_id", image.alias("_image"), position.alias("_position"), *STAMPS
     )
@@ -70,7 +71,8 @@ def daily_incremental_load(
         if TABLE not in target:
             at_mark = latest_states(tables["orders"], updates.where(~is_pending))
             target.replace(TABLE, with_stamps(at_mark, HISTORY_START))
-        changes, seen = order_changes(target[TABLE], updates.where(is_pending), run_time), Observation()
+        changes = order_changes(target[TABLE], updates.where(is_pending), run_time)
+        seen = Observation()
         target.upsert(TABLE, observe_sums(changes, seen, orders="1"))
         log.info("Merged the updates of %d orders, received after %s.", seen.get["orders"], mark)
         return seen.get["orders"]

@@ -41,12 +41,12 @@ class Extracted(NamedTuple):
 
 
 def export_pattern(csv_dir: str, table: str) -> str:
-    """The files or folders of an export, such as ``order_items.csv`` or ``shop_order_items_2.csv``."""
+    """An export's files or folders, such as ``order_items.csv`` or ``shop_order_items_2.csv``."""
     return files.join(csv_dir, f"*{table.replace('_', '*')}*.csv")
 
 
 def source_rows(exported: DataFrame, table: str, run_time: datetime) -> DataFrame:
-    """The source table of an export that arrives as Parquet or from a database, not as CSV."""
+    """The source table of an export that arrives as Parquet, just as its CSV would have given."""
     rows = _typed_rows(exported.replace("", None), table).drop("_copies", "_invalid_times")
     return with_created_at(rows, run_time)
 
@@ -54,8 +54,8 @@ def source_rows(exported: DataFrame, table: str, run_time: datetime) -> DataFram
 def extract_table(csv_dir: str, sources: TableFolder, run_time: datetime, table: str) -> Extracted:
     """Replace one source table by its export, all rows or none. The files are parsed once."""
     exported = read_csv(sources.spark, export_pattern(csv_dir, table), EXPORTS[table].schema)
-    seen = Observation()
-    rows = observe_sums(_typed_rows(exported, table), seen, read="_copies", invalid="_invalid_times")
+    typed, seen = _typed_rows(exported, table), Observation()
+    rows = observe_sums(typed, seen, read="_copies", invalid="_invalid_times")
     sources.replace(table, with_created_at(rows.drop("_copies", "_invalid_times"), run_time))
 
     read, loaded = seen.get["read"], sources[table].count()

@@ -96,7 +96,8 @@ def _star_totals(star: Tables) -> list[Row]:
     """The name and rows of each of the five tables, and the revenue in the fact."""
 
     def totals(table: str) -> DataFrame:
-        revenue = money_or_zero("sum(order_total_value)") if table == "fct_orders" else money("NULL")
+        is_fact = table == "fct_orders"
+        revenue = money_or_zero("sum(order_total_value)") if is_fact else money("NULL")
         return star[table].agg(*named(row_count="count(*)", revenue=revenue))
 
     return stack_labelled({table: totals(table) for table in ORDER_STAR}, "table_name").collect()

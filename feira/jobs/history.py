@@ -11,6 +11,7 @@ from feira.operators.merge import STAMPS, changes_to_reach, key_after, with_stam
 from feira.operators.skew import rows_matching
 from feira.plans.feeds import with_news_since
 from feira.plans.history import CUSTOMERS, HISTORY_START, PRODUCTS, SELLERS, History
+from feira.sources.scratch import materialize
 from feira.sources.tables import DataFolder, Tables
 from feira.sources.warehouse import TableFolder
 
@@ -37,7 +38,8 @@ def merge_changes(
     after that time are looked at.
     """
     member = history.member_id
-    changes = with_news_since(history.changes(tables), member, since, spread_by="change_id")
+    pending = with_news_since(history.changes(tables), member, since, spread_by="change_id")
+    changes = materialize(pending, "changes")
     dimension = target[history.table]
     stored = rows_matching(dimension, changes.select(member), spread_by=history.key)
     first_versions = stored.where(F.col("valid_from") == timestamp(HISTORY_START))

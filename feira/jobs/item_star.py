@@ -12,7 +12,7 @@ from feira.jobs import DEFAULT_RUN_TIME, LoadError
 from feira.jobs.load import invalid_references
 from feira.operators.merge import with_created_at, with_stamps
 from feira.operators.stacking import stack_labelled
-from feira.plans.calendars import days, fixed_span, item_star_dates, purchase_span
+from feira.plans.calendars import clustered_by_day, days, fixed_span, item_star_dates, purchase_span
 from feira.plans.dimensions import DIMENSION_TABLES, dimension, map_points
 from feira.plans.history import as_current
 from feira.plans.item_fact import item_fact
@@ -81,7 +81,7 @@ def store_item_star(tables: Tables, warehouse: TableFolder, run_time: datetime)
     keys = {
         kind: warehouse[table].select(f"{kind}_id", f"{kind}_key") for table, kind in kinds.items()
     }
-    store("fct_order_items", item_fact(tables, keys))
+    store("fct_order_items", clustered_by_day(item_fact(tables, keys)))
 
     items = item_star_in(warehouse).facts()
     steps = {

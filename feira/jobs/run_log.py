@@ -19,7 +19,7 @@ RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
 
 
 class RunLog:
-    """The control table of a target folder. A new one starts as a copy of the one in ``earlier``."""
+    """A target folder's control table. A new one starts as a copy of the one in ``earlier``."""
 
     def __init__(self, target: TableFolder, earlier: Tables | None = None):
         self.target = target
@@ -62,9 +62,9 @@ class RunLog:
 
     def _end(self, run_id: int, end_time: datetime, **outcome: Column) -> None:
         is_this_run = F.col("etl_id") == run_id
-        values = outcome | {"end_time": timestamp(end_time)}
         ended = {
-            name: F.when(is_this_run, value).otherwise(F.col(name)) for name, value in values.items()
+            name: F.when(is_this_run, value).otherwise(F.col(name))
+            for name, value in {"end_time": timestamp(end_time), **outcome}.items()
         }
         self.target.replace(TABLE, self.target[TABLE].withColumns(ended))
 

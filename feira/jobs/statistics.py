@@ -53,6 +53,7 @@ def fact_column_statistics(
         kept = warehouse.column_statistics("fct_orders", column.name)
         has_range = isinstance(column.dataType, NumericType) and kept["min"] != "NULL"
         extremes = (float(kept["min"]), float(kept["max"])) if has_range else (None, None)
-        return column.name, row_count, int(kept["num_nulls"]), *extremes, int(kept["distinct_count"])
+        nulls, distinct = int(kept["num_nulls"]), int(kept["distinct_count"])
+        return column.name, row_count, nulls, *extremes, distinct
 
     return report_frame(spark, [describe(column) for column in fact.schema], REPORT)

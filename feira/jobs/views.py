@@ -136,14 +136,14 @@ def mv_product_categories(
 def mv_sales_by_month(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Refresh and read the view of orders, customers, units, revenue, score and delays per month."""
+    """Refresh and read the view of orders, customers, revenue, score and delays per month."""
     return _refreshed("mv_sales_by_month", data_dir, Warehouse(spark, target_dir, database))
 
 
 def mv_sales_by_region(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Refresh and read the view of orders, revenue, delivery time and delays per customer region."""
+    """Refresh and read the view of orders, revenue, delivery time and delays per region."""
     return _refreshed("mv_sales_by_region", data_dir, Warehouse(spark, target_dir, database))
 
 

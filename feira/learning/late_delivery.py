@@ -5,13 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.functions import named
 from feira.functions.orders import DELIVERY, ESTIMATE, PURCHASE
 from feira.functions.places import REGIONS
 from feira.functions.times import timestamp
 from feira.learning import DEFAULT_CUT_OFF
 from feira.learning.logistic import learn_probability
-from feira.operators.skew import hot_values, salted_join
+from feira.operators.skew import SPREAD_NULLS, hot_values, salted_join
 from feira.plans.dimensions import members
 from feira.plans.order_fact import measured_orders
 from feira.plans.orders import accepted
@@ -37,7 +36,7 @@ def shipments(tables: Tables) -> DataFrame:
     """The order fact's orders with their times, their freight and both ends of their route."""
     orders = accepted(measured_orders(tables, "items"), members(tables, "customer"), tables)
     # Orders without items have no seller, however many they are.
-    hot = [*hot_values(tables["order_items"], "seller_id"), None]
+    hot = hot_values(tables["order_items"], "seller_id") | SPREAD_NULLS
     routes = salted_join(orders, members(tables, "seller"), "seller_id", hot, "order_id", "left")
     return routes.selectExpr(
         "order_id",
@@ -60,9 +59,9 @@ def predict_late_delivery(
     ``is_late`` is what really happened, where that is known. It plays no part in the score, and
     neither does a scored order's status or any of its later times.
     """
-    orders, today = materialize(shipments(DataFolder(spark, data_dir)), "shipments"), timestamp(cut_off)
-    # Of the orders that were not yet due at the cut-off, only the punctual ones had arrived.
-    settled = orders.where(F.isnotnull("is_late") & (F.greatest(PURCHASE, DELIVERY, ESTIMATE) < today))
-    probability = learn_probability(settled, "is_late", FEATURES)
-    upcoming = orders.where(F.col(PURCHASE) >= today)
+    orders = materialize(shipments(DataFolder(spark, data_dir)), "shipments")
+    # Orders that were not yet due would mislead: of those, only the punctual ones had arrived.
+    settled = orders.where(F.greatest(PURCHASE, DELIVERY, ESTIMATE) < timestamp(cut_off))
+    probability = learn_probability(settled.where("is_late IS NOT NULL"), "is_late", FEATURES)
+    upcoming = orders.where(F.col(PURCHASE) >= timestamp(cut_off))
     return upcoming.select("order_id", "is_late", probability.alias("late_probability"))

@@ -40,7 +40,7 @@ def learn_probability(examples: DataFrame, outcome: str, features: Sequence[str]
 
 
 def forecast_quality(scored: DataFrame, outcome: str, probability: str) -> DataFrame:
-    """One row on the forecasts whose outcome is known: both rates, and the area under the ROC curve.
+    """One row on the forecasts with a known outcome: both rates, and the area under the ROC curve.
 
     The area is the chance that a row with the outcome ranks above one without, ties counting half.
     """

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.functions import named
-from feira.functions.numbers import money
+from feira.functions.numbers import hundredths, money
 from feira.operators.skew import is_among
 from feira.sources.scratch import materialize
 
+# A row's share in cents, rounded down. Decimals step in only where the product passes 64 bits.
+SHARE = """coalesce(
+    try_multiply(_amount, _weight) DIV greatest(_group_weight, 1),
+    CAST(_amount AS decimal(18,0)) * _weight DIV greatest(_group_weight, 1)
+)"""
+
 
 def allocate(
     rows: DataFrame, name: str, *, key: str, amount: str, weight: str, last: str, hot: Collection
@@ -20,19 +26,16 @@ def allocate(
     highest ``last`` takes what the others leave, so a group's shares add up to its amount exactly.
     ``amount`` is the same on all rows of a group, and null gives null.
 
-    Ordinary groups are settled in one window pass. The ``hot`` groups are never brought into one
-    task: their totals are aggregated and broadcast back, which is one row per hot key.
+    Ordinary groups are settled by windows. The ``hot`` groups are never brought into one task:
+    their totals are aggregated and broadcast back, which is one row per hot key.
     """
 
     def split(groups: DataFrame, with_totals: Callable[..., DataFrame]) -> DataFrame:
-        cents = f"if(_weight = 0, 0 * {amount}, {amount} * {weight} * 100 DIV _weight)"
-        shares = with_totals(groups, _weight=f"sum({weight})", _last=f"max({last})")
-        shares = shares.withColumn(name, money(f"{cents} * 0.01"))
-        return (
-            with_totals(shares, _given=f"sum({name})")
-            .withColumn(name, money(f"{name} + if({last} = _last, {amount} - _given, 0)"))
-            .drop("_weight", "_last", "_given")
-        )
+        whole = groups.select("*", *named(_amount=hundredths(amount), _weight=hundredths(weight)))
+        weighed = with_totals(whole, _group_weight="sum(_weight)", _last=f"max({last})")
+        shared = with_totals(weighed.withColumn("_share", F.expr(SHARE)), _given="sum(_share)")
+        cents = f"_share + if({last} = _last, _amount - _given, 0)"
+        return shared.select(*groups.columns, money(f"({cents}) * 0.01").alias(name))
 
     def by_window(groups: DataFrame, **totals: str) -> DataFrame:
         over = f"OVER (PARTITION BY {key})"

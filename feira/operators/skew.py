@@ -4,50 +4,40 @@ Adaptive execution splits a skewed partition only if both sides of a join come s
 shuffle, which is not so when one side has just been deduplicated or aggregated. Hence the salt.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feira.functions import quoted
+from feira.operators.sizes import fits_broadcast, hash_if_small, shuffle_partitions
+
+# A column's hot values, each with the number of slices into which its rows are cut.
+HotKeys = dict[str | int | None, int]
+
 # A key is hot once it would fill about a quarter of an average shuffle partition on its own. The
-# sample is sized so that such a key is seen this many times.
+# sample is sized so that such a key is seen this many times, and it is cut into this many slices.
 HOT_KEYS_PER_PARTITION = 4
 SAMPLE_HITS = 25
+SLICES_WHEN_JUST_HOT = 4
 
-# With few partitions, more slices than partitions even out the collisions among them.
-MIN_SLICES = 64
-
-# A task may hold this much of a join's side as a hash table, which spares sorting the other side.
-# Beyond it the join sorts and merges, because that can spill.
-HASHED_BYTES = 16 * 1024 * 1024
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate from file sizes. It credits no filter, and multiplies the sides of a join."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
+# Rows without a key match no member, so nothing is copied however finely they are cut.
+SPREAD_NULLS: HotKeys = {None: 4**10}
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a table that does not grow with the business, such as a calendar, for broadcast."""
-    return F.broadcast(lookup) if estimated_bytes(lookup) <= HASHED_BYTES else lookup
-
-
-def hot_keys(rows: DataFrame, *keys: str) -> dict[str, list]:
+def hot_keys(rows: DataFrame, *keys: str) -> dict[str, HotKeys]:
     """For each key column, the values frequent enough to need spreading; null can be one of them.
 
     One sampled scan serves all columns, which must share a type, and a table small enough to
-    broadcast is not scanned at all. The sample's size follows the number of shuffle partitions,
-    not the table's, and so does the length of each list. The lists only steer where rows go: a key
-    that is missed, or listed needlessly, changes no result.
+    broadcast is not scanned at all. The size of the sample, the number of hot keys and their slices
+    all follow the number of shuffle partitions, not the size of the table. They only steer where
+    rows go: a key that is missed, or listed needlessly, changes no result.
     """
-    found = {key: [] for key in keys}
+    found = {key: {} for key in keys}
     if fits_broadcast(rows):
         return found
-    sample_size = SAMPLE_HITS * HOT_KEYS_PER_PARTITION * _shuffle_partitions(rows)
+    sample_size = SAMPLE_HITS * HOT_KEYS_PER_PARTITION * shuffle_partitions(rows)
     frequent = (
         rows.select(*keys)
         .sample(sample_size / max(rows.count(), sample_size), seed=0)
@@ -56,60 +46,60 @@ def hot_keys(rows: DataFrame, *keys: str) -> dict[str, list]:
         .count()
         .where(f"count >= {SAMPLE_HITS}")
     )
-    for key, value, _ in frequent.collect():
-        found[key].append(value)
+    for key, value, hits in frequent.collect():
+        # Powers of four keep the different slice counts few.
+        found[key][value] = SLICES_WHEN_JUST_HOT * 4 ** ceil(log(hits / SAMPLE_HITS, 4))
     return found
 
 
-def hot_values(rows: DataFrame, key: str) -> list:
+def hot_values(rows: DataFrame, key: str) -> HotKeys:
     """:func:`hot_keys` of one column."""
     return hot_keys(rows, key)[key]
 
 
-def is_among(key: str, values: Collection) -> Column:
+def is_among(key: str, values: Collection[str | int | None]) -> Column:
     """Membership test in which null is a value like any other."""
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.isnull(key), None in values).otherwise(listed)
+    texts = [quoted(value) for value in values if isinstance(value, str)]
+    listed = ", ".join(texts or (str(value) for value in values if value is not None))
+    is_listed = f"{key} IN ({listed})" if listed else "false"
+    return F.expr(f"if({key} IS NULL, {None in values}, {is_listed})")
 
 
 def salted_join(
-    rows: DataFrame,
-    members: DataFrame,
-    on: str | Sequence[str],
-    hot: Collection,
-    spread_by: str,
-    how: str = "inner",
+    rows: DataFrame, members: DataFrame, on: str, hot: HotKeys, spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join rows to ``members``, which has one row per key, spreading the ``hot`` keys.
 
-    A hot key's rows are dealt over all shuffle partitions by a hash of ``spread_by``, and its one
-    member row is copied to each of them. The hash, unlike a random salt, sends a recomputed row to
-    the same place as before. Without hot keys, or with members that Spark will broadcast, this is
-    a plain join. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Of a key with
-    several columns, ``hot`` lists values of the first.
+    A hot key's rows are dealt into its slices by a hash of ``spread_by``, and its one member row is
+    copied to each of them. The hash, unlike a random salt, sends a recomputed row to the same place
+    as before. Without hot keys, or with members that Spark will broadcast, this is a plain join.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(members):
-        return rows.join(members, key, how)
-    partitions = _shuffle_partitions(rows)
-    if estimated_bytes(members) <= partitions * HASHED_BYTES:
-        members = members.hint("shuffle_hash")
+        return rows.join(members, on, how)
+    members = hash_if_small(members)
     if not hot:
-        return rows.join(members, key, how)
-    slices = max(partitions, MIN_SLICES)
-    is_hot = is_among(key[0], hot)
-    salt = F.when(is_hot, F.expr(f"int(pmod(xxhash64({spread_by}), {slices}))")).otherwise(0)
-    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))
-    salted, copied = rows.withColumn("_salt", salt), members.withColumn("_salt", salts)
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+        return rows.join(members, on, how)
+    slices = _slices(on, hot)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), slices).cast("int"))
+    copied = members.where(f"{on} IS NOT NULL").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
+    )
+    return salted.join(copied, [on, "_salt"], how).drop("_salt")
 
 
 def rows_matching(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
     """The rows whose key occurs in the one-column table ``keys``."""
     (key,) = keys.columns
-    hot = [] if fits_broadcast(keys) else hot_values(rows, key)
-    return salted_join(rows, keys.distinct(), key, hot, spread_by, "left_semi")
+    if fits_broadcast(keys):
+        return rows.join(keys, key, "left_semi")
+    return salted_join(rows, keys.distinct(), key, hot_values(rows, key), spread_by, "left_semi")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _slices(key: str, hot: HotKeys) -> Column:
+    """A row's number of slices, which is 1 unless its key is hot."""
+    tiers = (
+        F.when(is_among(key, [value for value in hot if hot[value] == count]), count)
+        for count in sorted(set(hot.values()), reverse=True)
+    )
+    return F.coalesce(*tiers, F.lit(1))

@@ -34,8 +34,9 @@ def to_intervals(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFra
     # A day's first state may still repeat the last one of the day before, which then ends at the
     # second. Only those three are unsettled; the others stay in their day's own partition.
     across_days = Window.partitionBy(key, "_settled_in").orderBy("valid_from")
+    settled_in = F.expr("if(_place > 2 AND _next IS NOT NULL, _day, NULL)")
     return (
-        changes.withColumn("_settled_in", F.expr("if(_place > 2 AND _next IS NOT NULL, _day, NULL)"))
+        changes.withColumn("_settled_in", settled_in)
         .withColumn("_repeats", F.equal_null(values, F.lag(values).over(across_days)))
         .where("NOT (_place = 1 AND _repeats)")
         .withColumn("valid_to", F.coalesce("_next", F.lead("valid_from").over(across_days)))

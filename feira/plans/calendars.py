@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feira.functions import named, times
 from feira.functions.orders import PURCHASE
-from feira.operators.skew import broadcast_if_small
+from feira.operators.sizes import broadcast_if_small
 from feira.plans.cleaning import with_types
 from feira.sources.tables import DataFolder, Tables
 
@@ -84,6 +84,11 @@ def purchase_dates(calendar: DataFrame) -> DataFrame:
     return broadcast_if_small(calendar.selectExpr(*columns))
 
 
+def clustered_by_day(fact: DataFrame) -> DataFrame:
+    """Sort a fact within its files, so that a filter on days skips most Parquet pages unread."""
+    return fact.sortWithinPartitions("purchase_date_key")
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day from the first to the last purchase, also the days without orders."""
     return order_star_dates(purchase_span(DataFolder(spark, data_dir)))

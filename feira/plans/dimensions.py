@@ -7,7 +7,7 @@ from feira.functions import named
 from feira.functions.places import region
 from feira.functions.products import NO_TRANSLATION, size_class, volume
 from feira.operators.numbering import number_rows
-from feira.operators.skew import broadcast_if_small
+from feira.operators.sizes import broadcast_if_small
 from feira.plans.cleaning import RULES, clean, exported_columns, with_types
 from feira.sources.schemas import PRODUCT_MEASURES
 from feira.sources.tables import DataFolder, Tables

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.times import timestamp
 from feira.operators.skew import rows_matching
+from feira.sources.scratch import materialize
 
 
 def with_news_since(
@@ -19,4 +20,4 @@ def with_news_since(
     if since is None:
         return messages
     news = messages.where(F.col("received_at") > timestamp(since))
-    return rows_matching(messages, news.select(key), spread_by)
+    return rows_matching(messages, materialize(news.select(key), "news"), spread_by)

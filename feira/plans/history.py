@@ -17,7 +17,7 @@ from feira.plans.cleaning import RULES, clean
 from feira.plans.dimensions import with_english_category
 from feira.sources.tables import Tables
 
-# Exported members count as known from the first of these times; a current version ends at the other.
+# Exported members count as known from the first of these times. A current version ends at the last.
 HISTORY_START = datetime(2016, 1, 1)
 END_OF_TIME = datetime(9999, 12, 31)
 
@@ -68,7 +68,8 @@ class History:
             )
         )
         rules = RULES[f"{self.kind}s"].normalise
-        return messages.withColumns({name: rules[name](name) for name in self.tracked.keys() & rules})
+        cleaned = {name: rules[name](name) for name in self.tracked if name in rules}
+        return messages.withColumns(cleaned)
 
     def versions(self, first_versions: DataFrame, changes: DataFrame, tables: Tables) -> DataFrame:
         """All versions of the given members, without keys, whenever their changes arrived.
@@ -121,4 +122,3 @@ PRODUCTS = History(
     ),
     describe=_describe_products,
 )
-HISTORIES = (CUSTOMERS, SELLERS, PRODUCTS)

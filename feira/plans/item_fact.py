@@ -94,8 +94,9 @@ def sold_items(
 
     if not payments:
         return items
+    fact_columns = [name for name in ITEM_FACT_COLUMNS if name in items.columns]
     return allocate(
-        items.select(*(name for name in items.columns if name in ITEM_FACT_COLUMNS), "total_payment"),
+        items.select(*fact_columns, "total_payment"),
         "payment_value",
         key="order_id",
         amount="total_payment",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feira.concurrency import run_together
 from feira.operators.numbering import number_rows
-from feira.operators.skew import hot_keys, salted_join
+from feira.operators.skew import SPREAD_NULLS, hot_keys, salted_join
 from feira.plans.calendars import order_star_dates, purchase_dates, purchase_span
 from feira.plans.dimensions import DIMENSION_TABLES, dimension, surrogate_keys
 from feira.plans.orders import timed_orders, with_items, with_payments, with_review_score
@@ -61,18 +61,23 @@ def measured_orders(tables: Tables, *totals: str) -> DataFrame:
     return orders.withColumn("delay_days", F.expr("greatest(delivery_delay_days, 0)"))
 
 
-def keyed_orders(tables: Tables, dimensions: Tables) -> DataFrame:
-    """Every cleaned order as a fact row, with its ``line_no`` and null for a key not found."""
+def orders_with_members(tables: Tables, dimensions: Tables) -> DataFrame:
+    """Every cleaned order with all its totals and its three member keys, null if not found."""
     hot = hot_keys(tables["orders"], "customer_id")
     # Orders without items have no product or seller, however many they are.
     for key, values in hot_keys(tables["order_items"], "product_id", "seller_id").items():
-        hot[key] = [*values, None]
+        hot[key] = values | SPREAD_NULLS
 
     orders = measured_orders(tables, *TOTALS)
     for kind, table in DIMENSION_TABLES.items():
         keys = dimensions[table].select(f"{kind}_id", f"{kind}_key")
         orders = salted_join(orders, keys, f"{kind}_id", hot[f"{kind}_id"], "order_id", "left")
-    dates = purchase_dates(dimensions["dim_date"])
+    return orders
+
+
+def keyed_orders(tables: Tables, dimensions: Tables) -> DataFrame:
+    """Every cleaned order as a fact row, with its ``line_no`` and null for a key not found."""
+    orders, dates = orders_with_members(tables, dimensions), purchase_dates(dimensions["dim_date"])
     return orders.join(dates, "purchase_date", "left").select("line_no", *ORDER_FACT_COLUMNS)
 
 

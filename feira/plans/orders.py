@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.functions import named
-from feira.functions.numbers import SCORE, money_or_zero, money_sum, rounded_ratio
+from feira.functions.numbers import SCORE, money_or_zero, money_sum, nearest_whole, rounded_ratio
 from feira.functions.orders import PURCHASE, delivery_measures
 from feira.operators.skew import hot_values, salted_join
 from feira.plans.cleaning import clean, with_types
@@ -29,7 +29,7 @@ def accepted(orders: DataFrame, customers: DataFrame, tables: Tables) -> DataFra
 
 
 def admitted_orders(tables: Tables, customers: DataFrame) -> DataFrame:
-    """The same orders as :func:`accepted` gives, but partitioned by order instead of by customer."""
+    """The same orders as :func:`accepted` gives, but partitioned by order, not by customer."""
     exported = with_types(tables["orders"], "orders")
     hot = hot_values(exported, "customer_id")
     matched = salted_join(exported, customers, "customer_id", hot, "line_no", "left")
@@ -100,5 +100,5 @@ def with_review_score(orders: DataFrame, tables: Tables) -> DataFrame:
 
 def with_rating(orders: DataFrame, tables: Tables) -> DataFrame:
     """Add the mean score in whole points, halves up. An unreviewed order has none."""
-    rating = F.expr("int((2 * review_points + reviews) DIV (2 * reviews))")
+    rating = F.expr(f"int({nearest_whole('review_points', 'reviews')})")
     return with_totals(orders, review_totals(tables)).withColumn("review_score", rating)

@@ -6,10 +6,9 @@ from feira.functions import named
 from feira.functions.numbers import money_or_zero, money_sum
 from feira.functions.orders import purchase_month
 from feira.operators.stacking import stack_labelled
-from feira.plans.calendars import order_star_dates, purchase_span
-from feira.plans.dimensions import listed
+from feira.plans.dimensions import DIMENSION_TABLES, listed
 from feira.plans.item_fact import sold_items
-from feira.plans.order_fact import LACKS_A_REQUIRED_KEY, keyed_orders
+from feira.plans.order_fact import orders_with_members
 from feira.plans.stars import ItemStar, OrderStar, item_star_in, order_star_in
 from feira.sources.tables import DataFolder, Tables
 
@@ -85,13 +84,9 @@ def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _derived(tables: Tables) -> dict[str, DataFrame]:
     """Both facts under provisional keys, which are null exactly where the final ones are."""
-    dimensions = {
-        "dim_customers": listed(tables, "customer"),
-        "dim_products": listed(tables, "product"),
-        "dim_sellers": listed(tables, "seller"),
-        "dim_date": order_star_dates(purchase_span(tables)),
-    }
+    dimensions = {table: listed(tables, kind) for kind, table in DIMENSION_TABLES.items()}
+    orders = orders_with_members(tables, dimensions)
     return {
-        "fct_orders": keyed_orders(tables, dimensions).where(f"NOT ({LACKS_A_REQUIRED_KEY})"),
+        "fct_orders": orders.where("customer_key IS NOT NULL AND purchase_date IS NOT NULL"),
         "fct_order_items": sold_items(tables, {}, reviews=True),
     }

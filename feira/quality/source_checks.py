@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feira.functions import named
 from feira.operators.skew import hot_keys, salted_join
@@ -87,16 +88,18 @@ def _broken_rules(tables: Tables, name: str) -> Iterator[tuple[str, DataFrame]]:
     export, rows = EXPORTS[name], tables[name]
     own_id, *position = export.primary_key
     references = {parent: EXPORTS[parent].primary_key[0] for parent in export.parents}
-    hot = hot_keys(rows, *dict.fromkeys([own_id, *references.values()]))
+    # A position is a number, so no two keys are spelled alike. A null id stays null.
+    rows = rows.withColumn("own_key", F.expr(" || ' ' || ".join([*position, own_id])))
+    hot = hot_keys(rows, "own_key", *references.values())
 
     yield "null_key", rows.where(f"{own_id} IS NULL")
 
     repeated = (
-        rows.groupBy(own_id, *position)
+        rows.groupBy("own_key")
         .agg(*named(first_line="min(line_no)", copies="count(*)"))
         .where("copies > 1")
     )
-    copies = salted_join(rows, repeated, [own_id, *position], hot[own_id], "line_no")
+    copies = salted_join(rows, repeated, "own_key", hot["own_key"], "line_no")
     yield "repeated_key", copies.where("line_no > first_line")
 
     for parent, key in references.items():

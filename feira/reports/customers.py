@@ -1,4 +1,4 @@
-"""Who buys, and where they live. A person is a ``customer_unique_id`` and may have many accounts."""
+"""Who buys, and where. A person is a ``customer_unique_id`` and may have many accounts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,11 +115,9 @@ def sales_by_state_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = DataFolder(spark, data_dir)
     sales = DerivedOrderStar(tables).facts("items").where(IS_SALE)
-    addresses = CUSTOMERS.versions(CUSTOMERS.first_versions(tables), CUSTOMERS.changes(tables), tables)
-    hot = {
-        *hot_values(tables["orders"], "customer_id"),
-        *hot_values(tables["dimension_changes"], "entity_id"),
-    }
+    first_addresses, moves = CUSTOMERS.first_versions(tables), CUSTOMERS.changes(tables)
+    addresses = CUSTOMERS.versions(first_addresses, moves, tables)
+    hot = hot_values(tables["orders"], "customer_id") | hot_values(moves, "customer_id")
     return (
         as_of_join(
             sales.select("customer_id", PURCHASE, "order_total_value"),

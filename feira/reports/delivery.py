@@ -89,7 +89,7 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
         .selectExpr(
             "customer_state",
             "num_orders",
-            *(f"days[{place}] AS p{percentile}_days" for place, percentile in enumerate(PERCENTILES)),
+            *(f"days[{place}] AS p{rank}_days" for place, rank in enumerate(PERCENTILES)),
             "max_days",
         )
     )
@@ -135,4 +135,5 @@ def _placed_members(tables: Tables, kind: str, places: DataFrame) -> DataFrame:
     hot = hot_values(tables[f"{kind}s"].select(*zip_prefix), "zip_code_prefix")
     addresses = members(tables, kind).select(f"{kind}_id", f"{kind}_key", *zip_prefix)
     placed = salted_join(addresses, places, "zip_code_prefix", hot, f"{kind}_id", "left")
-    return placed.selectExpr(f"{kind}_id", f"{kind}_key", f"lat AS {kind}_lat", f"lng AS {kind}_lng")
+    position = (f"{axis} AS {kind}_{axis}" for axis in ("lat", "lng"))
+    return placed.selectExpr(f"{kind}_id", f"{kind}_key", *position)

@@ -16,6 +16,7 @@ def order_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier ones, even if their times are missing. It converts if it is delivered and not lost.
     """
     tables = DataFolder(spark, data_dir)
+    has_converted = f"{DELIVERY} IS NOT NULL AND ({IS_LOST}) IS NOT TRUE"
     return (
         latest_states(tables["orders"], tables["order_updates"])
         .where(f"{PURCHASE} IS NOT NULL")
@@ -27,7 +28,7 @@ def order_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
                 shipped=f"count(coalesce({DELIVERY}, {HAND_OVER}))",
                 delivered=f"count({DELIVERY})",
                 lost=f"count_if({IS_LOST})",
-                conversion_pct=percent_of_rows(f"{DELIVERY} IS NOT NULL AND ({IS_LOST}) IS NOT TRUE"),
+                conversion_pct=percent_of_rows(has_converted),
             )
         )
         .orderBy("year", "month")

@@ -1,8 +1,8 @@
 """Definitions of the order star's nine materialized views.
 
 Views by product or seller sum the fact up by key first and join the dimension afterwards, so a
-best seller reaches the join as one row. A stored table keeps an order only within its files, so that
-is all the views sort; a small view is one file.
+best seller reaches the join as one row. A stored table keeps an order only within its files, so
+that is all the views sort; a small view is one file.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from feira.functions.numbers import (
     SCORE,
     mean,
     money_sum,
-    percent,
+    nearest_whole,
     percent_of_rows,
     percent_of_total,
     ratio,
@@ -234,7 +234,7 @@ def executive_dashboard(star: OrderStar) -> DataFrame:
                 revenue=money_sum("order_total_value"),
                 order_value=rounded_mean("order_total_value"),
                 score=rounded_mean("review_score", SCORE),
-                on_time=percent(on_time, delivered, "decimal(4,1)"),
+                on_time=nearest_whole(f"1000 * {on_time}", delivered) + " * 0.1",
             ),
         )
     )

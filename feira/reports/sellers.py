@@ -34,7 +34,7 @@ def top_sellers(
 
 
 def v_seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seller's orders, revenue, rating and delivery, also available as a view of this name."""
+    """Every seller's orders, revenue, rating and delivery, also as a view of this name."""
     sellers = _items_by_seller(spark, data_dir).agg(
         *named(
             total_orders="count(DISTINCT order_id)",

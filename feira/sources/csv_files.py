@@ -41,11 +41,11 @@ def read_csv(
     if missing:
         raise ValueError(f"The header of {path} lacks {', '.join(missing)}.")
     types = {field.name: field.dataType for field in schema}
-    in_file_order = StructType([StructField(name, types.get(name, StringType())) for name in header])
+    in_file_order = [StructField(name, types.get(name, StringType())) for name in header]
     # An explicit line end keeps the parser from rewriting line breaks inside quoted fields.
     line_end = "\r\n" if header_line.endswith("\r") else "\n"
     rows = (
-        spark.read.schema(in_file_order)
+        spark.read.schema(StructType(in_file_order))
         .options(**FORMAT, lineSep=line_end, mode="FAILFAST", enforceSchema=False)
         .options(nullValue=UNUSED_NULL_SPELLING if keep_empty_text else "")
         .csv(**in_parallel(spark, path, header_line))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions import named
-from feira.operators.skew import broadcast_if_small, estimated_bytes
+from feira.operators.sizes import broadcast_if_small, estimated_bytes
 from feira.sources import scratch
 
 # A file of up to this many of Spark's splits is left to one task.
@@ -29,7 +29,9 @@ def in_parallel(spark: SparkSession, path: str, header: str) -> dict[str, str |
     lines = text.selectExpr(
         *(f"_metadata.{name}" for name in SPLIT), "monotonically_increasing_id() AS place", "value"
     )
-    counts = named(odd=f"count_if({HAS_ODD_QUOTES})", first_odd=f"min(if({HAS_ODD_QUOTES}, place, NULL))")
+    counts = named(
+        odd=f"count_if({HAS_ODD_QUOTES})", first_odd=f"min(place) FILTER (WHERE {HAS_ODD_QUOTES})"
+    )
     splits = scratch.materialize(lines.groupBy(*SPLIT).agg(*counts), "splits")
     if splits.where("odd > 0").isEmpty():
         return {"path": path, "multiLine": False}
@@ -44,16 +46,16 @@ def _in_chunks(lines: DataFrame, splits: DataFrame, header: str) -> DataFrame:
 
     The windows see one row per split. Chunk names sort in the order of the records.
     """
-    in_file = "OVER (PARTITION BY file_path ORDER BY file_block_start)"
-    cuts = splits.selectExpr("*", f"(sum(odd) {in_file} - odd) % 2 = 1 AS starts_inside").selectExpr(
-        *SPLIT,
-        "if(starts_inside, first_odd, NULL) AS borrowed_until",
-        "NOT starts_inside OR odd > 0 AS opens_chunk",
+    odd_before = "sum(odd) OVER (PARTITION BY file_path ORDER BY file_block_start) - odd"
+    cuts = (
+        splits.withColumn("starts_inside", F.expr(f"({odd_before}) % 2 = 1"))
+        .withColumn("opens_chunk", F.expr("NOT starts_inside OR odd > 0"))
+        .withColumn("number", F.expr(f"count_if(opens_chunk) OVER (ORDER BY {', '.join(SPLIT)})"))
     )
-    cuts = cuts.selectExpr("*", f"count_if(opens_chunk) OVER (ORDER BY {', '.join(SPLIT)}) AS number")
-
-    dealt = lines.join(broadcast_if_small(cuts), SPLIT).selectExpr(
-        "if(place <= borrowed_until, number - 1, number) AS number", "file_block_start", "place", "value"
+    dealt = (
+        lines.join(broadcast_if_small(cuts), SPLIT)
+        .withColumn("number", F.expr("number - if(starts_inside AND place <= first_odd, 1, 0)"))
+        .select("number", "file_block_start", "place", "value")
     )
     headers = cuts.where("opens_chunk AND file_block_start > 0").select(
         "number", "file_block_start", F.lit(-1), F.lit(header)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feira.operators.dedupe import first_per_key
+from feira.operators.sizes import fits_broadcast
 from feira.sources import files
 
 DELETED = "_deleted"
@@ -65,12 +66,14 @@ class StoredTable:
             .parquet(*(self._changes_path(f"change={number}") for number in numbers))
         )
         changed_keys = changes.select(*self.key)
+        if not fits_broadcast(changed_keys):
+            return self._winners(changes.unionByName(snapshot, allowMissingColumns=True))
+        # With few changes the snapshot is only filtered, never shuffled.
         if self.precedence:
             rivals = snapshot.join(changed_keys, self.key, "left_semi")
             changes = changes.unionByName(rivals, allowMissingColumns=True)
-        winners = first_per_key(changes, self.key, self.precedence or "change DESC")
-        kept = winners.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "change")
-        return kept.unionByName(snapshot.join(changed_keys, self.key, "left_anti"))
+        untouched = snapshot.join(changed_keys, self.key, "left_anti")
+        return self._winners(changes).unionByName(untouched)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's contents. They may be computed from :meth:`read`."""
@@ -119,6 +122,10 @@ class StoredTable:
     def size_in_bytes(self) -> int:
         return files.size_in_bytes(self.spark, self.snapshot_path()) + self._changes_size()
 
+    def _winners(self, candidates: DataFrame) -> DataFrame:
+        winners = first_per_key(candidates, self.key, self.precedence or "change DESC NULLS LAST")
+        return winners.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "change")
+
     def _versions(self) -> list[int]:
         return self._marker_numbers(files.join(self.path, "[ab]", "_version_*"))
 

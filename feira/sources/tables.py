@@ -1,6 +1,5 @@
 """Read tables by name from a folder, whichever system or job put them there."""
 
-from collections.abc import Iterable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +24,15 @@ def delivered_name(table: str) -> str:
 
 def stored_table(spark: SparkSession, root: str, name: str) -> StoredTable:
     """The stored table of this name under ``root``, with the key that the name stands for."""
-    return StoredTable(spark, files.join(root, name), TABLE_KEYS.get(name, ()), PRECEDENCE.get(name))
+    key, precedence = TABLE_KEYS.get(name, ()), PRECEDENCE.get(name)
+    return StoredTable(spark, files.join(root, name), key, precedence)
 
 
-def query_tables(spark: SparkSession, query: str, tables: Tables, names: Iterable[str]) -> DataFrame:
-    """Run SQL in which the named tables go by their names, without registering any view."""
-    known = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in names)
+def query_sources(spark: SparkSession, query: str, sources: Tables) -> DataFrame:
+    """Run SQL in which the source tables go by their names, without leaving views behind."""
+    known = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in EXPORTS)
     text = query.replace("{", "{{").replace("}", "}}")
-    frames = {name: tables[name] for name in names}
+    frames = {name: sources[name] for name in EXPORTS}
     return spark.sql(f"WITH {known} SELECT * FROM (\n{text}\n)", **frames)
 
 

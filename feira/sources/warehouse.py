@@ -97,7 +97,7 @@ class Warehouse(TableFolder):
         self.spark.sql(f"ANALYZE TABLE {self.sql_name(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
 
     def column_statistics(self, name: str, column: str) -> dict[str, str]:
-        """What :meth:`analyze` kept: ``min``, ``max``, ``num_nulls``, ``distinct_count`` and more."""
+        """What :meth:`analyze` kept, such as ``min``, ``num_nulls`` and ``distinct_count``."""
         return dict(self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(name)} {column}").collect())
 
     def _catch_up(self, name: str) -> None:

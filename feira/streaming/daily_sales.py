@@ -102,11 +102,11 @@ def _changed_orders(stored: DataFrame, events: DataFrame, batch_id: int) -> Data
 
 
 def _new_totals(totals: DataFrame, orders: DataFrame, batch_id: int) -> DataFrame:
-    added = "(purchase_date AS day, 1L AS orders, items AS items, revenue AS revenue)"
-    removed = "(old.purchase_date AS day, -1L AS orders, -old.items AS items, -old.revenue AS revenue)"
+    added = "purchase_date, 1, items, revenue"
+    removed = "old.purchase_date, -1, -old.items, -old.revenue"
     return (
         totals.drop("batch_id")
-        .union(orders.selectExpr(f"inline(array({added}, {removed}))"))
+        .union(orders.selectExpr(f"stack(2, {added}, {removed})"))
         .where("purchase_date IS NOT NULL")
         .groupBy("purchase_date")
         .agg(

@@ -51,7 +51,8 @@ def by_key(result: DataFrame, key: str, *values: str) -> dict:
 def _exact_part(row: tuple) -> list[tuple]:
     """A sort key in which nulls have a place and floats only break ties."""
     ordered = [(0, 0) if value is None else (1, value) for value in row]
-    return [(1, 0) if isinstance(value, float) else (rank, value) for rank, value in ordered] + ordered
+    exact = [(1, 0) if isinstance(value, float) else (rank, value) for rank, value in ordered]
+    return exact + ordered
 
 
 def _agree(found: object, wanted: object) -> bool:

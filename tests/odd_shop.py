@@ -33,7 +33,8 @@ CITIES = (None, "", "Santos", "santos\u00a0", "\t São Paulo\r\n", "SÃO PAULO",
 STATES = (None, "SP", "sp", "SP ", "rj", "BA", "RS", "df", "AM", "XX", "")
 ZIPS = (None, "01310", "1310", "20040", "40010", "69900", "99999", "", "12345678901")
 CATEGORIES = (None, "livros", "Livros", "jogos", "brinquedos", "moveis", "raros", "sin_categoria")
-STATUSES = ("delivered", "DELIVERED", "delivered", "Shipped", "CANCELED", "canceled ", "unavailable")
+SOLD = ("delivered", "DELIVERED", "delivered", "Shipped")
+STATUSES = (*SOLD, "CANCELED", "canceled ", "unavailable")
 AMOUNTS = (None, "-0.01", "0", "0", "0.01", "0.05", "9.99", "10", "33.33", "129.9", "98765.43")
 WEIGHTS = (None, -1, 0, 499, 500, 1999, 2000)
 SIZES = (None, 0, 7, 30, 2_000, 2_000_000_000)
@@ -73,15 +74,21 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             return pick(COORDINATES + HALF_STEPS)
         return f"{middle + pick([0, 0.0001, 3]) * random.randrange(-3, 4):.9f}"
 
+    def map_point(place: int) -> dict:
+        lat, lng = coordinate(-2 * place), coordinate(-50)
+        return shops.point(ZIPS[place], lat, lng, pick(CITIES), pick(STATES))
+
     def message_time() -> str:
         day = pick(["2015-06-01", "2016-01-01", "2017-05-05", "2017-05-06", "2018-03-01"])
         return f"{day} {random.randrange(8):02}:00:00"
 
     def dimension_change(number: int) -> dict:
         entity, count = pick([("customer", 75), ("seller", 14), ("product", 34)])
-        values = {"product_category_name": pick(CATEGORIES[:3]), "product_weight_g": pick(WEIGHTS[:3])}
+        category, weight = pick(CATEGORIES[:3]), pick(WEIGHTS[:3])
+        values = {"product_category_name": category, "product_weight_g": weight}
         if entity != "product":
-            values = {"zip_code_prefix": "01310", "city": pick(CITIES[2:4]), "state": pick(STATES[:5])}
+            city, state = pick(CITIES[2:4]), pick(STATES[:5])
+            values = {"zip_code_prefix": "01310", "city": city, "state": state}
         member = key(entity[0], count)
         return shops.change(number, message_time(), entity, member, str(moment()), **values)
 
@@ -135,14 +142,13 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "customers": exported(shops.customer("c0"), customers),
         "products": exported(shops.product("p0"), products),
         "sellers": exported(shops.seller("s0"), sellers),
-        "orders": exported(shops.order("o0", "c0"), [shops.order(**order_state(200)) for _ in range(500)]),
+        "orders": exported(
+            shops.order("o0", "c0"), [shops.order(**order_state(200)) for _ in range(500)]
+        ),
         "order_items": exported(shops.item("o0", 1, "p0", "s0"), items),
         "order_payments": exported(shops.payment("o0"), payments),
         "order_reviews": exported(shops.review("r0", "o0"), reviews),
-        "geolocation": [
-            shops.point(ZIPS[place], coordinate(-2 * place), coordinate(-50), pick(CITIES), pick(STATES))
-            for place in random.choices([0, 1, 1, 1, 2, 3, 4, 5, 7, 8], k=400)
-        ],
+        "geolocation": list(map(map_point, random.choices([0, 1, 1, 1, 2, 3, 4, 5, 7, 8], k=400))),
         "category_translation": [
             shops.translation("livros", "books"),
             shops.translation("jogos", "toys"),

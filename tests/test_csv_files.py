@@ -92,7 +92,8 @@ def test_files_with_different_headers_fail_the_read(spark, tmp_path):
 def test_written_files_read_back_without_loss_in_spark_and_elsewhere(spark, tmp_path):
     rows = [*notes(800), (800, "")]
     write_csv(spark.createDataFrame(rows, NOTES[1:]), str(tmp_path))
-    assert_same_rows(read_csv(spark, str(tmp_path), NOTES[1:], keep_empty_text=True).collect(), rows)
+    read = read_csv(spark, str(tmp_path), NOTES[1:], keep_empty_text=True)
+    assert_same_rows(read.collect(), rows)
 
     records = []
     for part in tmp_path.glob("part-*.csv"):

@@ -59,9 +59,10 @@ def finished_run(spark, exports, tmp_path_factory):
 
 
 def test_a_full_run_reports_every_table_of_every_phase(spark, finished_run, same_rows):
-    sources, star = (specified(name, same_rows) for name in ("source_table_totals", "order_star_totals"))
+    sources = specified("source_table_totals", same_rows)
+    star = specified("order_star_totals", same_rows)
     expected = [
-        *((phase, table, rows, None) for phase in ("extract", "stage") for table, rows, _ in sources),
+        *((phase, *row[:2], None) for phase in ("extract", "stage") for row in sources),
         *((phase, row[0], *row[2:]) for phase in ("transform", "load") for row in star),
     ]
     assert_same_rows(finished_run[1], expected)
@@ -104,10 +105,11 @@ def test_extract_counts_repeats_and_bad_times_and_reset_empties(spark, exports,
         if table in ("customers", "order_reviews"):
             last_first = sorted(rows, key=lambda row: -row["line_no"])
             kept = {row[export.primary_key[0]]: row for row in last_first}.values()
-        invalid = sum(row[time] in BAD_TIMES[1:] for row in kept for time in export.times if time in row)
+        invalid = sum(row.get(time) in BAD_TIMES[1:] for row in kept for time in export.times)
         expected[table] = (len(rows), len(rows) - len(kept), len(kept), invalid)
     assert by_key(report, *report.columns) == expected
-    assert by_key(reset_sources(spark, target), "table_name", "row_count") == dict.fromkeys(EXPORTS, 0)
+    emptied = reset_sources(spark, target)
+    assert by_key(emptied, "table_name", "row_count") == dict.fromkeys(EXPORTS, 0)
 
 
 def test_single_exports_keep_their_text_and_get_their_types(spark, exports, same_rows):
@@ -133,7 +135,8 @@ def test_the_lake_is_inventoried_from_its_snappy_files(spark, finished_run, same
     lake = finished_run[0] / "staging"
     expected = []
     for table, rows, _ in specified("source_table_totals", same_rows):
-        parts, names = list(lake.glob(f"{table}/*.parquet")), [*EXPORTS[table].schema.names, "created_at"]
+        parts = list(lake.glob(f"{table}/*.parquet"))
+        names = [*EXPORTS[table].schema.names, "created_at"]
         assert pq.read_metadata(parts[0]).row_group(0).column(0).compression == "SNAPPY"
         size = sum(part.stat().st_size for part in parts) / 2**20
         expected.append((table, rows, len(names), ", ".join(names), size))

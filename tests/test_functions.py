@@ -51,7 +51,7 @@ def test_anything_but_an_exact_real_time_is_missing(evaluate):
 
 def test_elapsed_days_are_floored_not_truncated(evaluate):
     start = at("2017-10-14 12:00:00")
-    ends = ["2017-10-14 11:00:00", "2017-10-15 11:59:59", "2017-10-15 12:00:00", "2017-10-13 12:00:00"]
+    ends = ["2017-10-14 11:00", "2017-10-15 11:59:59", "2017-10-15 12:00", "2017-10-13 12:00"]
     rows = [*((start, at(end)) for end in ends), (start, None)]
     assert evaluate(times.elapsed_days, ["timestamp_ntz"] * 2, rows) == [-1, 0, 1, -1, None]
 

@@ -80,7 +80,7 @@ def test_daily_loads_stamp_only_real_changes_and_survive_a_stop(spark, shop, tar
 
 
 def test_merging_keeps_keys_adds_days_and_is_harmless_to_repeat(spark, shop, target):
-    folder = shop(customers=[customer()], orders=[order(name) for name in ("kept", "lost", "edited")])
+    folder = shop(customers=[customer()], orders=[order("kept"), order("lost"), order("edited")])
     fct_orders_incremental_merge(spark, folder, target, MONDAY)
     shop(
         order_updates=[

@@ -33,8 +33,8 @@ def test_a_second_build_replaces_all_eight_tables(built, small_shop):
     assert len(report) == 8
     for table, figures in report.items():
         rows, stored = len(specified(table, small_shop)), star[table]
-        has_versions = "is_current" in stored.columns
-        assert figures == (rows, rows if has_versions else None, revenue if "fct" in table else None)
+        current_rows = rows if "is_current" in stored.columns else None
+        assert figures == (rows, current_rows, revenue if "fct" in table else None)
         added = ("geolocation_key", "created_at", "updated_at", *VALIDITY)
         assert_as_specified(stored.drop(*added), table, small_shop)
         assert stored.first().created_at == DEFAULT_RUN_TIME
@@ -80,7 +80,8 @@ def test_a_later_range_leaves_stored_days_untouched(spark, target):
 
 def test_a_second_export_replaces_the_first(spark, built, small_shop, target):
     export_fact_csv(spark, built[0].root, target)
-    assert_as_specified(export_fact_csv(spark, built[0].root, target), "export_fact_csv", small_shop)
+    read_back = export_fact_csv(spark, built[0].root, target)
+    assert_as_specified(read_back, "export_fact_csv", small_shop)
     parts = [part.read_text().splitlines() for part in Path(target).glob("fct_order_items/*.csv")]
     assert parts and all(lines[0].startswith(",".join(ITEM_FACT_COLUMNS)) for lines in parts)
     records = [record for lines in parts for record in csv.DictReader(lines)]

@@ -33,7 +33,8 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
 @pytest.fixture
 def medium_rows(medium_shop) -> dict[str, list[dict]]:
     names = ("customers", "sellers", "orders", "order_items")
-    return {name: pq.read_table(Path(medium_shop, delivered_name(name))).to_pylist() for name in names}
+    paths = {name: Path(medium_shop, delivered_name(name)) for name in names}
+    return {name: pq.read_table(path).to_pylist() for name, path in paths.items()}
 
 
 def is_after_cut_off(row: dict) -> bool:
@@ -61,7 +62,9 @@ def test_two_customers_are_too_few_to_learn_from_but_are_scored(spark, shop, mod
     assert rows and all(row[-1] is not None for row in rows)
 
 
-@pytest.mark.parametrize("model, least", [(predict_late_delivery, 0.7), (predict_customer_churn, 0.8)])
+@pytest.mark.parametrize(
+    "model, least", [(predict_late_delivery, 0.7), (predict_customer_churn, 0.8)]
+)
 def test_forecasts_rank_later_outcomes_well(spark, large_shop, model, least):
     result = model(spark, large_shop)
     outcome, probability = result.columns[-2:]
@@ -88,7 +91,7 @@ def test_five_segments_explain_most_of_the_spread(spark, large_shop):
     assert (residuals**2).to_numpy().sum() <= 0.35 * (scaled**2).to_numpy().sum()
 
 
-def test_what_happens_to_an_order_later_does_not_move_its_score(spark, medium_shop, medium_rows, shop):
+def test_later_events_do_not_move_the_score_of_an_order(spark, medium_shop, medium_rows, shop):
     later = {"order_status": "canceled", "order_delivered_customer_date": "2017-01-01 00:00:00"}
     orders = [row | later if is_after_cut_off(row) else row for row in medium_rows["orders"]]
     before, after = (

@@ -57,13 +57,13 @@ def skewed(strained):
 
 def test_hot_keys_are_found_including_null(skewed):
     found = hot_keys(skewed, "key", "id")
-    assert (set(found["key"]), found["id"]) == ({7, None}, [])
+    assert (set(found["key"]), found["id"]) == ({7, None}, {})
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(strained, skewed, how):
     members = strained.range(0, 30_000, 7).selectExpr("id AS key", "-id AS value")
-    salted = salted_join(skewed, members, "key", [7, None, 8, 14], "id", how)
+    salted = salted_join(skewed, members, "key", {7: 64, None: 16, 8: 4, 14: 4}, "id", how)
     assert_same_rows(salted.collect(), skewed.join(members, "key", how).collect())
 
 
@@ -81,7 +81,7 @@ def test_exact_median_of_small_and_large_groups(strained):
         "two far apart": [-(2**34), 2**34 + 1],
         "all equal": [3] * 40,
         "ties at the middle": [1, 2, 2, 2, 9, 9],
-        **{f"n{size}": random.choices(range(-(2**21), 2**21), k=size) for size in (3, 4, 999, 1000)},
+        **{str(n): random.choices(range(-(2**21), 2**21), k=n) for n in (3, 4, 999, 1000)},
     }
     rows = [(name, value) for name, values in groups.items() for value in values]
     medians = exact_median(strained.createDataFrame(rows, "name string, x long"), ["name"], "x")
@@ -113,7 +113,7 @@ def test_shares_add_up_to_the_cent(strained, hot):
     ]
     schema = "id string, place int, paid decimal(18,2), weight decimal(18,2), wanted decimal(18,2)"
     frame = strained.createDataFrame(rows, schema)
-    split = allocate(frame, "share", key="id", amount="paid", weight="weight", last="place", hot=hot)
+    split = allocate(frame, "got", key="id", amount="paid", weight="weight", last="place", hot=hot)
     assert_same_rows(split.collect(), [(*row, row[-1]) for row in rows])
 
 
@@ -138,7 +138,8 @@ def test_each_event_takes_the_version_in_force(strained, hot):
     random, starts = Random(5), defaultdict(list)
     for key, count in enumerate([60, 2, 1, 9]):
         starts[key] = sorted(map(hours, random.sample(range(50, 250), count)))
-    events = [(random.choice([0, 0, 1, 2, 3, 4, 5]), hours(random.randrange(300))) for _ in range(400)]
+    keys = random.choices([0, 0, 1, 2, 3, 4, 5], k=400)
+    events = [(key, hours(random.randrange(300))) for key in keys]
 
     def in_force(key: int, time: datetime) -> datetime | None:
         begun = (start for start in starts[key] if start <= time)

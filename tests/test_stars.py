@@ -16,7 +16,8 @@ from feira.reports import categories, cohorts, customers, delivery, overview, sa
 from tests.comparing import assert_as_specified, by_key
 from tests.shops import customer, deliver, item, order, payment, product, review, seller
 
-BOUGHT = "2017-03-01 10:00:00"
+# Orders are placed on 1 March 2017 at ten, unless they say otherwise.
+AN_HOUR_BEFORE = "2017-03-01 09:00:00"
 ESTIMATE = "2017-03-11 00:00:00"
 
 
@@ -32,9 +33,9 @@ def worked_example(tmp_path_factory):
             order("bare", bought="2017-02-27 23:00:00"),
             order("undated", bought="2017-02-30 10:00:00"),
             order("homeless", "no zip"),
-            order("hours late", bought=BOUGHT, delivered="2017-03-11 05:00:00", estimate=ESTIMATE),
+            order("hours late", delivered="2017-03-11 05:00:00", estimate=ESTIMATE),
             order("hours late", status="canceled"),
-            order("too early", status="CANCELED", delivered="2017-03-01 09:00:00", estimate=ESTIMATE),
+            order("too early", status="CANCELED", delivered=AN_HOUR_BEFORE, estimate=ESTIMATE),
         ],
         order_items=[
             item("hours late", 1, price="-1"),
@@ -70,8 +71,8 @@ def test_order_fact(spark, worked_example, caplog):
         "hours late": (2, 1, 2, 1, 3),
         "too early": (3, 1, None, 1, 3),
     }
-    totals = ("items_count", "order_total_value", "total_payment", "max_installments", "payment_type")
-    assert by_key(fact, "order_id", *totals, "review_score") == {
+    totals = ("items_count", "order_total_value", "total_payment", "max_installments")
+    assert by_key(fact, "order_id", *totals, "payment_type", "review_score") == {
         "bare": (0, 0, 0, 1, None, 0),
         "hours late": (3, 130, 10, 3, None, Decimal("4.5")),
         "too early": (3, 36, 0, 1, None, 0),
@@ -85,8 +86,8 @@ def test_order_fact(spark, worked_example, caplog):
 
 def test_item_fact(spark, worked_example):
     fact = fct_order_items(spark, worked_example).selectExpr("(order_id, order_item_id) AS id", "*")
-    measures = ("product_key", "payment_value", "review_score", "delivery_delay_days", "is_cancelled")
-    assert by_key(fact, "id", *measures) == {
+    measures = ("payment_value", "review_score", "delivery_delay_days", "is_cancelled")
+    assert by_key(fact, "id", "product_key", *measures) == {
         ("hours late", 1): (1, Decimal("6.66"), 5, 0, False),
         ("hours late", 3): (2, Decimal("3.34"), 5, 0, False),
         ("too early", 2): (2, None, None, -10, True),
@@ -113,7 +114,8 @@ def test_the_published_cohort_rule_mixes_year_and_month(spark, shop):
     [("0.5", "R$ .50", "R$ .50"), ("98765432.1", "R$ 98,765,432.10", "R$ 98765432.10")],
 )
 def test_dashboard_formats(spark, shop, price, total, average):
-    folder = shop(customers=[customer()], orders=[order()], order_items=[item(price=price, freight="0")])
+    items = [item(price=price, freight="0")]
+    folder = shop(customers=[customer()], orders=[order()], order_items=items)
     assert by_key(views.mv_executive_dashboard(spark, folder), "metric_name", "metric_value") == {
         "Total Orders": "1",
         "Total Revenue": total,

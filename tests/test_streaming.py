@@ -53,7 +53,8 @@ def test_batches_stops_and_late_files_change_nothing(
 
 def test_an_earlier_line_moves_and_then_withdraws_an_order(spark, shop, target, monkeypatch):
     def totals() -> list:
-        return [(str(day), *sums) for day, *sums in stream_daily_sales(spark, folder, target).collect()]
+        days = stream_daily_sales(spark, folder, target).collect()
+        return [(str(day), *sums) for day, *sums in days]
 
     folder = shop(order_items=[item(), item()])
     assert totals() == []

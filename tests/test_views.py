@@ -16,7 +16,8 @@ def test_a_view_keeps_its_rows_until_it_is_refreshed_by_name(spark, shop, target
     shop(order_items=[item(position=2, line_no=2)])
     assert stored_revenue(spark, "by_name", "mv_sales_by_month") == [12]
 
-    report = views.refresh_materialized_views(spark, folder, target, "by_name", ["mv_sales_by_month"])
+    only = ["mv_sales_by_month"]
+    report = views.refresh_materialized_views(spark, folder, target, "by_name", views=only)
     (refreshed,) = report.collect()
     assert refreshed[:4] == ("mv_sales_by_month", 1, 1, 24) and refreshed.seconds > 0
     assert stored_revenue(spark, "by_name", "mv_sales_by_month") == [24]
