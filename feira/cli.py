@@ -51,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
-        command.add_argument("--to-csv", metavar="DIR", help="write the whole result here instead")
+        command.add_argument("--to-csv", metavar="DIR", help="write all rows to this new folder")
     return parser
 
 

@@ -33,7 +33,7 @@ def export_fact_csv(spark: SparkSession, data_dir: str, target_dir: str | None =
     is_stored = "fct_order_items" in tables
     fact = tables["fct_order_items"] if is_stored else fct_order_items(spark, data_dir)
     folder = _target(spark, target_dir, "fct_order_items")
-    write_csv(fact, folder)
+    write_csv(fact, folder, replace=True)
     return read_csv(spark, folder, fact.schema, keep_empty_text=True).select(*PROOF_COLUMNS)
 
 

@@ -79,10 +79,13 @@ def _with_line_numbers(rows: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the folder's files by one CSV file per partition, each with a header."""
+def write_csv(rows: DataFrame, folder: str, replace: bool = False) -> None:
+    """Write one CSV file per partition, each with a header. Empty text is written as ``""``.
+
+    The folder must be new, or with ``replace`` hold nothing but an earlier export.
+    """
     files.require_replaceable(rows.sparkSession, folder, "csv")
-    rows.write.options(**FORMAT).csv(folder, mode="overwrite")
+    rows.write.options(**FORMAT).csv(folder, mode="overwrite" if replace else "error")
 
 
 def write_csv_file(report: DataFrame, path: str, *order: Column) -> None:

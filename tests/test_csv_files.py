@@ -91,7 +91,7 @@ def test_files_with_different_headers_fail_the_read(spark, tmp_path):
 
 def test_written_files_read_back_without_loss_in_spark_and_elsewhere(spark, tmp_path):
     rows = [*notes(800), (800, "")]
-    write_csv(spark.createDataFrame(rows, NOTES[1:]), str(tmp_path))
+    write_csv(spark.createDataFrame(rows, NOTES[1:]), str(tmp_path), replace=True)
     read = read_csv(spark, str(tmp_path), NOTES[1:], keep_empty_text=True)
     assert_same_rows(read.collect(), rows)
 
@@ -105,5 +105,5 @@ def test_written_files_read_back_without_loss_in_spark_and_elsewhere(spark, tmp_
 def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("precious")
     with pytest.raises(FileExistsError):
-        write_csv(spark.range(1), str(tmp_path))
+        write_csv(spark.range(1), str(tmp_path), replace=True)
     assert (tmp_path / "thesis.txt").read_text() == "precious"
