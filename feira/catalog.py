@@ -59,10 +59,10 @@ PLACES = ("data_dir", "csv_dir", "target_dir", "source")
 
 TOPICS = {
     "Full loads": (full_run, extract, stage, clean, transform, load, item_star, database),
-    "Incremental loads": (daily_load, fact_merge, history, load_audit, run_log),
+    "Incremental loads": (daily_load, fact_merge, history, run_log),
     "Streams": (orders, daily_sales),
     "Views and exports": (views, export),
-    "Checks": (verify, statistics, source_checks, references, fact_checks),
+    "Checks": (verify, load_audit, statistics, source_checks, references, fact_checks),
     "Cleaned tables": (cleaning, source_views, locations, identity),
     "Star tables": (dimensions, calendars, order_fact, item_fact, summaries),
     "Sales reports": (overview, sales, categories, sellers, funnel),

@@ -1,11 +1,12 @@
 """Merge order updates into the stored order fact, instead of rebuilding and renumbering it."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.concurrency import for_each
+from feira.concurrency import for_each, run_together
 from feira.functions.orders import PURCHASE
 from feira.jobs import DEFAULT_RUN_TIME
 from feira.operators.merge import changes_to_reach, key_after, with_stamps
@@ -53,26 +54,36 @@ def merge_order_updates(
     updates = with_news_since(tables["order_updates"], "order_id", since, spread_by="update_id")
     newest = latest_updates(updates).withColumnRenamed("update_id", "line_no")
     orders = materialize(newest, "updated_orders")
-    ids = orders.select("order_id")
-
-    # Whether a review counts depends on all rows with its id, also on those of other orders.
-    reviews = tables["order_reviews"]
-    review_ids = rows_matching(reviews, ids, "line_no").select("review_id")
-    affected = {
-        "orders": orders,
-        "order_items": rows_matching(tables["order_items"], ids, "line_no"),
-        "order_payments": rows_matching(tables["order_payments"], ids, "line_no"),
-        "order_reviews": rows_matching(reviews, review_ids, "line_no"),
+    fact, ids = star["fct_orders"], orders.select("order_id")
+    steps = {
+        "children": partial(children_of, ids, tables),
+        "next_key": partial(key_after, fact, "order_key"),
+        "days": partial(add_missing_days, star, orders, run_time),
     }
-    add_missing_days(star, orders, run_time)
-    wanted = keyed_orders(affected, star).where(f"NOT ({LACKS_A_REQUIRED_KEY})").drop("line_no")
+    children, next_key, _ = run_together(star.spark, steps).values()
 
-    fact = star["fct_orders"]
-    stored, next_key = fact.join(ids, "order_id", "left_semi"), key_after(fact, "order_key")
+    derived = keyed_orders({"orders": orders, **children}, star).drop("line_no")
+    wanted = derived.where(f"NOT ({LACKS_A_REQUIRED_KEY})")
+    stored = fact.join(ids, "order_id", "left_semi")
     changes = changes_to_reach(wanted, stored, ["order_id"], "order_key", next_key, run_time)
     star.upsert("fct_orders", changes)
 
 
+def children_of(order_ids: DataFrame, tables: Tables) -> dict[str, DataFrame]:
+    """The items, payments and reviews that bear on these orders."""
+    items, payments, reviews = (
+        rows_matching(tables[name], order_ids, spread_by="line_no")
+        for name in ("order_items", "order_payments", "order_reviews")
+    )
+    # Whether a review counts depends on all rows with its id, also on those of other orders.
+    review_ids = materialize(reviews.select("review_id"), "review_ids")
+    return {
+        "order_items": materialize(items, "items"),
+        "order_payments": payments,
+        "order_reviews": rows_matching(tables["order_reviews"], review_ids, spread_by="line_no"),
+    }
+
+
 def add_missing_days(star: TableFolder, orders: DataFrame, run_time: datetime) -> None:
     """Extend the date dimension to these purchases. New days take the keys after the greatest."""
     dates = star["dim_date"]

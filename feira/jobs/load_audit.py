@@ -1,4 +1,4 @@
-"""Apply a day's changes to the warehouse and count the rows that they created."""
+"""Count the rows that a day's loads have created."""
 
 from datetime import datetime, timedelta
 from functools import partial
@@ -11,37 +11,40 @@ from feira.jobs.fact_merge import merge_order_updates, store_first_star
 from feira.jobs.history import merge_changes, store_first_versions
 from feira.plans.history import CUSTOMERS, PRODUCTS, History
 from feira.quality.profiles import created_on
-from feira.sources.tables import DataFolder
+from feira.sources.tables import DataFolder, Tables
 from feira.sources.warehouse import TableFolder
 
+AUDITED = ("dim_customers", "dim_products", "fct_orders")
+
 
 def rows_created_today(
-    spark: SparkSession,
-    data_dir: str,
-    target_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Merge both feeds, then count the customer versions, product versions and orders made today.
+    """How many customers, products and orders a warehouse gained on the day of ``run_time``.
 
-    Today is the day of ``run_time``. Tables that the target lacks are first loaded from the export,
-    dated the day before. Closing a version or updating an order does not create a row.
+    Where a dimension has a history, its versions are counted. Closing a version or updating an
+    order creates no row. Given a delivery instead of a warehouse, this shows what its change feeds
+    would create in a warehouse that was loaded from its exports the day before.
     """
-    tables, target = DataFolder(spark, data_dir), TableFolder(spark, target_dir)
-    day_before = run_time - timedelta(days=1)
-
-    def load_dimension(history: History) -> DataFrame:
-        store_first_versions(history, tables, target, day_before)
-        merge_changes(history, tables, target, run_time)
-        return target[history.table]
-
-    def load_fact() -> DataFrame:
-        store_first_star(tables, target, day_before)
-        merge_order_updates(tables, target, run_time)
-        return target["fct_orders"]
-
-    loads = {
-        "dim_customers": partial(load_dimension, CUSTOMERS),
-        "dim_products": partial(load_dimension, PRODUCTS),
-        "fct_orders": load_fact,
-    }
-    return created_on(run_together(spark, loads), run_time.date())
+    tables = DataFolder(spark, data_dir)
+    if tables.is_delivery():
+        tables = _trial_loads(spark, tables, run_time - timedelta(days=1), run_time)
+    stored = {name: f"{name}_history" if f"{name}_history" in tables else name for name in AUDITED}
+    return created_on({name: tables[stored[name]] for name in AUDITED}, run_time.date())
+
+
+def _trial_loads(spark: SparkSession, delivery: Tables, first: datetime, then: datetime) -> Tables:
+    """A scratch warehouse that got the exports at one time and both feeds at another."""
+    warehouse = TableFolder(spark)
+
+    def load_dimension(history: History) -> None:
+        store_first_versions(history, delivery, warehouse, first)
+        merge_changes(history, delivery, warehouse, then)
+
+    def load_fact() -> None:
+        store_first_star(delivery, warehouse, first)
+        merge_order_updates(delivery, warehouse, then)
+
+    loads = {history.table: partial(load_dimension, history) for history in (CUSTOMERS, PRODUCTS)}
+    run_together(spark, {"fct_orders": load_fact, **loads})
+    return warehouse

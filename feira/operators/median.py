@@ -14,15 +14,17 @@ HOLDS_A_MIDDLE_RANK = "2 * _through >= count AND 2 * (_through - _rows) <= count
 
 
 def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Per key, the ``count`` and the ``median`` of a non-null integer column.
+    """Per key, the ``count`` and the ``median`` of an integer column. Nulls are left out.
 
     Spark's ``median`` holds a group's values in one task. This one narrows the search instead: a
     histogram of each group shows which bins hold the two middle ranks, and only those bins are
     ranked value by value. A bin spans 2**18 integers, so for values of up to 36 bits no window
     sees more than 2**18 rows, however large the group.
     """
+    # The join below would add this filter to one side only, and the two could share no shuffle.
     counts = (
-        rows.groupBy(*key, value)
+        rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*key, value)))
+        .groupBy(*key, value)
         .agg(*named(_rows="count(*)"))
         .withColumn("_bin", F.shiftright(value, BIN_BITS))
     )

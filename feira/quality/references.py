@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from feira.functions import named, quoted
 from feira.operators.stacking import stack_labelled
 from feira.plans.calendars import days, purchase_span
 from feira.plans.dimensions import listed
 from feira.plans.order_fact import measured_orders
+from feira.reporting import report_frame
 from feira.sources.tables import DataFolder, Tables
 
 
@@ -45,40 +45,39 @@ def audit_references(
     """One row per named check, also for an empty fact.
 
     ``unknown_keys`` counts what SQL's ``NOT IN`` finds. ``orphans`` adds the ``null_keys``, as a
-    left join or ``NOT EXISTS`` does. The fact is read once for all checks and counted by key
-    before the join, so a frequent key, or null, is one row there.
+    left join or ``NOT EXISTS`` does. The fact is read once for all checks. Its keys meet the
+    members in an aggregate instead of a join, so a frequent key, or null, is summed up where read.
     """
-    columns = [reference.column for reference in references.values()]
-    uses = (
-        fact.selectExpr(*(f"string({column}) AS {column}" for column in columns))
-        .unpivot([], columns, "reference", "value")
-        .groupBy("reference", "value")
-        .count()
+    columns = {name: reference.column for name, reference in references.items()}
+    kinds = {kind for column, kind in fact.dtypes if column in columns.values()}
+    common_type = "bigint" if kinds <= {"int", "bigint"} else "string"
+
+    labelled = (f"{quoted(name)}, {common_type}({column})" for name, column in columns.items())
+    uses = fact.selectExpr(
+        f"stack({len(columns)}, {', '.join(labelled)}) AS (check_name, value)", "1L AS uses"
     )
-    keys = {
-        column: dimensions[table].selectExpr(f"string({key}) AS value")
-        for column, table, key in references.values()
+    members = {
+        name: dimensions[table].selectExpr(f"{common_type}({key}) AS value", "true AS is_known")
+        for name, (_, table, key) in references.items()
     }
-    known = stack_labelled(keys, "reference").distinct().withColumn("known", F.lit(True))
+    checks = report_frame(fact.sparkSession, [(name,) for name in references], "check_name string")
 
-    def check(name: str, column: str) -> Column:
-        def total(condition: str) -> str:
-            return f"coalesce(sum(count) FILTER (WHERE reference = '{column}' AND {condition}), 0)"
+    def total(condition: str) -> str:
+        return f"coalesce(sum(uses) FILTER (WHERE {condition}), 0)"
 
-        return F.struct(
+    return (
+        uses.unionByName(stack_labelled(members, "check_name"), allowMissingColumns=True)
+        .unionByName(checks, allowMissingColumns=True)
+        .groupBy("check_name", "value")
+        .agg(*named(uses="sum(uses)", is_known="max(is_known)"))
+        .groupBy("check_name")
+        .agg(
             *named(
-                check_name=quoted(name),
                 checked_rows=total("true"),
                 null_keys=total("value IS NULL"),
-                unknown_keys=total("value IS NOT NULL AND known IS NULL"),
+                unknown_keys=total("value IS NOT NULL AND is_known IS NULL"),
             )
         )
-
-    checks = F.array(*(check(name, reference.column) for name, reference in references.items()))
-    return (
-        uses.join(known, ["reference", "value"], "left")
-        .agg(checks.alias("checks"))
-        .select(F.inline("checks"))
         .selectExpr("*", "null_keys + unknown_keys AS orphans", "unknown_keys = 0 AS passed")
     )
 

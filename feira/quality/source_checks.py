@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feira.concurrency import for_each
 from feira.functions import named
 from feira.operators.skew import hot_keys, salted_join
 from feira.operators.stacking import stack, stack_labelled
@@ -76,11 +77,12 @@ def source_constraint_violations(spark: SparkSession, data_dir: str) -> DataFram
     and ``unknown_<parent>`` for an id that occurs in no row of the parent table.
     """
     tables = DataFolder(spark, data_dir)
-    return stack(
-        rows.selectExpr(f"'{name}' AS table_name", "line_no", f"'{rule}' AS rule")
-        for name in CHECKED_TABLES
-        for rule, rows in _broken_rules(tables, name)
-    )
+
+    def violations(table: str) -> DataFrame:
+        broken = _broken_rules(tables, table)
+        return stack(rows.selectExpr("line_no", f"'{rule}' AS rule") for rule, rows in broken)
+
+    return stack_labelled(for_each(spark, CHECKED_TABLES, violations), "table_name")
 
 
 def _broken_rules(tables: Tables, name: str) -> Iterator[tuple[str, DataFrame]]:

@@ -1,15 +1,19 @@
 """A Spark session with the settings that suit these jobs. The library works with any session."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 # Read once, when the application starts.
 START_SETTINGS = {
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a run that ``spark-submit`` did not start, and that so has no settings of its own.
+STANDALONE_SETTINGS = {"spark.ui.enabled": "false"}
+
 # Defaults for whatever the cluster, ``spark-submit`` and the caller leave unset.
 QUERY_SETTINGS = {
     # Join by hash instead of by sorting once every partition is measured to be this small.
@@ -19,8 +23,10 @@ QUERY_SETTINGS = {
 
 
 def build_session(name: str = "feira", settings: Mapping[str, str] | None = None) -> SparkSession:
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    defaults = START_SETTINGS if is_submitted else START_SETTINGS | STANDALONE_SETTINGS
     builder = SparkSession.builder.appName(name)
-    spark = builder.config(map=START_SETTINGS | dict(settings or {})).getOrCreate()
+    spark = builder.config(map=defaults | dict(settings or {})).getOrCreate()
     for key, value in QUERY_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -12,7 +12,7 @@ def join(folder: str, *names: str) -> str:
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

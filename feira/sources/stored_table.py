@@ -40,7 +40,7 @@ class StoredTable:
         self.path = files.qualified(spark, path)
         self.key = list(key)
         self.precedence = precedence
-        self._schemas: dict[int, StructType] = {}
+        self._opened: dict[int, DataFrame] = {}
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -51,9 +51,9 @@ class StoredTable:
 
     def snapshot(self) -> DataFrame:
         version = self._version()
-        if version not in self._schemas:
-            self._schemas[version] = self.spark.read.parquet(self._folder(version)).schema
-        return self.spark.read.schema(self._schemas[version]).parquet(self._folder(version))
+        if version not in self._opened:
+            self._opened = {version: self.spark.read.parquet(self._folder(version))}
+        return self._opened[version]
 
     def read(self) -> DataFrame:
         """The current rows. The result stays readable until the table is replaced twice more."""
@@ -85,7 +85,7 @@ class StoredTable:
         folder = self._folder(version)
         files.require_replaceable(self.spark, folder, "parquet")
         rows.write.parquet(folder, mode="overwrite", compression="snappy")
-        self._schemas[version] = rows.schema
+        self._opened = {version: self.spark.read.schema(rows.schema).parquet(folder)}
         return version
 
     def commit(self, version: int) -> None:

@@ -92,9 +92,14 @@ class Warehouse(TableFolder):
         self.table(name).compact()
         self._point_catalog_at_snapshot(name)
 
-    def analyze(self, name: str) -> None:
-        """Keep the row count and column statistics with the table, for the optimizer."""
-        self.spark.sql(f"ANALYZE TABLE {self.sql_name(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
+    def analyze(self, name: str, keys_only: bool = False) -> None:
+        """Keep the size, the row count and column statistics with the table, for the optimizer.
+
+        Those of the surrogate keys alone are enough to order joins, at a fraction of the time.
+        """
+        keys = ", ".join(column for column in self[name].columns if column.endswith("_key"))
+        columns = f"COLUMNS {keys}" if keys_only else "ALL COLUMNS"
+        self.spark.sql(f"ANALYZE TABLE {self.sql_name(name)} COMPUTE STATISTICS FOR {columns}")
 
     def column_statistics(self, name: str, column: str) -> dict[str, str]:
         """What :meth:`analyze` kept, such as ``min``, ``num_nulls`` and ``distinct_count``."""

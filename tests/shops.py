@@ -27,7 +27,9 @@ def deliver(folder: Path, parts: int = 1, **tables: list[dict]) -> str:
         schema = to_arrow_schema(declared_schema(table))
         for part in range(parts):
             dealt = pa.Table.from_pylist(rows[part::parts], schema)
-            pq.write_table(dealt, path / f"{uuid.uuid4().hex}.parquet")
+            # A file lands whole, so that a running stream never sees half of it.
+            pq.write_table(dealt, path / "_landing")
+            (path / "_landing").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

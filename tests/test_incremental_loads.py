@@ -7,6 +7,7 @@ import pytest
 from feira.jobs.daily_load import daily_incremental_load
 from feira.jobs.fact_merge import fct_orders_incremental_merge
 from feira.jobs.history import dim_customers_history
+from feira.jobs.load_audit import rows_created_today
 from feira.jobs.run_log import RunLog, latest_runs
 from feira.jobs.statistics import publish_warehouse
 from feira.plans.history import END_OF_TIME, HISTORY_START
@@ -104,6 +105,8 @@ def test_merging_keeps_keys_adds_days_and_is_harmless_to_repeat(spark, shop, tar
         days = [date(2017, 3, 1), date(2017, 2, 27), date(2017, 2, 28), date(2017, 3, 2)]
         assert by_key(star["dim_date"], "date_key", "full_date") == dict(enumerate(days, start=1))
 
+    created = rows_created_today(spark, target, TUESDAY.replace(hour=23)).collect()
+    assert created == [("dim_customers", 0), ("dim_products", 0), ("fct_orders", 2)]
     published = by_key(publish_warehouse(spark, target, "merged"), "table_name", "row_count")
     assert published["fct_orders"] == 4
     assert_same_rows(spark.table("merged.fct_orders").collect(), star["fct_orders"].collect())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from feira.jobs.clean import store_cleaned
 from feira.operators.numbering import number_rows
 from feira.plans.cleaning import clean_orders
+from feira.plans.locations import zip_centroids
 from feira.plans.stars import order_star
 from feira.reports import categories, order_views, sellers
 from feira.sources.lake import Lake
@@ -66,6 +67,13 @@ def test_every_hot_join_key_of_the_item_star_is_salted(strained, odd_shop):
     assert salted == {"order_id", "customer_id", "product_id", "seller_id"}
 
 
+def test_both_steps_of_the_median_share_one_scan(spark, small_shop):
+    centroids = zip_centroids(spark, small_shop)
+    centroids.collect()
+    as_run, _ = plan(centroids).split("== Initial Plan ==")
+    assert as_run.count("FileScan") == 1
+
+
 def test_tasks_that_run_twice_change_no_count_and_no_key(spark, odd_shop):
     items = DataFolder(spark, odd_shop)["order_items"]
     undisturbed, disturbed = (

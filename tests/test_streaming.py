@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the batches, and wherever they are stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -8,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feira.sources import files
+from feira.sources.warehouse import TableFolder
 from feira.streaming.daily_sales import stream_daily_sales
 from feira.streaming.orders import stream_order_upserts, stream_orders_ingest
 from tests.comparing import assert_as_specified
@@ -75,3 +78,24 @@ def test_a_file_with_an_old_date_is_not_ignored(spark, shop, target):
     (restored,) = set(Path(folder).glob("raw_orders.parquet/*")) - seen
     os.utime(restored, (10**9, 10**9))
     assert stream_orders_ingest(spark, folder, target).count() == 2
+
+
+def test_with_an_interval_a_stream_keeps_taking_in_files_until_stopped(spark, shop, target):
+    def await_orders(wanted: int) -> None:
+        deadline = time.monotonic() + 120
+        while TableFolder(spark, target).get("landed_orders", "order_id string").count() < wanted:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    folder = shop(orders=[order("o1")])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_orders_ingest, spark, folder, target, every="1 second")
+        try:
+            await_orders(1)
+            shop(orders=[order("o2", line_no=2)])
+            await_orders(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 2
