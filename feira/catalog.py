@@ -43,6 +43,7 @@ from feira.plans import (
 )
 from feira.quality import fact_checks, references, source_checks
 from feira.reports import (
+    ad_hoc,
     categories,
     cohorts,
     customers,
@@ -61,7 +62,7 @@ TOPICS = {
     "Full loads": (full_run, extract, stage, clean, transform, load, item_star, database),
     "Incremental loads": (daily_load, fact_merge, history, run_log),
     "Streams": (orders, daily_sales),
-    "Views and exports": (views, export),
+    "Views, queries and exports": (views, ad_hoc, export),
     "Checks": (verify, load_audit, statistics, source_checks, references, fact_checks),
     "Cleaned tables": (cleaning, source_views, locations, identity),
     "Star tables": (dimensions, calendars, order_fact, item_fact, summaries),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions import named
+from feira.operators.sizes import fits_broadcast
+from feira.sources.scratch import materialize
 
 BIN_BITS = 18
 
@@ -14,34 +16,32 @@ HOLDS_A_MIDDLE_RANK = "2 * _through >= count AND 2 * (_through - _rows) <= count
 
 
 def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Per key, the ``count`` and the ``median`` of an integer column. Nulls are left out.
+    """Per non-null key, the ``count`` and the ``median`` of a non-null integer column.
 
-    Spark's ``median`` holds a group's values in one task. This one narrows the search instead: a
+    Spark's ``median`` holds a group's values in one task. This one reads the rows twice instead: a
     histogram of each group shows which bins hold the two middle ranks, and only those bins are
     ranked value by value. A bin spans 2**18 integers, so for values of up to 36 bits no window
     sees more than 2**18 rows, however large the group.
     """
-    # The join below would add this filter to one side only, and the two could share no shuffle.
-    counts = (
-        rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*key, value)))
-        .groupBy(*key, value)
-        .agg(*named(_rows="count(*)"))
-        .withColumn("_bin", F.shiftright(value, BIN_BITS))
-    )
-
+    binned, bin_key = rows.withColumn("_bin", F.shiftright(value, BIN_BITS)), [*key, "_bin"]
     group = Window.partitionBy(*key)
-    middle_bins = (
-        counts.groupBy(*key, "_bin")
-        .agg(*named(_rows="sum(_rows)"))
+    middle_bins = materialize(
+        binned.groupBy(*bin_key)
+        .agg(*named(_rows="count(*)"))
         .withColumn("_through", F.sum("_rows").over(group.orderBy("_bin")))
         .withColumn("count", F.sum("_rows").over(group))
         .where(HOLDS_A_MIDDLE_RANK)
-        .selectExpr(*key, "_bin", "count", "_through - _rows AS _before")
+        .selectExpr(*bin_key, "count", "_through - _rows AS _before"),
+        "middle_bins",
     )
+    if fits_broadcast(middle_bins):
+        binned = binned.join(middle_bins, bin_key, "left_semi")
 
-    by_value = Window.partitionBy(*key, "_bin").orderBy(value)
+    by_value = Window.partitionBy(*bin_key).orderBy(value)
     return (
-        counts.join(middle_bins, [*key, "_bin"])
+        binned.groupBy(*bin_key, value)
+        .agg(*named(_rows="count(*)"))
+        .join(middle_bins, bin_key)
         .withColumn("_through", F.col("_before") + F.sum("_rows").over(by_value))
         .where(HOLDS_A_MIDDLE_RANK)
         .groupBy(*key)

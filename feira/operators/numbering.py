@@ -27,7 +27,8 @@ def number_rows(
     others = [column for column in rows.columns if column != name]
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = materialize(rows.selectExpr(*others, "monotonically_increasing_id() AS _place"), name)
+    rows = rows.selectExpr(*others, "monotonically_increasing_id() AS _place")
+    placed = materialize(rows, "numbered")
 
     partition = f"int(shiftright(_place, {POSITION_BITS}))"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())

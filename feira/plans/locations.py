@@ -6,6 +6,7 @@ from feira.functions import named
 from feira.functions.places import COORDINATE_PLACES, padded_zip
 from feira.operators.median import exact_median
 from feira.plans.cleaning import with_types
+from feira.sources.scratch import materialize
 from feira.sources.tables import DataFolder, Tables
 
 # Coordinates are ranked as whole numbers of their last decimal place.
@@ -14,18 +15,16 @@ STEPS_PER_DEGREE = 10**COORDINATE_PLACES
 
 def centroids(tables: Tables) -> DataFrame:
     """Per ``zip_code_prefix``, its number of distinct ``points`` and their median position."""
+    in_steps = named(
+        zip_code_prefix=padded_zip("geolocation_zip_code_prefix"),
+        lat=f"bigint(geolocation_lat * {STEPS_PER_DEGREE})",
+        lng=f"bigint(geolocation_lng * {STEPS_PER_DEGREE})",
+    )
+    seen = with_types(tables["geolocation"], "geolocation").select(*in_steps)
     points = (
-        with_types(tables["geolocation"], "geolocation")
-        .where("geolocation_zip_code_prefix IS NOT NULL")
-        .where("abs(geolocation_lat) <= 90 AND abs(geolocation_lng) <= 180")
-        .select(
-            *named(
-                zip_code_prefix=padded_zip("geolocation_zip_code_prefix"),
-                lat=f"bigint(geolocation_lat * {STEPS_PER_DEGREE})",
-                lng=f"bigint(geolocation_lng * {STEPS_PER_DEGREE})",
-            )
-        )
-        .distinct()
+        materialize(seen.distinct(), "points")
+        .where("zip_code_prefix IS NOT NULL")
+        .where(f"abs(lat) <= {90 * STEPS_PER_DEGREE} AND abs(lng) <= {180 * STEPS_PER_DEGREE}")
     )
     by_axis = points.unpivot("zip_code_prefix", ["lat", "lng"], "axis", "steps")
     medians = exact_median(by_axis, ["zip_code_prefix", "axis"], "steps")

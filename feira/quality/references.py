@@ -79,6 +79,7 @@ def audit_references(
             )
         )
         .selectExpr("*", "null_keys + unknown_keys AS orphans", "unknown_keys = 0 AS passed")
+        .sortWithinPartitions("check_name")
     )
 
 

@@ -14,6 +14,8 @@ FORMAT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Unless it is given a character that is no text, the parser takes NUL for this and drops it.
+    "charToEscapeQuoteEscaping": "\uffff",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -35,7 +37,10 @@ def read_csv(
     Quoted fields may hold line breaks. An empty field is null, and so is ``""`` unless
     ``keep_empty_text`` is set.
     """
-    header_line = _first_line(spark, path)
+    paths = files.matching(spark, path)
+    if not paths:
+        raise FileNotFoundError(f"Nothing matches {path}.")
+    header_line = _first_line(spark, paths[0])
     header = next(csv.reader([header_line]))
     missing = [name for name in schema.names if name not in header and name != "line_no"]
     if missing:
@@ -48,7 +53,7 @@ def read_csv(
         spark.read.schema(StructType(in_file_order))
         .options(**FORMAT, lineSep=line_end, mode="FAILFAST", enforceSchema=False)
         .options(nullValue=UNUSED_NULL_SPELLING if keep_empty_text else "")
-        .csv(**in_parallel(spark, path, header_line))
+        .csv(**in_parallel(spark, paths, header_line))
     )
     if "line_no" in schema.names and "line_no" not in header:
         rows = _with_line_numbers(rows)

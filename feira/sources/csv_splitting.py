@@ -19,12 +19,12 @@ SPLIT = ["file_path", "file_block_start"]
 HAS_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
 
 
-def in_parallel(spark: SparkSession, path: str, header: str) -> dict[str, str | bool]:
-    """The path and options with which Spark's CSV reader gives no task an outsized share."""
-    text = spark.read.text(path, lineSep="\n")
+def in_parallel(spark: SparkSession, paths: list[str], header: str) -> dict:
+    """The paths and options with which Spark's CSV reader gives no task an outsized share."""
+    text = spark.read.text(paths, lineSep="\n")
     limit = SPLITS_PER_TASK * spark._jconf.filesMaxPartitionBytes()
     if estimated_bytes(text) <= limit or text.where(f"_metadata.file_size > {limit}").isEmpty():
-        return {"path": path, "multiLine": True}
+        return {"path": paths, "multiLine": True}
 
     lines = text.selectExpr(
         *(f"_metadata.{name}" for name in SPLIT), "monotonically_increasing_id() AS place", "value"
@@ -34,7 +34,7 @@ def in_parallel(spark: SparkSession, path: str, header: str) -> dict[str, str |
     )
     splits = scratch.materialize(lines.groupBy(*SPLIT).agg(*counts), "splits")
     if splits.where("odd > 0").isEmpty():
-        return {"path": path, "multiLine": False}
+        return {"path": paths, "multiLine": False}
 
     folder = scratch.new_folder(spark, "chunks")
     _in_chunks(lines, splits, header).write.partitionBy("chunk").text(folder, lineSep="\n")

@@ -1,5 +1,6 @@
 """Read tables by name from a folder, whichever system or job put them there."""
 
+from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +29,13 @@ def stored_table(spark: SparkSession, root: str, name: str) -> StoredTable:
     return StoredTable(spark, files.join(root, name), key, precedence)
 
 
-def query_sources(spark: SparkSession, query: str, sources: Tables) -> DataFrame:
-    """Run SQL in which the source tables go by their names, without leaving views behind."""
-    known = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in EXPORTS)
-    text = query.replace("{", "{{").replace("}", "}}")
-    frames = {name: sources[name] for name in EXPORTS}
-    return spark.sql(f"WITH {known} SELECT * FROM (\n{text}\n)", **frames)
+def query_tables(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run a query in which the tables go by their names, without leaving views behind."""
+    if not tables:
+        raise FileNotFoundError("There is no table to query.")
+    known = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    text = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {known} SELECT * FROM (\n{text}\n)", **tables)
 
 
 class DataFolder:
@@ -47,6 +49,11 @@ class DataFolder:
         self.root = str(root)
         self._opened: dict[str, DataFrame | None] = {}
 
+    def names(self) -> list[str]:
+        found = files.names_in(self.spark, self.root)
+        bare = (name.removeprefix("raw_").removesuffix(".parquet") for name in found)
+        return sorted({name for name in bare if name.isidentifier() and name in self})
+
     def is_delivery(self) -> bool:
         """Whether the folder holds raw tables from the source system, not the output of a job."""
         return files.exists(self.spark, files.join(self.root, delivered_name("orders")))

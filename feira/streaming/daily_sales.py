@@ -2,8 +2,8 @@
 
 A stream-stream join would need a watermark or unbounded state, and could not take back an order
 that an earlier line later replaces. Here both streams become changes to one stored row per order.
-A batch takes the old rows of its orders out of the totals and puts the new ones in, so its shuffles
-grow with the batch and not with the history.
+A batch takes the old rows of its orders out of the totals and puts the new ones in. So the history
+is never summed again, and is only scanned as long as a batch's order ids can be broadcast.
 """
 
 from functools import partial

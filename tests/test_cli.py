@@ -5,6 +5,7 @@ from pathlib import Path
 
 from feira.catalog import ENTRY_POINTS
 from feira.cli import build_parser, main
+from tests.shops import customer, order
 
 
 def test_the_help_describes_every_entry_point():
@@ -28,3 +29,11 @@ def test_a_report_is_printed_or_written(spark, small_shop, target, capsys):
     assert len(others) == 2
     assert main(["top_categories", small_shop, "--count", "1"]) == 0
     assert best.split(",")[0] in capsys.readouterr().out
+
+
+def test_any_query_can_be_run_on_a_folder(spark, shop, capsys):
+    folder = shop(customers=[customer(state="RJ")], orders=[order("o1"), order("o2")])
+    query = """SELECT concat(customer_state, ':', count(*)) AS answer
+               FROM orders JOIN customers USING (customer_id) GROUP BY customer_state;"""
+    assert main(["run_query", folder, query]) == 0
+    assert "RJ:2" in capsys.readouterr().out

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from feira.sources.csv_files import read_csv, write_csv
 from tests.comparing import assert_same_rows
 
-PIECES = ('"', '""', ",", "\n", "\r\n", "\r", "\\", '\\"', "\t", " ", "#", "🙂", "ã", "null", "abc")
+PIECES = ('"', '""', ",", "\n", "\r\n", "\r", "\\", '\\"', "\t", " ", "#", "🙂", "\0", "null", "ãb")
 NOTES = StructType().add("line_no", "long").add("number", "integer").add("note", "string")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from feira.jobs.clean import store_cleaned
 from feira.operators.numbering import number_rows
 from feira.plans.cleaning import clean_orders
-from feira.plans.locations import zip_centroids
+from feira.plans.locations import centroids
 from feira.plans.stars import order_star
 from feira.reports import categories, order_views, sellers
 from feira.sources.lake import Lake
@@ -68,10 +68,16 @@ def test_every_hot_join_key_of_the_item_star_is_salted(strained, odd_shop):
 
 
 def test_both_steps_of_the_median_share_one_scan(spark, small_shop):
-    centroids = zip_centroids(spark, small_shop)
-    centroids.collect()
-    as_run, _ = plan(centroids).split("== Initial Plan ==")
-    assert as_run.count("FileScan") == 1
+    points = DataFolder(spark, small_shop)["geolocation"]
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    centroids({"geolocation": points.mapInArrow(count_rows, points.schema)}).collect()
+    assert scanned.value == points.count()
 
 
 def test_tasks_that_run_twice_change_no_count_and_no_key(spark, odd_shop):
