@@ -11,6 +11,7 @@ from feira.concurrency import for_each
 from feira.operators.dedupe import first_with_copies
 from feira.plans.cleaning import RULES, exported_columns, normalised
 from feira.reporting import observe_sums, report_frame
+from feira.sources.files import require_apart
 from feira.sources.lake import Lake
 from feira.sources.schemas import EXPORTS
 from feira.sources.tables import DataFolder, Tables
@@ -52,7 +53,8 @@ def clean_all_tables(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Store the seven business tables cleaned, and report what each lost to which rule."""
-    tables, lake = DataFolder(spark, data_dir), Lake(spark, target_dir, fed_from=data_dir)
+    require_apart(spark, data_dir, target_dir)
+    tables, lake = DataFolder(spark, data_dir), Lake(spark, target_dir)
     cleaned = list(for_each(spark, RULES, partial(store_cleaned, tables, lake)).values())
     log.info("%d cleaned rows in all.", sum(table.rows_out for table in cleaned))
     return report_frame(spark, cleaned, REPORT)
@@ -63,6 +65,7 @@ def clean_customers(spark: SparkSession, data_dir: str, target_dir: str | None =
 
     The table is stored, and the number of repeats removed is logged.
     """
-    lake = Lake(spark, target_dir, fed_from=data_dir)
+    require_apart(spark, data_dir, target_dir)
+    lake = Lake(spark, target_dir)
     store_cleaned(DataFolder(spark, data_dir), lake, "customers")
     return lake["customers"].drop("line_no")

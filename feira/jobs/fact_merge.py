@@ -4,12 +4,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feira.concurrency import for_each, run_together
 from feira.functions.orders import PURCHASE
 from feira.jobs import DEFAULT_RUN_TIME
 from feira.operators.merge import changes_to_reach, key_after, with_stamps
+from feira.operators.numbering import number_rows
 from feira.operators.skew import rows_matching
 from feira.plans.calendars import day_span, order_star_dates, purchase_dates
 from feira.plans.feeds import with_news_since
@@ -88,14 +88,10 @@ def add_missing_days(star: TableFolder, orders: DataFrame, run_time: datetime) -
     """Extend the date dimension to these purchases. New days take the keys after the greatest."""
     dates = star["dim_date"]
     needed = orders.selectExpr(f"date({PURCHASE}) AS full_date").union(dates.select("full_date"))
-    # The window holds one row per new day of the calendar.
-    new_key = f"{key_after(dates, 'date_key') - 1} + row_number() OVER (ORDER BY full_date)"
-    new_days = (
-        order_star_dates(day_span(needed, "full_date"))
-        .join(dates, "full_date", "left_anti")
-        .withColumn("date_key", F.expr(new_key))
-    )
-    star.replace("dim_date", dates.unionByName(with_stamps(new_days, run_time)).hint("rebalance"))
+    new_days = order_star_dates(day_span(needed, "full_date")).join(dates, "full_date", "left_anti")
+    if not new_days.isEmpty():
+        keyed = number_rows(new_days, "date_key", ["full_date"], first=key_after(dates, "date_key"))
+        star.upsert("dim_date", with_stamps(keyed, run_time))
 
 
 def fct_orders_incremental_merge(

@@ -18,7 +18,8 @@ from feira.plans.history import as_current
 from feira.plans.item_fact import item_fact
 from feira.plans.stars import item_star_in
 from feira.plans.summaries import customer_summary, monthly_product_sales
-from feira.sources.tables import DataFolder, Tables
+from feira.sources.schemas import EXPORTS
+from feira.sources.tables import DataFolder, Tables, require_tables
 from feira.sources.warehouse import TableFolder, Warehouse
 
 # The calendar always holds these days, whatever the purchases.
@@ -75,6 +76,7 @@ def store_item_star(tables: Tables, warehouse: TableFolder, run_time: datetime)
             spans = fixed_span(spark, *STANDARD_CALENDAR).union(purchase_span(tables))
             store(table, item_star_dates(days(spans).select("full_date").distinct()))
 
+    require_tables(tables, EXPORTS)
     for table in REVENUE:
         warehouse.truncate(table)
     for_each(spark, ITEM_DIMENSIONS, store_dimension)

@@ -20,7 +20,7 @@ from feira.quality.references import audit_stored_fact
 from feira.reporting import log_tables, report_frame
 from feira.reports import overview
 from feira.sources.lake import Lake
-from feira.sources.tables import DataFolder
+from feira.sources.tables import DataFolder, require_tables
 from feira.sources.warehouse import TableFolder, Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,8 +71,7 @@ def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     if tables.is_delivery():
         warehouse = Warehouse(spark)
         load(order_star_tables(spark, tables), warehouse, DEFAULT_RUN_TIME)
-    if missing := [table for table in ORDER_STAR if table not in warehouse]:
-        raise FileNotFoundError(f"The warehouse in {data_dir} lacks {', '.join(missing)}.")
+    require_tables(warehouse, ORDER_STAR)
 
     star = order_star_in(warehouse)
     findings = {

@@ -56,6 +56,12 @@ def require_replaceable(spark: SparkSession, folder: str, extension: str) -> Non
         raise FileExistsError(f"{folder} holds other files than an earlier output.")
 
 
+def require_apart(spark: SparkSession, source: str, target: str | None) -> None:
+    """Refuse a job that clears its target's tables before reading those of the same names."""
+    if target and qualified(spark, target) == qualified(spark, source):
+        raise ValueError(f"Writing to {target} would replace the tables being read.")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     system, location = resolve(spark, path)

@@ -194,6 +194,7 @@ TABLE_KEYS = {
     "order_states": ("order_id",),
     "order_sales": ("order_id",),
     "fct_orders": ("order_id",),
+    "dim_date": ("date_key",),
     "dim_calendar": ("date_key",),
     "dim_customers_history": ("customer_key",),
     "dim_products_history": ("product_key",),

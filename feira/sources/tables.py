@@ -1,6 +1,6 @@
 """Read tables by name from a folder, whichever system or job put them there."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,11 @@ class Tables(Protocol):
     def __contains__(self, name: str) -> bool: ...
 
 
+def require_tables(tables: Tables, names: Iterable[str]) -> None:
+    if missing := [name for name in names if name not in tables]:
+        raise FileNotFoundError(f"The input lacks {', '.join(missing)}.")
+
+
 def delivered_name(table: str) -> str:
     """The name of the Parquet file or folder in which the source system delivers a table."""
     return f"raw_{table}.parquet" if table in EXPORTS else f"{table}.parquet"

@@ -9,6 +9,7 @@ import pytest
 
 from feira.cli import main
 from feira.jobs import DEFAULT_RUN_TIME, LoadError
+from feira.jobs.clean import clean_all_tables, clean_customers
 from feira.jobs.extract import ingest_csv, ingest_csv_sources
 from feira.jobs.full_run import etl_full_run, phases_to_run, reset_sources
 from feira.jobs.load import load, load_warehouse
@@ -199,3 +200,17 @@ def test_a_count_mismatch_stops_the_load_before_the_fact(spark, finished_run, ta
     with pytest.raises(LoadError, match="dim_customers should hold"):
         load_warehouse(spark, str(finished_run[0] / "star"), target)
     assert "fct_orders" not in TableFolder(spark, target)
+
+
+@pytest.mark.parametrize("job", [stage_to_lake, clean_all_tables, clean_customers, load_warehouse])
+def test_a_job_refuses_to_overwrite_its_own_input(spark, target, job):
+    with pytest.raises(ValueError, match="being read"):
+        job(spark, "file://" + target, target + "/")
+
+
+def test_an_incomplete_star_leaves_the_warehouse_as_it_was(spark, finished_run, target):
+    warehouse = TableFolder(spark, finished_run[0] / "warehouse")
+    Lake(spark, target).replace("fct_orders", warehouse["fct_orders"])
+    with pytest.raises(FileNotFoundError, match="lacks dim_customers"):
+        load_warehouse(spark, target, warehouse.root)
+    assert not warehouse["fct_orders"].isEmpty()

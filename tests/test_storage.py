@@ -1,11 +1,10 @@
-"""Stored tables, the lake, the warehouse's catalog and the scratch space."""
+"""Stored tables, the warehouse's catalog and the scratch space."""
 
 from pathlib import Path
 
 import pytest
 
 from feira.sources import scratch, stored_table
-from feira.sources.lake import Lake
 from feira.sources.stored_table import StoredTable
 from feira.sources.warehouse import Warehouse
 from tests.comparing import by_key
@@ -93,11 +92,6 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, target):
     assert spark.table("shared_database.numbers").count() == 3
 
 
-def test_a_lake_refuses_to_overwrite_its_own_input(spark, target):
-    with pytest.raises(ValueError, match="being read"):
-        Lake(spark, target + "/", fed_from="file://" + target)
-
-
 def test_working_copies_go_to_the_folder_that_the_cluster_names(spark):
     shared = Path(spark.conf.get(scratch.CHECKPOINT_DIR)).as_uri()
     copy = scratch.materialize(spark.range(3), "numbers")
