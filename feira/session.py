@@ -12,7 +12,7 @@ START_SETTINGS = {
 }
 
 # For a run that ``spark-submit`` did not start, and that so has no settings of its own.
-STANDALONE_SETTINGS = {"spark.ui.enabled": "false"}
+STANDALONE_SETTINGS = {"spark.driver.memory": "4g", "spark.ui.enabled": "false"}
 
 # Defaults for whatever the cluster, ``spark-submit`` and the caller leave unset.
 QUERY_SETTINGS = {
@@ -27,7 +27,11 @@ def build_session(name: str = "feira", settings: Mapping[str, str] | None = None
     defaults = START_SETTINGS if is_submitted else START_SETTINGS | STANDALONE_SETTINGS
     builder = SparkSession.builder.appName(name)
     spark = builder.config(map=defaults | dict(settings or {})).getOrCreate()
-    for key, value in QUERY_SETTINGS.items():
+    query_settings = dict(QUERY_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # On one machine, Spark's 200 partitions mostly cost the opening of files.
+        query_settings["spark.sql.shuffle.partitions"] = 4 * spark.sparkContext.defaultParallelism
+    for key, value in query_settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +98,9 @@ def test_sales_by_state_go_to_one_file_by_falling_revenue(spark, built, small_sh
     expected = [row[3] for row in specified("v_sales_by_state", small_shop)]
     assert revenues == sorted(expected, reverse=True)
     assert spark.table("v_sales_by_state").count() == len(expected)
+
+
+def test_the_fact_is_sorted_by_day_within_its_files(built):
+    parts = built[0]["fct_order_items"].inputFiles()
+    days = [pq.read_table(part)["purchase_date_key"].to_pylist() for part in parts]
+    assert days and all(keys == sorted(keys) for keys in days)

@@ -97,3 +97,25 @@ def test_working_copies_go_to_the_folder_that_the_cluster_names(spark):
     copy = scratch.materialize(spark.range(3), "numbers")
     assert all(path.startswith(shared) for path in copy.inputFiles())
     assert copy.count() == 3
+
+
+def test_release_removes_only_what_this_run_made_up(spark, tmp_path, target):
+    session, shared = spark.newSession(), tmp_path / "shared"
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(scratch.CHECKPOINT_DIR, str(shared))
+    (shared / "another_run").mkdir(parents=True)
+    warehouse = Warehouse(session, target)
+    warehouse.replace("numbers", scratch.materialize(session.range(3), "numbers"))
+
+    scratch.release()
+    assert [path.name for path in shared.iterdir()] == ["another_run"]
+    assert not spark.catalog.databaseExists(warehouse.database)
+    assert warehouse["numbers"].count() == 3
+
+
+def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_DIR", "spark.left.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="every executor can reach"):
+        scratch.new_folder(spark, "numbers")
