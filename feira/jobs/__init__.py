@@ -14,3 +14,8 @@ DEFAULT_RUN_TIME = datetime(2019, 6, 1)
 
 class LoadError(RuntimeError):
     """A table does not hold what was loaded into it, or its keys lead nowhere."""
+
+
+def require_count(table: str, expected: int, loaded: int) -> None:
+    if loaded != expected:
+        raise LoadError(f"{table} should hold {expected} rows but holds {loaded}.")

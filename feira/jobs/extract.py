@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feira.concurrency import for_each
-from feira.jobs import DEFAULT_RUN_TIME
+from feira.jobs import DEFAULT_RUN_TIME, require_count
 from feira.operators.dedupe import first_with_copies
 from feira.operators.merge import with_created_at
 from feira.plans.cleaning import with_types
@@ -55,12 +55,13 @@ def extract_table(csv_dir: str, sources: TableFolder, run_time: datetime, table:
     """Replace one source table by its export, all rows or none. The files are parsed once."""
     exported = read_csv(sources.spark, export_pattern(csv_dir, table), EXPORTS[table].schema)
     typed, seen = _typed_rows(exported, table), Observation()
-    rows = observe_sums(typed, seen, read="_copies", invalid="_invalid_times")
+    rows = observe_sums(typed, seen, read="_copies", kept="1", invalid="_invalid_times")
     sources.replace(table, with_created_at(rows.drop("_copies", "_invalid_times"), run_time))
 
-    read, loaded = seen.get["read"], sources[table].count()
-    log.info("Loaded %d rows into %s and removed %d repeats.", loaded, table, read - loaded)
-    return Extracted(table, read, read - loaded, loaded, seen.get["invalid"])
+    read, kept, loaded = seen.get["read"], seen.get["kept"], sources[table].count()
+    require_count(table, kept, loaded)
+    log.info("Loaded %d rows into %s and removed %d repeats.", loaded, table, read - kept)
+    return Extracted(table, read, read - kept, loaded, seen.get["invalid"])
 
 
 def extract_all(csv_dir: str, sources: TableFolder, run_time: datetime) -> list[Extracted]:

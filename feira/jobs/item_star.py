@@ -9,8 +9,7 @@ from feira.concurrency import for_each, run_together
 from feira.functions import named
 from feira.functions.numbers import money, money_or_zero
 from feira.jobs import DEFAULT_RUN_TIME, LoadError
-from feira.jobs.load import invalid_references
-from feira.operators.merge import with_created_at, with_stamps
+from feira.operators.merge import STAMPS, with_stamps
 from feira.operators.stacking import stack_labelled
 from feira.plans.calendars import clustered_by_day, days, fixed_span, item_star_dates, purchase_span
 from feira.plans.dimensions import DIMENSION_TABLES, dimension, map_points
@@ -18,6 +17,7 @@ from feira.plans.history import as_current
 from feira.plans.item_fact import item_fact
 from feira.plans.stars import item_star_in
 from feira.plans.summaries import customer_summary, monthly_product_sales
+from feira.quality.references import audit_stored_fact
 from feira.sources.schemas import EXPORTS
 from feira.sources.tables import DataFolder, Tables, require_tables
 from feira.sources.warehouse import TableFolder, Warehouse
@@ -40,7 +40,7 @@ def fill_calendar(target: TableFolder, span: DataFrame, run_time: datetime) -> N
     new_days = days(span)
     if "dim_calendar" in target:
         new_days = new_days.join(target["dim_calendar"], "full_date", "left_anti")
-    target.upsert("dim_calendar", with_created_at(item_star_dates(new_days), run_time))
+    target.upsert("dim_calendar", with_stamps(item_star_dates(new_days), run_time))
 
 
 def dim_calendar(
@@ -53,7 +53,7 @@ def dim_calendar(
     target = TableFolder(spark, target_dir)
     fill_calendar(target, fixed_span(spark, *STANDARD_CALENDAR), run_time)
     fill_calendar(target, purchase_span(DataFolder(spark, data_dir)), run_time)
-    return target["dim_calendar"].drop("created_at")
+    return target["dim_calendar"].drop(*STAMPS)
 
 
 def store_item_star(tables: Tables, warehouse: TableFolder, run_time: datetime) -> None:
@@ -87,13 +87,13 @@ def store_item_star(tables: Tables, warehouse: TableFolder, run_time: datetime)
 
     items = item_star_in(warehouse).facts()
     steps = {
-        "keys": partial(invalid_references, warehouse, "fct_order_items"),
+        "keys": audit_stored_fact(warehouse, "fct_order_items").where("orphans > 0").collect,
         "products": partial(store, "fct_sales_monthly", monthly_product_sales(items)),
         "customers": partial(store, "fct_customer_summary", customer_summary(items)),
     }
-    invalid = run_together(spark, steps)["keys"]
-    if any(invalid.values()):
-        raise LoadError(f"The item fact has keys that its dimensions lack: {invalid}.")
+    orphans = {check.check_name: check.orphans for check in run_together(spark, steps)["keys"]}
+    if orphans:
+        raise LoadError(f"The item fact has keys that its dimensions lack: {orphans}.")
 
 
 def build_item_star(

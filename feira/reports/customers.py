@@ -114,13 +114,20 @@ def sales_by_state_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     has since left the state.
     """
     tables = DataFolder(spark, data_dir)
-    sales = DerivedOrderStar(tables).facts("items").where(IS_SALE)
+    # Summed by the second, even the busiest account has at most 86,400 rows in a day.
+    sales = (
+        DerivedOrderStar(tables)
+        .facts("items")
+        .where(IS_SALE)
+        .groupBy("customer_id", PURCHASE)
+        .agg(*named(orders="count(*)", revenue=money_sum("order_total_value")))
+    )
     first_addresses, moves = CUSTOMERS.first_versions(tables), CUSTOMERS.changes(tables)
     addresses = CUSTOMERS.versions(first_addresses, moves, tables)
     hot = hot_values(tables["orders"], "customer_id") | hot_values(moves, "customer_id")
     return (
         as_of_join(
-            sales.select("customer_id", PURCHASE, "order_total_value"),
+            sales,
             addresses.select("customer_id", "valid_from", "customer_state"),
             key="customer_id",
             at=PURCHASE,
@@ -131,10 +138,10 @@ def sales_by_state_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             *named(
                 customer_region=region("customer_state"),
-                total_orders="count(*)",
-                total_revenue=money_sum("order_total_value"),
-                orders_on_expired_version="count_if(version.valid_from < latest.valid_from)",
-                orders_moved_away="count_if(NOT customer_state <=> latest.customer_state)",
+                total_orders="sum(orders)",
+                total_revenue=money_sum("revenue"),
+                orders_on_expired_version="sum(if(version = latest, 0, orders))",
+                orders_moved_away="sum(if(customer_state <=> latest.customer_state, 0, orders))",
             )
         )
         .orderBy(F.desc("total_revenue"))

@@ -15,8 +15,9 @@ from feira.functions import named
 from feira.functions.numbers import MONEY, money, money_or_zero, money_sum
 from feira.functions.orders import IS_SALE, PURCHASE
 from feira.plans.cleaning import RULES, normalised
+from feira.sources import files
 from feira.sources.warehouse import TableFolder
-from feira.streaming.landing import FILES_PER_BATCH, arriving, keep_current
+from feira.streaming.landing import FILES_PER_BATCH, arriving, keep_current, progress_folder
 
 # Per order: its first line so far, its day if it counts as a sale, and its items so far.
 ORDER_SALES = (
@@ -64,6 +65,8 @@ def stream_daily_sales(
     Canceled and unavailable orders do not count, and an item counts once its order has come.
     """
     target = TableFolder(spark, target_dir)
+    if "order_sales" in target and not files.exists(spark, progress_folder(target, "daily_sales")):
+        raise FileNotFoundError(f"{target.root} has totals, but no record of the files in them.")
     events = sales_events(
         arriving(spark, data_dir, "orders", files_per_batch),
         arriving(spark, data_dir, "order_items", files_per_batch),

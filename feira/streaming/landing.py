@@ -27,6 +27,11 @@ def arriving(spark: SparkSession, data_dir: str, table: str, files_per_batch: in
     )
 
 
+def progress_folder(target: TableFolder, table: str) -> str:
+    """Where Spark records which files the stream of a table has taken in."""
+    return files.join(target.root, "_progress", table)
+
+
 def keep_current(
     target: TableFolder,
     table: str,
@@ -42,7 +47,7 @@ def keep_current(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", files.join(target.root, "_progress", table))
+        .option("checkpointLocation", progress_folder(target, table))
         .trigger(**trigger)
         .start()
     )

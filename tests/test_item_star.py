@@ -18,6 +18,7 @@ from feira.plans.stars import item_star_in
 from feira.quality.source_checks import duplicate_natural_keys
 from feira.sources.warehouse import TableFolder
 from tests.comparing import assert_as_specified, by_key, specified
+from tests.shops import order
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +105,11 @@ def test_the_fact_is_sorted_by_day_within_its_files(built):
     parts = built[0]["fct_order_items"].inputFiles()
     days = [pq.read_table(part)["purchase_date_key"].to_pylist() for part in parts]
     assert days and all(keys == sorted(keys) for keys in days)
+
+
+def test_the_calendar_of_a_built_star_can_be_extended(spark, shop, target):
+    folder = shop()
+    item_star.build_item_star(spark, folder, target)
+    shop(orders=[order(bought="2021-01-01 08:00:00")])
+    added = item_star.dim_calendar(spark, folder, target).where("year > 2020")
+    assert by_key(added, "date_key", "season") == {20210101: "Verano"}

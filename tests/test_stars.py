@@ -14,7 +14,7 @@ from feira.plans.order_fact import fct_orders
 from feira.quality import fact_checks
 from feira.reports import categories, cohorts, customers, delivery, overview, sales, sellers
 from tests.comparing import assert_as_specified, by_key
-from tests.shops import customer, deliver, item, order, payment, product, review, seller
+from tests.shops import change, customer, deliver, item, order, payment, product, review, seller
 
 # Orders are placed on 1 March 2017 at ten, unless they say otherwise.
 AN_HOUR_BEFORE = "2017-03-01 09:00:00"
@@ -159,3 +159,22 @@ def test_reports_on_stored_stars_equal_those_on_the_sources(strained, odd_shop,
 
     for_each(strained, reports, compare)
     assert_as_specified(strained.table("v_sales_trend"), "v_sales_trend", odd_shop)
+
+
+def test_orders_count_where_the_customer_lived_at_the_time(strained, shop):
+    bought = ["2015-12-31 00:00:00", *["2017-03-01 10:00:00"] * 40, "2018-01-01 00:00:00"]
+    folder = shop(
+        customers=[customer(state="SP")],
+        orders=[order(f"o{number}", bought=time) for number, time in enumerate(bought)],
+        order_items=[item("o1"), item("o2")],
+        dimension_changes=[
+            change(1, "2017-03-01 10:00:00", state="ba"),
+            change(2, "2017-06-01 00:00:00", state=None),
+        ],
+    )
+    sales_by_state = customers.sales_by_state_at_purchase(strained, folder)
+    assert by_key(sales_by_state, *sales_by_state.columns) == {
+        "SP": ("Sudeste", 1, 0, 1, 1),
+        "BA": ("Nordeste", 40, 24, 40, 40),
+        None: ("Desconocido", 1, 0, 0, 0),
+    }

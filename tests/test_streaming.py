@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the batches, and wherever they are stopped."""
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
@@ -99,3 +100,11 @@ def test_with_an_interval_a_stream_keeps_taking_in_files_until_stopped(spark, sh
                 query.processAllAvailable()
                 query.stop()
     assert running.result().count() == 2
+
+
+def test_totals_without_their_progress_are_not_added_to(spark, shop, target, tmp_path):
+    folder = shop(orders=[order()], order_items=[item()])
+    stream_daily_sales(spark, folder, target)
+    copy = shutil.copytree(target, tmp_path / "copy", ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(FileNotFoundError, match="no record of the files"):
+        stream_daily_sales(spark, folder, str(copy))
