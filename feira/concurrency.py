@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -14,11 +15,11 @@ T = TypeVar("T")
 def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run all steps and return their results by name, or raise the first one's failure.
 
-    The threads inherit the caller's job group and scheduler pool.
+    The threads inherit the caller's job group, scheduler pool and block of temporary copies.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
         return {name: future.result() for name, future in running.items()}

@@ -3,7 +3,9 @@
 import atexit
 import tempfile
 import uuid
-from contextlib import ExitStack, suppress
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager, suppress
+from contextvars import ContextVar
 from threading import Lock
 
 from py4j.protocol import Py4JError
@@ -17,6 +19,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _run_folders: dict[str, str] = {}
 _made = ExitStack()
 _lock = Lock()
+_temporary: ContextVar[ExitStack | None] = ContextVar("temporary", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -38,10 +41,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, lets several readers share the work, and gives the optimizer a real
     size. Unlike cached blocks, the copy survives the loss of any executor.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_copy(rows, label, _temporary.get())
+
+
+@contextmanager
+def temporary_copies() -> Iterator[None]:
+    """Remove, on leaving the block, the copies that :func:`materialize` made inside it."""
+    with ExitStack() as removals:
+        removals.callback(_temporary.reset, _temporary.set(removals))
+        yield
+
+
+def settle(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the copies that it made along the way."""
+    outer = _temporary.get()
+    with temporary_copies():
+        return _write_copy(build(), label, outer)
 
 
 @atexit.register
@@ -52,6 +67,16 @@ def release() -> None:
         _made.close()
 
 
+def _write_copy(rows: DataFrame, label: str, removals: ExitStack | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = new_folder(spark, label)
+    if removals is not None:
+        system, own_folder = files.resolve(spark, path)
+        removals.callback(system.delete, own_folder, True)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _unique(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:16]}"
 
