@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from feira.llm.batches import (
     Columns,
-    Words,
     as_lists,
     hash_each,
     map_texts,
@@ -34,6 +33,7 @@ from feira.llm.toxicity_voters import (
     BUILT_IN_VOTERS,
     HARMLESS,
     HARMLESS_HUNCH,
+    Ballot,
     Voter,
     cast_votes,
     induce_voters,
@@ -44,10 +44,8 @@ from feira.sources.scratch import materialize, temporary_copies
 
 WORD_FEATURES = 2**15
 
-# A text's words together have length 1. A vote is longer, so that the penalty holds it back less.
-VOTE_SCALE = 4.0
-L2_PENALTY = 3e-4
-MAX_ITERATIONS = 40
+# The penalty is mostly on absolute weights, so the many harmless words of a long text add nothing.
+REGRESSION = {"regParam": 0.005, "elasticNetParam": 0.9, "maxIter": 30}
 TRAINING_TASKS = 6
 
 
@@ -140,7 +138,7 @@ def _voted(keyed: DataFrame, voters: Sequence[Voter]) -> DataFrame:
         raise ValueError("There can be at most 62 voters, induced ones included.")
 
     def vote(batch: pa.RecordBatch) -> Columns:
-        votes = cast_votes(batch["text"], Words.split(batch["text"]).letters_only(), voters)
+        votes = cast_votes(Ballot(batch["text"]), voters)
         packed = votes @ (1 << np.arange(votes.shape[1]))
         return {"doc_id": batch["doc_id"], "key": batch["key"], "votes": packed}
 
@@ -187,27 +185,26 @@ def _fit_classifier(training: DataFrame, voters: Sequence[Voter]) -> tuple[np.nd
     schema = StructType().add("features", VectorUDT()).add("target", "double")
     vectors = materialize(map_texts(training, vectorize, schema), "vectors")
     if vectors.select(F.col("target") >= 0.5).distinct().count() < 2:
-        return np.concatenate([np.zeros(WORD_FEATURES), _hunches(voters) / VOTE_SCALE]), 0.0
+        return np.concatenate([np.zeros(WORD_FEATURES), _hunches(voters)]), 0.0
     both_ways = vectors.repartition(TRAINING_TASKS).selectExpr(
         "features", "stack(2, 1D, target, 0D, 1 - target) AS (label, weight)"
     )
-    fitted = LogisticRegression(
-        weightCol="weight", regParam=L2_PENALTY, maxIter=MAX_ITERATIONS, standardization=False
-    ).fit(both_ways)
+    fitted = LogisticRegression(weightCol="weight", **REGRESSION).fit(both_ways)
     return fitted.coefficients.toArray(), fitted.intercept
 
 
 def _features(texts: pa.Array, voters: Sequence[Voter]) -> tuple[np.ndarray, ...]:
-    """The row, the feature and the value of everything that is not zero."""
-    words = Words.split(texts).letters_only()
+    """The row, the feature and the value of all that is not zero. A text's words have length 1."""
+    ballot = Ballot(texts)
+    words = ballot.words
     hashed = (hash_each(words.vocabulary) % WORD_FEATURES).astype(np.int64)
     cells = np.sort(words.rows * WORD_FEATURES + hashed[words.entries])
     rows, features = np.divmod(cells[run_bounds(cells)[:-1]], WORD_FEATURES)
-    vote_rows, votes = np.nonzero(cast_votes(texts, words, voters))
+    vote_rows, votes = np.nonzero(cast_votes(ballot, voters))
     return (
         np.concatenate([rows, vote_rows]),
         np.concatenate([features, WORD_FEATURES + votes]),
-        np.concatenate([np.bincount(rows)[rows] ** -0.5, np.full(len(votes), VOTE_SCALE)]),
+        np.concatenate([np.bincount(rows)[rows] ** -0.5, np.ones(len(votes))]),
     )
 
 

@@ -21,23 +21,40 @@ SHORTEST_STEM, LONGEST_STEM = 3, 10
 # An induced term is at least this many times as frequent in toxic text as in clean text.
 MIN_LIFT, STRONG_LIFT = 20, 100
 
-# A voter with a lower hunch comments on style, and does not keep a text from looking harmless.
+# A voter with a lower hunch only adds detail, and does not keep a text from looking harmless.
 ALARMING = 2.0
 
 
+class Ballot:
+    """A batch of texts to vote on. Voters that use the same word list share one search for it."""
+
+    def __init__(self, texts: pa.Array):
+        self.texts, self.words = texts, Words.split(texts).letters_only()
+        self.lengths = self.words.per_text()
+        self._hits: dict[str, np.ndarray] = {}
+
+    def hits(self, terms: Sequence[str]) -> np.ndarray:
+        """How many words of each text are listed, whatever their case and punctuation."""
+        pattern = f"^(?:{'|'.join(terms)})$"
+        if pattern not in self._hits:
+            listed = pc.match_substring_regex(self.words.vocabulary, pattern)
+            rows = self.words.rows[listed.to_numpy(zero_copy_only=False)[self.words.entries]]
+            self._hits[pattern] = np.bincount(rows, minlength=len(self.texts))
+        return self._hits[pattern]
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """Fires if a text has ``at_least`` words from a list, whatever their case and punctuation."""
+    """Fires if ``at_least`` words of a text are listed, and make up at least a ``share`` of it."""
 
     name: str
     hunch: float
     terms: Sequence[str]
     at_least: int = 1
+    share: float = 0.0
 
-    def fires(self, texts: pa.Array, words: Words) -> np.ndarray:
-        listed = pc.match_substring_regex(words.vocabulary, f"^(?:{'|'.join(self.terms)})$")
-        hits = words.rows[listed.to_numpy(zero_copy_only=False)[words.entries]]
-        return np.bincount(hits, minlength=len(texts)) >= self.at_least
+    def fires(self, ballot: Ballot) -> np.ndarray:
+        return ballot.hits(self.terms) >= np.maximum(self.at_least, self.share * ballot.lengths)
 
 
 @dataclass(frozen=True)
@@ -48,8 +65,8 @@ class Pattern:
     hunch: float
     expression: str
 
-    def fires(self, texts: pa.Array, words: Words) -> np.ndarray:
-        matches = pc.match_substring_regex(texts, self.expression)
+    def fires(self, ballot: Ballot) -> np.ndarray:
+        matches = pc.match_substring_regex(ballot.texts, self.expression)
         return matches.fill_null(False).to_numpy(zero_copy_only=False)
 
 
@@ -84,22 +101,27 @@ BUILT_IN_VOTERS = (
 HARMLESS, HARMLESS_HUNCH = "harmless", -4.0
 
 
-def cast_votes(texts: pa.Array, words: Words, voters: Sequence[Voter]) -> np.ndarray:
+def cast_votes(ballot: Ballot, voters: Sequence[Voter]) -> np.ndarray:
     """A row of 0/1 per text: whether it looks harmless, and then whether each voter fires."""
-    fired = np.stack([voter.fires(texts, words) for voter in voters], axis=1)
+    fired = np.stack([voter.fires(ballot) for voter in voters], axis=1)
     is_harmless = ~fired[:, [voter.hunch >= ALARMING for voter in voters]].any(axis=1)
     return np.column_stack([is_harmless, fired]).astype(np.int64)
 
 
 def induce_voters(examples: DataFrame, max_terms: int) -> list[Lexicon]:
-    """Word lists for whatever languages the examples, with ``text`` and ``toxic``, are in."""
+    """Word lists for whatever languages the examples, with ``text`` and ``toxic``, are in.
+
+    One ambiguous word in a long text says little, so further voters ask for more and more of them.
+    """
     lifts = _telling_terms(examples, max_terms)
     strong = [term for term, lift in lifts.items() if lift >= STRONG_LIFT]
     weak = [term for term, lift in lifts.items() if lift < STRONG_LIFT]
+    abuse = [*ABUSE, *lifts]
     voters = [
         Lexicon("induced_strong", 3.0, strong),
         Lexicon("induced_weak", 2.0, weak),
-        Lexicon("repeated_abuse", 3.0, [*ABUSE, *lifts], at_least=2),
+        *(Lexicon(f"abuse_{count}_times", 1.0, abuse, at_least=count) for count in (2, 3)),
+        *(Lexicon(f"abuse_1_in_{words}", 1.0, abuse, share=1 / words) for words in (400, 200, 100)),
     ]
     return [voter for voter in voters if voter.terms]
 
