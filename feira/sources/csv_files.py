@@ -14,8 +14,9 @@ FORMAT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    # Unless it is given a character that is no text, the parser takes NUL for this and drops it.
-    "charToEscapeQuoteEscaping": "\uffff",
+    # Left unset, this would be NUL, which the parser would then drop from texts.
+    "charToEscapeQuoteEscaping": '"',
+    "unescapedQuoteHandling": "RAISE_ERROR",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -35,7 +36,8 @@ def read_csv(
     follows the order of file names and of the records in each file.
 
     Quoted fields may hold line breaks. An empty field is null, and so is ``""`` unless
-    ``keep_empty_text`` is set.
+    ``keep_empty_text`` is set. A quote inside an unquoted field is text, while one inside a quoted
+    field that is neither doubled nor its end is an error.
     """
     paths = files.matching(spark, path)
     if not paths:
@@ -53,7 +55,7 @@ def read_csv(
         spark.read.schema(StructType(in_file_order))
         .options(**FORMAT, lineSep=line_end, mode="FAILFAST", enforceSchema=False)
         .options(nullValue=UNUSED_NULL_SPELLING if keep_empty_text else "")
-        .csv(**in_parallel(spark, paths, header_line))
+        .csv(**in_parallel(spark, paths, header_line.removesuffix("\r"), line_end))
     )
     if "line_no" in schema.names and "line_no" not in header:
         rows = _with_line_numbers(rows)

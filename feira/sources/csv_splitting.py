@@ -1,11 +1,13 @@
 """Read a very large CSV file with many tasks, although its quoted fields may hold line breaks.
 
 Spark gives such a file to one task, because a split cannot tell whether it starts inside a field.
-But it does exactly when an odd number of quotes came before it, and quotes can be counted in
-parallel. The lines with which a split finishes an earlier record are then moved to that record.
+But every split can work out, in parallel, where it would end in either case, and those answers chain
+up from the start of the file. They follow the parser's own grammar, in which a quote opens a field
+only at its start, so a file gives the same records at every size. The lines with which a split
+finishes an earlier record are then moved to that record.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.functions import named
@@ -16,12 +18,14 @@ from feira.sources import scratch
 SPLITS_PER_TASK = 4
 
 SPLIT = ["file_path", "file_block_start"]
-HAS_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
 
+OPEN_FIELD = r'"(?:[^"]++|"")*+'
+ENDS_INSIDE_A_FIELD = rf'\A(?:(?:{OPEN_FIELD}"|(?!"))[^,]*+,)*+{OPEN_FIELD}\z'
 
-def in_parallel(spark: SparkSession, paths: list[str], header: str) -> dict:
+
+def in_parallel(spark: SparkSession, paths: list[str], header: str, line_end: str) -> dict:
     """The paths and options with which Spark's CSV reader gives no task an outsized share."""
-    text = spark.read.text(paths, lineSep="\n")
+    text = spark.read.text(paths, lineSep=line_end)
     limit = SPLITS_PER_TASK * spark._jconf.filesMaxPartitionBytes()
     if estimated_bytes(text) <= limit or text.where(f"_metadata.file_size > {limit}").isEmpty():
         return {"path": paths, "multiLine": True}
@@ -29,32 +33,75 @@ def in_parallel(spark: SparkSession, paths: list[str], header: str) -> dict:
     lines = text.selectExpr(
         *(f"_metadata.{name}" for name in SPLIT), "monotonically_increasing_id() AS place", "value"
     )
-    counts = named(
-        odd=f"count_if({HAS_ODD_QUOTES})", first_odd=f"min(place) FILTER (WHERE {HAS_ODD_QUOTES})"
-    )
-    splits = scratch.materialize(lines.groupBy(*SPLIT).agg(*counts), "splits")
-    if splits.where("odd > 0").isEmpty():
+    splits = scratch.materialize(_courses(lines), "splits")
+    if splits.where("opens_a_field").isEmpty():
         return {"path": paths, "multiLine": False}
 
     folder = scratch.new_folder(spark, "chunks")
-    _in_chunks(lines, splits, header).write.partitionBy("chunk").text(folder, lineSep="\n")
+    _in_chunks(lines, splits, header).write.partitionBy("chunk").text(folder, lineSep=line_end)
     return {"path": folder, "multiLine": True, "recursiveFileLookup": True}
 
 
+def _courses(lines: DataFrame) -> DataFrame:
+    """How each split goes if it starts outside a quoted field, and how if it starts inside one.
+
+    Only the lines with a quote matter, and a task keeps three small values for each in its split.
+    """
+    step = named(
+        place="place",
+        from_outside=F.col("value").rlike(ENDS_INSIDE_A_FIELD),
+        from_inside=F.concat(F.lit('"'), "value").rlike(ENDS_INSIDE_A_FIELD),
+    )
+    steps = F.sort_array(F.collect_list(F.when(F.col("value").contains('"'), F.struct(*step))))
+
+    def advance(state: Column, line: Column) -> Column:
+        inside = F.when(state["ends_inside"], line["from_inside"]).otherwise(line["from_outside"])
+        first_end = F.coalesce(state["first_end"], F.when(~inside, line["place"]))
+        return F.struct(*named(ends_inside=inside, first_end=first_end))
+
+    def course(starts_inside: bool) -> Column:
+        start = F.struct(*named(ends_inside=F.lit(starts_inside), first_end="bigint(NULL)"))
+        return F.aggregate("steps", start, advance)
+
+    outcomes = named(
+        opens_a_field="array_contains(steps.from_outside, true)",
+        outside=course(starts_inside=False),
+        inside=course(starts_inside=True),
+    )
+    return lines.groupBy(*SPLIT).agg(steps.alias("steps")).select(*SPLIT, *outcomes)
+
+
+def _with_starts(splits: DataFrame) -> DataFrame:
+    """Add whether each split ``starts_inside`` a field. The window sees one row per split.
+
+    A split keeps the state in which it starts, flips it, or ends the same way whatever it was. So
+    the state is that after the last split of the third sort, flipped as often as it has been since.
+    """
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    flips = F.count_if(F.expr("outside.ends_inside AND NOT inside.ends_inside")).over(in_file)
+    settles = "if(outside.ends_inside = inside.ends_inside, inside.ends_inside != flipped, NULL)"
+    settled = F.coalesce(F.last(F.expr(settles), ignorenulls=True).over(in_file), F.lit(False))
+    return (
+        splits.withColumn("flipped", flips % 2 == 1)
+        .withColumn("ends_inside", settled != F.col("flipped"))
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
+    )
+
+
 def _in_chunks(lines: DataFrame, splits: DataFrame, header: str) -> DataFrame:
     """The lines in order, dealt into chunks of whole records that each start with a header.
 
-    The windows see one row per split. Chunk names sort in the order of the records.
+    The window sees one row per split. Chunk names sort in the order of the records.
     """
-    odd_before = "sum(odd) OVER (PARTITION BY file_path ORDER BY file_block_start) - odd"
     cuts = (
-        splits.withColumn("starts_inside", F.expr(f"({odd_before}) % 2 = 1"))
-        .withColumn("opens_chunk", F.expr("NOT starts_inside OR odd > 0"))
+        _with_starts(splits)
+        .withColumn("carried_until", F.expr("if(starts_inside, inside.first_end, NULL)"))
+        .withColumn("opens_chunk", F.expr("NOT starts_inside OR carried_until IS NOT NULL"))
         .withColumn("number", F.expr(f"count_if(opens_chunk) OVER (ORDER BY {', '.join(SPLIT)})"))
     )
     dealt = (
         lines.join(broadcast_if_small(cuts), SPLIT)
-        .withColumn("number", F.expr("number - if(starts_inside AND place <= first_odd, 1, 0)"))
+        .withColumn("number", F.expr("number - if(place <= carried_until, 1, 0)"))
         .select("number", "file_block_start", "place", "value")
     )
     headers = cuts.where("opens_chunk AND file_block_start > 0").select(

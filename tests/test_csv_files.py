@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from feira.sources.csv_files import read_csv, write_csv
 from tests.comparing import assert_same_rows
 
-PIECES = ('"', '""', ",", "\n", "\r\n", "\r", "\\", '\\"', "\t", " ", "#", "🙂", "\0", "null", "ãb")
+PIECES = (*'",\n\r\\\t #🙂\0\uffff', '""', "\r\n", '\\"', "null", "ãb")
 NOTES = StructType().add("line_no", "long").add("number", "integer").add("note", "string")
 
 
@@ -65,6 +65,30 @@ def test_a_large_file_of_single_lines_is_split_in_place(tiny_splits, tmp_path, l
     assert unnumbered.rdd.getNumPartitions() > 8
 
 
+@pytest.mark.parametrize("session", ["spark", "tiny_splits"])
+def test_a_bare_quote_is_text_at_every_size(request, tmp_path, session):
+    written = {
+        'tela de 5" boa': 'tela de 5" boa',
+        '"two\n7,lines"': "two\n7,lines",
+        '"ends on its own line\n"': "ends on its own line\n",
+        '"\n,""\n8,"': '\n,"\n8,',
+        'x"': 'x"',
+    }
+    fields = Random(1).choices(list(written), k=600)
+    path = tmp_path / "notes.csv"
+    path.write_text("number,note\n" + "".join(f"{at},{field}\n" for at, field in enumerate(fields)))
+    read = read_csv(request.getfixturevalue(session), str(path), NOTES)
+    assert in_line_order(read) == [(at, written[field]) for at, field in enumerate(fields)]
+
+
+@pytest.mark.parametrize("session", ["spark", "tiny_splits"])
+def test_a_stray_quote_in_a_quoted_field_fails_at_every_size(request, tmp_path, session):
+    path, sound = tmp_path / "notes.csv", '1,"two\nlines"\n' * 200
+    path.write_text(f'number,note\n{sound}2,"tela de 5" boa"\n{sound}')
+    with pytest.raises(Exception, match="Unescaped quote"):
+        read_csv(request.getfixturevalue(session), str(path), NOTES).collect()
+
+
 def test_columns_are_found_by_name_and_given_line_numbers_are_kept(spark, tmp_path):
     header = ("note", "extra", "line_no", "number")
     path = export(tmp_path / "notes.csv", [("01310", "x", 70, 1)], header)
