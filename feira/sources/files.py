@@ -49,10 +49,18 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return everything - sum(system.getContentSummary(marker).getLength() for marker in markers)
 
 
-def require_replaceable(spark: SparkSession, folder: str, extension: str) -> None:
-    """Refuse to overwrite a folder that holds anything but an earlier write's part files."""
+def require_replaceable(
+    spark: SparkSession, folder: str, extension: str, partition: str | None = None
+) -> None:
+    """Refuse to overwrite a folder that holds anything but an earlier write's part files.
+
+    Those may lie in subfolders for the values of a ``partition`` column.
+    """
     parts = count_matching(spark, join(folder, f"part-*.{extension}"))
-    if count_matching(spark, join(folder, "[^_.]*")) > parts:
+    subfolders = count_matching(spark, join(folder, f"{partition}=*")) if partition else 0
+    if subfolders:
+        require_replaceable(spark, join(folder, f"{partition}=*"), extension)
+    if count_matching(spark, join(folder, "[^_.]*")) > parts + subfolders:
         raise FileExistsError(f"{folder} holds other files than an earlier output.")
 
 

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
-from threading import Lock
+from threading import RLock
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +17,38 @@ from feira.sources import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
+_run_databases: dict[str, str] = {}
 _made = ExitStack()
-_lock = Lock()
+_lock = RLock()
 _temporary: ContextVar[ExitStack | None] = ContextVar("temporary", default=None)
 
 
+def unique_name(label: str) -> str:
+    return f"{label}_{uuid.uuid4().hex[:16]}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this run's own part of the shared folder."""
-    return files.join(_run_folder(spark), _unique(label))
+    return files.join(_run_folder(spark), unique_name(label))
 
 
 def new_database(spark: SparkSession) -> str:
     """An empty catalog database under a name that no real one has."""
-    name = _unique("feira")
+    name = unique_name("feira")
     spark.sql(f"CREATE DATABASE {name} LOCATION {quoted(new_folder(spark, 'database'))}")
     _made.callback(_drop_database, spark, name)
     return name
 
 
+def new_table_name(spark: SparkSession) -> str:
+    """An unused name for an external table, whose catalog entry ends with the run."""
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _run_databases:
+            _run_databases[application] = new_database(spark)
+        return f"{_run_databases[application]}.{unique_name('table')}"
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and continue from the written copy.
 
@@ -64,6 +78,7 @@ def release() -> None:
     """Remove the folders and databases that this process made up. Nothing may still read them."""
     with _lock, suppress(Py4JError, ConnectionError):
         _run_folders.clear()
+        _run_databases.clear()
         _made.close()
 
 
@@ -77,10 +92,6 @@ def _write_copy(rows: DataFrame, label: str, removals: ExitStack | None) -> Data
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _unique(label: str) -> str:
-    return f"{label}_{uuid.uuid4().hex[:16]}"
-
-
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
@@ -94,7 +105,7 @@ def _run_folder(spark: SparkSession) -> str:
     root = _shared_root(spark)
     with _lock:
         if root not in _run_folders:
-            _run_folders[root] = files.join(root, _unique("feira"))
+            _run_folders[root] = files.join(root, unique_name("feira"))
             system, own_folder = files.resolve(spark, _run_folders[root])
             _made.callback(system.delete, own_folder, True)
         return _run_folders[root]

@@ -1,10 +1,11 @@
 """Parquet tables that can be replaced or upserted all at once or not at all.
 
 A plain overwrite deletes the old files before the new ones exist, and cannot read the table it
-writes. A stored table therefore alternates between two folders::
+writes. A stored table therefore writes each snapshot to a folder that no reader is using::
 
     orders/a/part-*.parquet, _version_4          the snapshot before last
     orders/b/part-*.parquet, _version_5          the current snapshot: the highest version
+    orders/b/_published_shop.orders              a catalog table points at it
     orders/b/_changes/change=1/, _done_1         rows upserted since
 
 A write counts once its empty marker file exists, so a job that stops half way leaves the table as
@@ -13,6 +14,8 @@ this is the one class to exchange for it.
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +23,18 @@ from pyspark.sql.types import StructType
 
 from feira.operators.dedupe import first_per_key
 from feira.operators.sizes import fits_broadcast
-from feira.sources import files
+from feira.sources import files, layout
 
 DELETED = "_deleted"
+PUBLISHED = "_published_"
 MAX_PENDING_CHANGES = 100
 
 
+class Snapshot(NamedTuple):
+    version: int
+    folder: str
+
+
 class StoredTable:
     """One table. Upserts need its ``key``, which is never null.
 
@@ -40,23 +49,28 @@ class StoredTable:
         self.path = files.qualified(spark, path)
         self.key = list(key)
         self.precedence = precedence
-        self._opened: dict[int, DataFrame] = {}
+        self._opened: dict[Snapshot, DataFrame] = {}
+        self._bucketed: dict[Snapshot, DataFrame] = {}
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool(self._snapshots())
 
     def snapshot_path(self) -> str:
         """The folder of the current snapshot, which lacks any pending changes."""
-        return self._folder(self._version())
+        return self._current().folder
 
     def snapshot(self) -> DataFrame:
-        version = self._version()
-        if version not in self._opened:
-            self._opened = {version: self.spark.read.parquet(self._folder(version))}
-        return self._opened[version]
+        current = self._current()
+        if current not in self._opened:
+            self._opened = {current: self.spark.read.parquet(current.folder)}
+        return self._opened[current]
 
     def read(self) -> DataFrame:
-        """The current rows. The result stays readable until the table is replaced twice more."""
+        """The current rows. The result stays readable until the table is replaced twice more.
+
+        Filters reach the snapshot's files, and only the changes are shuffled: their keys are
+        broadcast while they are few, and dealt to the snapshot's buckets beyond that.
+        """
         snapshot, numbers = self.snapshot(), self._pending_changes()
         if not numbers:
             return snapshot
@@ -67,8 +81,7 @@ class StoredTable:
         )
         changed_keys = changes.select(*self.key)
         if not fits_broadcast(changed_keys):
-            return self._winners(changes.unionByName(snapshot, allowMissingColumns=True))
-        # With few changes the snapshot is only filtered, never shuffled.
+            snapshot = self._bucketed_snapshot()
         if self.precedence:
             rivals = snapshot.join(changed_keys, self.key, "left_semi")
             changes = changes.unionByName(rivals, allowMissingColumns=True)
@@ -79,17 +92,35 @@ class StoredTable:
         """Make ``rows`` the table's contents. They may be computed from :meth:`read`."""
         self.commit(self.prepare(rows))
 
-    def prepare(self, rows: DataFrame) -> int:
-        """Write the next snapshot and return its version, which no reader sees until committed."""
-        version = max(self._versions(), default=-1) + 1
-        folder = self._folder(version)
-        files.require_replaceable(self.spark, folder, "parquet")
-        rows.write.parquet(folder, mode="overwrite", compression="snappy")
-        self._opened = {version: self.spark.read.schema(rows.schema).parquet(folder)}
-        return version
+    def prepare(self, rows: DataFrame) -> Snapshot:
+        """Write the next snapshot, which no reader sees until it is committed."""
+        version, current_folder = max(self._snapshots(), default=(-1, None))
+        in_use = {current_folder, *self._publications().values()}
+        folders = (files.join(self.path, letter) for letter in ascii_lowercase)
+        prepared = Snapshot(version + 1, next(folder for folder in folders if folder not in in_use))
+        self._opened = {prepared: layout.write_table(rows, prepared.folder, self.key)}
+        return prepared
+
+    def commit(self, prepared: Snapshot) -> None:
+        """Make a prepared snapshot the current one, also for the catalog tables that show this one."""
+        files.create_marker(self.spark, files.join(prepared.folder, f"_version_{prepared.version}"))
+        for sql_name in filter(self.spark.catalog.tableExists, self._publications()):
+            self.show_as(sql_name)
+
+    def show_as(self, sql_name: str, lasting: bool = True) -> None:
+        """Point a catalog table at the current snapshot.
+
+        A ``lasting`` one then follows every commit. A writer that cannot see its catalog leaves it
+        on its snapshot, and never overwrites that.
+        """
+        layout.point_catalog_at(self.spark, sql_name, self.snapshot_path(), self.snapshot().schema)
+        if lasting and not self.is_shown_as(sql_name):
+            files.create_marker(self.spark, files.join(self.snapshot_path(), PUBLISHED + sql_name))
 
-    def commit(self, version: int) -> None:
-        files.create_marker(self.spark, files.join(self._folder(version), f"_version_{version}"))
+    def is_shown_as(self, sql_name: str) -> bool:
+        """Whether a lasting catalog table of this name points at the current snapshot."""
+        is_recorded = self._publications().get(sql_name) == self.snapshot_path()
+        return is_recorded and self.spark.catalog.tableExists(sql_name)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, one per key; a row with ``_deleted`` true removes its key.
@@ -122,32 +153,44 @@ class StoredTable:
     def size_in_bytes(self) -> int:
         return files.size_in_bytes(self.spark, self.snapshot_path()) + self._changes_size()
 
+    def _bucketed_snapshot(self) -> DataFrame:
+        current = self._current()
+        if current not in self._bucketed:
+            opened = layout.with_buckets(self.snapshot(), current.folder, self.key)
+            self._bucketed = {current: opened}
+        return self._bucketed[current]
+
     def _winners(self, candidates: DataFrame) -> DataFrame:
         winners = first_per_key(candidates, self.key, self.precedence or "change DESC NULLS LAST")
         return winners.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "change")
 
-    def _versions(self) -> list[int]:
-        return self._marker_numbers(files.join(self.path, "[ab]", "_version_*"))
+    def _snapshots(self) -> list[Snapshot]:
+        markers = self._markers(files.join(self.path, "[a-z]"), "_version_")
+        return sorted(Snapshot(int(version), folder) for folder, version in markers)
 
-    def _version(self) -> int:
-        versions = self._versions()
-        if not versions:
+    def _current(self) -> Snapshot:
+        snapshots = self._snapshots()
+        if not snapshots:
             raise FileNotFoundError(f"No table has been stored at {self.path}.")
-        return versions[-1]
+        return snapshots[-1]
 
-    def _folder(self, version: int) -> str:
-        return files.join(self.path, "ab"[version % 2])
+    def _publications(self) -> dict[str, str]:
+        """The folder at which each lasting catalog table was pointed last."""
+        markers = (self._markers(snapshot.folder, PUBLISHED) for snapshot in self._snapshots())
+        return {sql_name: folder for found in markers for folder, sql_name in found}
 
     def _changes_path(self, *names: str) -> str:
         return files.join(self.snapshot_path(), "_changes", *names)
 
     def _pending_changes(self) -> list[int]:
-        return self._marker_numbers(self._changes_path("_done_*"))
+        return sorted(int(number) for _, number in self._markers(self._changes_path(), "_done_"))
 
     def _changes_size(self) -> int:
         if not self._pending_changes():
             return 0
         return files.size_in_bytes(self.spark, self._changes_path())
 
-    def _marker_numbers(self, pattern: str) -> list[int]:
-        return sorted(int(path.rsplit("_", 1)[1]) for path in files.matching(self.spark, pattern))
+    def _markers(self, folders: str, prefix: str) -> list[list[str]]:
+        """The folder of each marker, and what follows the prefix in its name."""
+        found = files.matching(self.spark, files.join(folders, f"{prefix}*"))
+        return [path.rsplit(f"/{prefix}", 1) for path in found]

@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feira.sources import files
+from feira.sources import files, layout
 from feira.sources.schemas import EXPORTS, FEEDS, PRECEDENCE, TABLE_KEYS, declared_schema
 from feira.sources.stored_table import StoredTable
 
@@ -80,6 +80,6 @@ class DataFolder:
         stored = stored_table(self.spark, self.root, name)
         if stored.exists():
             return stored.read()
-        if files.count_matching(self.spark, files.join(stored.path, "*.parquet")):
+        if layout.has_files(self.spark, stored.path):
             return self.spark.read.parquet(stored.path)
         return None

@@ -1,14 +1,14 @@
 """Folders of stored tables, and their publication in the Spark catalog."""
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feira.functions import quoted
 from feira.reporting import report_frame
 from feira.sources import files, scratch
-from feira.sources.stored_table import StoredTable
+from feira.sources.stored_table import Snapshot, StoredTable
 from feira.sources.tables import stored_table
 
 
@@ -25,7 +25,7 @@ class TableFolder:
 
     def table(self, name: str) -> StoredTable:
         if name not in self._tables:
-            self._tables[name] = stored_table(self.spark, self.root, name)
+            self._tables[name] = self._open(name)
         return self._tables[name]
 
     def names(self) -> list[str]:
@@ -54,6 +54,16 @@ class TableFolder:
     def size_mb(self, name: str) -> float:
         return self.table(name).size_in_bytes() / files.BYTES_PER_MB
 
+    def _open(self, name: str) -> StoredTable:
+        return stored_table(self.spark, self.root, name)
+
+
+class SourceFolder(TableFolder):
+    """The extracted source tables. Their ids may repeat, so none has a key, whatever its name."""
+
+    def _open(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, files.join(self.root, name))
+
 
 class Warehouse(TableFolder):
     """A table folder whose tables can also be queried in SQL, as ``database.name``.
@@ -69,6 +79,7 @@ class Warehouse(TableFolder):
             raise ValueError(f"{database!r} is not a valid database name.")
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.is_lasting = bool(database)
         self.database = database or scratch.new_database(spark)
 
     def sql_name(self, name: str) -> str:
@@ -77,48 +88,32 @@ class Warehouse(TableFolder):
     def replace(self, name: str, rows: DataFrame) -> None:
         self.commit(name, self.prepare(name, rows))
 
-    def prepare(self, name: str, rows: DataFrame) -> int:
-        """Write a table's next version, which no reader sees until it is committed."""
-        self._catch_up(name)
+    def prepare(self, name: str, rows: DataFrame) -> Snapshot:
+        """Write a table's next snapshot, which no reader sees until it is committed."""
         return self.table(name).prepare(rows)
 
-    def commit(self, name: str, version: int) -> None:
-        self.table(name).commit(version)
-        self._point_catalog_at_snapshot(name)
+    def commit(self, name: str, prepared: Snapshot) -> None:
+        self.table(name).commit(prepared)
+        self._show(name)
 
     def publish(self, name: str) -> None:
-        """Make a table's current rows queryable in SQL, which until then sees no upserts."""
-        self._catch_up(name)
+        """Make a table's current rows queryable in SQL, which until then may lack its upserts."""
         self.table(name).compact()
-        self._point_catalog_at_snapshot(name)
+        self._show(name)
 
-    def analyze(self, name: str, keys_only: bool = False) -> None:
-        """Keep the size, the row count and column statistics with the table, for the optimizer.
+    def analyze(self, name: str) -> None:
+        """Keep the size, the row count and all columns' statistics with the table."""
+        self.spark.sql(f"ANALYZE TABLE {self.sql_name(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
 
-        Those of the surrogate keys alone are enough to order joins, at a fraction of the time.
-        """
-        keys = ", ".join(column for column in self[name].columns if column.endswith("_key"))
-        columns = f"COLUMNS {keys}" if keys_only else "ALL COLUMNS"
-        self.spark.sql(f"ANALYZE TABLE {self.sql_name(name)} COMPUTE STATISTICS FOR {columns}")
+    def analyzed_rows(self, name: str) -> int:
+        """The row count that :meth:`analyze` kept."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(name)} AS JSON").first()[0]
+        return json.loads(described)["statistics"]["num_rows"]
 
     def column_statistics(self, name: str, column: str) -> dict[str, str]:
         """What :meth:`analyze` kept, such as ``min``, ``num_nulls`` and ``distinct_count``."""
         return dict(self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name(name)} {column}").collect())
 
-    def _catch_up(self, name: str) -> None:
-        """Move a catalog table that an earlier run left pointing at the folder to be reused."""
-        if name in self:
-            self._point_catalog_at_snapshot(name)
-
-    def _point_catalog_at_snapshot(self, name: str) -> None:
-        spark, table, sql_name = self.spark, self.table(name), self.sql_name(name)
-        schema, location = table.snapshot().schema, table.snapshot_path()
-        if spark.catalog.tableExists(sql_name):
-            # Dropping an external table leaves its files alone; dropping any other would not.
-            if spark.catalog.getTable(sql_name).tableType != "EXTERNAL":
-                raise ValueError(f"{sql_name} exists and does not belong to this warehouse.")
-            if spark.table(sql_name).schema == schema:
-                spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {quoted(location)}")
-                return
-            spark.sql(f"DROP TABLE {sql_name}")
-        spark.catalog.createTable(sql_name, location, "parquet", schema)
+    def _show(self, name: str) -> None:
+        if not self.table(name).is_shown_as(self.sql_name(name)):
+            self.table(name).show_as(self.sql_name(name), self.is_lasting)

@@ -6,7 +6,7 @@ import pytest
 
 from feira.sources import scratch, stored_table
 from feira.sources.stored_table import StoredTable
-from feira.sources.warehouse import Warehouse
+from feira.sources.warehouse import TableFolder, Warehouse
 from tests.comparing import by_key
 
 
@@ -119,3 +119,53 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor can reach"):
         scratch.new_folder(spark, "numbers")
+
+
+def test_a_read_after_an_upsert_filters_the_snapshot_and_never_shuffles_it(strained, target):
+    table = StoredTable(strained, target, key=["id"])
+    table.replace(strained.range(9_000).selectExpr("id", "id AS value", "int(id % 3) AS purchase_month"))
+    table.upsert(strained.range(100).selectExpr("id", "5000L AS value", "2 AS purchase_month"))
+    rows = StoredTable(strained, target, key=["id"]).read().where("value = 5000 AND purchase_month = 2")
+    assert rows.count() == 101
+
+    plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    join = next(place for place, line in enumerate(plan) if "LeftAnti" in line)
+    scan = next(place for place, line in enumerate(plan) if "Bucketed: true" in line)
+    assert join < scan and not any("Exchange" in line for line in plan[join:scan])
+    assert "EqualTo(value,5000)" in plan[scan] and "PartitionFilters: []" not in plan[scan]
+
+
+def test_a_published_table_follows_the_compactions_of_any_writer(spark, target):
+    Warehouse(spark, target, "followed").replace("dim_date", spark.range(3).toDF("date_key"))
+    for key in (3, 4, 5):
+        table = TableFolder(spark, target).table("dim_date")
+        table.upsert(spark.range(key, key + 1).toDF("date_key"))
+        table.compact()
+        assert spark.table("followed.dim_date").count() == key + 1
+
+
+def test_a_writer_without_the_catalog_leaves_the_published_snapshot(spark, target, monkeypatch):
+    Warehouse(spark, target, "unseen").replace("numbers", spark.range(3))
+    monkeypatch.setattr(spark.catalog, "tableExists", lambda name: False)
+    for count in (4, 5, 6):
+        TableFolder(spark, target).replace("numbers", spark.range(count))
+    assert spark.table("unseen.numbers").count() == 3
+    assert TableFolder(spark, target)["numbers"].count() == 6
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_a_table_of_months_is_queryable_also_when_empty(request, target, session):
+    spark = request.getfixturevalue(session)
+    warehouse = Warehouse(spark, target)
+    for count in (4, 0, 2):
+        warehouse.replace("fct_orders", spark.range(count).selectExpr("int(id) AS purchase_month", "id AS order_id"))
+        for rows in (spark.table(warehouse.sql_name("fct_orders")), TableFolder(spark, target)["fct_orders"]):
+            assert by_key(rows, "order_id", "purchase_month") == {at: at for at in range(count)}
+
+
+def test_copies_are_removed_once_the_result_that_needed_them_is_written(spark):
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_DIR))
+    with scratch.temporary_copies():
+        result = scratch.settle(lambda: scratch.materialize(spark.range(3), "means"), "end")
+        assert result.count() == 3 and not list(shared.glob("*/means_*"))
+    assert not list(shared.glob("*/end_*"))
