@@ -1,21 +1,19 @@
 """Hold the forecasts against what happened afterwards."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feira.concurrency import for_each
+from feira.concurrency import run_together
+from feira.functions.orders import ESTIMATE
 from feira.learning import DEFAULT_CUT_OFF
-from feira.learning.churn import predict_customer_churn
-from feira.learning.late_delivery import predict_late_delivery
+from feira.learning.churn import HORIZON_DAYS, predict_customer_churn
+from feira.learning.late_delivery import scored_shipments
 from feira.learning.logistic import forecast_quality
 from feira.operators.stacking import stack_labelled
-
-# Each forecast with its columns of outcome and probability.
-FORECASTS = {
-    "late_delivery": (predict_late_delivery, "is_late", "late_probability"),
-    "customer_churn": (predict_customer_churn, "churned", "churn_probability"),
-}
+from feira.plans.calendars import purchase_span
+from feira.sources.tables import DataFolder
 
 
 def forecast_backtest(
@@ -24,10 +22,20 @@ def forecast_backtest(
     """How well each forecast made at the cut-off ranked its cases, and how true its rate was.
 
     Run it with a recent cut-off to see whether a model still fits before acting on its scores.
+    The data are taken to end with the day of the last purchase, and only what was decided by then
+    is an outcome: an order once it was due, and churn once its whole horizon has passed.
     """
+    tables = DataFolder(spark, data_dir)
+    last_day = purchase_span(tables).first().last_day or date.min
+
+    def late_delivery() -> DataFrame:
+        due = scored_shipments(tables, cut_off).where(f"date({ESTIMATE}) <= '{last_day}'")
+        return forecast_quality(due, "is_late", "late_probability")
 
-    def quality(name: str) -> DataFrame:
-        predict, outcome, probability = FORECASTS[name]
-        return forecast_quality(predict(spark, data_dir, cut_off), outcome, probability)
+    def customer_churn() -> DataFrame:
+        is_over = (cut_off + timedelta(days=HORIZON_DAYS, microseconds=-1)).date() <= last_day
+        decided = predict_customer_churn(spark, data_dir, cut_off).where(F.lit(is_over))
+        return forecast_quality(decided, "churned", "churn_probability")
 
-    return stack_labelled(for_each(spark, FORECASTS, quality), "forecast")
+    forecasts = {"late_delivery": late_delivery, "customer_churn": customer_churn}
+    return stack_labelled(run_together(spark, forecasts), "forecast")

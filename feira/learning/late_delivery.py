@@ -51,6 +51,16 @@ def shipments(tables: Tables) -> DataFrame:
     )
 
 
+def scored_shipments(tables: Tables, cut_off: datetime) -> DataFrame:
+    """The shipments ordered from the cut-off on, each with its ``late_probability``."""
+    orders = materialize(shipments(tables), "shipments")
+    # Orders that were not yet due would mislead: of those, only the punctual ones had arrived.
+    settled = orders.where(F.greatest(PURCHASE, DELIVERY, ESTIMATE) < timestamp(cut_off))
+    probability = learn_probability(settled.where("is_late IS NOT NULL"), "is_late", FEATURES)
+    upcoming = orders.where(F.col(PURCHASE) >= timestamp(cut_off))
+    return upcoming.withColumn("late_probability", probability)
+
+
 def predict_late_delivery(
     spark: SparkSession, data_dir: str, cut_off: datetime = DEFAULT_CUT_OFF
 ) -> DataFrame:
@@ -59,9 +69,5 @@ def predict_late_delivery(
     ``is_late`` is what really happened, where that is known. It plays no part in the score, and
     neither does a scored order's status or any of its later times.
     """
-    orders = materialize(shipments(DataFolder(spark, data_dir)), "shipments")
-    # Orders that were not yet due would mislead: of those, only the punctual ones had arrived.
-    settled = orders.where(F.greatest(PURCHASE, DELIVERY, ESTIMATE) < timestamp(cut_off))
-    probability = learn_probability(settled.where("is_late IS NOT NULL"), "is_late", FEATURES)
-    upcoming = orders.where(F.col(PURCHASE) >= timestamp(cut_off))
-    return upcoming.select("order_id", "is_late", probability.alias("late_probability"))
+    scored = scored_shipments(DataFolder(spark, data_dir), cut_off)
+    return scored.select("order_id", "is_late", "late_probability")

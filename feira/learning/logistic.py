@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feira.functions import named
 from feira.functions.numbers import ratio
+from feira.operators.numbering import number_rows
 
 RIDGE_PENALTY = 1e-3
 TOLERANCE = 1e-4
@@ -16,9 +17,6 @@ TOLERANCE = 1e-4
 # The order in which tasks finish shows in a weight's last digits. Rounding makes runs repeatable.
 WEIGHT_PLACES = 6
 
-# Forecasts are compared to this many places, which bounds the number of ranks.
-RANKED_PLACES = 4
-
 
 def learn_probability(examples: DataFrame, outcome: str, features: Sequence[str]) -> Column:
     """Fit the boolean ``outcome`` and return its probability as an expression of the ``features``.
@@ -43,24 +41,22 @@ def forecast_quality(scored: DataFrame, outcome: str, probability: str) -> DataF
     """One row on the forecasts with a known outcome: both rates, and the area under the ROC curve.
 
     The area is the chance that a row with the outcome ranks above one without, ties counting half.
+    It follows exactly from the sum of those rows' ranks, as in the Mann-Whitney test.
     """
-    ranks = (
-        scored.where(f"{outcome} IS NOT NULL")
-        .groupBy(*named(rank=f"round({probability}, {RANKED_PLACES})"))
-        .agg(
-            *named(
-                hits=f"count_if({outcome})",
-                misses=f"count_if(NOT {outcome})",
-                expected=f"sum({probability})",
-            )
-        )
-        .withColumn("outranked", F.expr("sum(misses) OVER (ORDER BY rank) - misses / 2"))
+    known = scored.where(f"{outcome} IS NOT NULL").selectExpr(
+        outcome, probability, "xxhash64(*) AS tie_break"
+    )
+    scores = (
+        number_rows(known, "rank", order_by=[probability, "tie_break"])
+        .groupBy(probability)
+        .agg(*named(rows="count(*)", hits=f"count_if({outcome})", rank="(min(rank) + max(rank)) / 2"))
     )
-    return ranks.agg(
+    outranked = "sum(hits * rank) - sum(hits) / 2 * (sum(hits) + 1)"
+    return scores.agg(
         *named(
-            outcomes="coalesce(sum(hits + misses), 0)",
-            actual_rate=ratio("sum(hits)", "sum(hits + misses)"),
-            forecast_rate=ratio("sum(expected)", "sum(hits + misses)"),
-            area_under_roc=ratio("sum(hits * outranked)", "double(sum(hits)) * sum(misses)"),
+            outcomes="coalesce(sum(rows), 0)",
+            actual_rate=ratio("sum(hits)", "sum(rows)"),
+            forecast_rate=ratio(f"sum(rows * {probability})", "sum(rows)"),
+            area_under_roc=ratio(outranked, "double(sum(hits)) * sum(rows - hits)"),
         )
     )

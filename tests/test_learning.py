@@ -73,7 +73,7 @@ def test_forecasts_rank_later_outcomes_well(spark, large_shop, model, least):
     assert area >= least
     quality = forecast_quality(result, outcome, probability).first()
     assert quality.outcomes == scored[outcome].count()
-    assert quality.area_under_roc == pytest.approx(area, abs=1e-3)
+    assert quality.area_under_roc == pytest.approx(area, abs=1e-12)
     assert quality.forecast_rate == pytest.approx(quality.actual_rate, abs=0.02)
 
 
