@@ -1,9 +1,8 @@
 """Extract phase: the nine CSV exports become typed source tables."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import datetime
-from functools import partial
 from graphlib import TopologicalSorter
 from typing import NamedTuple
 
@@ -16,10 +15,10 @@ from feira.operators.dedupe import first_with_copies
 from feira.operators.merge import with_created_at
 from feira.plans.cleaning import with_types
 from feira.reporting import observe_sums, report_frame
-from feira.sources import files
 from feira.sources.csv_files import read_csv
+from feira.sources.export_files import export_paths
 from feira.sources.schemas import EXPORTS
-from feira.sources.warehouse import TableFolder
+from feira.sources.warehouse import SourceFolder
 
 log = logging.getLogger(__name__)
 
@@ -40,20 +39,17 @@ class Extracted(NamedTuple):
     invalid_times: int
 
 
-def export_pattern(csv_dir: str, table: str) -> str:
-    """An export's files or folders, such as ``order_items.csv`` or ``shop_order_items_2.csv``."""
-    return files.join(csv_dir, f"*{table.replace('_', '*')}*.csv")
-
-
 def source_rows(exported: DataFrame, table: str, run_time: datetime) -> DataFrame:
     """The source table of an export that arrives as Parquet, just as its CSV would have given."""
     rows = _typed_rows(exported.replace("", None), table).drop("_copies", "_invalid_times")
     return with_created_at(rows, run_time)
 
 
-def extract_table(csv_dir: str, sources: TableFolder, run_time: datetime, table: str) -> Extracted:
+def extract_table(
+    paths: list[str], sources: SourceFolder, run_time: datetime, table: str
+) -> Extracted:
     """Replace one source table by its export, all rows or none. The files are parsed once."""
-    exported = read_csv(sources.spark, export_pattern(csv_dir, table), EXPORTS[table].schema)
+    exported = read_csv(sources.spark, paths, EXPORTS[table].schema)
     typed, seen = _typed_rows(exported, table), Observation()
     rows = observe_sums(typed, seen, read="_copies", kept="1", invalid="_invalid_times")
     sources.replace(table, with_created_at(rows.drop("_copies", "_invalid_times"), run_time))
@@ -64,9 +60,15 @@ def extract_table(csv_dir: str, sources: TableFolder, run_time: datetime, table:
     return Extracted(table, read, read - kept, loaded, seen.get["invalid"])
 
 
-def extract_all(csv_dir: str, sources: TableFolder, run_time: datetime) -> list[Extracted]:
+def extract_all(
+    csv_dir: str, sources: SourceFolder, run_time: datetime, file_names: Mapping[str, str] | None
+) -> list[Extracted]:
     """Load all exports, parents before children. No table is started after one has failed."""
-    extract = partial(extract_table, csv_dir, sources, run_time)
+
+    def extract(table: str) -> Extracted:
+        paths = export_paths(sources.spark, csv_dir, table, file_names)
+        return extract_table(paths, sources, run_time, table)
+
     return [
         extracted
         for generation in _generations()
@@ -79,12 +81,14 @@ def ingest_csv_sources(
     csv_dir: str,
     target_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load the nine exports and report, per table, the rows read, removed and loaded.
 
     ``invalid_times`` counts the time texts of loaded rows that were no real time and became null.
+    ``file_names`` gives the file or glob of any table that cannot be found by its name.
     """
-    extracted = extract_all(csv_dir, TableFolder(spark, target_dir), run_time)
+    extracted = extract_all(csv_dir, SourceFolder(spark, target_dir), run_time, file_names)
     log.info("Loaded %d source rows in all.", sum(table.rows_loaded for table in extracted))
     return report_frame(spark, extracted, REPORT)
 
@@ -95,10 +99,11 @@ def ingest_csv(
     table: str,
     target_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load one export and return the stored table."""
-    sources = TableFolder(spark, target_dir)
-    extract_table(csv_dir, sources, run_time, table)
+    sources = SourceFolder(spark, target_dir)
+    extract_table(export_paths(spark, csv_dir, table, file_names), sources, run_time, table)
     return sources[table]
 
 

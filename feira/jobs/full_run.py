@@ -7,7 +7,7 @@ Each phase writes its own folder under the target and reads only what the phase
 
 import logging
 import time
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -28,7 +28,7 @@ from feira.sources import files, scratch
 from feira.sources.lake import Lake
 from feira.sources.schemas import EXPORTS
 from feira.sources.tables import Tables
-from feira.sources.warehouse import TableFolder, Warehouse
+from feira.sources.warehouse import SourceFolder, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -57,18 +57,19 @@ def etl_full_run(
     run_time: datetime = DEFAULT_RUN_TIME,
     database: str | None = None,
     skip: Collection[str] = (),
+    file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the phases that ``skip`` leaves on, and report the rows of every table written.
 
     The first failure ends the run. Every phase replaces its earlier output, so the way to recover
-    is to run again.
+    is to run again. ``file_names`` gives the file of any export that its name does not reveal.
     """
     started, phases = time.monotonic(), phases_to_run(skip)
     root = target_dir or scratch.new_folder(spark, "etl")
-    sources = TableFolder(spark, files.join(root, "sources"))
+    sources = SourceFolder(spark, files.join(root, "sources"))
     staging, star = (Lake(spark, files.join(root, name)) for name in ("staging", "star"))
 
-    extracted = extract_all(csv_dir, sources, run_time)
+    extracted = extract_all(csv_dir, sources, run_time, file_names)
     written = [("extract", table.table_name, table.rows_loaded, None) for table in extracted]
     if "stage" in phases:
         staged = stage_all(sources, staging)
@@ -87,7 +88,7 @@ def etl_full_run(
 
 def reset_sources(spark: SparkSession, target_dir: str) -> DataFrame:
     """Empty the nine source tables of a full run's target, and list them. Their columns stay."""
-    sources = TableFolder(spark, files.join(target_dir, "sources"))
+    sources = SourceFolder(spark, files.join(target_dir, "sources"))
     for_each(spark, EXPORTS, sources.truncate)
     return largest_first(sources)
 

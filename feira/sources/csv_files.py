@@ -27,9 +27,9 @@ UNUSED_NULL_SPELLING = "\0null"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = False
+    spark: SparkSession, path: str | list[str], schema: StructType, keep_empty_text: bool = False
 ) -> DataFrame:
-    """Read the declared columns by header name from a file, folder or glob.
+    """Read the declared columns by header name from a file, folder or glob, or a list of paths.
 
     Other columns are ignored. A missing column, a file whose header differs from the first one's
     or a value that does not fit its type is an error. ``line_no`` alone may be missing, and then
@@ -39,14 +39,14 @@ def read_csv(
     ``keep_empty_text`` is set. A quote inside an unquoted field is text, while one inside a quoted
     field that is neither doubled nor its end is an error.
     """
-    paths = files.matching(spark, path)
+    paths = files.matching(spark, path) if isinstance(path, str) else path
     if not paths:
         raise FileNotFoundError(f"Nothing matches {path}.")
     header_line = _first_line(spark, paths[0])
     header = next(csv.reader([header_line]))
     missing = [name for name in schema.names if name not in header and name != "line_no"]
     if missing:
-        raise ValueError(f"The header of {path} lacks {', '.join(missing)}.")
+        raise ValueError(f"The header of {paths[0]} lacks {', '.join(missing)}.")
     types = {field.name: field.dataType for field in schema}
     in_file_order = [StructField(name, types.get(name, StringType())) for name in header]
     # An explicit line end keeps the parser from rewriting line breaks inside quoted fields.
