@@ -5,11 +5,13 @@ a number of passes that grows with the logarithm of a chain's length, never adds
 never gathers a node's neighbours: their minimum is an aggregate, joined back with salting.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.operators.skew import hot_values, salted_join
-from feira.sources.scratch import materialize
+from feira.sources.scratch import materialize, settle
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,11 +26,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct(),
         "links",
     )
-    while not _forms_stars(links):
-        links = _small_star(_large_star(links))
+    if not _forms_stars(links):
+        links = settle(partial(_contracted, links), "stars")
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    links = _small_star(_large_star(links))
+    return links if _forms_stars(links) else _contracted(links)
+
+
 def _forms_stars(links: DataFrame) -> bool:
     """True when every node has either no lower neighbour, or one and no higher neighbour."""
     ends = _both_ways(links).groupBy("node")

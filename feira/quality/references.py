@@ -88,16 +88,23 @@ def audit_stored_fact(star: Tables, fact: str) -> DataFrame:
     return audit_references(star[fact], star, REFERENCES[fact])
 
 
-def fact_foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each reference of the fact, the rows whose key is missing or names no member.
+def fact_foreign_key_audit(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
+    """For each reference of a fact, the rows whose key is missing or names no member.
 
-    On a stored star this checks the surrogate keys. On source tables it checks the natural keys
-    of all orders, before the fact drops any, and so shows what a load would lose.
+    On a stored star this checks the surrogate keys of ``fact``, which is ``fct_orders`` or
+    ``fct_order_items``. Without it, a folder with both has both checked, under names that say
+    which. On source tables it checks the natural keys of all orders, before the fact drops any,
+    and so shows what a load would lose.
     """
     tables = DataFolder(spark, data_dir)
-    for fact in REFERENCES:
-        if fact in tables:
-            return audit_stored_fact(tables, fact)
+    stored = [fact] if fact else [name for name in REFERENCES if name in tables]
+    if not set(stored) <= set(REFERENCES):
+        raise ValueError(f"{fact} is neither {' nor '.join(REFERENCES)}.")
+    if len(stored) > 1:
+        both = stack_labelled({name: audit_stored_fact(tables, name) for name in stored}, "fact")
+        return both.selectExpr("check_name || ' of ' || fact AS check_name", *both.columns[2:])
+    if stored:
+        return audit_stored_fact(tables, *stored)
     dimensions = {
         "dim_customers": listed(tables, "customer"),
         "dim_products": tables["products"],

@@ -1,16 +1,17 @@
 """What a relational database would have refused in the source tables."""
 
-from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feira.concurrency import for_each
 from feira.functions import named
-from feira.operators.skew import hot_keys, salted_join
-from feira.operators.stacking import stack, stack_labelled
+from feira.operators.skew import hot_keys, rows_matching, salted_join
+from feira.operators.stacking import stack_labelled
+from feira.plans.cleaning import exported_columns
 from feira.sources.schemas import EXPORTS
-from feira.sources.tables import DataFolder, Tables
+from feira.sources.scratch import materialize
+from feira.sources.tables import DataFolder, Tables, require_tables
 
 CHECKED_TABLES = [name for name, export in EXPORTS.items() if "line_no" in export.schema.names]
 
@@ -26,19 +27,21 @@ LENGTH_LIMITS = {
 }
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+def repeated_keys(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     """Each non-null key on several rows, how many (``duplicados``), and whether they disagree.
 
-    Rows travel as a fingerprint instead of whole, review texts included. It is compared only within
-    a key, so a disagreement is missed once in 2**64.
+    Rows are compared as written, in all columns but ``row_id``, and only where their key repeats.
     """
-    values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns if name != key)
+    values = ", ".join(name for name in rows.columns if name not in (key, row_id))
+    keyed = rows.where(f"{key} IS NOT NULL").selectExpr(
+        f"{key} AS natural_key", row_id, f"struct({values}) AS row"
+    )
+    counts = keyed.groupBy("natural_key").count()
+    repeated = materialize(counts.where("count > 1").select("natural_key"), "repeated")
     return (
-        rows.selectExpr(f"{key} AS natural_key", f"xxhash64({values}) AS fingerprint")
-        .where("natural_key IS NOT NULL")
+        rows_matching(keyed, repeated, spread_by=row_id)
         .groupBy("natural_key")
-        .agg(*named(duplicados="count(*)", conflicting="min(fingerprint) < max(fingerprint)"))
-        .where("duplicados > 1")
+        .agg(*named(duplicados="count(*)", conflicting="min(row) != max(row)"))
     )
 
 
@@ -47,21 +50,25 @@ def repeated_current_members(dimension: DataFrame, kind: str) -> DataFrame:
     if "is_current" in dimension.columns:
         dimension = dimension.where("is_current")
     attributes = [name for name in dimension.columns if name.startswith(f"{kind}_")]
-    return repeated_keys(dimension.select(*attributes).drop(f"{kind}_key"), f"{kind}_id")
+    return repeated_keys(dimension.select(*attributes), f"{kind}_id", f"{kind}_key")
 
 
 def duplicate_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur more than once, and whether their rows disagree in any value.
 
-    Checks whichever of these the folder holds: the source tables with an id of their own, and the
-    current rows of the customer dimension.
+    Checks the five source tables with an id of their own, of which a folder must hold all or none,
+    and the current rows of a customer dimension.
     """
     tables = DataFolder(spark, data_dir)
-    findings = {
-        name: repeated_keys(tables[name].drop("line_no"), *EXPORTS[name].primary_key)
-        for name in CHECKED_TABLES
-        if len(EXPORTS[name].primary_key) == 1 and name in tables
-    }
+    sources = [name for name in CHECKED_TABLES if len(EXPORTS[name].primary_key) == 1]
+
+    def check(name: str) -> DataFrame:
+        return repeated_keys(exported_columns(tables, name), *EXPORTS[name].primary_key, "line_no")
+
+    findings = {}
+    if any(name in tables and "line_no" in tables[name].columns for name in sources):
+        require_tables(tables, sources)
+        findings = for_each(spark, sources, check)
     for name in ("dim_customers", "dim_customers_history"):
         if name in tables:
             findings[name] = repeated_current_members(tables[name], "customer")
@@ -77,42 +84,37 @@ def source_constraint_violations(spark: SparkSession, data_dir: str) -> DataFram
     and ``unknown_<parent>`` for an id that occurs in no row of the parent table.
     """
     tables = DataFolder(spark, data_dir)
-
-    def violations(table: str) -> DataFrame:
-        broken = _broken_rules(tables, table)
-        return stack(rows.selectExpr("line_no", f"'{rule}' AS rule") for rule, rows in broken)
-
-    return stack_labelled(for_each(spark, CHECKED_TABLES, violations), "table_name")
+    violations = for_each(spark, CHECKED_TABLES, partial(_violations, tables))
+    return stack_labelled(violations, "table_name")
 
 
-def _broken_rules(tables: Tables, name: str) -> Iterator[tuple[str, DataFrame]]:
-    """Each rule of a table with the rows that break it. A check reads only its own columns."""
+def _violations(tables: Tables, name: str) -> DataFrame:
+    """All rules of a table are flagged in one pass over its rows, which carry only their keys."""
     export, rows = EXPORTS[name], tables[name]
     own_id, *position = export.primary_key
     references = {parent: EXPORTS[parent].primary_key[0] for parent in export.parents}
+    too_long = (
+        f"length({column}) > {limit}"
+        for column, kind in rows.dtypes
+        for ending, limit in LENGTH_LIMITS.items()
+        if kind == "string" and column.endswith(ending)
+    )
     # A position is a number, so no two keys are spelled alike. A null id stays null.
-    rows = rows.withColumn("own_key", F.expr(" || ' ' || ".join([*position, own_id])))
+    own = named(own_key=" || ' ' || ".join([*position, own_id]), too_long=" OR ".join(too_long))
+    rows = rows.select("line_no", *references.values(), *own)
     hot = hot_keys(rows, "own_key", *references.values())
 
-    yield "null_key", rows.where(f"{own_id} IS NULL")
-
     repeated = (
         rows.groupBy("own_key")
         .agg(*named(first_line="min(line_no)", copies="count(*)"))
         .where("copies > 1")
     )
-    copies = salted_join(rows, repeated, "own_key", hot["own_key"], "line_no")
-    yield "repeated_key", copies.where("line_no > first_line")
-
+    rows = salted_join(rows, repeated, "own_key", hot["own_key"], "line_no", "left")
+    rules = {"null_key": "own_key IS NULL", "repeated_key": "line_no > first_line", "too_long": "too_long"}
     for parent, key in references.items():
-        referring, known = rows.where(f"{key} IS NOT NULL"), tables[parent].select(key).distinct()
-        orphans = salted_join(referring, known, key, hot[key], "line_no", "left_anti")
-        yield f"unknown_{key.removesuffix('_id')}", orphans
+        known = tables[parent].selectExpr(key, f"true AS in_{parent}").distinct()
+        rows = salted_join(rows, known, key, hot[key], "line_no", "left")
+        rules[f"unknown_{key.removesuffix('_id')}"] = f"{key} IS NOT NULL AND in_{parent} IS NULL"
 
-    too_long = (
-        f"length({column}) > {limit}"
-        for column, kind in rows.dtypes
-        for ending, limit in LENGTH_LIMITS.items()
-        if kind == "string" and column.endswith(ending)
-    )
-    yield "too_long", rows.where(" OR ".join(too_long))
+    flags = ", ".join(f"if({is_broken}, '{rule}', NULL)" for rule, is_broken in rules.items())
+    return rows.selectExpr("line_no", f"explode(array({flags})) AS rule").where("rule IS NOT NULL")
