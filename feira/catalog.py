@@ -13,20 +13,25 @@ from pyspark.sql import DataFrame
 from feira.jobs import (
     clean,
     daily_load,
+    daily_run,
     database,
     export,
     extract,
     fact_merge,
     full_run,
     history,
+    item_merge,
     item_star,
     load,
     load_audit,
+    months,
+    new_exports,
     run_log,
     stage,
     statistics,
     transform,
     verify,
+    versioned_star,
     views,
 )
 from feira.learning import backtest, churn, late_delivery, segments
@@ -44,6 +49,7 @@ from feira.plans import (
 from feira.quality import fact_checks, references, source_checks
 from feira.reports import (
     ad_hoc,
+    baskets,
     categories,
     cohorts,
     customers,
@@ -60,13 +66,14 @@ PLACES = ("data_dir", "csv_dir", "target_dir", "source")
 
 TOPICS = {
     "Full loads": (full_run, extract, stage, clean, transform, load, item_star, database),
-    "Incremental loads": (daily_load, fact_merge, history, run_log),
+    "Incremental loads": (daily_run, new_exports, daily_load, fact_merge, item_merge, run_log),
+    "Months and histories": (months, history, versioned_star),
     "Streams": (orders, daily_sales),
     "Views, queries and exports": (views, ad_hoc, export),
     "Checks": (verify, load_audit, statistics, source_checks, references, fact_checks),
     "Cleaned tables": (cleaning, source_views, locations, identity),
     "Star tables": (dimensions, calendars, order_fact, item_fact, summaries),
-    "Sales reports": (overview, sales, categories, sellers, funnel),
+    "Sales reports": (overview, sales, categories, sellers, baskets, funnel),
     "Customer reports": (customers, cohorts, delivery, satisfaction),
     "Models": (segments, late_delivery, churn, backtest),
 }

@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.catalog import ENTRY_POINTS, TOPICS, entry_points
+from feira.plans.calendars import Period
 from feira.session import build_session
 from feira.sources.csv_files import write_csv
 from feira.sources.jdbc import Database
@@ -30,6 +31,8 @@ def database_file(path: str) -> Database:
 # How a parameter is read, by its type. Any other is text.
 READERS = {
     int: {"type": int},
+    int | None: {"type": int},
+    Period: {"type": Period.parse, "metavar": "FIRST_DAY..LAST_DAY"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     datetime | None: {"type": datetime.fromisoformat, "metavar": "TIME"},
     Collection[str]: {"nargs": "+", "metavar": "NAME"},

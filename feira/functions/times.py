@@ -46,6 +46,11 @@ def elapsed_minutes(start: str, end: str) -> Column:
     return F.expr(f"double(CAST({end} - {start} AS decimal(20,6))) / 60")
 
 
+def month_key(time: str) -> Column:
+    """The month as a number that reads ``yyyyMM``."""
+    return F.expr(f"100 * year({time}) + month({time})")
+
+
 def date_number(time: str) -> Column:
     """The day as the integer ``yyyyMMdd``, which is the item star's date key."""
     return F.expr(f"year({time}) * 10000 + month({time}) * 100 + day({time})")

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 from feira.functions.times import timestamp
 from feira.jobs import DEFAULT_RUN_TIME
 from feira.jobs.run_log import RunLog
-from feira.operators.merge import STAMPS, with_stamps
+from feira.operators.merge import STAMPS, action_at, with_stamps
 from feira.plans.history import HISTORY_START
 from feira.plans.order_states import ORDER_STATE, latest_states, latest_updates
 from feira.reporting import observe_sums
 from feira.sources.schemas import ORDER_VALUES
-from feira.sources.scratch import materialize
+from feira.sources.scratch import materialize, temporary_copies
 from feira.sources.tables import DataFolder
 from feira.sources.warehouse import TableFolder
 
 log = logging.getLogger(__name__)
 
 JOB = "daily_load"
-TABLE = "current_orders"
+TABLE = "orders"
 
 
 def order_changes(stored: DataFrame, updates: DataFrame, run_time: datetime) -> DataFrame:
@@ -50,6 +50,28 @@ def order_changes(stored: DataFrame, updates: DataFrame, run_time: datetime) ->
     )
 
 
+def split_at_mark(updates: DataFrame, runs: RunLog) -> tuple[DataFrame, DataFrame]:
+    """The messages received by the start of the last successful daily load, and those since."""
+    mark = runs.last_success(JOB)
+    log.info("Loading the updates received after %s.", mark)
+    is_pending = F.lit(True) if mark is None else F.col("received_at") > timestamp(mark)
+    return updates.where(~is_pending), updates.where(is_pending)
+
+
+def store_first_orders(exported: DataFrame, earlier: DataFrame, target: TableFolder) -> None:
+    """Store the orders as they stood at the mark, unless the table is there."""
+    if TABLE not in target:
+        target.replace(TABLE, with_stamps(latest_states(exported, earlier), HISTORY_START))
+
+
+def merge_orders(pending: DataFrame, target: TableFolder, run_time: datetime) -> int:
+    """Upsert the pending messages, and return the number of orders that they have changed."""
+    changes, seen = order_changes(target[TABLE], pending, run_time), Observation()
+    target.upsert(TABLE, observe_sums(changes, seen, orders="1"))
+    log.info("Merged the updates of %d orders.", seen.get["orders"])
+    return seen.get["orders"]
+
+
 def daily_incremental_load(
     spark: SparkSession,
     data_dir: str,
@@ -63,24 +85,14 @@ def daily_incremental_load(
     they stood at the mark. Returns all orders, each with the ``action`` that this run took.
     """
     tables, target = DataFolder(spark, data_dir), TableFolder(spark, target_dir)
-    runs, updates = RunLog(target, earlier=tables), tables["order_updates"]
-    mark = runs.last_success(JOB)
-    is_pending = F.lit(True) if mark is None else F.col("received_at") > timestamp(mark)
+    runs = RunLog(target, earlier=tables)
+    earlier, pending = split_at_mark(tables["order_updates"], runs)
 
     def merge_pending() -> int:
-        if TABLE not in target:
-            at_mark = latest_states(tables["orders"], updates.where(~is_pending))
-            target.replace(TABLE, with_stamps(at_mark, HISTORY_START))
-        changes = order_changes(target[TABLE], updates.where(is_pending), run_time)
-        seen = Observation()
-        target.upsert(TABLE, observe_sums(changes, seen, orders="1"))
-        log.info("Merged the updates of %d orders, received after %s.", seen.get["orders"], mark)
-        return seen.get["orders"]
-
-    runs.run(JOB, run_time, merge_pending)
-    action = (
-        F.when(F.col("created_at") == timestamp(run_time), "inserted")
-        .when(F.col("updated_at") == timestamp(run_time), "updated")
-        .otherwise("unchanged")
-    )
-    return target[TABLE].select("order_id", *ORDER_VALUES, *STAMPS, action.alias("action"))
+        store_first_orders(tables["orders"], earlier, target)
+        return merge_orders(pending, target, run_time)
+
+    with temporary_copies():
+        runs.run(JOB, run_time, merge_pending)
+    action = action_at(run_time).alias("action")
+    return target[TABLE].select("order_id", *ORDER_VALUES, *STAMPS, action)

@@ -7,6 +7,7 @@ from feira.plans.item_fact import fct_order_items
 from feira.reports.customers import v_sales_by_state
 from feira.sources import files, scratch
 from feira.sources.csv_files import read_csv, write_csv, write_csv_file
+from feira.sources.layout import MONTH
 from feira.sources.tables import DataFolder
 
 # One or two columns of every type in the fact, to show that each reads back as it was.
@@ -31,7 +32,7 @@ def export_fact_csv(spark: SparkSession, data_dir: str, target_dir: str | None =
     """
     tables = DataFolder(spark, data_dir)
     is_stored = "fct_order_items" in tables
-    fact = tables["fct_order_items"] if is_stored else fct_order_items(spark, data_dir)
+    fact = tables["fct_order_items"].drop(MONTH) if is_stored else fct_order_items(spark, data_dir)
     folder = _target(spark, target_dir, "fct_order_items")
     write_csv(fact, folder, replace=True)
     return read_csv(spark, folder, fact.schema, keep_empty_text=True).select(*PROOF_COLUMNS)

@@ -1,21 +1,20 @@
-"""Merge order updates into the stored order fact, instead of rebuilding and renumbering it."""
+"""Merge changed orders into the stored order fact, instead of rebuilding and renumbering it."""
 
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feira.concurrency import for_each, run_together
+from feira.concurrency import run_together
 from feira.functions.orders import PURCHASE
 from feira.jobs import DEFAULT_RUN_TIME
+from feira.jobs.increments import store_missing_members, updated_orders, with_children
 from feira.operators.merge import changes_to_reach, key_after, with_stamps
 from feira.operators.numbering import number_rows
-from feira.operators.skew import rows_matching
-from feira.plans.calendars import day_span, order_star_dates, purchase_dates
+from feira.plans.calendars import day_span, order_star_dates, purchase_dates, purchase_span
 from feira.plans.feeds import with_news_since
-from feira.plans.order_fact import LACKS_A_REQUIRED_KEY, keyed_orders, order_dimensions, order_fact
-from feira.plans.order_states import latest_updates
-from feira.sources.scratch import materialize
+from feira.plans.order_fact import LACKS_A_REQUIRED_KEY, keyed_orders, order_fact, report_dropped
+from feira.sources.scratch import materialize, temporary_copies
 from feira.sources.tables import DataFolder, Tables
 from feira.sources.warehouse import TableFolder
 
@@ -35,53 +34,47 @@ def store_first_star(tables: Tables, star: TableFolder, run_time: datetime) -> N
     """Store the order star as exported, unless there is one. The fact is written last."""
     if "fct_orders" in star:
         return
-    dimensions = order_dimensions(star.spark, tables)
-
-    def store(table: str) -> None:
-        star.replace(table, with_stamps(dimensions[table], run_time))
-
-    for_each(star.spark, dimensions, store)
-    star.replace("fct_orders", with_stamps(order_fact(tables, dimensions), run_time))
+    dates = with_stamps(order_star_dates(purchase_span(tables)), run_time)
+    steps = {
+        "members": partial(store_missing_members, tables, star, run_time),
+        "dates": partial(star.replace, "dim_date", dates),
+    }
+    run_together(star.spark, steps)
+    star.replace("fct_orders", with_stamps(order_fact(tables, star), run_time))
 
 
-def merge_order_updates(
-    tables: Tables, star: TableFolder, run_time: datetime, since: datetime | None = None
+def merge_order_fact(
+    sources: Tables, star: TableFolder, run_time: datetime, number_by: str = "order_id"
 ) -> None:
-    """Derive the fact rows of updated orders again, and insert, update or delete what differs.
+    """Derive the fact rows of some orders again, and insert, update or delete what differs.
 
-    With ``since``, only the orders that have had a message after that time are looked at.
+    ``sources`` holds just those orders and their children. New orders are numbered after the
+    greatest key, along ``number_by``.
     """
-    updates = with_news_since(tables["order_updates"], "order_id", since, spread_by="update_id")
-    newest = latest_updates(updates).withColumnRenamed("update_id", "line_no")
-    orders = materialize(newest, "updated_orders")
-    fact, ids = star["fct_orders"], orders.select("order_id")
+    fact, orders = star["fct_orders"], sources["orders"]
     steps = {
-        "children": partial(children_of, ids, tables),
         "next_key": partial(key_after, fact, "order_key"),
         "days": partial(add_missing_days, star, orders, run_time),
     }
-    children, next_key, _ = run_together(star.spark, steps).values()
+    next_key = run_together(star.spark, steps)["next_key"]
 
-    derived = keyed_orders({"orders": orders, **children}, star).drop("line_no")
+    derived = materialize(keyed_orders(sources, star), "derived_orders")
+    report_dropped(derived.where(LACKS_A_REQUIRED_KEY).count())
     wanted = derived.where(f"NOT ({LACKS_A_REQUIRED_KEY})")
-    stored = fact.join(ids, "order_id", "left_semi")
-    changes = changes_to_reach(wanted, stored, ["order_id"], "order_key", next_key, run_time)
-    star.upsert("fct_orders", changes)
+    stored = fact.join(orders.select("order_id"), "order_id", "left_semi")
+    star.upsert(
+        "fct_orders",
+        changes_to_reach(wanted, stored, ["order_id"], "order_key", next_key, run_time, [number_by]),
+    )
 
 
-def children_of(order_ids: DataFrame, tables: Tables) -> dict[str, DataFrame]:
-    """The items, payments and reviews that bear on these orders."""
-    items, payments, reviews = (
-        rows_matching(tables[name], order_ids, spread_by="line_no")
-        for name in ("order_items", "order_payments", "order_reviews")
-    )
-    # Whether a review counts depends on all rows with its id, also on those of other orders.
-    review_ids = materialize(reviews.select("review_id"), "review_ids")
-    return {
-        "order_items": materialize(items, "items"),
-        "order_payments": payments,
-        "order_reviews": rows_matching(tables["order_reviews"], review_ids, spread_by="line_no"),
-    }
+def merge_order_updates(
+    tables: Tables, star: TableFolder, run_time: datetime, since: datetime | None = None
+) -> None:
+    """Merge a delivery's order feed, or with ``since`` just the orders that have had news since."""
+    with temporary_copies():
+        updates = with_news_since(tables["order_updates"], "order_id", since, spread_by="update_id")
+        merge_order_fact(with_children(updated_orders(updates, star), tables), star, run_time)
 
 
 def add_missing_days(star: TableFolder, orders: DataFrame, run_time: datetime) -> None:
@@ -104,8 +97,8 @@ def fct_orders_incremental_merge(
     """Merge the order updates into the stored order fact, and return its orders afterwards.
 
     Existing orders keep their surrogate key, late ones are numbered after the greatest, and one
-    that has lost its purchase time or its customer is deleted. A target without a star first gets
-    the one of the export.
+    that has lost its purchase time or its customer is deleted and reported. New customers come in
+    through ``load_new_exports``. A target without a star first gets the one of the export.
     """
     tables, star = DataFolder(spark, data_dir), TableFolder(spark, target_dir)
     store_first_star(tables, star, run_time)

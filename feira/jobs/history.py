@@ -1,17 +1,19 @@
 """Keep the type 2 dimensions up to date with their change feed."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feira.concurrency import run_together
 from feira.functions.times import timestamp
 from feira.jobs import DEFAULT_RUN_TIME
 from feira.operators.merge import STAMPS, changes_to_reach, key_after, with_stamps
 from feira.operators.skew import rows_matching
 from feira.plans.feeds import with_news_since
 from feira.plans.history import CUSTOMERS, HISTORY_START, PRODUCTS, SELLERS, History
-from feira.sources.scratch import materialize
+from feira.sources.scratch import materialize, temporary_copies
 from feira.sources.tables import DataFolder, Tables
 from feira.sources.warehouse import TableFolder
 
@@ -30,28 +32,56 @@ def merge_changes(
     target: TableFolder,
     run_time: datetime,
     since: datetime | None = None,
+    newcomers: DataFrame | None = None,
 ) -> None:
-    """Work out the timelines of the members with changes, and write only the rows that differ.
+    """Work out the timelines of the members with news, and write only the rows that differ.
 
-    So a late change can split, shorten or cancel versions that were closed long ago, while every
+    A timeline follows from the messages of all deliveries, which are kept beside the dimension. So
+    a late change can split, shorten or cancel versions that were closed long ago, while every
     version that remains keeps its key. With ``since``, only the members that have had a message
-    after that time are looked at.
+    after that time are looked at. ``newcomers`` are first versions that are not stored yet.
     """
-    member = history.member_id
+    member, dimension = history.member_id, target[history.table]
     pending = with_news_since(history.changes(tables), member, since, spread_by="change_id")
-    changes = materialize(pending, "changes")
-    dimension = target[history.table]
-    stored = rows_matching(dimension, changes.select(member), spread_by=history.key)
-    first_versions = stored.where(F.col("valid_from") == timestamp(HISTORY_START))
-    differences = changes_to_reach(
-        history.versions(first_versions, changes, tables),
-        stored,
-        [member, "valid_from"],
-        history.key,
-        key_after(dimension, history.key),
-        run_time,
+    changes = materialize(pending.dropDuplicates(["change_id"]), "changes")
+    affected, has_earlier = changes.select(member), history.messages in target
+    if newcomers is not None:
+        affected = affected.union(newcomers.select(member))
+    steps = {
+        "messages": partial(target.upsert, history.messages, changes),
+        "next_key": partial(key_after, dimension, history.key),
+    }
+    next_key = run_together(target.spark, steps)["next_key"]
+    if has_earlier:
+        changes = rows_matching(target[history.messages], affected, spread_by="change_id")
+
+    stored = rows_matching(dimension, affected, spread_by=history.key)
+    first_versions = _first_among(stored)
+    if newcomers is not None:
+        first_versions = first_versions.drop(*STAMPS).unionByName(newcomers)
+    wanted = history.versions(first_versions, changes, tables)
+    target.upsert(
+        history.table,
+        changes_to_reach(wanted, stored, [member, "valid_from"], history.key, next_key, run_time),
     )
-    target.upsert(history.table, differences)
+
+
+def update_history(
+    history: History,
+    tables: Tables,
+    target: TableFolder,
+    run_time: datetime,
+    since: datetime | None = None,
+) -> None:
+    """Bring a dimension up to date with a delivery's changes and with its newly exported members."""
+    with temporary_copies():
+        newcomers = None
+        if history.table in target and f"{history.kind}s" in tables:
+            known = _first_among(target[history.table])
+            exported = history.first_versions(tables)
+            newcomers = materialize(exported.join(known, history.member_id, "left_anti"), "members")
+        store_first_versions(history, tables, target, run_time)
+        merge_changes(history, tables, target, run_time, since, newcomers)
 
 
 def dim_customers_history(
@@ -87,6 +117,10 @@ def dim_products_history(
     return _updated(PRODUCTS, spark, data_dir, target_dir, run_time, since)
 
 
+def _first_among(versions: DataFrame) -> DataFrame:
+    return versions.where(F.col("valid_from") == timestamp(HISTORY_START))
+
+
 def _updated(
     history: History,
     spark: SparkSession,
@@ -96,6 +130,5 @@ def _updated(
     since: datetime | None,
 ) -> DataFrame:
     tables, target = DataFolder(spark, data_dir), TableFolder(spark, target_dir)
-    store_first_versions(history, tables, target, run_time)
-    merge_changes(history, tables, target, run_time, since)
+    update_history(history, tables, target, run_time, since)
     return target[history.table].drop(*STAMPS)

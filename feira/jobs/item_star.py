@@ -9,16 +9,19 @@ from feira.concurrency import for_each, run_together
 from feira.functions import named
 from feira.functions.numbers import money, money_or_zero
 from feira.jobs import DEFAULT_RUN_TIME, LoadError
+from feira.jobs.cascade import empty_facts_that_would_lose_members
 from feira.operators.merge import STAMPS, with_stamps
 from feira.operators.stacking import stack_labelled
-from feira.plans.calendars import clustered_by_day, days, fixed_span, item_star_dates, purchase_span
+from feira.plans.calendars import days, fixed_span, item_star_dates, purchase_span
 from feira.plans.dimensions import DIMENSION_TABLES, dimension, map_points
 from feira.plans.history import as_current
 from feira.plans.item_fact import item_fact
 from feira.plans.stars import item_star_in
 from feira.plans.summaries import customer_summary, monthly_product_sales
 from feira.quality.references import audit_stored_fact
+from feira.sources.layout import MONTH
 from feira.sources.schemas import EXPORTS
+from feira.sources.scratch import temporary_copies
 from feira.sources.tables import DataFolder, Tables, require_tables
 from feira.sources.warehouse import TableFolder, Warehouse
 
@@ -27,6 +30,8 @@ STANDARD_CALENDAR = (date(2016, 1, 1), date(2020, 12, 31))
 
 ITEM_DIMENSIONS = (*DIMENSION_TABLES.values(), "dim_geolocation", "dim_calendar")
 
+SUMMARIES = {"fct_sales_monthly": monthly_product_sales, "fct_customer_summary": customer_summary}
+
 # The revenue in each table of facts. The three sums are equal.
 REVENUE = {
     "fct_order_items": "total_order_value",
@@ -35,9 +40,9 @@ REVENUE = {
 }
 
 
-def fill_calendar(target: TableFolder, span: DataFrame, run_time: datetime) -> None:
-    """Add the days of a span that the stored calendar lacks. Stored days are not touched."""
-    new_days = days(span)
+def fill_calendar(target: TableFolder, spans: DataFrame, run_time: datetime) -> None:
+    """Add the days of some spans that the stored calendar lacks. Stored days are not touched."""
+    new_days = days(spans).select("full_date").distinct()
     if "dim_calendar" in target:
         new_days = new_days.join(target["dim_calendar"], "full_date", "left_anti")
     target.upsert("dim_calendar", with_stamps(item_star_dates(new_days), run_time))
@@ -56,41 +61,53 @@ def dim_calendar(
     return target["dim_calendar"].drop(*STAMPS)
 
 
+def standard_calendar(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The spans that the calendar must cover."""
+    return fixed_span(spark, *STANDARD_CALENDAR).union(purchase_span(tables))
+
+
+def stored_item_fact(tables: Tables, star: Tables) -> DataFrame:
+    """The item fact under the keys of a stored star, with the month by which it is divided."""
+    keys = {
+        kind: star[table].select(f"{kind}_id", f"{kind}_key")
+        for kind, table in DIMENSION_TABLES.items()
+    }
+    return item_fact(tables, keys).selectExpr("*", f"int(purchase_date_key DIV 100) AS {MONTH}")
+
+
 def store_item_star(tables: Tables, warehouse: TableFolder, run_time: datetime) -> None:
     """Replace the eight tables, and fail if a key of the fact is missing from its dimension.
 
     The facts are emptied first and filled last, so they never meet the dimensions of another load.
+    An order fact in the same folder is emptied too, unless all its members keep their keys.
     """
     spark = warehouse.spark
-    kinds = {table: kind for kind, table in DIMENSION_TABLES.items()}
 
     def store(table: str, rows: DataFrame) -> None:
         warehouse.replace(table, with_stamps(rows, run_time))
 
     def store_dimension(table: str) -> None:
-        if table in kinds:
-            store(table, as_current(dimension(tables, kinds[table]), run_time))
+        if table in members:
+            store(table, as_current(members[table], run_time))
         elif table == "dim_geolocation":
-            store(table, map_points(tables))
+            with temporary_copies():
+                store(table, map_points(tables))
         else:
-            spans = fixed_span(spark, *STANDARD_CALENDAR).union(purchase_span(tables))
-            store(table, item_star_dates(days(spans).select("full_date").distinct()))
+            all_days = days(standard_calendar(spark, tables)).select("full_date").distinct()
+            store(table, item_star_dates(all_days))
 
     require_tables(tables, EXPORTS)
+    built = for_each(spark, DIMENSION_TABLES, partial(dimension, tables))
+    members = {DIMENSION_TABLES[kind]: rows for kind, rows in built.items()}
+    empty_facts_that_would_lose_members(warehouse, members, "fct_orders")
     for table in REVENUE:
         warehouse.truncate(table)
     for_each(spark, ITEM_DIMENSIONS, store_dimension)
-    keys = {
-        kind: warehouse[table].select(f"{kind}_id", f"{kind}_key") for table, kind in kinds.items()
-    }
-    store("fct_order_items", clustered_by_day(item_fact(tables, keys)))
+    store("fct_order_items", stored_item_fact(tables, warehouse))
 
     items = item_star_in(warehouse).facts()
-    steps = {
-        "keys": audit_stored_fact(warehouse, "fct_order_items").where("orphans > 0").collect,
-        "products": partial(store, "fct_sales_monthly", monthly_product_sales(items)),
-        "customers": partial(store, "fct_customer_summary", customer_summary(items)),
-    }
+    steps = {table: partial(store, table, summarize(items)) for table, summarize in SUMMARIES.items()}
+    steps["keys"] = audit_stored_fact(warehouse, "fct_order_items").where("orphans > 0").collect
     orphans = {check.check_name: check.orphans for check in run_together(spark, steps)["keys"]}
     if orphans:
         raise LoadError(f"The item fact has keys that its dimensions lack: {orphans}.")

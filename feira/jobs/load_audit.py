@@ -1,5 +1,6 @@
 """Count the rows that a day's loads have created."""
 
+from collections import ChainMap
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -11,11 +12,17 @@ from feira.jobs.fact_merge import merge_order_updates, store_first_star
 from feira.jobs.history import merge_changes, store_first_versions
 from feira.plans.history import CUSTOMERS, PRODUCTS, History
 from feira.quality.profiles import created_on
+from feira.reporting import report_frame
+from feira.sources.schemas import EXPORTS
+from feira.sources.scratch import temporary_copies
 from feira.sources.tables import DataFolder, Tables
 from feira.sources.warehouse import TableFolder
 
 AUDITED = ("dim_customers", "dim_products", "fct_orders")
 
+# These decide what the audited rows hold, but not which rows there are.
+WITHOUT_BEARING = ("sellers", "order_items", "order_payments", "order_reviews", "category_translation")
+
 
 def rows_created_today(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
@@ -36,6 +43,8 @@ def rows_created_today(
 def _trial_loads(spark: SparkSession, delivery: Tables, first: datetime, then: datetime) -> Tables:
     """A scratch warehouse that got the exports at one time and both feeds at another."""
     warehouse = TableFolder(spark)
+    unread = {table: report_frame(spark, [], EXPORTS[table].schema) for table in WITHOUT_BEARING}
+    delivery = ChainMap(unread, delivery)
 
     def load_dimension(history: History) -> None:
         store_first_versions(history, delivery, warehouse, first)
@@ -46,5 +55,6 @@ def _trial_loads(spark: SparkSession, delivery: Tables, first: datetime, then: d
         merge_order_updates(delivery, warehouse, then)
 
     loads = {history.table: partial(load_dimension, history) for history in (CUSTOMERS, PRODUCTS)}
-    run_together(spark, {"fct_orders": load_fact, **loads})
+    with temporary_copies():
+        run_together(spark, {"fct_orders": load_fact, **loads})
     return warehouse

@@ -1,33 +1,72 @@
 """Planning statistics of the warehouse's tables, computed by Spark and kept in its catalog."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from feira.concurrency import for_each
+from feira.concurrency import for_each, run_together
+from feira.functions.numbers import money_or_zero
+from feira.functions.orders import IS_DELIVERED
+from feira.jobs import DEFAULT_RUN_TIME
+from feira.jobs.daily_load import daily_incremental_load
+from feira.jobs.fact_merge import merge_order_updates, store_first_star
 from feira.plans.order_fact import ORDER_FACT_COLUMNS, fct_orders
-from feira.quality.inventory import largest_first
 from feira.reporting import report_frame
+from feira.sources.schemas import BOOKKEEPING
+from feira.sources.tables import DataFolder
 from feira.sources.warehouse import TableFolder, Warehouse
 
+PUBLISHED = (
+    "table_name string, row_count bigint, statistics_rows bigint, delivered_orders bigint,"
+    " revenue decimal(18,2), size_bytes bigint, size_rank int"
+)
 REPORT = (
     "column_name string, row_count bigint, null_count bigint, min_value double, max_value double,"
     " distinct_estimate bigint"
 )
 
 
-def publish_warehouse(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
-    """Make every stored table of a folder queryable in SQL with fresh statistics, and list them.
+def publish_warehouse(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Make every stored table of a folder queryable in SQL with fresh statistics, largest first.
 
-    Run it after incremental loads, whose upserts it folds in, or to fill a new catalog.
+    Run it after incremental loads, whose upserts it folds in, or to fill a new catalog. The tables
+    in which jobs keep track of their work are published but not listed. Given a delivery instead of
+    a warehouse, this publishes a trial warehouse with its order star and its order updates.
     """
-    warehouse = Warehouse(spark, data_dir, database)
+    tables = DataFolder(spark, data_dir)
+    warehouse = _trial_warehouse(tables) if tables.is_delivery() else Warehouse(spark, data_dir, database)
 
-    def publish(table: str) -> None:
+    def publish(table: str) -> tuple:
         warehouse.publish(table)
         warehouse.analyze(table)
+        rows = spark.table(warehouse.sql_name(table))
+        has_status, has_value = table in ("orders", "fct_orders"), table == "fct_orders"
+        count, delivered, revenue = rows.agg(
+            F.count("*"),
+            F.expr(f"count_if({IS_DELIVERED})" if has_status else "NULL"),
+            money_or_zero("sum(order_total_value)") if has_value else F.lit(None),
+        ).first()
+        size = warehouse.table(table).size_in_bytes()
+        return table, count, warehouse.analyzed_rows(table), delivered, revenue, size
+
+    published = for_each(spark, warehouse.names(), publish)
+    listed = [row for table, row in published.items() if table not in BOOKKEEPING]
+    ranked = enumerate(sorted(listed, key=lambda row: (-row[-1], row[0])), start=1)
+    return report_frame(spark, [(*row, rank) for rank, row in ranked], PUBLISHED)
+
+
+def _trial_warehouse(delivery: DataFolder) -> Warehouse:
+    warehouse = Warehouse(delivery.spark)
+
+    def load_star() -> None:
+        store_first_star(delivery, warehouse, DEFAULT_RUN_TIME)
+        merge_order_updates(delivery, warehouse, DEFAULT_RUN_TIME)
 
-    for_each(spark, warehouse.names(), publish)
-    return largest_first(warehouse)
+    load_orders = partial(daily_incremental_load, warehouse.spark, delivery.root, warehouse.root)
+    run_together(warehouse.spark, {"star": load_star, "orders": load_orders})
+    return warehouse
 
 
 def fact_column_statistics(

@@ -9,15 +9,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.jobs import DEFAULT_RUN_TIME
-from feira.jobs.load import load
+from feira.jobs.load import build_and_load
 from feira.jobs.stage import source_tables, stage_all
 from feira.jobs.transform import transform
-from feira.plans.order_fact import ORDER_STAR, order_star_tables
+from feira.plans.order_fact import ORDER_STAR
 from feira.plans.stars import order_star_in
 from feira.quality.inventory import INVENTORY, inventory, largest_first
 from feira.quality.profiles import order_profile
 from feira.quality.references import audit_stored_fact
-from feira.reporting import log_tables, report_frame
+from feira.reporting import log_findings, log_samples, report_frame
 from feira.reports import overview
 from feira.sources.lake import Lake
 from feira.sources.tables import DataFolder, require_tables
@@ -40,7 +40,7 @@ def verify_staging_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     found = inventory(lake, lake.names())
     if not found:
         log.warning("The staging folder %s is missing or empty.", data_dir)
-    log_tables(spark, {table.table_name: lake[table.table_name] for table in found}, SAMPLE_ROWS)
+    log_samples(spark, {table.table_name: lake[table.table_name] for table in found}, SAMPLE_ROWS)
     rows, size = sum(table.row_count for table in found), sum(table.size_mb for table in found)
     return report_frame(spark, [*found, ("TOTAL", rows, None, None, float(size))], INVENTORY)
 
@@ -55,7 +55,7 @@ def verify_transformed_star(spark: SparkSession, data_dir: str) -> DataFrame:
     present = [table for table in ORDER_STAR if table in star]
     if missing := [table for table in ORDER_STAR if table not in present]:
         log.warning("The star in %s lacks %s.", star.root, ", ".join(missing))
-    log_tables(spark, {table: star[table] for table in present}, SAMPLE_ROWS)
+    log_samples(spark, {table: star[table] for table in present}, SAMPLE_ROWS)
 
     rows = {table.table_name: table.row_count for table in inventory(star, present)}
     sizes = [("rows", table, float(count), None) for table, count in rows.items()]
@@ -70,7 +70,7 @@ def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, warehouse = DataFolder(spark, data_dir), TableFolder(spark, data_dir)
     if tables.is_delivery():
         warehouse = Warehouse(spark)
-        load(order_star_tables(spark, tables), warehouse, DEFAULT_RUN_TIME)
+        build_and_load(tables, warehouse, DEFAULT_RUN_TIME)
     require_tables(warehouse, ORDER_STAR)
 
     star = order_star_in(warehouse)
@@ -81,5 +81,5 @@ def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         "Sales by region": overview.regional_sales(star),
         "Foreign keys": audit_stored_fact(warehouse, "fct_orders"),
     }
-    log_tables(spark, findings)
+    log_findings(findings)
     return overview.headline_figures(star)

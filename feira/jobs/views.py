@@ -10,9 +10,10 @@ from feira.concurrency import for_each
 from feira.functions import named
 from feira.functions.numbers import money, money_or_zero
 from feira.operators.stacking import stack_labelled
-from feira.plans.order_fact import stored_or_built
-from feira.plans.stars import item_star_in, order_star_in
+from feira.plans.stars import SharedOrderStar, item_star_in, order_star_in
 from feira.reports import order_views, sales
+from feira.sources.scratch import temporary_copies
+from feira.sources.stored_table import Snapshot
 from feira.sources.tables import DataFolder, Tables
 from feira.sources.warehouse import Warehouse
 
@@ -32,30 +33,28 @@ ORDER_VIEWS = {
 ITEM_VIEWS = {"mv_monthly_sales": sales.monthly_sales}
 
 
-def definition(tables: Tables, view: str) -> DataFrame:
-    """The rows that a view would hold if it were refreshed now."""
-    if view in ORDER_VIEWS:
-        return ORDER_VIEWS[view](order_star_in(tables))
-    if view in ITEM_VIEWS:
-        return ITEM_VIEWS[view](item_star_in(tables))
-    raise ValueError(f"There is no materialized view {view}.")
-
-
 def refresh(tables: Tables, warehouse: Warehouse, views: Collection[str]) -> dict[str, float]:
     """Create or refresh the views, and return the seconds that each took to compute.
 
     All are computed side by side and then take effect in alphabetical order. If one fails, every
-    view keeps its old rows.
+    view keeps its old rows. From source tables, the order fact is derived once for all views.
     """
+    if unknown := set(views) - ORDER_VIEWS.keys() - ITEM_VIEWS.keys():
+        raise ValueError(f"There is no materialized view {min(unknown)}.")
 
-    def prepare(view: str) -> tuple[int, float]:
+    def prepare(view: str) -> tuple[Snapshot, float]:
         started = time.monotonic()
-        return warehouse.prepare(view, definition(tables, view)), time.monotonic() - started
-
-    started = time.monotonic()
-    prepared = for_each(warehouse.spark, sorted(views), prepare)
-    for view, (version, _) in prepared.items():
-        warehouse.commit(view, version)
+        is_of_orders = view in ORDER_VIEWS
+        rows = ORDER_VIEWS[view](orders) if is_of_orders else ITEM_VIEWS[view](item_star_in(tables))
+        return warehouse.prepare(view, rows), time.monotonic() - started
+
+    started, orders = time.monotonic(), order_star_in(tables)
+    with temporary_copies():
+        if "fct_orders" not in tables and len(ORDER_VIEWS.keys() & views) > 1:
+            orders = SharedOrderStar(orders)
+        prepared = for_each(warehouse.spark, sorted(views), prepare)
+    for view, (snapshot, _) in prepared.items():
+        warehouse.commit(view, snapshot)
     log.info("Refreshed %s in %.1f s.", ", ".join(prepared), time.monotonic() - started)
     return {view: seconds for view, (_, seconds) in prepared.items()}
 
@@ -72,8 +71,6 @@ def refresh_materialized_views(
     ``data_dir`` holds the star, or source tables from which it is built once for all views.
     """
     tables, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target_dir, database)
-    if len(ORDER_VIEWS.keys() & views) > 1:
-        tables = stored_or_built(spark, tables)
     timings = refresh(tables, warehouse, views)
 
     def totals(place: int, view: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.functions.times import timestamp
@@ -21,6 +21,15 @@ def with_stamps(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumns(dict.fromkeys(STAMPS, timestamp(run_time)))
 
 
+def action_at(run_time: datetime) -> Column:
+    """What the run at this time did to a stamped row."""
+    return (
+        F.when(F.col("created_at") == timestamp(run_time), "inserted")
+        .when(F.col("updated_at") == timestamp(run_time), "updated")
+        .otherwise("unchanged")
+    )
+
+
 def changes_to_reach(
     wanted: DataFrame,
     stored: DataFrame,
@@ -28,16 +37,19 @@ def changes_to_reach(
     surrogate_key: str,
     next_key: int,
     run_time: datetime,
+    number_by: Sequence[str] = (),
 ) -> DataFrame:
     """The rows to upsert so that ``stored`` becomes ``wanted``; equal rows give nothing.
 
     Both sides cover the same part of a table, one row per ``natural_key``. A changed row keeps its
     surrogate key, ``created_at`` and any column that ``wanted`` lacks, and gets a new
-    ``updated_at``. New rows are numbered from ``next_key`` in the order of their natural key.
-    Stored rows that are not wanted come back marked ``_deleted``.
+    ``updated_at``. New rows are numbered from ``next_key`` along ``number_by``, which need not be
+    stored, or else along their natural key. Stored rows that are not wanted come back marked
+    ``_deleted``.
     """
-    values = [name for name in wanted.columns if name not in natural_key]
-    new_values = wanted.select(*natural_key, F.struct(*values).alias("_wanted"))
+    values = [name for name in wanted.columns if name in stored.columns and name not in natural_key]
+    others = [name for name in wanted.columns if name not in values]
+    new_values = wanted.select(*others, F.struct(*values).alias("_wanted"))
     changes = (
         stored.join(new_values, list(natural_key), "full")
         .withColumn("_is_stored", F.isnotnull(surrogate_key))
@@ -54,7 +66,7 @@ def changes_to_reach(
     )
     # New rows sort first, so the numbers that they take have no gaps.
     return (
-        number_rows(changes, "_number", ["_is_stored", *natural_key], first=next_key)
+        number_rows(changes, "_number", ["_is_stored", *(number_by or natural_key)], first=next_key)
         .withColumn(surrogate_key, F.coalesce(surrogate_key, "_number"))
         .drop("_number", "_is_stored")
     )

@@ -3,15 +3,23 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feira.reporting import report_frame
 from feira.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` keeps the partition above this many bits, the position below.
 POSITION_BITS = 33
 POSITION_MASK = (1 << POSITION_BITS) - 1
 
+# Unique numbers are ranked in blocks of at most 2**21, of which a trillion rows make half a million.
+BLOCK_BITS = 21
+MAX_BLOCKS = 500_000
+
+# The number of values in each block, and under None that of nulls. None if there are too many.
+BlockSizes = dict[int | None, int] | None
+
 
 def number_rows(
     rows: DataFrame, name: str, order_by: Sequence[str] = (), first: int = 1
@@ -36,3 +44,28 @@ def number_rows(
     starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=first))
     key = f"array({starts})[{partition}] + (_place & {POSITION_MASK})"
     return placed.selectExpr(f"{key} AS {name}", *others)
+
+
+def block_sizes(rows: DataFrame, along: str) -> BlockSizes:
+    """Count a column of unique integers for :func:`rank_along`, which needs no other column."""
+    counts = rows.groupBy(F.shiftright(along, BLOCK_BITS)).count().take(MAX_BLOCKS + 1)
+    return dict(counts) if len(counts) <= MAX_BLOCKS else None
+
+
+def rank_along(rows: DataFrame, name: str, along: str, sizes: BlockSizes) -> DataFrame:
+    """Number rows from 1 as :func:`number_rows` would, but lazily, with no sample and no copy.
+
+    ``sizes`` must count exactly the values that the rows have in ``along``, and may come from a much
+    cheaper plan than the rows do. Values too scattered to be counted in blocks are range-partitioned.
+    """
+    if sizes is None:
+        return number_rows(rows, name, [along])
+    others = [column for column in rows.columns if column != name]
+    blocks = sorted(sizes.keys() - {None})
+    rows = rows.withColumn("_block", F.shiftright(along, BLOCK_BITS))
+    key = F.row_number().over(Window.partitionBy("_block").orderBy(along)).cast("long")
+    if len(blocks) > 1:
+        starts = list(zip(blocks, accumulate(map(sizes.get, blocks), initial=0)))
+        earlier = report_frame(rows.sparkSession, starts, "_block bigint, _earlier bigint")
+        rows, key = rows.join(F.broadcast(earlier), "_block"), key + F.col("_earlier")
+    return rows.select(key.alias(name), *others)

@@ -1,5 +1,6 @@
 """The date dimensions. Each star has its own, with the keys and names that its users know."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,36 @@ from feira.functions import named, times
 from feira.functions.orders import PURCHASE
 from feira.operators.sizes import broadcast_if_small
 from feira.plans.cleaning import with_types
+from feira.sources.layout import MONTH
 from feira.sources.tables import DataFolder, Tables
 
 
+@dataclass(frozen=True)
+class Period:
+    """A range of purchase dates, both ends included."""
+
+    first_day: date = date.min
+    last_day: date = date.max
+
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """Read ``2018-01-01..2018-03-31``, where either end may be left out."""
+        first, last = (date.fromisoformat(day) if day else None for day in text.split(".."))
+        return cls(first or date.min, last or date.max)
+
+    def restrict(self, facts: DataFrame) -> DataFrame:
+        """The rows bought in this period. Of a table divided by month, only its months are read."""
+        if self == ALL_TIME:
+            return facts
+        if MONTH in facts.columns:
+            first, last = (100 * day.year + day.month for day in (self.first_day, self.last_day))
+            facts = facts.where(f"{MONTH} BETWEEN {first} AND {last}")
+        return facts.where(f"purchase_date BETWEEN '{self.first_day}' AND '{self.last_day}'")
+
+
+ALL_TIME = Period()
+
+
 def day_span(rows: DataFrame, time: str) -> DataFrame:
     """One row with the ``first_day`` and ``last_day`` of a column, null if it has no values."""
     return rows.agg(*named(first_day=f"date(min({time}))", last_day=f"date(max({time}))"))
@@ -84,11 +112,6 @@ def purchase_dates(calendar: DataFrame) -> DataFrame:
     return broadcast_if_small(calendar.selectExpr(*columns))
 
 
-def clustered_by_day(fact: DataFrame) -> DataFrame:
-    """Sort a fact within its files, so that a filter on days skips most Parquet pages unread."""
-    return fact.sortWithinPartitions("purchase_date_key")
-
-
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day from the first to the last purchase, also the days without orders."""
     return order_star_dates(purchase_span(DataFolder(spark, data_dir)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feira.functions import named
 from feira.functions.places import region
 from feira.functions.products import NO_TRANSLATION, size_class, volume
-from feira.operators.numbering import number_rows
+from feira.operators.numbering import BlockSizes, block_sizes, number_rows, rank_along
 from feira.operators.sizes import broadcast_if_small
 from feira.plans.cleaning import RULES, clean, exported_columns, with_types
 from feira.sources.schemas import PRODUCT_MEASURES
@@ -49,14 +49,23 @@ def listed(tables: Tables, kind: str) -> DataFrame:
     )
 
 
+def count_members(tables: Tables, kind: str) -> BlockSizes:
+    """What it takes to turn a dimension's provisional keys into dense ones."""
+    return block_sizes(listed(tables, kind), f"{kind}_key")
+
+
+def with_dense_keys(rows: DataFrame, kind: str, sizes: BlockSizes) -> DataFrame:
+    return rank_along(rows, f"{kind}_key", f"{kind}_key", sizes)
+
+
 def surrogate_keys(tables: Tables, kind: str) -> DataFrame:
     """Just the ids and keys of :func:`dimension`."""
-    return number_rows(listed(tables, kind), f"{kind}_key", order_by=[f"{kind}_key"])
+    return with_dense_keys(listed(tables, kind), kind, count_members(tables, kind))
 
 
 def dimension(tables: Tables, kind: str) -> DataFrame:
     """A dimension's rows, numbered 1 to n in the order of the export."""
-    return number_rows(members(tables, kind), f"{kind}_key", order_by=[f"{kind}_key"])
+    return with_dense_keys(members(tables, kind), kind, count_members(tables, kind))
 
 
 def with_english_category(products: DataFrame, tables: Tables) -> DataFrame:

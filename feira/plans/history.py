@@ -41,6 +41,11 @@ class History:
     def table(self) -> str:
         return f"dim_{self.kind}s_history"
 
+    @property
+    def messages(self) -> str:
+        """The table that keeps the changes of all deliveries, since a feed need not."""
+        return f"{self.kind}_messages"
+
     @property
     def member_id(self) -> str:
         return f"{self.kind}_id"
@@ -122,3 +127,4 @@ PRODUCTS = History(
     ),
     describe=_describe_products,
 )
+HISTORIES = {history.kind: history for history in (CUSTOMERS, PRODUCTS, SELLERS)}

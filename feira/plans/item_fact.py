@@ -1,6 +1,6 @@
 """The item-grain fact: one row per unit sold, booked on its own product and seller."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,13 +52,15 @@ def sold_items(
     *,
     reviews: bool = False,
     payments: bool = False,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """The fact's rows, joined to their order and to the given ``dimensions``, by kind.
 
     An item is the first usable row of its position in its order. It is kept if its order has a
     purchase time and its customer, product and seller are known; kinds that are not given are
     still checked, and supply a provisional key. The item's ``line_no`` is its ``order_fact_key``.
-    ``reviews`` adds ``review_score`` and ``payments`` adds ``payment_value``.
+    ``reviews`` adds ``review_score`` and ``payments`` adds ``payment_value``, which leaves only
+    the fact's own columns and those named in ``also``.
     """
     hot = hot_keys(tables["order_items"], "order_id", "product_id", "seller_id")
 
@@ -96,7 +98,7 @@ def sold_items(
         return items
     fact_columns = [name for name in ITEM_FACT_COLUMNS if name in items.columns]
     return allocate(
-        items.select(*fact_columns, "total_payment"),
+        items.select(*fact_columns, *also, "total_payment"),
         "payment_value",
         key="order_id",
         amount="total_payment",

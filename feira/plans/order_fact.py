@@ -5,19 +5,20 @@ each item its own.
 """
 
 import logging
-from collections import ChainMap
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.concurrency import run_together
-from feira.operators.numbering import number_rows
-from feira.operators.skew import SPREAD_NULLS, hot_keys, salted_join
+from feira.functions.times import month_key
+from feira.operators.numbering import BlockSizes, block_sizes, rank_along
+from feira.operators.skew import SPREAD_NULLS, hot_keys, hot_values, salted_join
 from feira.plans.calendars import order_star_dates, purchase_dates, purchase_span
-from feira.plans.dimensions import DIMENSION_TABLES, dimension, surrogate_keys
+from feira.plans.dimensions import DIMENSION_TABLES, count_members, listed, members, with_dense_keys
 from feira.plans.orders import timed_orders, with_items, with_payments, with_review_score
-from feira.sources.scratch import materialize
+from feira.sources.layout import MONTH
 from feira.sources.tables import DataFolder, Tables
 
 log = logging.getLogger(__name__)
@@ -76,46 +77,63 @@ def orders_with_members(tables: Tables, dimensions: Tables) -> DataFrame:
 
 
 def keyed_orders(tables: Tables, dimensions: Tables) -> DataFrame:
-    """Every cleaned order as a fact row, with its ``line_no`` and null for a key not found."""
+    """Every cleaned order as a stored fact row, with its ``line_no`` and null for a key not found."""
     orders, dates = orders_with_members(tables, dimensions), purchase_dates(dimensions["dim_date"])
-    return orders.join(dates, "purchase_date", "left").select("line_no", *ORDER_FACT_COLUMNS)
+    month = month_key("purchase_date").alias(MONTH)
+    return orders.join(dates, "purchase_date", "left").select("line_no", *ORDER_FACT_COLUMNS, month)
+
+
+def report_dropped(count: int) -> None:
+    level = logging.WARNING if count else logging.INFO
+    log.log(level, "Dropped %d orders for lack of a customer or date key.", count)
+
+
+def count_orders(tables: Tables, customers: DataFrame) -> BlockSizes:
+    """What it takes to number the fact, found without any of the orders' children."""
+    hot = hot_values(tables["orders"], "customer_id")
+    keys = customers.select("customer_id", "customer_key")
+    orders = salted_join(timed_orders(tables), keys, "customer_id", hot, "order_id", "left")
+    is_dropped = "customer_key IS NULL OR purchase_date IS NULL"
+    sizes = block_sizes(orders.selectExpr(f"if({is_dropped}, NULL, line_no) AS place"), "place")
+    report_dropped(orders.where(is_dropped).count() if sizes is None else sizes.get(None, 0))
+    return sizes
 
 
 def order_fact(tables: Tables, dimensions: Tables) -> DataFrame:
-    """The orders that have a customer and a date, numbered 1 to n in the order of the export."""
-    candidates = keyed_orders(tables, dimensions).withColumn(
-        "_dropped", F.expr(LACKS_A_REQUIRED_KEY)
-    )
-    # Dropped orders sort last. They leave no gaps, and counting them repeats none of the joins.
-    numbered = number_rows(candidates, "order_key", order_by=["_dropped", "line_no"])
-    dropped = numbered.where("_dropped").count()
-    level = logging.WARNING if dropped else logging.INFO
-    log.log(level, "Dropped %d orders for lack of a customer or date key.", dropped)
-    return numbered.where("NOT _dropped").drop("_dropped", "line_no")
-
-
-def order_dimensions(
-    spark: SparkSession, tables: Tables, keys_only: bool = False
-) -> dict[str, DataFrame]:
-    """The four dimensions by table name, each computed once and all side by side."""
-    build = surrogate_keys if keys_only else dimension
-    steps = {table: partial(build, tables, kind) for kind, table in DIMENSION_TABLES.items()}
-    steps["dim_date"] = lambda: materialize(order_star_dates(purchase_span(tables)), "dim_date")
-    return run_together(spark, steps)
+    """The orders that have a customer and a date, numbered 1 to n in the order of the export.
 
+    ``dim_date`` must cover all their purchases.
+    """
+    return _numbered(tables, dimensions, count_orders(tables, dimensions["dim_customers"]))
 
-def order_star_tables(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
-    """The five tables of the order star by name."""
-    dimensions = order_dimensions(spark, tables)
-    return dimensions | {"fct_orders": order_fact(tables, dimensions)}
 
+def order_star_tables(
+    spark: SparkSession, tables: Tables, names: Collection[str] = ORDER_STAR
+) -> dict[str, DataFrame]:
+    """The named tables of the order star, as plans that run once, when they are written.
+
+    All that runs here are four narrow counts, side by side, from which the dense keys follow.
+    """
+    steps = {kind: partial(count_members, tables, kind) for kind in DIMENSION_TABLES}
+    steps["order"] = lambda: count_orders(tables, listed(tables, "customer"))
+    sizes = run_together(spark, steps)
 
-def stored_or_built(spark: SparkSession, tables: Tables) -> Tables:
-    """The same tables with an order star among them, built from the sources if they hold none."""
-    return tables if "fct_orders" in tables else ChainMap(order_star_tables(spark, tables), tables)
+    star = {"dim_date": order_star_dates(purchase_span(tables))}
+    keys = dict(star)
+    for kind, table in DIMENSION_TABLES.items():
+        keys[table] = with_dense_keys(listed(tables, kind), kind, sizes[kind])
+        if table in names:
+            star[table] = with_dense_keys(members(tables, kind), kind, sizes[kind])
+    star["fct_orders"] = _numbered(tables, keys, sizes["order"])
+    return {name: star[name] for name in names}
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order with its item, payment and review totals, delivery times and keys."""
-    tables = DataFolder(spark, data_dir)
-    return order_fact(tables, order_dimensions(spark, tables, keys_only=True))
+    (fact,) = order_star_tables(spark, DataFolder(spark, data_dir), ["fct_orders"]).values()
+    return fact.drop(MONTH)
+
+
+def _numbered(tables: Tables, dimensions: Tables, sizes: BlockSizes) -> DataFrame:
+    orders = keyed_orders(tables, dimensions).where(f"NOT ({LACKS_A_REQUIRED_KEY})")
+    return rank_along(orders, "order_key", "line_no", sizes).drop("line_no")

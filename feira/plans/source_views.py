@@ -1,5 +1,8 @@
 """Views of the source tables as the source system has them, before any cleaning."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.functions import named
@@ -8,12 +11,15 @@ from feira.functions.orders import DELIVERY, ESTIMATE, PURCHASE
 from feira.operators.dedupe import first_per_key
 from feira.operators.skew import hot_values, salted_join
 from feira.plans.cleaning import with_types
-from feira.sources.tables import DataFolder
+from feira.sources.tables import DataFolder, Tables
 
 
-def v_orders_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order of a known customer with that customer's person id, city and state as written."""
-    tables = DataFolder(spark, data_dir)
+class SourceView(NamedTuple):
+    reads: tuple[str, ...]
+    rows: Callable[[Tables], DataFrame]
+
+
+def orders_complete(tables: Tables) -> DataFrame:
     orders = first_per_key(with_types(tables["orders"], "orders"), ["order_id"])
     customers = first_per_key(tables["customers"], ["customer_id"]).drop("line_no")
     hot = hot_values(tables["orders"], "customer_id")
@@ -30,9 +36,7 @@ def v_orders_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def v_order_items_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item of a listed product with that product's category and its price plus freight."""
-    tables = DataFolder(spark, data_dir)
+def order_items_detail(tables: Tables) -> DataFrame:
     items = tables["order_items"]
     products = first_per_key(tables["products"], ["product_id"]).drop("line_no")
     hot = hot_values(items, "product_id")
@@ -47,3 +51,26 @@ def v_order_items_detail(spark: SparkSession, data_dir: str) -> DataFrame:
         "freight_value",
         *named(total_value=money("price + freight_value")),
     )
+
+
+SOURCE_VIEWS = {
+    "v_orders_complete": SourceView(("orders", "customers"), orders_complete),
+    "v_order_items_detail": SourceView(("order_items", "products"), order_items_detail),
+}
+
+
+def v_orders_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order of a known customer with that customer's person id, city and state as written."""
+    return _registered("v_orders_complete", DataFolder(spark, data_dir))
+
+
+def v_order_items_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item of a listed product with that product's category and its price plus freight."""
+    return _registered("v_order_items_detail", DataFolder(spark, data_dir))
+
+
+def _registered(name: str, tables: Tables) -> DataFrame:
+    """The view's rows, which this session's SQL can then also read by its name."""
+    rows = SOURCE_VIEWS[name].rows(tables)
+    rows.createOrReplaceTempView(name)
+    return rows

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 
 from feira.operators.merge import STAMPS
 from feira.operators.skew import hot_keys, salted_join
-from feira.plans.calendars import purchase_dates
+from feira.plans.calendars import ALL_TIME, Period, purchase_dates
 from feira.plans.dimensions import DIMENSION_TABLES, listed, members
-from feira.plans.history import VALIDITY
+from feira.plans.history import HISTORIES, VALIDITY
 from feira.plans.item_fact import sold_items
 from feira.plans.order_fact import TOTALS, measured_orders
 from feira.plans.orders import accepted
+from feira.sources.scratch import materialize
 from feira.sources.tables import DataFolder, Tables
 
+# The item fact whose keys name versions in the three histories.
+VERSIONED_FACT = "fct_order_items_history"
+
 
 class OrderStar(Protocol):
     def facts(self, *parts: str) -> DataFrame:
@@ -38,7 +42,7 @@ class ItemStar(Protocol):
         """The item fact's rows with their ``purchase_date`` and at least the named parts.
 
         ``customer``, ``product`` and ``seller`` ask for those dimensions' columns, and ``reviews``
-        for the rating.
+        for the rating. ``product_id`` and ``seller_id`` ask for no more of a member than its id.
         """
 
 
@@ -50,14 +54,18 @@ class StoredStar:
     fact: str
     fact_key: str
     calendar: str
+    period: Period = ALL_TIME
 
     def facts(self, *parts: str) -> DataFrame:
-        rows = self.tables[self.fact]
-        keys = {kind: f"{kind}_key" for kind in parts if kind in DIMENSION_TABLES}
-        hot = hot_keys(rows, *keys.values()) if keys else {}
-        for kind, key in keys.items():
+        dates = purchase_dates(self.tables[self.calendar])
+        rows = self.period.restrict(self.tables[self.fact].join(dates, "purchase_date_key"))
+        kinds = [kind for kind in DIMENSION_TABLES if kind in parts or f"{kind}_id" in parts]
+        keys = [f"{kind}_key" for kind in kinds]
+        sampled = self.tables[self.fact] if self.period == ALL_TIME else rows
+        hot = hot_keys(sampled, *keys) if keys else {}
+        for kind, key in zip(kinds, keys):
             rows = salted_join(rows, self.members(kind), key, hot[key], self.fact_key)
-        return rows.join(purchase_dates(self.tables[self.calendar]), "purchase_date_key")
+        return rows
 
     def members(self, kind: str) -> DataFrame:
         rows = self.tables[DIMENSION_TABLES[kind]]
@@ -66,48 +74,75 @@ class StoredStar:
         return rows.drop(*VALIDITY, *STAMPS)
 
 
+class VersionedStar(StoredStar):
+    """Each sale has its members as they were then. Their ids stand in for their changing keys."""
+
+    def facts(self, *parts: str) -> DataFrame:
+        rows = super().facts(*parts)
+        joined = [kind for kind in DIMENSION_TABLES if f"{kind}_id" in rows.columns]
+        return rows.withColumns({f"{kind}_key": F.col(f"{kind}_id") for kind in joined})
+
+    def members(self, kind: str) -> DataFrame:
+        return self.tables[HISTORIES[kind].table].drop(*VALIDITY, *STAMPS)
+
+
 @dataclass(frozen=True)
 class DerivedOrderStar:
     """The ids of products and sellers stand in for their keys, so an unlisted one joins nothing."""
 
     tables: Tables
+    period: Period = ALL_TIME
 
     def facts(self, *parts: str) -> DataFrame:
         orders = measured_orders(self.tables, *(part for part in parts if part in TOTALS))
         orders = orders.withColumnsRenamed({"product_id": "product_key", "seller_id": "seller_key"})
         customers = (members if "customer" in parts else listed)(self.tables, "customer")
-        return accepted(orders, customers, self.tables)
+        return accepted(self.period.restrict(orders), customers, self.tables)
 
     def members(self, kind: str) -> DataFrame:
         return members(self.tables, kind).withColumn(f"{kind}_key", F.col(f"{kind}_id"))
 
 
+class SharedOrderStar:
+    """A star whose facts are computed once, with all their parts, for several reports to read."""
+
+    def __init__(self, star: OrderStar):
+        self._facts = materialize(star.facts("customer", *TOTALS), "orders")
+        self.members = star.members
+
+    def facts(self, *parts: str) -> DataFrame:
+        return self._facts
+
+
 @dataclass(frozen=True)
 class DerivedItemStar:
     tables: Tables
+    period: Period = ALL_TIME
 
     def facts(self, *parts: str) -> DataFrame:
         wanted = {kind: members(self.tables, kind) for kind in parts if kind in DIMENSION_TABLES}
-        return sold_items(self.tables, wanted, reviews="reviews" in parts)
+        return self.period.restrict(sold_items(self.tables, wanted, reviews="reviews" in parts))
 
 
-def order_star_in(tables: Tables) -> OrderStar:
+def order_star_in(tables: Tables, period: Period = ALL_TIME) -> OrderStar:
     if "fct_orders" in tables:
-        return StoredStar(tables, "fct_orders", "order_key", "dim_date")
-    return DerivedOrderStar(tables)
+        return StoredStar(tables, "fct_orders", "order_key", "dim_date", period)
+    return DerivedOrderStar(tables, period)
 
 
-def item_star_in(tables: Tables) -> ItemStar:
+def item_star_in(tables: Tables, period: Period = ALL_TIME) -> ItemStar:
     if "fct_order_items" in tables:
-        return StoredStar(tables, "fct_order_items", "order_fact_key", "dim_calendar")
-    return DerivedItemStar(tables)
+        return StoredStar(tables, "fct_order_items", "order_fact_key", "dim_calendar", period)
+    if VERSIONED_FACT in tables:
+        return VersionedStar(tables, VERSIONED_FACT, "order_fact_key", "dim_calendar", period)
+    return DerivedItemStar(tables, period)
 
 
-def order_star(spark: SparkSession, data_dir: str) -> OrderStar:
+def order_star(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> OrderStar:
     """The order star stored in a folder, or else the one that its source tables give."""
-    return order_star_in(DataFolder(spark, data_dir))
+    return order_star_in(DataFolder(spark, data_dir), period)
 
 
-def item_star(spark: SparkSession, data_dir: str) -> ItemStar:
+def item_star(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> ItemStar:
     """The item star stored in a folder, or else the one that its source tables give."""
-    return item_star_in(DataFolder(spark, data_dir))
+    return item_star_in(DataFolder(spark, data_dir), period)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
@@ -13,7 +14,7 @@ from feira.functions import named
 
 log = logging.getLogger(__name__)
 
-SHOWN_ROWS = 30
+PAGE_ROWS = 1000
 SHOWN_CHARACTERS = 40
 
 
@@ -35,11 +36,22 @@ def observe_sums(rows: DataFrame, observation: Observation, **values: str) -> Da
     return rows.observe(observation, *named(**sums))
 
 
-def log_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], count: int = SHOWN_ROWS
-) -> None:
-    """Log the columns and the first rows of each result under its title."""
+def log_samples(spark: SparkSession, tables: Mapping[str, DataFrame], count: int) -> None:
+    """Log the columns and the first rows of each table under its title, with long texts cut."""
     shown = for_each(spark, tables, lambda title: tables[title].take(count))
     for title, rows in shown.items():
-        text = pd.DataFrame(rows, columns=tables[title].columns, dtype=object)
-        log.info("%s\n%s", title, text.to_string(index=False, max_colwidth=SHOWN_CHARACTERS))
+        _log_rows(title, rows, tables[title].columns, SHOWN_CHARACTERS)
+
+
+def log_findings(findings: Mapping[str, DataFrame]) -> None:
+    """Log every row of each result under its title, a page at a time."""
+    for title, result in findings.items():
+        rows = result.toLocalIterator()
+        _log_rows(title, list(islice(rows, PAGE_ROWS)), result.columns)
+        while page := list(islice(rows, PAGE_ROWS)):
+            _log_rows(f"{title}, continued", page, result.columns)
+
+
+def _log_rows(title: str, rows: list, columns: list[str], width: int | None = None) -> None:
+    text = pd.DataFrame(rows, columns=columns, dtype=object)
+    log.info("%s\n%s", title, text.to_string(index=False, max_colwidth=width))

@@ -7,16 +7,17 @@ from feira.functions import named
 from feira.functions.numbers import mean, money_sum
 from feira.functions.orders import purchase_month
 from feira.functions.times import month_name, padded
+from feira.plans.calendars import ALL_TIME, Period
 from feira.plans.stars import item_star
 from feira.reports import as_view
 
 CATEGORY = "product_category_name_english"
 
 
-def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_metrics(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Orders, units, revenue, price, freight, rating and delivery time of every category."""
     return (
-        item_star(spark, data_dir)
+        item_star(spark, data_dir, period)
         .facts("product", "reviews")
         .groupBy(CATEGORY)
         .agg(
@@ -34,28 +35,34 @@ def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_categories(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_categories(
+    spark: SparkSession, data_dir: str, count: int = 10, period: Period = ALL_TIME
+) -> DataFrame:
     """The categories with the highest revenue, freight included; ties go by name."""
     return (
-        category_metrics(spark, data_dir)
+        category_metrics(spark, data_dir, period)
         .limit(count)
         .withColumnRenamed("num_items_sold", "num_items")
         .drop("avg_freight", "avg_delivery_days")
     )
 
 
-def v_top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def v_top_products_by_category(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """Orders, revenue and rating of all categories, also available as a view of this name."""
-    ranking = category_metrics(spark, data_dir).selectExpr(
+    ranking = category_metrics(spark, data_dir, period).selectExpr(
         CATEGORY, "num_orders AS orders_count", "total_revenue", "avg_rating"
     )
     return as_view(ranking, "v_top_products_by_category")
 
 
-def category_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_sales_by_month(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """Orders, revenue without freight, price and rating per purchase month and category."""
     return (
-        item_star(spark, data_dir)
+        item_star(spark, data_dir, period)
         .facts("product", "reviews")
         .groupBy(*purchase_month(), CATEGORY)
         .agg(

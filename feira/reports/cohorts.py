@@ -13,6 +13,7 @@ from feira.functions.numbers import money_sum, ratio, rounded_mean
 from feira.functions.orders import IS_SALE
 from feira.functions.times import month_number, month_start
 from feira.operators.series import fill_gaps
+from feira.plans.calendars import ALL_TIME, Period
 from feira.plans.stars import item_star, order_star
 from feira.reports.customers import PERSON
 
@@ -23,24 +24,26 @@ MONTHS_IN_BASE = 6
 SKETCH_BITS = 14
 
 
-def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_revenue(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Size and lifetime revenue of cohorts by the published rule: lowest year, lowest month.
 
     Year and month are each taken on their own, so purchases in November 2016 and February 2017
     give the cohort February 2016. :func:`first_purchase_cohorts` uses the true first month.
     """
-    return _cohorts(spark, data_dir, month="min(month(purchase_date))")
+    return _cohorts(spark, data_dir, period, month="min(month(purchase_date))")
 
 
-def first_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_purchase_cohorts(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """Size and lifetime revenue of cohorts by the month of each person's first purchase."""
-    return _cohorts(spark, data_dir, month="month(min(purchase_date))")
+    return _cohorts(spark, data_dir, period, month="month(min(purchase_date))")
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """For each first-purchase cohort and every month since: who came back, and the value so far."""
     return (
-        item_star(spark, data_dir)
+        item_star(spark, data_dir, period)
         .facts("customer")
         .groupBy(PERSON, *named(month=month_number("purchase_date")))
         .agg(*named(revenue=money_sum("total_order_value")))
@@ -68,14 +71,16 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_customer_churn(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """New, reactivated and churned persons per month, with the customer base and its churn rate.
 
     A person leaves the base in the sixth month without a purchase, and is reactivated by the next.
     """
     own_months = f"OVER (PARTITION BY {PERSON} ORDER BY month)"
     visits = (
-        _sales(spark, data_dir)
+        _sales(spark, data_dir, period)
         .select(PERSON, "month")
         .distinct()
         .selectExpr(
@@ -105,7 +110,9 @@ def monthly_customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_customers(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """Orders and estimated distinct persons by month and region, with subtotals labelled ``ALL``.
 
     Each order enters one HyperLogLog sketch. Subtotals merge those sketches, so a person who
@@ -113,7 +120,7 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     month_label = F.date_format(month_start("month"), "yyyy-MM")
     return (
-        _sales(spark, data_dir)
+        _sales(spark, data_dir, period)
         .groupBy("month", "customer_region")
         .agg(*named(orders="count(*)", persons=f"hll_sketch_agg({PERSON}, {SKETCH_BITS})"))
         .withColumn("purchase_month", month_label)
@@ -128,14 +135,14 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = order_star(spark, data_dir).facts("customer").where(IS_SALE)
+def _sales(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    orders = order_star(spark, data_dir, period).facts("customer").where(IS_SALE)
     return orders.withColumn("month", month_number("purchase_date"))
 
 
-def _cohorts(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
+def _cohorts(spark: SparkSession, data_dir: str, period: Period, month: str) -> DataFrame:
     return (
-        item_star(spark, data_dir)
+        item_star(spark, data_dir, period)
         .facts("customer")
         .groupBy(PERSON)
         .agg(

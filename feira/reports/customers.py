@@ -9,6 +9,7 @@ from feira.functions.orders import IS_SALE, PURCHASE, order_count_band
 from feira.functions.places import region
 from feira.operators.skew import hot_values
 from feira.operators.temporal import as_of_join
+from feira.plans.calendars import ALL_TIME, Period
 from feira.plans.history import CUSTOMERS
 from feira.plans.stars import DerivedOrderStar, ItemStar, item_star
 from feira.reports import as_view
@@ -27,10 +28,12 @@ def spending_per_person(star: ItemStar, *within: str) -> DataFrame:
     return star.facts("customer").groupBy(PERSON, *within).agg(*totals)
 
 
-def customer_value_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_by_state(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """Persons, orders and revenue per state. A person with accounts in two states is in both."""
     return (
-        spending_per_person(item_star(spark, data_dir), *STATE)
+        spending_per_person(item_star(spark, data_dir, period), *STATE)
         .groupBy(*STATE)
         .agg(
             *named(
@@ -45,10 +48,10 @@ def customer_value_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def v_sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def v_sales_by_state(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Orders, revenue and delivery time per state, also available as a view of this name."""
     states = (
-        item_star(spark, data_dir)
+        item_star(spark, data_dir, period)
         .facts("customer")
         .groupBy(*STATE)
         .agg(
@@ -64,11 +67,13 @@ def v_sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_view(states, "v_sales_by_state")
 
 
-def top_customers(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+def top_customers(
+    spark: SparkSession, data_dir: str, count: int = 20, period: Period = ALL_TIME
+) -> DataFrame:
     """The highest spenders with their orders, rating and lifetime, apart for each address."""
     customer = (PERSON, "customer_city", *STATE)
     return (
-        item_star(spark, data_dir)
+        item_star(spark, data_dir, period)
         .facts("customer", "reviews")
         .groupBy(*customer)
         .agg(
@@ -87,10 +92,12 @@ def top_customers(spark: SparkSession, data_dir: str, count: int = 20) -> DataFr
     )
 
 
-def repeat_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_customer_segments(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """Persons by their number of purchases over all accounts, with lifetime value and share."""
     return (
-        spending_per_person(item_star(spark, data_dir))
+        spending_per_person(item_star(spark, data_dir, period))
         .groupBy(*named(customer_segment=order_count_band("orders", PURCHASE_SEGMENTS)))
         .agg(
             *named(

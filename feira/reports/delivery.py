@@ -10,6 +10,7 @@ from feira.functions.numbers import SCORE, mean, percent_of_rows, rounded_mean
 from feira.functions.orders import IS_DELIVERED
 from feira.functions.places import great_circle_km, padded_zip
 from feira.operators.skew import hot_values, salted_join
+from feira.plans.calendars import ALL_TIME, Period
 from feira.plans.dimensions import members
 from feira.plans.item_fact import sold_items
 from feira.plans.locations import centroids
@@ -29,10 +30,12 @@ def delayed_items() -> list[Column]:
     return named(delayed_orders="count_if(is_delayed)", pct_delayed=percent_of_rows("is_delayed"))
 
 
-def delivery_by_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_by_customer_state(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """Actual and estimated delivery time and delays per customer state, fastest first."""
     return (
-        item_star(spark, data_dir)
+        item_star(spark, data_dir, period)
         .facts("customer")
         .where(HAS_ARRIVED)
         .groupBy("customer_region", "customer_state")
@@ -49,10 +52,12 @@ def delivery_by_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delivery_by_seller_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_by_seller_state(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """Delivery time, delays and rating per state of the item's own seller, busiest first."""
     return (
-        item_star(spark, data_dir)
+        item_star(spark, data_dir, period)
         .facts("seller", "reviews")
         .where(HAS_ARRIVED)
         .groupBy("seller_state", "seller_region")
@@ -68,14 +73,16 @@ def delivery_by_seller_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delivery_percentiles(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """The median and the slow tail of delivery days per customer state, which means hide.
 
     The percentiles come from mergeable summaries, so no state's orders are sorted or gathered.
     """
     shares = [percentile / 100 for percentile in PERCENTILES]
     return (
-        order_star(spark, data_dir)
+        order_star(spark, data_dir, period)
         .facts("customer")
         .where(f"{IS_DELIVERED} AND {HAS_ARRIVED}")
         .groupBy("customer_state")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feira.functions import named
 from feira.functions.numbers import mean, money_sum, percent_of_total
 from feira.functions.orders import IS_SALE
+from feira.plans.calendars import ALL_TIME, Period
 from feira.plans.stars import OrderStar, order_star
 from feira.reports.order_views import orders_and_customers, performance, sales_per_member
 
@@ -54,16 +55,20 @@ def regional_sales(star: OrderStar) -> DataFrame:
     )
 
 
-def order_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_distribution(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """Orders per status with their percent. Misspelt and missing statuses show as their own."""
-    return status_shares(order_star(spark, data_dir))
+    return status_shares(order_star(spark, data_dir, period))
 
 
-def top_categories_by_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_categories_by_order_value(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """The five categories with the highest order value, each order under its first product's."""
-    return leading_categories(order_star(spark, data_dir))
+    return leading_categories(order_star(spark, data_dir, period))
 
 
-def region_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_overview(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Orders, revenue and mean score per customer region."""
-    return regional_sales(order_star(spark, data_dir))
+    return regional_sales(order_star(spark, data_dir, period))

@@ -4,8 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions import named, times
-from feira.functions.numbers import SCORE, money_sum, percent_of_rows, ratio, rounded_mean
+from feira.functions.numbers import (
+    SCORE,
+    hundredths,
+    money,
+    money_sum,
+    percent,
+    ratio,
+    rounded_ratio,
+)
 from feira.functions.orders import purchase_month
+from feira.plans.calendars import ALL_TIME, Period
 from feira.plans.stars import ItemStar, item_star
 from feira.reports import as_view
 
@@ -50,14 +59,14 @@ def monthly_sales(star: ItemStar) -> DataFrame:
     return _without_split(sales_per_month(star)).withColumnRenamed("num_orders", "total_orders")
 
 
-def sales_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_year_month(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Orders and revenue per purchase month, split into products and freight."""
-    return sales_per_month(item_star(spark, data_dir))
+    return sales_per_month(item_star(spark, data_dir, period))
 
 
-def v_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def v_sales_trend(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The monthly sales with their quarter, also available as the view ``v_sales_trend``."""
-    trend = sales_by_year_month(spark, data_dir).selectExpr(
+    trend = sales_by_year_month(spark, data_dir, period).selectExpr(
         "year",
         "quarter(make_date(year, month, 1)) AS quarter",
         "month",
@@ -71,42 +80,70 @@ def v_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_view(trend, "v_sales_trend")
 
 
-def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_weekday(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Orders and revenue by the day of the week of the purchase, from Sunday as day 0."""
     weekday = named(
         day_name=times.padded(times.day_name("purchase_date")),
         day_of_week=times.weekday_from_sunday("purchase_date"),
     )
-    sales = sales_by_period(item_star(spark, data_dir), weekday)
+    sales = sales_by_period(item_star(spark, data_dir, period), weekday)
     return _without_split(sales).orderBy("day_of_week")
 
 
-def sales_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_season(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Orders and revenue by the southern-hemisphere season of the purchase, over all years."""
-    sales = sales_by_period(item_star(spark, data_dir), named(season=times.season("purchase_date")))
+    sales = sales_by_period(item_star(spark, data_dir, period), named(season=times.season("purchase_date")))
     return _without_split(sales).orderBy(F.desc("total_revenue"))
 
 
-def business_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fourteen headline figures of the item star in one row. The four distinct counts are exact."""
+def business_kpis(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
+    """Fourteen headline figures of the item star in one row. The four distinct counts are exact.
+
+    Items are first reduced per order, a few hundred at most at a time. Each order then names itself,
+    its person, its products and its sellers once, and one aggregate counts all four.
+    """
+    sums = {
+        "items": "1",
+        "prices": hundredths("price"),
+        "freight": hundredths("freight_value"),
+        "points": "review_score",
+        "rated": "int(review_score IS NOT NULL)",
+        "days": "delivery_time_days",
+        "delivered": "int(delivery_time_days IS NOT NULL)",
+        "delayed": "int(is_delayed)",
+        "cancelled": "int(is_cancelled)",
+    }
+    names = "array(array(order_id), array(customer_unique_id), products, sellers)"
     figures = named(
-        total_orders="count(DISTINCT order_id)",
-        total_unique_customers="count(DISTINCT customer_unique_id)",
-        total_products_sold="count(DISTINCT product_key)",
-        total_sellers="count(DISTINCT seller_key)",
-        total_revenue=money_sum("total_order_value"),
-        avg_order_value=rounded_mean("total_order_value"),
-        avg_product_price=rounded_mean("price"),
-        avg_freight=rounded_mean("freight_value"),
-        avg_rating=rounded_mean("review_score", SCORE),
-        avg_delivery_days=rounded_mean("delivery_time_days"),
-        delayed_orders="count_if(is_delayed)",
-        pct_delayed=percent_of_rows("is_delayed"),
-        cancelled_orders="count_if(is_cancelled)",
-        pct_cancelled=percent_of_rows("is_cancelled"),
+        total_orders="count_if(kind = 0)",
+        total_unique_customers="count_if(kind = 1 AND name IS NOT NULL)",
+        total_products_sold="count_if(kind = 2)",
+        total_sellers="count_if(kind = 3)",
+        total_revenue=money("sum(prices + freight) * 0.01"),
+        avg_order_value=rounded_ratio("sum(prices + freight) * 0.01", "sum(items)"),
+        avg_product_price=rounded_ratio("sum(prices) * 0.01", "sum(items)"),
+        avg_freight=rounded_ratio("sum(freight) * 0.01", "sum(items)"),
+        avg_rating=rounded_ratio("sum(points)", "sum(rated)", SCORE),
+        avg_delivery_days=rounded_ratio("sum(days)", "sum(delivered)"),
+        delayed_orders="coalesce(sum(delayed), 0)",
+        pct_delayed=percent("sum(delayed)", "sum(items)"),
+        cancelled_orders="coalesce(sum(cancelled), 0)",
+        pct_cancelled=percent("sum(cancelled)", "sum(items)"),
+    )
+    return (
+        item_star(spark, data_dir, period)
+        .facts("customer", "product_id", "seller_id", "reviews")
+        .groupBy("order_id", "customer_unique_id", F.shiftright("order_item_id", 8))
+        .agg(
+            *named(products="collect_set(product_id)", sellers="collect_set(seller_id)"),
+            *named(**{name: f"sum({value})" for name, value in sums.items()}),
+        )
+        .selectExpr(*sums, f"posexplode({names}) AS (kind, names)")
+        .selectExpr(*sums, "kind", "explode(names) AS name")
+        .groupBy("kind", "name")
+        .agg(*named(**{name: f"sum({name}) FILTER (WHERE kind = 0)" for name in sums}))
+        .agg(*figures)
     )
-    items = item_star(spark, data_dir).facts("customer", "product", "seller", "reviews")
-    return items.agg(*figures)
 
 
 def _without_split(sales: DataFrame) -> DataFrame:

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from feira.functions import named
 from feira.functions.numbers import SCORE, percent_of_total, rounded_mean
+from feira.plans.calendars import ALL_TIME, Period
 from feira.plans.stars import item_star
 from feira.reports.delivery import HAS_ARRIVED, delayed_items
 
 
-def satisfaction_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def satisfaction_by_rating(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """Value, delivery time and delays for each rating. An undelivered item is not delayed."""
     return (
-        _rated_items(spark, data_dir)
+        _rated_items(spark, data_dir, period)
         .groupBy(*named(rating="review_score"))
         .agg(
             *named(
@@ -26,10 +29,10 @@ def satisfaction_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rating_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_by_delay(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """The rating of delayed deliveries (``Con Retraso``) against that of punctual ones."""
     return (
-        _rated_items(spark, data_dir)
+        _rated_items(spark, data_dir, period)
         .where(HAS_ARRIVED)
         .groupBy(*named(delivery_status="if(is_delayed, 'Con Retraso', 'Sin Retraso')"))
         .agg(
@@ -42,10 +45,12 @@ def rating_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def review_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_score_distribution(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """The number (``cantidad``) and percent (``porcentaje``) of items with each rating."""
     return (
-        _rated_items(spark, data_dir)
+        _rated_items(spark, data_dir, period)
         .groupBy("review_score")
         .agg(*named(cantidad="count(*)"))
         .withColumn("porcentaje", percent_of_total("cantidad"))
@@ -53,5 +58,5 @@ def review_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _rated_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_star(spark, data_dir).facts("reviews").where("review_score IS NOT NULL")
+def _rated_items(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return item_star(spark, data_dir, period).facts("reviews").where("review_score IS NOT NULL")

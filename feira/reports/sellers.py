@@ -5,17 +5,22 @@ from pyspark.sql import functions as F
 
 from feira.functions import named
 from feira.functions.numbers import mean, money_sum
+from feira.plans.calendars import ALL_TIME, Period
 from feira.plans.stars import item_star
 from feira.reports import as_view
 from feira.reports.delivery import delayed_items
 
 
 def top_sellers(
-    spark: SparkSession, data_dir: str, count: int = 50, min_orders: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 50,
+    min_orders: int = 10,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
     """The sellers with the highest revenue among those with enough orders to be judged."""
     return (
-        _items_by_seller(spark, data_dir)
+        _items_by_seller(spark, data_dir, period)
         .agg(
             *named(
                 num_orders="count(DISTINCT order_id)",
@@ -33,9 +38,11 @@ def top_sellers(
     )
 
 
-def v_seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def v_seller_performance(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME
+) -> DataFrame:
     """Every seller's orders, revenue, rating and delivery, also as a view of this name."""
-    sellers = _items_by_seller(spark, data_dir).agg(
+    sellers = _items_by_seller(spark, data_dir, period).agg(
         *named(
             total_orders="count(DISTINCT order_id)",
             total_revenue=money_sum("total_order_value"),
@@ -47,6 +54,6 @@ def v_seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_view(sellers.orderBy(F.desc("total_revenue")), "v_seller_performance")
 
 
-def _items_by_seller(spark: SparkSession, data_dir: str) -> GroupedData:
-    items = item_star(spark, data_dir).facts("seller", "reviews")
+def _items_by_seller(spark: SparkSession, data_dir: str, period: Period) -> GroupedData:
+    items = item_star(spark, data_dir, period).facts("seller", "reviews")
     return items.groupBy("seller_id", "seller_state", "seller_region")

@@ -187,25 +187,43 @@ FEEDS = {
     ),
 }
 
+MEMBER_KINDS = ("customer", "product", "seller")
+
 # Keys of the stored tables that are changed by upserts.
 TABLE_KEYS = {
-    "current_orders": ("order_id",),
+    "orders": ("order_id",),
+    "order_messages": ("order_id",),
     "landed_orders": ("order_id",),
     "order_states": ("order_id",),
     "order_sales": ("order_id",),
     "fct_orders": ("order_id",),
+    "fct_order_items": ("order_id", "order_item_id"),
+    "fct_order_items_history": ("order_id", "order_item_id"),
+    "fct_sales_monthly": ("product_key", "year", "month"),
+    "fct_customer_summary": ("customer_key",),
     "dim_date": ("date_key",),
     "dim_calendar": ("date_key",),
-    "dim_customers_history": ("customer_key",),
-    "dim_products_history": ("product_key",),
-    "dim_sellers_history": ("seller_key",),
+    **{f"dim_{kind}s": (f"{kind}_key",) for kind in MEMBER_KINDS},
+    **{f"dim_{kind}s_history": (f"{kind}_key",) for kind in MEMBER_KINDS},
+    **{f"{kind}_messages": ("change_id",) for kind in MEMBER_KINDS},
 }
 
 # An order's newest message comes first; its exported row has no changed_at and comes last.
 NEWEST_FIRST = "changed_at DESC NULLS LAST, update_id DESC"
 
-# Tables that streams keep: of the rows written for a key, the first in this order counts.
-PRECEDENCE = {"landed_orders": "line_no", "order_states": NEWEST_FIRST}
+# Tables of which, among the rows written for a key, the first in this order counts.
+PRECEDENCE = {
+    "landed_orders": "line_no",
+    "order_states": NEWEST_FIRST,
+    "order_messages": NEWEST_FIRST,
+}
+
+# Tables in which the jobs keep track of their own work.
+BOOKKEEPING = {
+    "etl_control",
+    "stale_summaries",
+    *(f"{kind}_messages" for kind in ("order", *MEMBER_KINDS)),
+}
 
 
 def declared_schema(table: str) -> StructType:
