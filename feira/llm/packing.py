@@ -7,6 +7,10 @@ its last sequence for being apart from the others.
 
 from bisect import bisect_left, insort
 from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import accumulate
+from math import ceil
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +23,8 @@ from feira.sources.scratch import materialize
 
 PIECES_PER_SHARD = 50_000
 
-# Equal rows travel as one row per so many copies, so a much repeated one spreads over the shards.
-COPIES_PER_ROW = 1024
+# Equal rows travel in bundles of this share of a shard, so a much repeated one spreads over all.
+BUNDLE_SHARE = 0.02
 
 # A sequence's number within its shard takes the low bits of its id.
 SEQUENCE_BITS = 32
@@ -50,12 +54,12 @@ def pack_sequences(
     A document with no tokens, or a null count, has a row without a sequence. The result does not
     depend on the order or the partitioning of the input.
     """
-    longest = max(costs)
+    longest, bundle = max(costs), ceil(BUNDLE_SHARE * pieces_per_shard)
     pieces = materialize(
         counted.selectExpr("bigint(doc_id) AS doc_id", "bigint(greatest(n_tokens, 0)) AS length")
         .groupBy("doc_id", "length")
         .count()
-        .withColumn("copy", F.expr(f"explode(sequence(0, count - 1, {COPIES_PER_ROW}))"))
+        .withColumn("copy", F.expr(f"explode(sequence(0, count - 1, {bundle}))"))
         .withColumn("start", F.expr(f"explode(sequence(0, greatest(length - 1, 0), {longest}))"))
         .selectExpr(
             "doc_id",
@@ -63,7 +67,7 @@ def pack_sequences(
             "copy",
             "start",
             f"least(length - start, {longest}) AS n_tokens",
-            f"least(count - copy, {COPIES_PER_ROW}) AS copies",
+            f"least(count - copy, {bundle}) AS copies",
         ),
         "pieces",
     )
@@ -102,26 +106,34 @@ def pack_sequences(
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int]]:
     """The sequence and the offset of each piece. The sizes must be in descending order.
 
-    A piece goes to the sequence that it leaves the least room in, whatever that one's length. If
-    it fits none, a sequence opens with the length that costs least per token that it can still get.
+    A piece goes to the sequence that it leaves the least room in, whatever that one's length. If it
+    fits none, a sequence opens with the length that costs least per token that it can expect: the
+    piece, and those later ones that fit the rest and that no tighter gap is waiting for.
     """
     sequences, offsets, filled = [], [], []
     rooms: list[tuple[int, int]] = []
-    unplaced = sum(sizes)
-    for size in sizes:
+    tokens_before, waiting = [0, *accumulate(sizes)], np.zeros(max(costs) + 1, np.int64)
+
+    def cost_per_token(place: int, length: int) -> float:
+        gap = length - sizes[place]
+        first_to_fit = bisect_left(sizes, -gap, lo=place + 1, key=neg)
+        spare = tokens_before[-1] - tokens_before[first_to_fit] - waiting[: gap + 1].sum()
+        return costs[length] / max(sizes[place] + min(max(spare, 0), gap), 1)
+
+    for place, size in enumerate(sizes):
         if (tightest := bisect_left(rooms, (size, 0))) < len(rooms):
             room, sequence = rooms.pop(tightest)
+            waiting[room] -= room
         else:
             fitting = (length for length in sorted(costs) if length >= size)
-            room = min(fitting, key=lambda length: costs[length] / min(length, unplaced or 1))
-            sequence = len(filled)
+            room, sequence = min(fitting, key=partial(cost_per_token, place)), len(filled)
             filled.append(0)
         sequences.append(sequence)
         offsets.append(filled[sequence])
         filled[sequence] += size
-        unplaced -= size
-        if room > size:
-            insort(rooms, (room - size, sequence))
+        if rest := room - size:
+            insort(rooms, (rest, sequence))
+            waiting[rest] += rest
     return sequences, offsets
 
 
