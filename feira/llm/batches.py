@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,24 +40,41 @@ def map_texts(
     schema: StructType | str,
     text_bytes: int = TEXT_BYTES,
 ) -> DataFrame:
-    """Apply a function to batches of whole rows whose ``text`` adds up to about ``text_bytes``.
-
-    If the session sets no limit on Arrow batches, it gets one that suits texts.
-    """
-    if rows.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(ARROW_BATCH_BYTES, TEXT_BYTES)
+    """Apply a function to batches of whole rows whose ``text`` adds up to about ``text_bytes``."""
+    _limit_arrow_batches(rows.sparkSession)
     declared = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-            for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // text_bytes)):
-                yield pa.RecordBatch.from_pydict(function(batch[start:end]), declared)
+            for part in _parts(batch["text"], text_bytes):
+                yield pa.RecordBatch.from_pydict(function(batch[part]), declared)
 
     apply.__name__ = function.__name__
     return rows.mapInArrow(apply, schema)
 
 
+def filter_texts(docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose ``text`` a function of a batch accepts. No other column leaves the JVM."""
+    _limit_arrow_batches(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_kept(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([keeps(texts[part]) for part in _parts(texts, TEXT_BYTES)]))
+
+    return docs.where(is_kept(F.col("text").cast("string")))
+
+
+def _parts(texts: pa.Array, text_bytes: int) -> Iterator[slice]:
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    return starmap(slice, pairwise(run_bounds(offsets_of(sizes)[:-1] // text_bytes)))
+
+
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that sets no limit on Arrow batches one that suits texts."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, TEXT_BYTES)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several adjoining stretches begins, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

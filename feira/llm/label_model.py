@@ -11,7 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-STEPS = 50
+MAX_STEPS = 1000
+TOLERANCE = 1e-6
 
 # Added to every count, so that nothing unseen is impossible.
 SMOOTHING = 0.1
@@ -60,7 +61,7 @@ def fit_label_model(
     """
     outcomes = np.eye(2)[votes].reshape(len(votes), 2 * len(hunches))
     posteriors = sigmoid(votes @ hunches)
-    for _ in range(STEPS):
+    for _ in range(MAX_STEPS):
         believed = np.where(np.isnan(known), posteriors, known)
         masses = np.stack([counts * (1 - believed), counts * believed])
         pairs = np.stack([(outcomes.T * mass) @ outcomes for mass in masses]) + SMOOTHING
@@ -68,7 +69,9 @@ def fit_label_model(
         joint = (pairs / totals[:, None, None]).reshape(2, len(hunches), 2, len(hunches), 2)
         priors = totals / totals.sum()
         model = LabelModel(priors, joint, _strongest_tree(_dependences(priors, joint)))
-        posteriors = model.posteriors(votes)
+        earlier, posteriors = posteriors, model.posteriors(votes)
+        if np.allclose(posteriors, earlier, rtol=0, atol=TOLERANCE):
+            break
     return model
 
 

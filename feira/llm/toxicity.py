@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from feira.llm.batches import (
     Columns,
     as_lists,
+    filter_texts,
     hash_each,
     map_texts,
     offsets_of,
@@ -119,12 +120,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns. Nothing is shuffled."""
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(_scores(texts, model))
-
-    return docs.where(score(F.col("text").cast("string")) < threshold)
+    return filter_texts(docs, lambda texts: _scores(texts, model) < threshold)
 
 
 def _sample(rows: DataFrame, label: str, key: str, bound: int) -> DataFrame:
