@@ -22,7 +22,7 @@ def word_count(text: Column | str) -> Column:
 
 
 def uniform(*seeds: Column | str) -> Column:
-    """A draw from [0, 1) that depends on the seeds alone, so a task that is run again repeats it."""
+    """A draw from [0, 1) that depends on the seeds alone, so a retried task repeats it."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(2**53)
 
 

@@ -15,7 +15,7 @@ from feira.operators.sizes import fits_broadcast
 from feira.operators.skew import hot_values, salted_join
 from feira.sources.scratch import materialize, settle
 
-# By source, with 0 for those not named; or a cycle along the sources in code point order, null last.
+# By source, with 0 for those not named; or a cycle along the sources by code point, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
 
 # One long document can throw a small source far off its target, so every source tries this many

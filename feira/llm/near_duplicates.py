@@ -105,7 +105,9 @@ def _near_links(originals: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     members = _shared_buckets(originals)
     candidates = materialize(_texts_among(texts, members.select("doc_id")).distinct(), "candidates")
     others = members.where("doc_id != centre")
-    groups = union_find(_verified(others.select("centre", "doc_id").distinct(), candidates, likeness))
+    groups = union_find(
+        _verified(others.select("centre", "doc_id").distinct(), candidates, likeness)
+    )
 
     grouped = materialize(_with_groups(others.where("members > 2"), groups), "grouped")
     unsettled = (
@@ -113,7 +115,9 @@ def _near_links(originals: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     )
     in_doubt = salted_join(grouped, unsettled, "bucket", hot_values(grouped, "bucket"), "doc_id")
     sets = _sets(_texts_among(candidates, in_doubt.select("doc_id", "group_id")), likeness.width)
-    return groups.union(_verified(pairs_across_groups(sets, likeness.percent), candidates, likeness))
+    return groups.union(
+        _verified(pairs_across_groups(sets, likeness.percent), candidates, likeness)
+    )
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:

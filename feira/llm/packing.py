@@ -81,6 +81,7 @@ def pack_sequences(
         origins = np.repeat(np.arange(len(rows)), copies)
         rows = rows.take(origins)
         sizes = rows["n_tokens"].to_numpy()
+        within_bundle = np.arange(len(rows)) - offsets_of(copies)[origins]
         sequences, offsets = best_fit(sizes.tolist(), costs)
         filled = np.bincount(sequences, sizes).astype(np.int64)
         capacities = np.array([cheapest_length(total, costs) for total in filled.tolist()])
@@ -94,7 +95,7 @@ def pack_sequences(
             {name: pa.array(values, mask=sizes == 0) for name, values in places.items()}
             | {
                 "doc_id": rows["doc_id"],
-                "copy": rows["copy"].to_numpy() + np.arange(len(rows)) - offsets_of(copies)[origins],
+                "copy": rows["copy"].to_numpy() + within_bundle,
                 "start": rows["start"],
                 "n_tokens": sizes,
             }

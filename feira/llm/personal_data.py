@@ -1,10 +1,10 @@
 """Find and redact personal data by aggregating the votes of weak labelers.
 
 Spark counts how often each combination of evidence occurs in the corpus. The number of combinations
-is bounded by the finders and labelers, whatever the corpus. On those counts, expectation-maximisation
-estimates how reliable each labeler is (Dawid and Skene, 1979), and a logistic span classifier is
-trained on the resulting probabilities. It is applied as a column expression, so texts never leave
-the JVM and are never shuffled.
+is bounded by the finders and labelers, whatever the corpus. On those counts,
+expectation-maximisation estimates how reliable each labeler is (Dawid and Skene, 1979), and a
+logistic span classifier is trained on the resulting probabilities. It is applied as a column
+expression, so texts never leave the JVM and are never shuffled.
 """
 
 from dataclasses import dataclass
@@ -40,7 +40,7 @@ CATEGORIES = {"finder": len(FINDERS), "length_class": LENGTH_CLASSES, "digit_cla
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The labelers' estimated ``reliabilities``, and ``weights`` for the votes and each category."""
+    """The labelers' ``reliabilities``, and ``weights`` for the votes and each category."""
 
     reliabilities: dict[str, float]
     weights: dict[str, list[float]]

@@ -63,7 +63,7 @@ def judge_quality(docs: DataFrame, reach: float = 3.0, min_documents: int = 100)
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, ``lang``, ``source``, counts over the whole text, and ``base_failed``."""
+    """Per row: ``doc_id``, ``lang``, ``source``, the counts of its text, and ``base_failed``."""
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     parts = named(text=text, words=words(text), lines=lines)

@@ -81,7 +81,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of 150% of the corpus takes from each document, at most twice its own."""
+    """What a mix of 150% of the corpus takes from each document, which is at most two copies."""
     docs = read_table(spark, data_dir, "documents")
     return draw_copies(docs, plan_mix(docs, SOURCE_WEIGHTS)).selectExpr(
         "doc.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"

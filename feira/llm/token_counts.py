@@ -59,7 +59,9 @@ def length_histogram(counted: DataFrame) -> DataFrame:
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
     """Per ``share``, the least ``n_tokens`` within which that share of the documents stays."""
     answers = (
-        F.struct(*named(share=f"{share}D", n_tokens=f"min(if(quantile >= {share}D, n_tokens, NULL))"))
+        F.struct(
+            *named(share=f"{share}D", n_tokens=f"min(if(quantile >= {share}D, n_tokens, NULL))")
+        )
         for share in shares
     )
     return histogram.agg(F.array(*answers).alias("answers")).select(F.inline("answers"))

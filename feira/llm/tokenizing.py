@@ -36,7 +36,9 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     ``.model``, by default one in the folder that ``TOKENIZER_DIR`` names. It is read where the job
     starts and travels with the tasks.
     """
-    counter = TokenCounter(Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
+    counter = TokenCounter(
+        Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    )
 
     def count(batch: pa.RecordBatch) -> Columns:
         return {"doc_id": batch["doc_id"], "n_tokens": counter.count(batch["text"].fill_null(""))}

@@ -49,9 +49,10 @@ def top_k_inner_products(
     """Each query's ``k`` best candidates: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and an integer ``vector``. A query never finds its own id, ties go
-    to the smaller id, and with fewer than ``k`` candidates all are returned. A shorter vector counts
-    as padded with zeros. A row takes no part if its id, its vector or a component is null, or if the
-    vector is so long that a score could overflow. Of rows with one id, the least vector counts.
+    to the smaller id, and with fewer than ``k`` candidates all are returned. A shorter vector
+    counts as padded with zeros. A row takes no part if its id, its vector or a component is null,
+    or if the vector is so long that a score could overflow. Of rows with one id, the least vector
+    counts.
     """
 
     def build() -> DataFrame:

@@ -1,6 +1,6 @@
 """Score toxicity by weak supervision, after Ratner et al., "Data Programming" (2016).
 
-1. Word lists and patterns vote on every document. Labelled documents, if any, add lists of their own.
+1. Word lists and patterns vote on every document. Labelled documents, if any, add further lists.
 2. A generative model learns from the votes how accurate the voters are and which of them go
    together, and gives every document a probability of being toxic.
 3. A linear classifier over words and votes is trained on those probabilities, and gives the score.
@@ -206,4 +206,6 @@ def _features(texts: pa.Array, voters: Sequence[Voter]) -> tuple[np.ndarray, ...
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     rows, features, values = _features(texts, model.voters)
-    return sigmoid(model.intercept + np.bincount(rows, model.weights[features] * values, len(texts)))
+    return sigmoid(
+        model.intercept + np.bincount(rows, model.weights[features] * values, len(texts))
+    )

@@ -73,9 +73,9 @@ class Pattern:
 Voter = Lexicon | Pattern
 
 # Common English words of abuse, and of courtesy.
-INSULTS = "cretins? clowns? dumbass idiots? imbeciles? jerks? losers? morons? scum scumbags?".split()
+INSULTS = "cretins? clowns? dumbass idiots? imbeciles? jerks? losers? morons? scum.*".split()
 CONTEMPT = "braindead disgusting dumb idiotic pathetic repulsive stupid trash worthless".split()
-PROFANITY = "assholes? bastards? bitch bitches bullshit fuck fuck.+ motherfuck.+ shit shitty".split()
+PROFANITY = "assholes? bastards? bitch bitches bullshit fuck.* motherfuck.* shit shitty".split()
 COURTESY = "appreciate grateful kindly please regards thank thanks welcome".split()
 ABUSE = [*INSULTS, *CONTEMPT, *PROFANITY]
 

@@ -130,4 +130,6 @@ def test_forests_of_different_tasks_are_merged(spark):
     nodes = Random(4).sample(range(60), 60)
     links = [*zip(nodes, nodes[1:]), *((100, leaf) for leaf in range(101, 130)), (200, 200)]
     found = union_find(spark.createDataFrame(links, "a bigint, b bigint"), links_per_task=40)
-    assert dict(found.collect()) == dict.fromkeys(range(1, 60), 0) | dict.fromkeys(range(101, 130), 100)
+    assert dict(found.collect()) == dict.fromkeys(range(1, 60), 0) | dict.fromkeys(
+        range(101, 130), 100
+    )

@@ -41,19 +41,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
 
         return name, apply
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*pair) for pair in corpus_pipeline.STAGES])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [watched(*pair) for pair in corpus_pipeline.STAGES]
+    )
     shared = Path(spark.conf.get(scratch.CHECKPOINT_DIR))
     before = set(shared.glob("*/*"))
     pieces = corpus_pipeline.run(spark, deliver(spark, tmp_path, planted_rows())).collect()
     assert len(set(shared.glob("*/*")) - before) == 1
 
-    raw, polite, unique, redacted, mixed = (Counter(row.doc_id for row in rows) for rows in given.values())
+    raw, polite, unique, redacted, mixed = (
+        Counter(row.doc_id for row in rows) for rows in given.values()
+    )
     assert raw - polite == Counter(TOXIC)
     assert polite - unique == Counter([*COPIES, 4])
     (changed,) = set(given["mixing"]) - set(given["personal_data"])
     assert redacted == unique and changed.text.endswith(" [EMAIL]")
     assert changed.n_chars == len(changed.text)
-    assert set(given["packing"]) <= set(given["mixing"]) and 1.4 < mixed.total() / unique.total() < 1.6
+    assert set(given["packing"]) <= set(given["mixing"])
+    assert 1.4 < mixed.total() / unique.total() < 1.6
     counted = count_tokens(corpus(spark, [row[:2] for row in given["packing"]]))
     assert unpacked(pieces, COSTS) == Counter(map(tuple, counted.collect()))
 

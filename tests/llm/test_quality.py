@@ -18,7 +18,9 @@ def counted(doc_id: int | None, text: str | None) -> tuple:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     uses = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(3)
+    }
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     counts = (len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated))
     return doc_id, *counts, len(words) < 50 or 2 * len(repeated) > len(words)
@@ -31,7 +33,9 @@ def test_counts_cover_whole_texts(spark):
     texts += [*ODD_TEXTS, "x x x", "x x x x", " ".join(prose(random, 150_000)), "la " * 50_000]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
     judged = judge_quality(corpus(spark, rows))
-    assert_same_rows(judged.select(*COUNTS, "base_failed").collect(), [counted(*row) for row in rows])
+    assert_same_rows(
+        judged.select(*COUNTS, "base_failed").collect(), [counted(*row) for row in rows]
+    )
     assert judged.where("kept AND base_failed OR kept IS NULL").isEmpty()
 
 
@@ -41,7 +45,9 @@ def test_a_document_is_judged_by_its_own_group_or_else_by_a_wider_one(strained):
     def text(ending: str = "") -> str:
         return " ".join(word + ending for word in prose(random, 80))
 
-    usual = [(text(), "en", "news") for _ in range(400)] + [(text("#"), "en", None) for _ in range(40)]
+    usual = [(text(), "en", "news") for _ in range(400)] + [
+        (text("#"), "en", None) for _ in range(40)
+    ]
     usual += [(text("ungen"), "de", "news") for _ in range(40)]
     probes = {
         (text("#"), "en", "news"): ["symbols"],
@@ -73,6 +79,10 @@ def test_no_documents_give_no_verdicts(spark):
 def test_the_query_rejects_junk_and_keeps_good_documents(spark, large_shop):
     result = queries.quality_rules(spark, large_shop)
     assert_stays_in_the_jvm(result)
-    judged = result.where("NOT base_failed").join(queries.read_table(spark, large_shop, "labels"), "doc_id")
-    kept = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    judged = result.where("NOT base_failed").join(
+        queries.read_table(spark, large_shop, "labels"), "doc_id"
+    )
+    kept = dict(
+        judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect()
+    )
     assert kept[1] > 0.98 and kept[0] < 0.05

@@ -30,7 +30,9 @@ def trimmed_by_brute_force(rows: list[tuple], k: int) -> list[tuple]:
 
 
 def outcomes(trimmed: list) -> list[tuple]:
-    return [(row.doc_id, " ".join(words_of(row.text)), row.n_words, row.n_removed) for row in trimmed]
+    return [
+        (row.doc_id, " ".join(words_of(row.text)), row.n_words, row.n_removed) for row in trimmed
+    ]
 
 
 def branching_rows() -> list[tuple]:
@@ -63,8 +65,12 @@ def test_exactly_the_words_of_earlier_windows_go(strained, k, partitions):
 
 def test_a_span_names_its_first_source_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "x a b c d"), (2, "a b c d"), (3, "One,\ttwo.\na b c d\nThree."), (4, None)]
-    trimmed = {row.doc_id: row for row in remove_repeated_spans(corpus(spark, rows, 2), 3).collect()}
-    assert [trimmed[at].text for at in (1, 2, 3, 4)] == ["x a b c d", "", "One,\ttwo.\nThree.", None]
+    trimmed = {
+        row.doc_id: row for row in remove_repeated_spans(corpus(spark, rows, 2), 3).collect()
+    }
+    assert [trimmed[at].text for at in (1, 2, 3, 4)] == [
+        "x a b c d", "", "One,\ttwo.\nThree.", None
+    ]
     assert trimmed[3].spans == [(2, 6, 1, 1)]
 
 

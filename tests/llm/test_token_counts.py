@@ -63,7 +63,9 @@ def test_suffix_sums_answer_totals_quantiles_and_any_limit(spark):
         longer = [other for other in lengths if other >= length]
         share = sum(other <= length for other in lengths) / 400
         cut = sum(min(other, length) for other in lengths)
-        return length, lengths.count(length), len(longer), sum(longer), share, cut, 400, sum(lengths)
+        return length, lengths.count(length), len(longer), sum(longer), share, cut, 400, sum(
+            lengths
+        )
 
     assert_same_rows(histogram.collect(), map(row, set(lengths)))
     quantiles = dict(length_quantiles(histogram, [0, 0.5, 0.9, 1]).collect())

@@ -8,7 +8,6 @@ import pytest
 from feira.llm import queries
 from feira.llm.label_model import fit_label_model
 from feira.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from tests.comparing import by_key
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
 
@@ -28,7 +27,9 @@ def flagged(docs, model) -> set:
 def test_the_label_model_recovers_accuracies_and_discounts_a_copying_voter():
     generator = np.random.default_rng(0)
     truth = generator.random(40_000) < 0.3
-    rates = np.where(truth[:, None], [0.9, 0.8, 0.8, 0.7, 0.9, 0.6], [0.05, 0.1, 0.05, 0.1, 0.1, 0.3])
+    rates = np.where(
+        truth[:, None], [0.9, 0.8, 0.8, 0.7, 0.9, 0.6], [0.05, 0.1, 0.05, 0.1, 0.1, 0.3]
+    )
     fired = (generator.random(rates.shape) < rates).astype(int)
     votes, counts = np.unique(np.column_stack([fired, fired[:, 5]]), axis=0, return_counts=True)
     model = fit_label_model(votes, counts, np.full(len(votes), np.nan), np.full(7, 0.3))
