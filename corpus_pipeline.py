@@ -32,7 +32,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and bring ``n_chars`` up to date if there is such a column."""
+    """Replace personal data by marks, and bring ``n_chars`` up to date if it is there."""
     redacted = redact_personal_data(docs, fit_span_classifier(docs))
     if "n_chars" not in docs.columns:
         return redacted
