@@ -14,7 +14,7 @@ DEPENDANTS = {"fct_orders": (), "fct_order_items": ("fct_sales_monthly", "fct_cu
 
 
 def empty_facts_that_would_lose_members(star: TableFolder, incoming: Tables, fact: str) -> None:
-    """Empty a stored fact and its summaries, unless ``incoming`` dimensions keep every stored key."""
+    """Empty a stored fact and its summaries, unless ``incoming`` dimensions keep every key."""
     if fact not in star:
         return
     rekeyed = {

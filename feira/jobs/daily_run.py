@@ -88,7 +88,7 @@ def etl_daily_run(
 def _store_as_of_mark(
     tables: Tables, earlier: DataFrame, warehouse: Warehouse, run_time: datetime
 ) -> None:
-    """Store each missing table. Facts that a full load has left catch up with the earlier updates."""
+    """Store each missing table. Facts from a full load catch up with the earlier updates."""
     if TABLE not in warehouse:
         updated = updated_orders(earlier, warehouse)
         if any(fact in warehouse for fact in FACTS):

@@ -62,10 +62,10 @@ def merge_order_fact(
     report_dropped(derived.where(LACKS_A_REQUIRED_KEY).count())
     wanted = derived.where(f"NOT ({LACKS_A_REQUIRED_KEY})")
     stored = fact.join(orders.select("order_id"), "order_id", "left_semi")
-    star.upsert(
-        "fct_orders",
-        changes_to_reach(wanted, stored, ["order_id"], "order_key", next_key, run_time, [number_by]),
+    changes = changes_to_reach(
+        wanted, stored, ["order_id"], "order_key", next_key, run_time, [number_by]
     )
+    star.upsert("fct_orders", changes)
 
 
 def merge_order_updates(

@@ -73,7 +73,7 @@ def update_history(
     run_time: datetime,
     since: datetime | None = None,
 ) -> None:
-    """Bring a dimension up to date with a delivery's changes and with its newly exported members."""
+    """Bring a dimension up to date with a delivery's changes and its newly exported members."""
     with temporary_copies():
         newcomers = None
         if history.table in target and f"{history.kind}s" in tables:

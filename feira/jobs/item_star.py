@@ -106,7 +106,9 @@ def store_item_star(tables: Tables, warehouse: TableFolder, run_time: datetime)
     store("fct_order_items", stored_item_fact(tables, warehouse))
 
     items = item_star_in(warehouse).facts()
-    steps = {table: partial(store, table, summarize(items)) for table, summarize in SUMMARIES.items()}
+    steps = {
+        table: partial(store, table, summarize(items)) for table, summarize in SUMMARIES.items()
+    }
     steps["keys"] = audit_stored_fact(warehouse, "fct_order_items").where("orphans > 0").collect
     orphans = {check.check_name: check.orphans for check in run_together(spark, steps)["keys"]}
     if orphans:

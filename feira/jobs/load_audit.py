@@ -21,7 +21,7 @@ from feira.sources.warehouse import TableFolder
 AUDITED = ("dim_customers", "dim_products", "fct_orders")
 
 # These decide what the audited rows hold, but not which rows there are.
-WITHOUT_BEARING = ("sellers", "order_items", "order_payments", "order_reviews", "category_translation")
+WITHOUT_BEARING = EXPORTS.keys() - {"customers", "products", "orders"}
 
 
 def rows_created_today(

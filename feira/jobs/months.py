@@ -59,7 +59,7 @@ def partition_facts_by_month(
 
 
 def _orders_to_reload(tables: Tables, warehouse: Warehouse, month: int | None) -> DataFrame:
-    """The orders that belong to the month or are stored under it. One that is gone has no values."""
+    """The orders of the month and those stored under it. One that is gone has no values."""
 
     def ids(rows: DataFrame) -> DataFrame:
         return (rows if month is None else rows.where(F.col(MONTH) == month)).select("order_id")

@@ -33,6 +33,9 @@ from feira.sources.warehouse import TableFolder
 # Map points have no key by which a repeated delivery could be told from a new one.
 APPENDED = [table for table in EXPORTS if table != "geolocation"]
 
+SHOWN_KEYS = ("order_id", "order_key", "customer_key", "product_key", "seller_key", "purchase_date")
+SHOWN_VALUES = ("order_status", "items_count", "order_total_value", "total_payment", "review_score")
+
 
 def load_new_exports(
     spark: SparkSession,
@@ -40,7 +43,7 @@ def load_new_exports(
     target_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Append a delivery to a target's ``staging``, and merge it into both stars of its ``warehouse``.
+    """Append a delivery to a target's ``staging``, and merge it into both stars.
 
     Line numbers must carry on from the earlier deliveries. New members are numbered after the
     stored ones, and records that were waiting for a member or an order count as soon as it comes.
@@ -79,7 +82,7 @@ def append_records(delivery: Tables, staging: Lake, run_time: datetime, table: s
         staging.replace(table, rows)
         return
     place = ["line_no"] if "line_no" in rows.columns else list(export.primary_key)
-    own_id = F.struct(*(F.nullif(F.col(name).cast("string"), F.lit("")) for name in export.primary_key))
+    own_id = F.struct(*(F.expr(f"nullif(string({name}), '')") for name in export.primary_key))
     joined = rows.join(staging[table].select(*place, own_id.alias("_staged")), place, "left")
     clash = F.raise_error(f"A line number of {table} has already been staged with another id.")
     is_new = F.when(F.isnull("_staged"), True).when(own_id == F.col("_staged"), False)
@@ -104,7 +107,7 @@ def _affected_orders(delivery: Tables, staging: Lake, star: TableFolder) -> Data
     This follows from the delivery alone, so a run that stopped half way finds the same ones again.
     """
     orders = scratch.materialize(current_orders(staging, star), "orders")
-    referring = {"customer": orders, "product": staging["order_items"], "seller": staging["order_items"]}
+    referring = {"customer": orders} | dict.fromkeys(("product", "seller"), staging["order_items"])
     naming = [rows for rows in delivery.values() if "order_id" in rows.columns] + [
         rows_matching(rows, delivery[f"{kind}s"].select(f"{kind}_id"), "line_no")
         for kind, rows in referring.items()
@@ -120,8 +123,8 @@ def _loaded_orders(star: TableFolder, run_time: datetime) -> DataFrame:
         .join(purchase_dates(star["dim_date"]), "purchase_date_key")
         .join(star["fct_order_items"].groupBy("order_id").agg(*totals), "order_id", "left")
         .select(
-            *("order_id", "order_key", "customer_key", "product_key", "seller_key", "purchase_date"),
-            *("order_status", "items_count", "order_total_value", "total_payment", "review_score"),
+            *SHOWN_KEYS,
+            *SHOWN_VALUES,
             *named(
                 item_rows="coalesce(item_rows, 0)",
                 item_value=money_or_zero("item_value"),

@@ -36,7 +36,8 @@ def publish_warehouse(spark: SparkSession, data_dir: str, database: str | None =
     a warehouse, this publishes a trial warehouse with its order star and its order updates.
     """
     tables = DataFolder(spark, data_dir)
-    warehouse = _trial_warehouse(tables) if tables.is_delivery() else Warehouse(spark, data_dir, database)
+    is_trial = tables.is_delivery()
+    warehouse = _trial_warehouse(tables) if is_trial else Warehouse(spark, data_dir, database)
 
     def publish(table: str) -> tuple:
         warehouse.publish(table)

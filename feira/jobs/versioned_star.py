@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.concurrency import for_each, run_together
+from feira.concurrency import run_together
 from feira.functions import named
 from feira.functions.orders import PURCHASE
 from feira.functions.times import month_key
@@ -41,7 +41,7 @@ def item_star_with_history(
     target_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Store the three histories and an item fact under their keys, and resolve each item's versions.
+    """Store the three histories and an item fact under their keys, and resolve each item.
 
     A purchase before a member's first version takes that one. On a later run, remaining versions
     and items keep their keys, and only items that now point elsewhere are written. Reports on the
@@ -57,7 +57,9 @@ def item_star_with_history(
         steps["items"] = partial(_items_with_ids, tables)
         items = _under_version_keys(run_together(spark, steps)["items"], star)
         if VERSIONED_FACT in star:
-            merge_rows(star, VERSIONED_FACT, "order_fact_key", items, star[VERSIONED_FACT], run_time)
+            merge_rows(
+                star, VERSIONED_FACT, "order_fact_key", items, star[VERSIONED_FACT], run_time
+            )
         else:
             star.replace(VERSIONED_FACT, with_stamps(items, run_time))
     _require_sound_versions(star)

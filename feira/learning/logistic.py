@@ -49,7 +49,9 @@ def forecast_quality(scored: DataFrame, outcome: str, probability: str) -> DataF
     scores = (
         number_rows(known, "rank", order_by=[probability, "tie_break"])
         .groupBy(probability)
-        .agg(*named(rows="count(*)", hits=f"count_if({outcome})", rank="(min(rank) + max(rank)) / 2"))
+        .agg(
+            *named(rows="count(*)", hits=f"count_if({outcome})", rank="(min(rank) + max(rank)) / 2")
+        )
     )
     outranked = "sum(hits * rank) - sum(hits) / 2 * (sum(hits) + 1)"
     return scores.agg(

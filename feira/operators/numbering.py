@@ -13,7 +13,7 @@ from feira.sources.scratch import materialize
 POSITION_BITS = 33
 POSITION_MASK = (1 << POSITION_BITS) - 1
 
-# Unique numbers are ranked in blocks of at most 2**21, of which a trillion rows make half a million.
+# Unique numbers are ranked in blocks of at most 2**21. A trillion rows fill half a million.
 BLOCK_BITS = 21
 MAX_BLOCKS = 500_000
 
@@ -55,8 +55,9 @@ def block_sizes(rows: DataFrame, along: str) -> BlockSizes:
 def rank_along(rows: DataFrame, name: str, along: str, sizes: BlockSizes) -> DataFrame:
     """Number rows from 1 as :func:`number_rows` would, but lazily, with no sample and no copy.
 
-    ``sizes`` must count exactly the values that the rows have in ``along``, and may come from a much
-    cheaper plan than the rows do. Values too scattered to be counted in blocks are range-partitioned.
+    ``sizes`` must count exactly the values that the rows have in ``along``, and may come from a
+    much cheaper plan than the rows do. Values too scattered to be counted in blocks are
+    range-partitioned.
     """
     if sizes is None:
         return number_rows(rows, name, [along])

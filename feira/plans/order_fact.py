@@ -77,7 +77,7 @@ def orders_with_members(tables: Tables, dimensions: Tables) -> DataFrame:
 
 
 def keyed_orders(tables: Tables, dimensions: Tables) -> DataFrame:
-    """Every cleaned order as a stored fact row, with its ``line_no`` and null for a key not found."""
+    """Every cleaned order as a fact row with its month and ``line_no``; keys not found are null."""
     orders, dates = orders_with_members(tables, dimensions), purchase_dates(dimensions["dim_date"])
     month = month_key("purchase_date").alias(MONTH)
     return orders.join(dates, "purchase_date", "left").select("line_no", *ORDER_FACT_COLUMNS, month)

@@ -88,7 +88,9 @@ def audit_stored_fact(star: Tables, fact: str) -> DataFrame:
     return audit_references(star[fact], star, REFERENCES[fact])
 
 
-def fact_foreign_key_audit(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
+def fact_foreign_key_audit(
+    spark: SparkSession, data_dir: str, fact: str | None = None
+) -> DataFrame:
     """For each reference of a fact, the rows whose key is missing or names no member.
 
     On a stored star this checks the surrogate keys of ``fact``, which is ``fct_orders`` or

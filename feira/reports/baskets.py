@@ -74,4 +74,6 @@ def _shared_baskets(entries: DataFrame, baskets: DataFrame, min_orders: int) ->
         .agg(*named(count="count(DISTINCT order_id)"))
     )
     totals = candidates.union(further).groupBy("one", "other")
-    return totals.agg(*named(orders_together="sum(count)")).where(f"orders_together >= {min_orders}")
+    return totals.agg(*named(orders_together="sum(count)")).where(
+        f"orders_together >= {min_orders}"
+    )

@@ -92,15 +92,17 @@ def sales_by_weekday(spark: SparkSession, data_dir: str, period: Period = ALL_TI
 
 def sales_by_season(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Orders and revenue by the southern-hemisphere season of the purchase, over all years."""
-    sales = sales_by_period(item_star(spark, data_dir, period), named(season=times.season("purchase_date")))
+    sales = sales_by_period(
+        item_star(spark, data_dir, period), named(season=times.season("purchase_date"))
+    )
     return _without_split(sales).orderBy(F.desc("total_revenue"))
 
 
 def business_kpis(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Fourteen headline figures of the item star in one row. The four distinct counts are exact.
 
-    Items are first reduced per order, a few hundred at most at a time. Each order then names itself,
-    its person, its products and its sellers once, and one aggregate counts all four.
+    Items are first reduced per order, a few hundred at most at a time. Each order then names
+    itself, its person, its products and its sellers once, and one aggregate counts all four.
     """
     sums = {
         "items": "1",

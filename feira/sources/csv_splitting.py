@@ -1,10 +1,10 @@
 """Read a very large CSV file with many tasks, although its quoted fields may hold line breaks.
 
 Spark gives such a file to one task, because a split cannot tell whether it starts inside a field.
-But every split can work out, in parallel, where it would end in either case, and those answers chain
-up from the start of the file. They follow the parser's own grammar, in which a quote opens a field
-only at its start, so a file gives the same records at every size. The lines with which a split
-finishes an earlier record are then moved to that record.
+But every split can work out, in parallel, where it would end in either case, and those answers
+chain up from the start of the file. They follow the parser's own grammar, in which a quote opens a
+field only at its start, so a file gives the same records at every size. The lines with which a
+split finishes an earlier record are then moved to that record.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

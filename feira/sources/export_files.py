@@ -18,15 +18,17 @@ def export_paths(
 ) -> list[str]:
     """The files or folders of one export.
 
-    ``file_names`` may give a table's name or glob within the folder. Otherwise an export is found by
-    the table's name, as in ``order_items.csv`` or ``shop_order_items_2.csv``. If several names hold
-    it, those count that are built like the other exports' names, apart from a part number. So a
-    stray ``order_items_backup.csv`` is left out, and a choice that is still open is an error.
+    ``file_names`` may give a table's name or glob within the folder. Otherwise an export is found
+    by the table's name, as in ``order_items.csv`` or ``shop_order_items_2.csv``. If several names
+    hold it, those count that are built like the other exports' names, apart from a part number. So
+    a stray ``order_items_backup.csv`` is left out, and a choice that is still open is an error.
     """
     if file_names and table in file_names:
         paths = files.matching(spark, files.join(csv_dir, file_names[table]))
     else:
-        paths = [files.join(csv_dir, name) for name in _chosen(files.names_in(spark, csv_dir), table)]
+        paths = [
+            files.join(csv_dir, name) for name in _chosen(files.names_in(spark, csv_dir), table)
+        ]
     if not paths:
         raise FileNotFoundError(f"{csv_dir} holds no export of {table}.")
     log.info("Reading %s from %s.", table, ", ".join(paths))

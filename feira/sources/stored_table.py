@@ -102,7 +102,7 @@ class StoredTable:
         return prepared
 
     def commit(self, prepared: Snapshot) -> None:
-        """Make a prepared snapshot the current one, also for the catalog tables that show this one."""
+        """Make a prepared snapshot the current one, also in the catalog."""
         files.create_marker(self.spark, files.join(prepared.folder, f"_version_{prepared.version}"))
         for sql_name in filter(self.spark.catalog.tableExists, self._publications()):
             self.show_as(sql_name)

@@ -1,6 +1,6 @@
 """Second and later loads, against hand-worked values and against a rebuild from scratch."""
 
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -16,6 +16,7 @@ from feira.jobs.run_log import latest_runs
 from feira.jobs.versioned_star import item_star_with_history
 from feira.plans.calendars import Period
 from feira.plans.history import HISTORIES
+from feira.plans.source_views import SOURCE_VIEWS
 from feira.plans.stars import VERSIONED_FACT
 from feira.quality.references import fact_foreign_key_audit
 from feira.reports.sales import sales_by_year_month
@@ -78,7 +79,9 @@ def test_a_stopped_nightly_run_is_logged_and_made_up_for(spark, medium_shop, tar
 
 
 def test_waiting_records_count_once_their_member_is_delivered(spark, tmp_path, target, caplog):
-    orders = [order("o1", "c2", bought="2017-02-01 00:00:00"), order("o2"), order("o3"), order("o4")]
+    orders = [
+        order("o1", "c2", bought="2017-02-01 00:00:00"), order("o2"), order("o3"), order("o4")
+    ]
     items = [item("o1"), item("o2", seller_id="s2"), item("o3"), item("o4")]
     first = deliver(tmp_path / "first", orders=orders, order_items=items, **MEMBERS)
     second = deliver(
@@ -102,12 +105,14 @@ def test_waiting_records_count_once_their_member_is_delivered(spark, tmp_path, t
 
     again = by_key(load_new_exports(spark, second, target, THIRD), *shown)
     assert again == {name: (*row[:-1], "unchanged") for name, row in loaded.items()}
-    assert spark.table("v_orders_complete").count() == spark.table("v_order_items_detail").count() == 4
+    assert [spark.table(view).count() for view in SOURCE_VIEWS] == [4, 4]
     with pytest.raises(Exception, match="already been staged with another id"):
         load_new_exports(spark, deliver(tmp_path / "third", sellers=[seller("s3")]), target)
 
 
-@pytest.mark.parametrize("kind, order_of_arrival", [("customer", 1), ("product", -1), ("seller", -1)])
+@pytest.mark.parametrize(
+    "kind, order_of_arrival", [("customer", 1), ("product", -1), ("seller", -1)]
+)
 def test_separate_deliveries_give_the_timeline_of_one_feed(spark, tmp_path, kind, order_of_arrival):
     history, member = HISTORIES[kind], f"{kind[0]}1"
     star, keys = TableFolder(spark, str(tmp_path / "target")), {}
@@ -125,8 +130,11 @@ def test_separate_deliveries_give_the_timeline_of_one_feed(spark, tmp_path, kind
 def test_an_old_message_in_a_later_delivery_changes_no_order(spark, tmp_path, target):
     for name, changed in (("delivered", "2018-02-01"), ("shipped", "2018-01-01")):
         feed = [update(len(name), changed, status=name)]
-        folder = deliver(tmp_path / name, orders=[order(status="created")], order_updates=feed, **MEMBERS)
-        assert fct_orders_incremental_merge(spark, folder, target).first().order_status == "delivered"
+        folder = deliver(
+            tmp_path / name, orders=[order(status="created")], order_updates=feed, **MEMBERS
+        )
+        (merged,) = fct_orders_incremental_merge(spark, folder, target).collect()
+        assert merged.order_status == "delivered"
 
 
 def test_a_late_change_points_only_the_affected_sale_at_a_new_version(spark, shop, target):
@@ -148,7 +156,9 @@ def test_a_late_change_points_only_the_affected_sale_at_a_new_version(spark, sho
     "first, second, kept",
     [(build_item_star, load_warehouse, "fct_order_items"), (load_warehouse, build_item_star, "fct_orders")],
 )
-def test_a_reload_empties_the_other_star_only_if_keys_move(spark, tmp_path, target, first, second, kept):
+def test_a_reload_empties_the_other_star_only_if_keys_move(
+    spark, tmp_path, target, first, second, kept
+):
     sellers = [seller("s1"), seller("s2")]
     sales = MEMBERS | {"orders": [order()], "order_items": [item()]}
     same = deliver(tmp_path / "same", **sales | {"sellers": sellers})
@@ -157,7 +167,9 @@ def test_a_reload_empties_the_other_star_only_if_keys_move(spark, tmp_path, targ
     assert [row.checked_rows for row in fact_foreign_key_audit(spark, target).collect()] == [1] * 8
 
     second(spark, deliver(tmp_path / "reordered", **sales | {"sellers": sellers[::-1]}), target)
-    assert [row.checked_rows for row in fact_foreign_key_audit(spark, target, kept).collect()] == [0] * 4
+    assert [
+        row.checked_rows for row in fact_foreign_key_audit(spark, target, kept).collect()
+    ] == [0] * 4
 
 
 def test_a_month_is_read_and_reloaded_by_itself(spark, tmp_path, target):
@@ -165,7 +177,9 @@ def test_a_month_is_read_and_reloaded_by_itself(spark, tmp_path, target):
 
     def delivery(price: str, count: int) -> str:
         items = [item(row["order_id"], price=price) for row in orders]
-        return deliver(tmp_path / price, orders=orders[:count] + orders[3:], order_items=items, **MEMBERS)
+        return deliver(
+            tmp_path / price, orders=orders[:count] + orders[3:], order_items=items, **MEMBERS
+        )
 
     partition_facts_by_month(spark, delivery("10", 3), target, database="monthly")
     assert spark.table("monthly.fct_order_items").where("purchase_month = 201704").count() == 2
@@ -173,8 +187,13 @@ def test_a_month_is_read_and_reloaded_by_itself(spark, tmp_path, target):
     assert april.select("month", "num_orders").collect() == [(4, 1)]
     assert "PartitionFilters: [isnotnull(purchase_month" in april._jdf.queryExecution().toString()
 
-    written = {path: path.stat().st_mtime_ns for path in Path(target).glob("*/*/purchase_month=*/*")}
+    written = {
+        path: path.stat().st_mtime_ns for path in Path(target).glob("*/*/purchase_month=*/*")
+    }
     months = partition_facts_by_month(spark, delivery("50", 2), target, month=201704)
     for fact in ("fct_orders", "fct_order_items"):
-        assert by_key(months.where(f"table_name = '{fact}'"), "month", "revenue") == {3: 12, 4: 52, 5: 12}
-    assert written == {path: path.stat().st_mtime_ns for path in Path(target).glob("*/*/purchase_month=*/*")}
+        revenue = by_key(months.where(f"table_name = '{fact}'"), "month", "revenue")
+        assert revenue == {3: 12, 4: 52, 5: 12}
+    assert written == {
+        path: path.stat().st_mtime_ns for path in Path(target).glob("*/*/purchase_month=*/*")
+    }

@@ -123,9 +123,13 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
 
 def test_a_read_after_an_upsert_filters_the_snapshot_and_never_shuffles_it(strained, target):
     table = StoredTable(strained, target, key=["id"])
-    table.replace(strained.range(9_000).selectExpr("id", "id AS value", "int(id % 3) AS purchase_month"))
+    table.replace(
+        strained.range(9_000).selectExpr("id", "id AS value", "int(id % 3) AS purchase_month")
+    )
     table.upsert(strained.range(100).selectExpr("id", "5000L AS value", "2 AS purchase_month"))
-    rows = StoredTable(strained, target, key=["id"]).read().where("value = 5000 AND purchase_month = 2")
+    rows = StoredTable(strained, target, key=["id"]).read().where(
+        "value = 5000 AND purchase_month = 2"
+    )
     assert rows.count() == 101
 
     plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
@@ -159,7 +163,9 @@ def test_a_table_of_months_is_queryable_also_when_empty(request, target, session
     warehouse = Warehouse(spark, target)
     for count in (4, 0, 2):
         warehouse.replace("fct_orders", spark.range(count).selectExpr("int(id) AS purchase_month", "id AS order_id"))
-        for rows in (spark.table(warehouse.sql_name("fct_orders")), TableFolder(spark, target)["fct_orders"]):
+        for rows in (
+            spark.table(warehouse.sql_name("fct_orders")), TableFolder(spark, target)["fct_orders"]
+        ):
             assert by_key(rows, "order_id", "purchase_month") == {at: at for at in range(count)}
 
 

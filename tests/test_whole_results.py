@@ -61,7 +61,9 @@ def test_a_stray_file_is_not_taken_for_an_export(spark, tmp_path):
         (tmp_path / name).touch()
 
     def found(file_names: dict | None = None) -> list[str]:
-        return [Path(path).name for path in export_paths(spark, tmp_path, "order_items", file_names)]
+        return [
+            Path(path).name for path in export_paths(spark, tmp_path, "order_items", file_names)
+        ]
 
     with pytest.raises(ValueError, match="Name it in file_names"):
         found()
@@ -88,7 +90,9 @@ def test_source_views_can_be_queried_by_name(spark, small_shop):
 def test_a_backtest_counts_only_what_was_decided_when_the_data_end(spark, shop):
     def bought(number: int, person: str, day: str, delivered=None, estimate=None) -> dict:
         times = {"bought": day, "delivered": delivered, "estimate": estimate}
-        return order(f"o{number}", person, **{name: at and f"{at} 00:00:00" for name, at in times.items()})
+        return order(
+            f"o{number}", person, **{name: at and f"{at} 00:00:00" for name, at in times.items()}
+        )
 
     orders = [
         bought(1, "c1", "2018-06-01"),
@@ -99,7 +103,9 @@ def test_a_backtest_counts_only_what_was_decided_when_the_data_end(spark, shop):
     ]
     folder = shop(customers=[customer("c1"), customer("c2")], orders=orders)
     late, churn = forecast_backtest(spark, folder, datetime(2018, 7, 1)).collect()
-    assert (late, churn) == (("late_delivery", 2, 0.5, 0.5, 0.5), ("customer_churn", 2, 0.5, 0.5, 0.5))
+    assert (late, churn) == (
+        ("late_delivery", 2, 0.5, 0.5, 0.5), ("customer_churn", 2, 0.5, 0.5, 0.5)
+    )
     too_soon = forecast_backtest(spark, folder, datetime(2018, 7, 2)).collect()
     assert too_soon == [late, ("customer_churn", 0, None, None, None)]
 
