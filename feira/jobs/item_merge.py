@@ -100,7 +100,12 @@ def merge_into_facts(
 
 
 def merge_rows(
-    star: TableFolder, table: str, key: str, wanted: DataFrame, stored: DataFrame, run_time: datetime
+    star: TableFolder,
+    table: str,
+    key: str,
+    wanted: DataFrame,
+    stored: DataFrame,
+    run_time: datetime,
 ) -> None:
     """Turn the ``stored`` part of a table into ``wanted``. Remaining rows keep their ``key``."""
     next_key = key_after(star[table], key)

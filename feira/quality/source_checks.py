@@ -110,7 +110,11 @@ def _violations(tables: Tables, name: str) -> DataFrame:
         .where("copies > 1")
     )
     rows = salted_join(rows, repeated, "own_key", hot["own_key"], "line_no", "left")
-    rules = {"null_key": "own_key IS NULL", "repeated_key": "line_no > first_line", "too_long": "too_long"}
+    rules = {
+        "null_key": "own_key IS NULL",
+        "repeated_key": "line_no > first_line",
+        "too_long": "too_long",
+    }
     for parent, key in references.items():
         known = tables[parent].selectExpr(key, f"true AS in_{parent}").distinct()
         rows = salted_join(rows, known, key, hot[key], "line_no", "left")

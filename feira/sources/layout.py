@@ -1,8 +1,8 @@
 """How a table's rows are spread over its Parquet files, and how the catalog is told so.
 
 Rows with a ``purchase_month`` go to one folder per month, so a question about a period opens only
-its months. A large table that takes upserts is also bucketed by its key, so that it can be joined
-with its changes without being shuffled.
+its months, and within a file they are sorted by day. A large table that takes upserts is also
+bucketed by its key, so that it can be joined with its changes without being shuffled.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from feira.functions import quoted
 from feira.operators.sizes import broadcast_limit, input_bytes, shuffle_partitions
 from feira.sources import files, scratch
 
-MONTH = "purchase_month"
+MONTH, DAY = "purchase_month", "purchase_date_key"
 BUCKET_BYTES = 128 * 1024 * 1024
 
 
@@ -23,7 +23,7 @@ def write_table(rows: DataFrame, folder: str, key: Sequence[str] = ()) -> DataFr
     """Replace an earlier write in the folder by these rows, and open the result."""
     spark = rows.sparkSession
     files.require_replaceable(spark, folder, "parquet", partition=MONTH)
-    months = [MONTH] if MONTH in rows.columns else []
+    months, days = ([name] if name in rows.columns else [] for name in (MONTH, DAY))
     if months:
         rows = rows.selectExpr(f"* EXCEPT ({MONTH})", MONTH)
     options = {"path": folder, "compression": "snappy", "partitionOverwriteMode": "static"}
@@ -32,11 +32,12 @@ def write_table(rows: DataFrame, folder: str, key: Sequence[str] = ()) -> DataFr
     if key and (size := input_bytes(rows)) > broadcast_limit(rows):
         buckets = min(size // BUCKET_BYTES + 1, shuffle_partitions(rows))
         dealt = rows.repartition(*months, F.pmod(F.hash(*key), F.lit(buckets)))
-        writer = dealt.write.bucketBy(buckets, *key).sortBy(*key)
+        writer = dealt.write.bucketBy(buckets, *key).sortBy(*days, *key)
         writer.saveAsTable(scratch.new_table_name(spark), **settings)
         files.create_marker(spark, files.join(folder, f"_buckets_{buckets}"))
     else:
-        (rows.hint("rebalance", MONTH) if months else rows).write.save(**settings)
+        dealt = rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, *days) if months else rows
+        dealt.write.save(**settings)
 
     if months and not _has_months(spark, folder):
         # Without rows there is no month, and so no file yet that keeps the columns.

@@ -16,9 +16,11 @@ from feira.jobs.load import load, load_warehouse
 from feira.jobs.stage import stage_to_lake
 from feira.jobs.statistics import fact_column_statistics
 from feira.jobs.verify import verify_staging_lake, verify_transformed_star, verify_warehouse
+from feira.operators.merge import STAMPS
 from feira.plans.order_fact import ORDER_STAR
 from feira.quality.references import fact_foreign_key_audit
 from feira.sources.lake import Lake
+from feira.sources.layout import MONTH
 from feira.sources.schemas import EXPORTS
 from feira.sources.warehouse import TableFolder, Warehouse
 from tests.comparing import assert_as_specified, assert_same_rows, by_key, specified
@@ -69,7 +71,7 @@ def test_a_full_run_reports_every_table_of_every_phase(spark, finished_run, same
     assert_same_rows(finished_run[1], expected)
     for table in ORDER_STAR:
         loaded = spark.table(f"full_run.{table}")
-        assert_as_specified(loaded.drop("created_at", "updated_at"), table, same_rows)
+        assert_as_specified(loaded.drop(*STAMPS, MONTH), table, same_rows)
         assert loaded.select("created_at", "updated_at").first() == (DEFAULT_RUN_TIME,) * 2
 
 
@@ -168,7 +170,7 @@ def test_the_stored_star_and_warehouse_are_verified(spark, finished_run, same_ro
 
 def test_statistics_are_kept_with_the_table(spark, finished_run):
     report = fact_column_statistics(spark, str(finished_run[0] / "warehouse"), "full_run").collect()
-    fact = spark.table("full_run.fct_orders").drop("created_at", "updated_at")
+    fact = spark.table("full_run.fct_orders").drop(*STAMPS, MONTH)
     rows = fact.collect()
     assert [column.column_name for column in report] == fact.columns
     for column, (name, kind) in zip(report, fact.dtypes):

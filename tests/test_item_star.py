@@ -16,6 +16,7 @@ from feira.plans.history import END_OF_TIME, VALIDITY
 from feira.plans.item_fact import ITEM_FACT_COLUMNS, item_fact
 from feira.plans.stars import item_star_in
 from feira.quality.source_checks import duplicate_natural_keys
+from feira.sources.layout import MONTH
 from feira.sources.warehouse import TableFolder
 from tests.comparing import assert_as_specified, by_key, specified
 from tests.shops import order
@@ -38,7 +39,7 @@ def test_a_second_build_replaces_all_eight_tables(built, small_shop):
         current_rows = rows if "is_current" in stored.columns else None
         assert figures == (rows, current_rows, revenue if "fct" in table else None)
         added = ("geolocation_key", "created_at", "updated_at", *VALIDITY)
-        assert_as_specified(stored.drop(*added), table, small_shop)
+        assert_as_specified(stored.drop(*added, MONTH), table, small_shop)
         assert stored.first().created_at == DEFAULT_RUN_TIME
     assert star["dim_sellers"].select(*VALIDITY).first() == (DEFAULT_RUN_TIME, END_OF_TIME, True)
 

@@ -154,7 +154,10 @@ def test_a_late_change_points_only_the_affected_sale_at_a_new_version(spark, sho
 
 @pytest.mark.parametrize(
     "first, second, kept",
-    [(build_item_star, load_warehouse, "fct_order_items"), (load_warehouse, build_item_star, "fct_orders")],
+    [
+        (build_item_star, load_warehouse, "fct_order_items"),
+        (load_warehouse, build_item_star, "fct_orders"),
+    ],
 )
 def test_a_reload_empties_the_other_star_only_if_keys_move(
     spark, tmp_path, target, first, second, kept
@@ -173,7 +176,8 @@ def test_a_reload_empties_the_other_star_only_if_keys_move(
 
 
 def test_a_month_is_read_and_reloaded_by_itself(spark, tmp_path, target):
-    orders = [order(f"o{day}", bought=f"2017-0{month}-1{day} 00:00:00") for day, month in enumerate("3445")]
+    days = ("03-10", "04-11", "04-12", "05-13")
+    orders = [order(f"o{day}", bought=f"2017-{day} 00:00:00") for day in days]
 
     def delivery(price: str, count: int) -> str:
         items = [item(row["order_id"], price=price) for row in orders]

@@ -162,7 +162,8 @@ def test_a_table_of_months_is_queryable_also_when_empty(request, target, session
     spark = request.getfixturevalue(session)
     warehouse = Warehouse(spark, target)
     for count in (4, 0, 2):
-        warehouse.replace("fct_orders", spark.range(count).selectExpr("int(id) AS purchase_month", "id AS order_id"))
+        orders = spark.range(count).selectExpr("int(id) AS purchase_month", "id AS order_id")
+        warehouse.replace("fct_orders", orders)
         for rows in (
             spark.table(warehouse.sql_name("fct_orders")), TableFolder(spark, target)["fct_orders"]
         ):
