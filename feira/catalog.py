@@ -5,7 +5,7 @@ place that it works on, and returns a DataFrame.
 """
 
 import inspect
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -64,7 +64,9 @@ from feira.streaming import daily_sales, orders
 
 PLACES = ("data_dir", "csv_dir", "target_dir", "source")
 
-TOPICS = {
+Topics = Mapping[str, Sequence[ModuleType]]
+
+TOPICS: Topics = {
     "Full loads": (full_run, extract, stage, clean, transform, load, item_star, database),
     "Incremental loads": (daily_run, new_exports, daily_load, fact_merge, item_merge, run_log),
     "Months and histories": (months, history, versioned_star),

@@ -6,11 +6,12 @@ import json
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feira.catalog import ENTRY_POINTS, TOPICS, entry_points
+from feira.catalog import TOPICS, Topics, entry_points
 from feira.plans.calendars import Period
 from feira.session import build_session
 from feira.sources.csv_files import write_csv
@@ -41,13 +42,13 @@ READERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(topics: Topics = TOPICS) -> argparse.ArgumentParser:
     as_written = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser(
-        prog="feira", description=__doc__, epilog=_overview(), formatter_class=as_written
+        prog="feira", description=__doc__, epilog=_overview(topics), formatter_class=as_written
     )
     commands = parser.add_subparsers(required=True, metavar="NAME")
-    for name, function in ENTRY_POINTS.items():
+    for name, function in entry_points(*chain(*topics.values())):
         described = inspect.getdoc(function)
         command = commands.add_parser(name, description=described, formatter_class=as_written)
         command.set_defaults(function=function)
@@ -55,12 +56,13 @@ def build_parser() -> argparse.ArgumentParser:
             _add_parameter(command, parameter)
         command.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
         command.add_argument("--to-csv", metavar="DIR", help="write all rows to this new folder")
+        command.add_argument("--to-parquet", metavar="DIR", help="the same, as Parquet")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, topics: Topics = TOPICS) -> int:
     """Run one command and return its exit code: 0 if it succeeded and 1 if it failed."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(topics).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feira").setLevel(logging.INFO)
     try:
@@ -76,12 +78,15 @@ def _run(
     function: Callable[..., DataFrame],
     show: int,
     to_csv: str | None,
+    to_parquet: str | None,
     **arguments: object,
 ) -> None:
     result = function(spark, **arguments)
     if to_csv:
         write_csv(result, to_csv)
-    else:
+    if to_parquet:
+        result.write.parquet(to_parquet)
+    if not (to_csv or to_parquet):
         result.show(show, truncate=40)
 
 
@@ -95,9 +100,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     command.add_argument("--" + parameter.name.replace("_", "-"), default=default, **reader)
 
 
-def _overview() -> str:
+def _overview(topics: Topics) -> str:
     lines = []
-    for topic, modules in TOPICS.items():
+    for topic, modules in topics.items():
         lines.append(f"\n{topic}:")
         for name, function in entry_points(*modules):
             lines.append(f"  {name}\n      {inspect.getdoc(function).splitlines()[0]}")
