@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from feira.functions import named
 from feira.llm.batches import offsets_of
+from feira.llm.columns import group_key
+from feira.operators.skew import hot_values, salted_join
 from feira.sources.scratch import materialize
 
 PIECES_PER_SHARD = 50_000
@@ -34,7 +36,7 @@ COSTS = {length: 128 + length + length**2 / 32_768 for length in (512, 1024, 204
 
 PLACED = (
     "sequence_id bigint, capacity bigint, filled bigint, offset bigint, "
-    "doc_id bigint, copy bigint, start bigint, n_tokens bigint"
+    "doc_id bigint, length bigint, copy bigint, start bigint, n_tokens bigint"
 )
 
 
@@ -47,8 +49,8 @@ def pack_sequences(
 
     ``costs`` gives the permitted lengths and what a sequence of each costs. Only documents beyond
     the greatest length are cut, into pieces of that length and a rest. A result row is one piece:
-    the ``n_tokens`` from ``start`` on of a ``copy`` of a document lie at ``offset`` in the sequence
-    ``sequence_id``, which has ``filled`` of its ``capacity``.
+    the ``n_tokens`` from ``start`` on of a ``copy`` of a document of some ``length`` lie at
+    ``offset`` in the sequence ``sequence_id``, which has ``filled`` of its ``capacity``.
 
     Repeated rows are all packed, as copies 0, 1 and so on, and a null id is one like any other.
     A document with no tokens, or a null count, has a row without a sequence. The result does not
@@ -95,6 +97,7 @@ def pack_sequences(
             {name: pa.array(values, mask=sizes == 0) for name, values in places.items()}
             | {
                 "doc_id": rows["doc_id"],
+                "length": rows["length"],
                 "copy": rows["copy"].to_numpy() + within_bundle,
                 "start": rows["start"],
                 "n_tokens": sizes,
@@ -143,6 +146,26 @@ def cheapest_length(contents: int, costs: Mapping[int, float]) -> int:
     return min((cost, length) for length, cost in costs.items() if length >= contents)[1]
 
 
+def fill_sequences(placed: DataFrame, encoded: DataFrame, padding: int) -> DataFrame:
+    """The sequences themselves: their padded ``tokens``, and the ``offsets`` where pieces begin.
+
+    ``encoded`` has the ``doc_id`` and ``tokens`` of the documents that were placed. Its rows that
+    agree in id and length are taken for copies of one document.
+    """
+    key = group_key("doc_id", "length").alias("key")
+    pieces = materialize(placed.where("n_tokens > 0").select("*", key), "pieces")
+    sized = encoded.select("doc_id", "tokens", F.size("tokens").alias("length"))
+    documents = sized.groupBy(key).agg(F.min("tokens").alias("tokens"))
+    piece = "struct(offset, slice(tokens, start + 1, n_tokens) AS tokens)"
+    padded = f"flatten(pieces.tokens) || array_repeat({padding}, int(capacity - filled))"
+    return (
+        salted_join(pieces, documents, "key", hot_values(pieces, "key"), "sequence_id")
+        .groupBy("sequence_id", "capacity", "filled")
+        .agg(*named(pieces=f"sort_array(collect_list({piece}))"))
+        .select("sequence_id", *named(tokens=padded, offsets="pieces.offset"))
+    )
+
+
 def packing_summary(placed: DataFrame) -> DataFrame:
     """Per ``capacity``, its ``sequences``, their ``tokens`` and the ``padding`` that fills them."""
     return (

@@ -1,9 +1,10 @@
-"""Count the tokens of whole texts with a published tokenizer's vocabulary file."""
+"""Encode whole texts, or just count their tokens, with a published tokenizer's vocabulary file."""
 
 import base64
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import cached_property
+from itertools import chain, cycle
 from pathlib import Path
 
 import numpy as np
@@ -24,10 +25,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first bytes of all white space beyond ASCII, in UTF-8.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
-# The pattern's piece of a run of white space so long that matching it would overflow a stack.
+# The pattern's piece of a run of white space so long that matching it could overflow a stack.
 LONG_GAP_LENGTH = 10_000
 LONG_GAP = regex.compile(rf"(?<!\s)(\s{{{LONG_GAP_LENGTH},}})(?!\S)")
 
+Encoder = Callable[[str], list[int]]
+
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Per row, ``doc_id`` and ``n_tokens``; 0 for a null text. No special token is added or read.
@@ -36,78 +39,90 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     ``.model``, by default one in the folder that ``TOKENIZER_DIR`` names. It is read where the job
     starts and travels with the tasks.
     """
-    counter = TokenCounter(
-        Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    )
+    tokenizer = Tokenizer(vocabulary)
 
     def count(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], "n_tokens": counter.count(batch["text"].fill_null(""))}
+        return {"doc_id": batch["doc_id"], "n_tokens": tokenizer.count(batch["text"].fill_null(""))}
 
     return map_texts(texts_of(docs), count, "doc_id bigint, n_tokens bigint")
 
 
-class TokenCounter:
-    """A vocabulary file's content. Each task builds the tokenizer from it on first use."""
+def encode_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Per row, ``doc_id`` and the ``tokens`` that :func:`count_tokens` counts."""
+    tokenizer = Tokenizer(vocabulary)
+
+    def encode(batch: pa.RecordBatch) -> Columns:
+        texts = batch["text"].fill_null("").to_pylist()
+        return {"doc_id": batch["doc_id"], "tokens": list(map(tokenizer.encode, texts))}
+
+    return map_texts(texts_of(docs), encode, "doc_id bigint, tokens array<int>")
 
-    def __init__(self, path: Path):
-        loaders = {".tiktoken": _by_ranks, ".json": _by_description, ".model": _by_pieces}
-        if path.suffix not in loaders:
-            raise ValueError(f"{path.name} is none of the known kinds: {', '.join(loaders)}.")
-        self._load, self._content = loaders[path.suffix], path.read_bytes()
+
+class Tokenizer:
+    """A vocabulary file's content. Each task builds its encoder from that on first use."""
+
+    def __init__(self, vocabulary: str | None = None):
+        path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+        if path.suffix not in LOADERS:
+            raise ValueError(f"{path.name} is none of the known kinds: {', '.join(LOADERS)}.")
+        self._kind, self._content = path.suffix, path.read_bytes()
 
     @cached_property
-    def _counts(self) -> Callable[[pa.Array], Iterable[int]]:
-        return self._load(self._content)
+    def encode(self) -> Encoder:
+        return LOADERS[self._kind](self._content)
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        return np.fromiter(self._counts(texts), np.int64, len(texts))
+        if self._kind != ".tiktoken":
+            return self._lengths(texts)
+        # No token of a rank file spans two words, so each distinct word is encoded only once.
+        words, bounds = _cut_before_words(texts)
+        distinct = words.dictionary_encode()
+        lengths = self._lengths(distinct.dictionary)[distinct.indices.to_numpy()]
+        return np.diff(offsets_of(lengths)[bounds])
+
+    def _lengths(self, texts: pa.Array) -> np.ndarray:
+        encoded = map(self.encode, texts.to_numpy(zero_copy_only=False))
+        return np.fromiter(map(len, encoded), np.int64, len(texts))
 
 
-def _by_description(content: bytes) -> Callable[[pa.Array], Iterable[int]]:
+def _from_description(content: bytes) -> Encoder:
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: (
-        len(tokenizer.encode(text, add_special_tokens=False)) for text in texts.to_pylist()
-    )
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _by_pieces(content: bytes) -> Callable[[pa.Array], Iterable[int]]:
-    tokenizer = sentencepiece.SentencePieceProcessor(model_proto=content)
-    return lambda texts: (len(tokenizer.encode(text)) for text in texts.to_pylist())
+def _from_pieces(content: bytes) -> Encoder:
+    return sentencepiece.SentencePieceProcessor(model_proto=content).encode
 
 
-def _by_ranks(content: bytes) -> Callable[[pa.Array], Iterable[int]]:
-    """No token spans two words here, so each distinct word of a batch is encoded only once."""
+def _from_ranks(content: bytes) -> Encoder:
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
 
-    def encoder(pattern: str) -> Callable[[str], list[int]]:
+    def encoder(pattern: str) -> Encoder:
         settings = {"pat_str": pattern, "mergeable_ranks": ranks, "special_tokens": {}}
         return tiktoken.Encoding("ranks", **settings).encode_ordinary
 
-    encode = encoder(SPLIT_PATTERN)
+    by_pattern = encoder(SPLIT_PATTERN)
 
-    def length(word: str) -> int:
-        if len(word) < LONG_GAP_LENGTH or len(parts := LONG_GAP.split(word)) == 1:
-            return len(encode(word))
-        encoded = [*map(encode, parts[::2]), *map(encoder(r"\s+"), parts[1::2])]
-        return sum(map(len, encoded))
+    def encode(text: str) -> list[int]:
+        if len(text) < LONG_GAP_LENGTH or len(parts := LONG_GAP.split(text)) == 1:
+            return by_pattern(text)
+        in_turn = zip(cycle([by_pattern, encoder(r"\s+")]), parts)
+        return list(chain.from_iterable(encode_part(part) for encode_part, part in in_turn))
+
+    return encode
 
-    def counts(texts: pa.Array) -> np.ndarray:
-        words, bounds = _cut_before_words(texts)
-        distinct = words.dictionary_encode()
-        spelled = distinct.dictionary.to_numpy(zero_copy_only=False)
-        lengths = np.fromiter(map(length, spelled), np.int64, len(spelled))
-        return np.diff(offsets_of(lengths[distinct.indices.to_numpy()])[bounds])
 
-    return counts
+LOADERS = {".tiktoken": _from_ranks, ".json": _from_description, ".model": _from_pieces}
 
 
 def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before each space that surely precedes a word, and which parts are whose."""
-    _, offset_buffer, data_buffer = texts.cast(pa.large_string()).buffers()
+    texts = texts.cast(pa.large_string())
+    _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset :][: len(texts) + 1]
     data = np.frombuffer(data_buffer, np.uint8)[offsets[0] : offsets[-1]]
     spaces = np.flatnonzero(data[:-1] == ord(" "))

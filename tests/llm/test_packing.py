@@ -1,9 +1,12 @@
 """Packing by round trip: every token has exactly one place, and no two share one."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 from random import Random
 
-from feira.llm.packing import COSTS, best_fit, pack_sequences, packing_summary
+from feira.llm.packing import COSTS, best_fit, fill_sequences, pack_sequences, packing_summary
+from feira.llm.tokenizing import Tokenizer, count_tokens, encode_tokens
+from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
 COUNTED = "doc_id bigint, n_tokens bigint"
 
@@ -49,6 +52,23 @@ def test_every_token_is_placed_once_with_little_padding(spark):
     assert sum(row.padding for row in summary) < 0.05 * sum(row.tokens for row in summary)
 
 
+def test_filled_sequences_hold_exactly_the_documents(spark):
+    texts = [*ODD_TEXTS, *(" ".join(prose(Random(count), count)) for count in range(60))]
+    rows = [*enumerate(texts), (9, texts[9]), (None, "no id")]
+    placed = pack_sequences(count_tokens(corpus(spark, rows)), {16: 20, 64: 64})
+    found = Counter()
+    for _, tokens, offsets in fill_sequences(
+        placed, encode_tokens(corpus(spark, rows)), -1
+    ).collect():
+        assert len(tokens) in (16, 64)
+        bounds = [*offsets, len(tokens) - tokens.count(-1)]
+        found.update(tuple(tokens[start:end]) for start, end in pairwise(bounds))
+
+    encoded = map(Tokenizer().encode, (text or "" for _, text in rows))
+    pieces = (tuple(own[at : at + 64]) for own in encoded for at in range(0, len(own), 64))
+    assert found == Counter(pieces)
+
+
 def test_a_sequence_is_downsized_to_its_contents(spark):
     placed = pack_sequences(spark.createDataFrame([(1, 6), (2, 6)], COUNTED), {6: 9, 10: 10})
     assert placed.select("capacity", "filled").collect() == [(6, 6), (6, 6)]

@@ -12,7 +12,7 @@ import tiktoken
 
 from feira.llm import queries
 from feira.llm.token_counts import length_histogram, length_quantiles, truncation_totals
-from feira.llm.tokenizing import DEFAULT_VOCABULARY, SPLIT_PATTERN, TokenCounter, count_tokens
+from feira.llm.tokenizing import DEFAULT_VOCABULARY, SPLIT_PATTERN, Tokenizer, count_tokens
 from tests.comparing import assert_same_rows, by_key
 from tests.llm.corpora import ODD_TEXTS, corpus
 
@@ -43,14 +43,14 @@ def test_counts_equal_those_of_encoding_each_whole_text(spark, encode, name):
 
 
 def test_a_million_blanks_in_a_row_are_counted():
-    counts = TokenCounter(vocabulary(DEFAULT_VOCABULARY)).count(pa.array([" " * 1_200_000 + "a"]))
+    counts = Tokenizer().count(pa.array([" " * 1_200_000 + "a"]))
     assert counts.tolist() == [1_200_000]
 
 
 def test_a_sentencepiece_model_can_count():
     path, text = vocabulary("piece_bpe_32k.model"), "Ein kurzer Satz 🙂"
     expected = len(sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(text))
-    assert TokenCounter(path).count(pa.array([text, ""])).tolist() == [expected, 0]
+    assert Tokenizer(path).count(pa.array([text, ""])).tolist() == [expected, 0]
 
 
 def test_suffix_sums_answer_totals_quantiles_and_any_limit(spark):
