@@ -6,6 +6,7 @@ of its own group. A corpus without junk thus loses next to nothing, which a cut
 percentile could not promise. Everything here is DataFrame code, and no text is shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -57,12 +58,16 @@ def judge_quality(docs: DataFrame, reach: float = 3.0, min_documents: int = 100)
     ``min_documents`` of those borrows from its language, or else from the corpus. A null language
     or source is one like any other.
     """
-    measured = materialize(measure(docs), "measures")
-    fences = settle(lambda: fit_fences(measured, reach, min_documents), "fences")
-    return apply_fences(measured, fences)
+    return _judged(measure(docs), reach, min_documents)
+
 
+def drop_low_quality(docs: DataFrame, reach: float = 3.0, min_documents: int = 100) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps, with all their columns."""
+    judged = _judged(measure(docs, F.struct("*").alias("doc")), reach, min_documents)
+    return judged.where("kept").select("doc.*")
 
-def measure(docs: DataFrame) -> DataFrame:
+
+def measure(docs: DataFrame, *carried: Column) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``source``, the counts of its text, and ``base_failed``."""
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -78,7 +83,7 @@ def measure(docs: DataFrame) -> DataFrame:
     }
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return (
-        docs.select("doc_id", "lang", "source", *parts)
+        docs.select("doc_id", "lang", "source", *carried, *parts)
         .withColumns({name: count.cast("long") for name, count in counts.items()})
         .drop("text", "words", "lines")
         .withColumn("base_failed", F.expr(base_failed))
@@ -87,9 +92,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def fit_fences(measured: DataFrame, reach: float, min_documents: int) -> DataFrame:
     """Per ``group``, a map from each signal to the ``low`` and ``high`` end of what passes."""
-    values = F.create_map(
-        *(part for name, signal in SIGNALS.items() for part in (F.lit(name), F.expr(signal.formula)))
-    )
+    formulas = F.array(*(F.expr(signal.formula) for signal in SIGNALS.values()))
+    values = F.map_from_arrays(F.lit(list(SIGNALS)), formulas)
     signals = measured.where("NOT base_failed").select(
         *named(language=group_key("lang"), group=group_key("lang", "source")),
         F.explode(values).alias("signal", "value"),
@@ -134,6 +138,12 @@ def apply_fences(measured: DataFrame, fences: DataFrame) -> DataFrame:
     )
 
 
+def _judged(measured: DataFrame, reach: float, min_documents: int) -> DataFrame:
+    measured = materialize(measured, "measures")
+    fences = settle(lambda: fit_fences(measured, reach, min_documents), "fences")
+    return apply_fences(measured, fences)
+
+
 def _repeated_words(all_words: Column) -> Column:
     """How many words lie in a window that occurs twice or more, in n log n steps.
 
@@ -144,7 +154,7 @@ def _repeated_words(all_words: Column) -> Column:
     def window(start: Column) -> list[Column]:
         return [all_words[start + step] for step in range(REPEAT_WIDTH)]
 
-    def with_twin(values: Column, key) -> Column:
+    def with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
         def among(ordered: Column) -> Column:
             def has_twin(value: Column, place: Column) -> Column:
                 return key(value).isin(*(key(F.get(ordered, place + side)) for side in (-1, 1)))

@@ -27,8 +27,8 @@ IS_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 HELD_OUT = f"coalesce({IS_HELD_OUT}, false) AS held_out"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(files.join(folder, f"{name}.parquet"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from feira.llm import quantile_sketch, queries
-from feira.llm.quality import judge_quality
+from feira.llm.quality import drop_low_quality, judge_quality
 from tests.comparing import assert_same_rows, by_key
 from tests.llm.corpora import ODD_TEXTS, assert_stays_in_the_jvm, corpus, prose, words_of
 
@@ -63,6 +63,12 @@ def test_a_document_is_judged_by_its_own_group_or_else_by_a_wider_one(strained):
     assert rejected == {at: failed for at, failed in enumerate(probes.values()) if failed}
 
 
+def test_the_documents_that_are_kept_have_all_their_columns(spark):
+    good = (1, " ".join(prose(Random(3), 60)))
+    docs = corpus(spark, [good, good, (2, "too short"), (3, None)])
+    assert drop_low_quality(docs).collect() == docs.where("doc_id = 1").collect()
+
+
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values, shares = np.random.default_rng(0).lognormal(0, 3, 5000), [0.1, 0.5, 0.99]
     rows = spark.createDataFrame(enumerate(values.tolist()), "id int, value double")
