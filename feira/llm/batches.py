@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Arrow refuses bytes that are no UTF-8, so they become replacement characters first.
+VALID_TEXT = "make_valid_utf8(string(text))"
+
 # A task works on this much text at a time, plus at most one document.
 TEXT_BYTES = 4 * 1024 * 1024
 
@@ -27,7 +30,7 @@ Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just the two columns that every operator reads, with the types that it expects."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    return docs.selectExpr("bigint(doc_id) AS doc_id", f"{VALID_TEXT} AS text")
 
 
 def arrow_schema(schema: StructType | str) -> pa.Schema:
@@ -61,7 +64,7 @@ def filter_texts(docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> Da
     def is_kept(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([keeps(texts[part]) for part in _parts(texts, TEXT_BYTES)]))
 
-    return docs.where(is_kept(F.col("text").cast("string")))
+    return docs.where(is_kept(F.expr(VALID_TEXT)))
 
 
 def _parts(texts: pa.Array, text_bytes: int) -> Iterator[slice]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feira.llm.batches import (
     TEXT_BYTES,
+    VALID_TEXT,
     Columns,
     Words,
     as_lists,
@@ -99,7 +100,7 @@ def fit_language_model(
     The sample is bounded: at most ``passages_per_language`` passages of a dozen words, drawn from
     all over at most ``documents_per_language`` documents. A repeated passage counts once.
     """
-    docs = labelled.selectExpr("doc_id", "string(lang) AS lang", "string(text) AS text")
+    docs = labelled.selectExpr("doc_id", "string(lang) AS lang", f"{VALID_TEXT} AS text")
     with temporary_copies():
         draw = uniform("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
         chosen = lowest_per_class(docs, "lang", draw, documents_per_language)
