@@ -1,36 +1,52 @@
 """Exact top-k search by inner product, through selection on histograms of the scores.
 
-Queries and candidates are dealt into blocks, and a task scores one tile: a block of each. Scores
-are never shuffled. In every pass the tiles count them in bins, Spark adds up the counts, and the
-bin that holds a query's kth score becomes its range for the next pass. Once bins are one score
-wide the kth score is known, and a last pass keeps what reaches it.
+Queries go to the tasks in blocks of bounded size, and every task scores its own candidates, so
+neither candidates nor scores are shuffled. In each pass the tasks count the scores in bins, Spark
+adds up the counts, and the bin that holds a query's kth score becomes its range for the next pass.
+Once bins are one score wide the kth score is known, and a last pass keeps what reaches it.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from feira.functions import named
 from feira.llm.batches import Columns, arrow_schema
+from feira.operators.numbering import number_rows
+from feira.operators.stacking import stack
 from feira.sources.scratch import materialize, settle
 
 BIN_BITS = 10
 BINS = 1 << BIN_BITS
-BLOCK_VECTORS = 4096
-QUERIES_AT_ONCE = 256
+
+# A block of queries holds at most this many 8-byte numbers. A task scores a few of them at a time.
+BLOCK_NUMBERS = 4_000_000
+QUERIES_AT_ONCE = 128
 
 # Below this length, all scores and their differences fit 64 bits.
 LONGEST_NORM = 2.0**30
 NO_SCORE = -(2**62)
 
-# What a tile makes of some queries' scores, given those queries and the ids of its candidates.
-TileStep = Callable[[np.ndarray, pa.Table, np.ndarray], Columns]
+NORM = "sqrt(aggregate(vector, 0D, (total, part) -> total + double(part) * part))"
+
+
+class Queries(NamedTuple):
+    """Some queries in the order of their ids. No kth score lies below its query's floor."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    floors: np.ndarray
+
+
+# What a task makes of some queries' scores, given the ids of the candidates that were scored.
+Step = Callable[[Queries, np.ndarray, np.ndarray], Columns]
 
 
 def quantized(embedding: Column | str, scale: int) -> Column:
@@ -44,7 +60,7 @@ def quantized(embedding: Column | str, scale: int) -> Column:
 
 
 def top_k_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, block_vectors: int = BLOCK_VECTORS
+    queries: DataFrame, candidates: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -56,133 +72,119 @@ def top_k_inner_products(
     """
 
     def build() -> DataFrame:
-        asking, n_queries, query_norm = _usable(queries)
-        offered, n_candidates, candidate_norm = _usable(candidates)
-        blocks = (n_queries // block_vectors + 1, n_candidates // block_vectors + 1)
-        over_tiles = partial(_over_tiles, offered, *blocks)
-
-        bits = ceil(query_norm * candidate_norm * 1.001).bit_length()
-        floored = asking.withColumn("floor", F.lit(-(1 << bits)).cast("long"))
-        for shift in reversed(range(0, bits + 1, BIN_BITS)):
-            histogram = over_tiles(
-                floored, partial(_top_bins, k, shift), "vec_id bigint, floor bigint, count bigint"
-            )
-            floored = asking.join(materialize(_kth_bins(histogram, k), "floors"), "vec_id")
-
-        reaching = over_tiles(
-            floored, partial(_reaching, k), "query_id bigint, vec_id bigint, score bigint"
-        )
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = reaching.withColumn("rank", F.row_number().over(best_first))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        asking = number_rows(_usable(queries), "place", first=0)
+        offered = materialize(_usable(candidates), "candidates")
+        asked, reach = _extent(asking), _extent(offered).norm
+        bits = ceil(asked.norm * reach * 1.001).bit_length()
+        per_block = max(block_numbers // (asked.width + 2), 1)
+
+        def search(start: int) -> DataFrame:
+            rows = asking.where(F.col("place").between(start, start + per_block - 1))
+            block = rows.toArrow().sort_by("vec_id")
+            floors = np.full(len(block), -(1 << bits))
+            unfloored = Queries(block["vec_id"].to_numpy(), _matrix(block["vector"]), floors)
+            return materialize(_best(unfloored, offered, k, bits), "best")
+
+        return stack(map(search, range(0, max(asked.rows, 1), per_block)))
 
     return settle(build, "top_k")
 
 
-def _usable(vectors: DataFrame) -> tuple[DataFrame, int, float]:
-    """The rows that take part, their number and the length of the longest vector."""
-    norm = F.expr("sqrt(aggregate(vector, 0D, (total, part) -> total + double(part) * part))")
-    usable = materialize(
+def _usable(vectors: DataFrame) -> DataFrame:
+    return (
         vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<bigint>) AS vector")
-        .where(F.isnotnull("vec_id") & (norm < LONGEST_NORM))
+        .where(f"vec_id IS NOT NULL AND {NORM} < {LONGEST_NORM}D")
         .groupBy("vec_id")
-        .agg(F.min("vector").alias("vector")),
-        "vectors",
+        .agg(F.min("vector").alias("vector"))
+    )
+
+
+def _extent(vectors: DataFrame) -> Row:
+    """The number of ``rows``, and the greatest ``width`` and ``norm`` of their vectors."""
+    greatest = {"width": "zeroifnull(max(size(vector)))", "norm": f"zeroifnull(max({NORM}))"}
+    return vectors.agg(*named(rows="count(*)", **greatest)).first()
+
+
+def _best(queries: Queries, candidates: DataFrame, k: int, bits: int) -> DataFrame:
+    """Raise the floors of one block, whose scores have ``bits`` bits, to its kth scores."""
+    for shift in reversed(range(0, bits + 1, BIN_BITS)):
+        schema = "query_id bigint, floor bigint, count bigint"
+        histogram = _scored(queries, candidates, partial(_top_bins, k, shift), schema)
+        raised, floors = _kth_bins(histogram, k).toArrow(), queries.floors.copy()
+        floors[np.searchsorted(queries.ids, raised["query_id"])] = raised["floor"]
+        queries = queries._replace(floors=floors)
+
+    schema = "query_id bigint, vec_id bigint, score bigint"
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        _scored(queries, candidates, partial(_reaching, k), schema)
+        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
     )
-    count, longest = usable.agg(F.count("*"), F.max(norm)).first()
-    return usable, count, longest or 0.0
 
 
 def _kth_bins(histogram: DataFrame, k: int) -> DataFrame:
     """Per query, the lower edge of the bin that holds its kth score, or else its lowest."""
-    from_top = Window.partitionBy("vec_id").orderBy(F.desc("floor"))
+    from_top = Window.partitionBy("query_id").orderBy(F.desc("floor"))
     return (
-        histogram.groupBy("vec_id", "floor")
+        histogram.groupBy("query_id", "floor")
         .agg(*named(count="sum(count)"))
         .withColumn("above", F.sum("count").over(from_top) - F.col("count"))
         .where(F.col("above") < k)
-        .groupBy("vec_id")
+        .groupBy("query_id")
         .agg(*named(floor="min(floor)"))
     )
 
 
-def _over_tiles(
-    candidates: DataFrame,
-    query_blocks: int,
-    candidate_blocks: int,
-    queries: DataFrame,
-    step: TileStep,
-    schema: str,
-) -> DataFrame:
+def _scored(queries: Queries, candidates: DataFrame, step: Step, schema: str) -> DataFrame:
+    """Score every candidate for every query of a block, and keep only what ``step`` returns."""
     declared = arrow_schema(schema)
 
-    def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        tiled = rows.selectExpr(
-            *(f"{name} AS {name}" for name in rows.columns),
-            f"int(pmod(xxhash64(vec_id), {own_blocks})) AS {own}",
-            f"explode(sequence(0, {other_blocks - 1})) AS {other}",
-        )
-        return tiled.groupBy("query_block", "candidate_block")
-
-    def score_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        found = (pa.table(step(*part), declared) for part in _scores(asking, offered))
-        return pa.concat_tables([declared.empty_table(), *found])
-
-    left = dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
-    right = dealt(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-    return left.cogroup(right).applyInArrow(score_tile, schema)
-
-
-def _scores(
-    queries: pa.Table, candidates: pa.Table
-) -> Iterator[tuple[np.ndarray, pa.Table, np.ndarray]]:
-    """A tile's scores, a few queries at a time, with the candidates in the order of their ids."""
-    candidates = candidates.sort_by("vec_id")
-    ids, offered = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"])
-    for start in range(0, len(queries), QUERIES_AT_ONCE):
-        part = queries.slice(start, QUERIES_AT_ONCE)
-        left = _matrix(part["vector"])[:, : offered.shape[1]]
-        right = offered[:, : left.shape[1]]
-        # Floating point is far faster, and exact as long as no sum passes 53 bits.
-        bound = int(abs(left).sum(axis=1).max()) * int(abs(right).max(initial=0))
-        kind = np.float64 if bound < 2**53 else np.int64
-        scores = (left.astype(kind) @ right.astype(kind).T).astype(np.int64)
-        scores[part["vec_id"].to_numpy()[:, None] == ids] = NO_SCORE
-        yield scores, part, ids
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (unsorted.sort_by("vec_id") for unsorted in batches):
+            ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"])
+            for start in range(0, len(queries.ids), QUERIES_AT_ONCE):
+                some = Queries(*(values[start : start + QUERIES_AT_ONCE] for values in queries))
+                scores = _inner_products(some.vectors, vectors)
+                scores[some.ids[:, None] == ids] = NO_SCORE
+                yield pa.RecordBatch.from_pydict(step(some, ids, scores), declared)
+
+    return candidates.mapInArrow(score, schema)
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 
-def _top_bins(
-    k: int, shift: int, scores: np.ndarray, queries: pa.Table, ids: np.ndarray
-) -> Columns:
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Floating point is far faster than integers, and exact as long as no sum passes 53 bits."""
+    left, right = left[:, : right.shape[1]], right[:, : left.shape[1]]
+    bound = int(abs(left).sum(axis=1).max()) * int(abs(right).max(initial=0))
+    kind = np.float64 if bound < 2**53 else np.int64
+    return (left.astype(kind) @ right.astype(kind).T).astype(np.int64)
+
+
+def _top_bins(k: int, shift: int, queries: Queries, ids: np.ndarray, scores: np.ndarray) -> Columns:
     """Counts of the scores from each query's floor up. The last bin takes all beyond the range.
 
-    Bins below this tile's own kth score cannot hold the overall kth, and are not sent.
+    Bins below the kth of these scores cannot hold the kth of all, and are not sent.
     """
-    floors, columns = queries["floor"].to_numpy(), BINS + 2
-    bins = np.clip((scores - floors[:, None]) >> shift, -1, BINS) + 1
-    cells = bins + columns * np.arange(len(queries))[:, None]
-    counts = np.bincount(cells.ravel(), minlength=columns * len(queries))
-    counts = counts.reshape(-1, columns)[:, 1:]
+    columns = BINS + 2
+    bins = np.clip((scores - queries.floors[:, None]) >> shift, -1, BINS) + 1
+    cells = bins + columns * np.arange(len(scores))[:, None]
+    counts = np.bincount(cells.ravel(), minlength=columns * len(scores)).reshape(-1, columns)[:, 1:]
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
     rows, sent = np.nonzero((counts > 0) & (above < k))
-    return {
-        "vec_id": queries["vec_id"].to_numpy()[rows],
-        "floor": floors[rows] + (sent << shift),
-        "count": counts[rows, sent],
-    }
+    floors = queries.floors[rows] + (sent << shift)
+    return {"query_id": queries.ids[rows], "floor": floors, "count": counts[rows, sent]}
 
 
-def _reaching(k: int, scores: np.ndarray, queries: pa.Table, ids: np.ndarray) -> Columns:
+def _reaching(k: int, queries: Queries, ids: np.ndarray, scores: np.ndarray) -> Columns:
     """The scores above each query's kth, and of those equal to it the ``k`` that can win a tie."""
-    kth = queries["floor"].to_numpy()[:, None]
+    kth = queries.floors[:, None]
     ties = scores == kth
     rows, found = np.nonzero((scores > kth) | (ties & (ties.cumsum(axis=1) <= k)))
-    query_ids = queries["vec_id"].to_numpy()
-    return {"query_id": query_ids[rows], "vec_id": ids[found], "score": scores[rows, found]}
+    return {"query_id": queries.ids[rows], "vec_id": ids[found], "score": scores[rows, found]}

@@ -25,16 +25,16 @@ def best_by_brute_force(rows: list[tuple], k: int, every: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("largest", [1, 2**28])
-def test_the_best_scores_are_found_across_tiles_whatever_their_range(spark, largest):
+def test_the_best_scores_are_found_across_blocks_and_tasks_whatever_their_range(strained, largest):
     random = Random(largest)
     vectors = [[random.randint(-largest, largest) for _ in range(4)] for _ in range(100)]
     vectors += [*[vectors[0]] * 50, [], [largest], [0, 0, 0, 0, 0]]
     random.shuffle(vectors)
     rows = list(enumerate(vectors))
     unusable = [(None, [1]), (300, None), (303, [1, None]), (306, [2**62, 1])]
-    table = spark.createDataFrame([*rows, *rows[:9], *unusable], VECTORS)
+    table = strained.createDataFrame([*rows, *rows[:9], *unusable], VECTORS)
     table = table.selectExpr("*", "0 AS score", "0 AS floor")
-    found = top_k_inner_products(table.where("vec_id % 3 = 0"), table, k=5, block_vectors=30)
+    found = top_k_inner_products(table.where("vec_id % 3 = 0"), table, k=5, block_numbers=200)
     assert_same_rows(found.collect(), best_by_brute_force(rows, k=5, every=3))
 
 
