@@ -7,10 +7,13 @@ which makes the result independent of partitioning and of tasks that are run aga
 
 from collections.abc import Sequence
 from math import log
+from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feira.llm.columns import running
+
 RELATIVE_ERROR = 0.01
 GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 
@@ -31,12 +34,15 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
     """Per key, the ``count`` of values and an array of their ``quantiles`` at these shares."""
-    group = Window.partitionBy(*keys)
-    reached = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
-    value = F.pow(GROWTH, "bucket") * 2 / (1 + GROWTH)
-    found = (F.min(F.when(F.col("reached") >= share, value)) for share in shares)
+
+    def quantile(share: Column) -> Column:
+        below = F.size(F.filter("reached", lambda reached: reached / F.col("count") < share))
+        return F.pow(GROWTH, F.get("buckets.bucket", below)) * 2 / (1 + GROWTH)
+
     return (
-        sketches.withColumn("reached", reached)
-        .groupBy(*keys)
-        .agg(F.sum("count").alias("count"), F.array(*found).alias("quantiles"))
+        sketches.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets"))
+        .withColumn("reached", running(F.col("buckets.count"), add))
+        .withColumn("count", F.array_max("reached"))
+        .select(*keys, "count", F.transform(F.lit(list(shares)), quantile).alias("quantiles"))
     )
