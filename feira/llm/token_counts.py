@@ -6,14 +6,14 @@ allow fewer than sqrt(2n) + 1 lengths, so everything after that works on a small
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions import named
 from feira.sources.scratch import materialize
 
-# Suffix sums are taken within bands of 2**12 lengths, and then over the totals of the bands.
-BAND_BITS = 12
+# Suffix sums are taken within bands of 2**7 lengths, and then over the totals of the bands.
+BAND_BITS = 7
 
 
 def length_histogram(counted: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 def truncation_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     """Per ``context_limit``, the ``docs_cut`` by it and the ``tokens_kept`` and ``tokens_lost``."""
 
-    def answer(limit: int):
+    def answer(limit: int) -> Column:
         docs, tokens = (
             f"coalesce(max(if(n_tokens > {limit}, {total}, 0)), 0)"
             for total in ("docs_at_least", "tokens_at_least")
