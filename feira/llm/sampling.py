@@ -3,39 +3,33 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feira.operators.dedupe import first_per_key
 from feira.operators.sizes import broadcast_if_small
 from feira.sources.scratch import materialize
 
+# Cut-offs lie this many to a doubling of the draw, so a sample is about 9% below its bound at most.
+LEVELS_PER_DOUBLING = 8
+
 
 def lowest_per_class(rows: DataFrame, label: str, draw: Column, bound: int) -> DataFrame:
-    """The ``bound`` rows of each class with the lowest draw; all of a smaller class.
+    """Up to ``bound`` rows of each class, those with the lowest draws; all of a smaller class.
 
-    The cut-offs come from a histogram of the draws alone, so only rows that are about to be chosen
-    are shuffled. Rows of one class with equal draws count as one. Rows without a class are skipped.
+    The cut-offs come from a histogram of the draws alone, so no class is ranked in one task and
+    only the chosen rows are shuffled. Rows of one class with equal draws count as one. Rows without
+    a class are skipped.
     """
     drawn = rows.where(F.isnotnull(label)).withColumn("_draw", draw)
-    level = F.ceil(8 * F.log2(F.col("_draw") + 2.0**-60))
-    before = Window.partitionBy(label).orderBy("_level").rowsBetween(Window.unboundedPreceding, -1)
+    level = F.ceil(LEVELS_PER_DOUBLING * F.log2(F.col("_draw") + 2.0**-60))
     cutoffs = materialize(
         drawn.select(label, "_draw")
         .distinct()
         .groupBy(label, level.alias("_level"))
         .count()
-        .withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0)))
-        .where(F.col("_before") < bound)
+        .withColumn("_so_far", F.sum("count").over(Window.partitionBy(label).orderBy("_level")))
+        .where(F.col("_so_far") <= bound)
         .groupBy(label)
         .agg(F.max("_level").alias("_level")),
         "cutoffs",
     )
-    rank = F.row_number().over(Window.partitionBy(label).orderBy("_draw"))
-    copy = F.row_number().over(Window.partitionBy(label, "_draw").orderBy(*rows.columns))
-    return (
-        drawn.join(broadcast_if_small(cutoffs), label)
-        .where(level <= F.col("_level"))
-        .withColumn("_copy", copy)
-        .where("_copy = 1")
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") <= bound)
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .select(rows.columns)
-    )
+    chosen = drawn.join(broadcast_if_small(cutoffs), label).where(level <= F.col("_level"))
+    return first_per_key(chosen, [label, "_draw"], ", ".join(rows.columns)).select(rows.columns)

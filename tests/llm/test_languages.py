@@ -78,9 +78,11 @@ def test_without_training_rows_every_text_is_undetermined(spark):
 def test_a_sample_is_the_lowest_draws_of_each_class(spark):
     rows = spark.range(3000).selectExpr("id % 1500 AS id", "id % 1500 < 7 AS is_rare")
     drawn = rows.distinct().select("*", uniform("id").alias("draw")).orderBy("draw").collect()
-    common = [row.id for row in drawn if not row.is_rare][:40]
-    sample = lowest_per_class(rows, "is_rare", uniform("id"), 40)
-    assert sorted(row.id for row in sample.collect()) == sorted([*range(7), *common])
+    sample = sorted(
+        row.id for row in lowest_per_class(rows, "is_rare", uniform("id"), 400).collect()
+    )
+    assert 360 <= (taken := len(sample) - 7) <= 400
+    assert sample == sorted([*range(7), *[row.id for row in drawn if not row.is_rare][:taken]])
 
 
 def test_held_out_documents_are_identified(spark, medium_shop):
