@@ -28,9 +28,10 @@ from feira.llm.batches import (
     texts_of,
 )
 from feira.llm.columns import uniform
+from feira.llm.copies import store
 from feira.llm.crf import forward_backward
 from feira.llm.sampling import lowest_per_class
-from feira.sources.scratch import materialize, temporary_copies
+from feira.sources.scratch import temporary_copies
 
 UNDETERMINED = "und"
 
@@ -105,7 +106,7 @@ def fit_language_model(
         draw = uniform("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
         chosen = lowest_per_class(docs, "lang", draw, documents_per_language)
         cut = F.explode(F.regexp_extract_all("text", F.lit(PASSAGE), 0)).alias("text")
-        passages = materialize(
+        passages = store(
             chosen.select("lang", cut).where(F.col("text").rlike(r"\p{L}")), "passages"
         )
         sample = lowest_per_class(passages, "lang", uniform("text"), passages_per_language)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from feira.functions import named
 from feira.llm.columns import group_key, uniform, word_count
+from feira.llm.copies import store
 from feira.operators.numbering import number_rows
 from feira.operators.sizes import fits_broadcast
 from feira.operators.skew import hot_values, salted_join
-from feira.sources.scratch import materialize, settle
+from feira.sources.scratch import settle
 
 # By source, with 0 for those not named; or a cycle along the sources by code point, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -34,7 +35,7 @@ def plan_mix(
     """
 
     def build() -> DataFrame:
-        sizes = materialize(docs.select(*_measures(), F.col("source").cast("string")), "sizes")
+        sizes = store(docs.select(*_measures(), F.col("source").cast("string")), "sizes")
         totals = sizes.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
         sources = _weighted(totals, weights)
         share = F.col("weight") * _words_per_weight(sources, volume, max_rate)
@@ -83,7 +84,7 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
 def _weighted(totals: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         own = (F.when(F.col("source").eqNullSafe(name), float(weights[name])) for name in weights)
-        return materialize(totals, "sources").withColumn("weight", F.coalesce(*own, F.lit(0.0)))
+        return store(totals, "sources").withColumn("weight", F.coalesce(*own, F.lit(0.0)))
     ordered = totals.withColumn("is_null", F.isnull("source"))
     cycle = F.lit([float(weight) for weight in weights])
     numbered = number_rows(ordered, "place", ["is_null", "source"], first=0)

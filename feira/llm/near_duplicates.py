@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from feira.functions import named
 from feira.llm.batches import Columns, as_lists, map_texts, offsets_of, texts_of
+from feira.llm.copies import store
 from feira.llm.prefix_filter import pairs_across_groups
 from feira.llm.superminhash import band_keys, shingle_sets, signatures
 from feira.llm.union_find import union_find
 from feira.operators.sizes import broadcast_if_small
 from feira.operators.skew import hot_keys, hot_values, salted_join
-from feira.sources.scratch import materialize, settle
+from feira.sources.scratch import settle
 
 
 @dataclass(frozen=True)
@@ -61,9 +62,9 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     texts = texts_of(docs)
 
     def build() -> DataFrame:
-        signed = materialize(_signed(texts, likeness), "signatures")
+        signed = store(_signed(texts, likeness), "signatures")
         linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-        originals = materialize(
+        originals = store(
             linkable.groupBy("digest").agg(*named(first_id="min(doc_id)", bands="first(bands)")),
             "originals",
         )
@@ -103,13 +104,13 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _near_links(originals: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Enough links between different texts to connect all that share a bucket and are alike."""
     members = _shared_buckets(originals)
-    candidates = materialize(_texts_among(texts, members.select("doc_id")).distinct(), "candidates")
+    candidates = store(_texts_among(texts, members.select("doc_id")).distinct(), "candidates")
     others = members.where("doc_id != centre")
     groups = union_find(
         _verified(others.select("centre", "doc_id").distinct(), candidates, likeness)
     )
 
-    grouped = materialize(_with_groups(others.where("members > 2"), groups), "grouped")
+    grouped = store(_with_groups(others.where("members > 2"), groups), "grouped")
     unsettled = (
         grouped.groupBy("bucket").agg(*named(mixed="min(group_id) < max(group_id)")).where("mixed")
     )
@@ -128,7 +129,7 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """
     entries = originals.selectExpr("first_id AS doc_id", "explode(bands) AS bucket")
     shared = entries.groupBy("bucket").agg(*named(members="count(*)")).where("members > 1")
-    members = materialize(
+    members = store(
         salted_join(entries, shared, "bucket", hot_values(entries, "bucket"), "doc_id").withColumn(
             "company", F.sum("members").over(Window.partitionBy("doc_id"))
         ),
@@ -136,11 +137,11 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     )
     centres = members.groupBy("bucket").agg(*named(centre="min_by(doc_id, (-company, doc_id))"))
     centred = salted_join(members, centres, "bucket", hot_values(members, "bucket"), "doc_id")
-    return materialize(centred.drop("company"), "centred")
+    return store(centred.drop("company"), "centred")
 
 
 def _texts_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    return texts.join(broadcast_if_small(materialize(wanted.distinct(), "wanted")), "doc_id")
+    return texts.join(broadcast_if_small(store(wanted.distinct(), "wanted")), "doc_id")
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -159,7 +160,7 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of ids that are alike by their full sets, compared as words and not as hashes."""
-    pairs = materialize(pairs.toDF("one", "other"), "pairs")
+    pairs = store(pairs.toDF("one", "other"), "pairs")
     hot = hot_keys(pairs, "one", "other")
     pairs = salted_join(pairs, texts.toDF("one", "one_text"), "one", hot["one"], "other")
     pairs = salted_join(pairs, texts.toDF("other", "text"), "other", hot["other"], "one")

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from feira.functions import named
 from feira.llm.batches import offsets_of
 from feira.llm.columns import group_key
+from feira.llm.copies import store
 from feira.operators.skew import hot_values, salted_join
-from feira.sources.scratch import materialize
 
 PIECES_PER_SHARD = 50_000
 
@@ -57,7 +57,7 @@ def pack_sequences(
     depend on the order or the partitioning of the input.
     """
     longest, bundle = max(costs), ceil(BUNDLE_SHARE * pieces_per_shard)
-    pieces = materialize(
+    pieces = store(
         counted.selectExpr("bigint(doc_id) AS doc_id", "bigint(greatest(n_tokens, 0)) AS length")
         .groupBy("doc_id", "length")
         .count()
@@ -153,7 +153,7 @@ def fill_sequences(placed: DataFrame, encoded: DataFrame, padding: int) -> DataF
     agree in id and length are taken for copies of one document.
     """
     key = group_key("doc_id", "length").alias("key")
-    pieces = materialize(placed.where("n_tokens > 0").select("*", key), "pieces")
+    pieces = store(placed.where("n_tokens > 0").select("*", key), "pieces")
     sized = encoded.select("doc_id", "tokens", F.size("tokens").alias("length"))
     documents = sized.groupBy(key).agg(F.min("tokens").alias("tokens"))
     piece = "struct(offset, slice(tokens, start + 1, n_tokens) AS tokens)"

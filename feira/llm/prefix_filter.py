@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions import named
+from feira.llm.copies import store
 from feira.operators.skew import hot_values, salted_join
-from feira.sources.scratch import materialize
 
 
 def pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
@@ -19,7 +19,7 @@ def pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
 
     ``sets`` has ``doc_id``, ``group_id`` and an array of distinct ``elements``.
     """
-    prefixes = materialize(_prefixes(materialize(sets, "sets"), percent), "prefixes")
+    prefixes = store(_prefixes(store(sets, "sets"), percent), "prefixes")
     meetings = (
         prefixes.groupBy("element", "group_id")
         .agg(*named(members="count(*)", smallest="min(size)"))
@@ -33,7 +33,7 @@ def pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
         )
         .where("groups > 1")
     )
-    entries = materialize(
+    entries = store(
         salted_join(prefixes, meetings, "element", hot_values(prefixes, "element"), "doc_id")
         .where(_can_reach(percent, "remaining", "size + smallest"))
         .select("element", "doc_id", "group_id", "main_group", "size", "remaining"),

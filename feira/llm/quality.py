@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from feira.functions import named
 from feira.llm import quantile_sketch
 from feira.llm.columns import WORD, group_key, let, or_empty, words
+from feira.llm.copies import store
 from feira.operators.sizes import fits_broadcast
 from feira.operators.skew import hot_values, salted_join
-from feira.sources.scratch import materialize, settle
+from feira.sources.scratch import settle
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WIDTH = 3
@@ -98,7 +99,7 @@ def fit_fences(measured: DataFrame, reach: float, min_documents: int) -> DataFra
         *named(language=group_key("lang"), group=group_key("lang", "source")),
         F.explode(values).alias("signal", "value"),
     )
-    sketches = materialize(
+    sketches = store(
         quantile_sketch.sketch(signals, ["signal", "language", "group"], "value"), "sketches"
     )
 
@@ -139,7 +140,7 @@ def apply_fences(measured: DataFrame, fences: DataFrame) -> DataFrame:
 
 
 def _judged(measured: DataFrame, reach: float, min_documents: int) -> DataFrame:
-    measured = materialize(measured, "measures")
+    measured = store(measured, "measures")
     fences = settle(lambda: fit_fences(measured, reach, min_documents), "fences")
     return apply_fences(measured, fences)
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feira.llm.copies import store
 from feira.operators.dedupe import first_per_key
 from feira.operators.sizes import broadcast_if_small
-from feira.sources.scratch import materialize
 
 # Cut-offs lie this many to a doubling of the draw, so a sample is about 9% below its bound at most.
 LEVELS_PER_DOUBLING = 8
@@ -20,7 +20,7 @@ def lowest_per_class(rows: DataFrame, label: str, draw: Column, bound: int) -> D
     """
     drawn = rows.where(F.isnotnull(label)).withColumn("_draw", draw)
     level = F.ceil(LEVELS_PER_DOUBLING * F.log2(F.col("_draw") + 2.0**-60))
-    cutoffs = materialize(
+    cutoffs = store(
         drawn.select(label, "_draw")
         .distinct()
         .groupBy(label, level.alias("_level"))

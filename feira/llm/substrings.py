@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from feira.functions import named
 from feira.llm.batches import Columns, map_texts, texts_of
 from feira.llm.columns import group_key, let, words
+from feira.llm.copies import store
 from feira.llm.kmer_edges import TEXT_BYTES_PER_BUCKET, repeated_stretches
 from feira.operators.sizes import broadcast_if_small
 from feira.operators.skew import hot_values, salted_join
-from feira.sources.scratch import materialize, settle
+from feira.sources.scratch import settle
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -52,8 +53,8 @@ def remove_repeated_spans(
     texts = texts_of(docs)
 
     def build() -> DataFrame:
-        stretches = materialize(repeated_stretches(texts, k, bucket_bytes), "stretches")
-        walks = materialize(_glued(stretches), "walks")
+        stretches = store(repeated_stretches(texts, k, bucket_bytes), "stretches")
+        walks = store(_glued(stretches), "walks")
         return _spelled_walks(walks, _spelled_unitigs(_unitigs(walks), texts, k))
 
     with _shuffles_removed_at_once(docs.sparkSession):
@@ -89,7 +90,7 @@ def _unitigs(walks: DataFrame) -> DataFrame:
 
 def _spelled_unitigs(unitigs: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     """Per block of a source, its unitigs with their edges' first words and their last node."""
-    wanted = materialize(
+    wanted = store(
         unitigs.groupBy("source_id", "block")
         .agg(*named(unitigs="sort_array(collect_list(struct(head, tail)))"))
         .groupBy("source_id")

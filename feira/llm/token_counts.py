@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions import named
-from feira.sources.scratch import materialize
+from feira.llm.copies import store
 
 # Suffix sums are taken within bands of 2**7 lengths, and then over the totals of the bands.
 BAND_BITS = 7
@@ -25,7 +25,7 @@ def length_histogram(counted: DataFrame) -> DataFrame:
     ``counted`` has a row per document, repeats included; a null length counts as 0.
     """
     lengths = counted.selectExpr("bigint(coalesce(n_tokens, 0)) AS n_tokens")
-    bins = materialize(lengths.groupBy("n_tokens").agg(*named(n_docs="count(*)")), "lengths")
+    bins = store(lengths.groupBy("n_tokens").agg(*named(n_docs="count(*)")), "lengths")
     banded = bins.selectExpr(
         "*", "n_tokens * n_docs AS tokens", f"shiftright(n_tokens, {BAND_BITS}) AS band"
     )

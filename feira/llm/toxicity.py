@@ -28,6 +28,7 @@ from feira.llm.batches import (
     texts_of,
 )
 from feira.llm.columns import uniform
+from feira.llm.copies import store
 from feira.llm.label_model import LabelModel, fit_label_model, sigmoid
 from feira.llm.sampling import lowest_per_class
 from feira.llm.toxicity_voters import (
@@ -41,7 +42,7 @@ from feira.llm.toxicity_voters import (
 )
 from feira.operators.sizes import broadcast_if_small
 from feira.reporting import report_frame
-from feira.sources.scratch import materialize, temporary_copies
+from feira.sources.scratch import temporary_copies
 
 WORD_FEATURES = 2**15
 
@@ -81,7 +82,7 @@ def fit_toxicity_model(
     """
     texts = texts_of(docs)
     with temporary_copies():
-        known = materialize(
+        known = store(
             labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic")
             .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
             .groupBy("doc_id")
@@ -93,7 +94,7 @@ def fit_toxicity_model(
         voters = [*voters, *induce_voters(examples, max_terms)]
 
         keyed = texts.withColumn("key", F.xxhash64("text"))
-        voted = materialize(_voted(keyed, voters).join(known, "doc_id", "left"), "votes")
+        voted = store(_voted(keyed, voters).join(known, "doc_id", "left"), "votes")
         label_model, posteriors = _posteriors(voted, voters)
         targets = (
             voted.join(broadcast_if_small(posteriors), "votes")
@@ -101,7 +102,7 @@ def fit_toxicity_model(
             .agg(F.coalesce(F.max("toxic"), F.max("posterior")).alias("target"))
             .withColumn("leaning", F.col("target") >= 0.5)
         )
-        chosen = _sample(materialize(targets, "targets"), "leaning", "key", examples_per_class)
+        chosen = _sample(store(targets, "targets"), "leaning", "key", examples_per_class)
         training = keyed.join(chosen, "key").select("text", "target").distinct()
         return ToxicityModel(voters, label_model, *_fit_classifier(training, voters))
 
@@ -125,7 +126,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 def _sample(rows: DataFrame, label: str, key: str, bound: int) -> DataFrame:
     chosen = lowest_per_class(rows, label, uniform(key), bound)
-    return broadcast_if_small(materialize(chosen, "sample"))
+    return broadcast_if_small(store(chosen, "sample"))
 
 
 def _voted(keyed: DataFrame, voters: Sequence[Voter]) -> DataFrame:
@@ -179,7 +180,7 @@ def _fit_classifier(training: DataFrame, voters: Sequence[Voter]) -> tuple[np.nd
         return {"features": vectors, "target": batch["target"]}
 
     schema = StructType().add("features", VectorUDT()).add("target", "double")
-    vectors = materialize(map_texts(training, vectorize, schema), "vectors")
+    vectors = store(map_texts(training, vectorize, schema), "vectors")
     if vectors.select(F.col("target") >= 0.5).distinct().count() < 2:
         return np.concatenate([np.zeros(WORD_FEATURES), _hunches(voters)]), 0.0
     both_ways = vectors.repartition(TRAINING_TASKS).selectExpr(

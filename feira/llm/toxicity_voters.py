@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feira.functions import named
 from feira.llm.batches import Columns, Words, map_texts
-from feira.sources.scratch import materialize
+from feira.llm.copies import store
 
 # Stands after a stem, for one or more further letters.
 ANY_ENDING = ".+"
@@ -135,7 +135,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     uses = map_texts(examples, _word_uses, "word string, context bigint, toxic int").distinct()
     lengths = f"filter(sequence({SHORTEST_STEM}, {LONGEST_STEM}), size -> size < length(word))"
     stems = f"transform({lengths}, size -> concat(left(word, size), '{ANY_ENDING}'))"
-    terms = materialize(
+    terms = store(
         uses.groupBy("word")
         .agg(*named(bad="sum(toxic)", good="sum(1 - toxic)"))
         .selectExpr(f"explode(array_append({stems}, word)) AS term", "bad", "good")

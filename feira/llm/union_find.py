@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from feira.llm.copies import store
 from feira.operators.components import connected_components
-from feira.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
 
@@ -18,7 +18,7 @@ def union_find(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     Roots have no row. Each task reduces its share of the links to a flat forest. Trees of different
     tasks that share a node are then merged by joins, so no task ever needs a whole group.
     """
-    stored = materialize(links.toDF("node", "root"), "links")
+    stored = store(links.toDF("node", "root"), "links")
     shares = stored.repartition(stored.count() // links_per_task + 1)
     return connected_components(shares.mapInArrow(_flat_forest, "node bigint, root bigint"))
 
