@@ -5,7 +5,8 @@
 3. Each bucket's members are verified against its most central one, not against each other, and
    union-find turns the confirmed links into groups.
 4. A bucket whose other members now lie in one group can add nothing. The members of the remaining
-   buckets go through an exact prefix filter, and the pairs that it leaves are verified too.
+   buckets go through an exact prefix filter, which compares large crowds in tiles, and the pairs
+   that it leaves are verified too.
 
 No bucket is capped or skipped, and none is expanded into all its pairs.
 """
@@ -129,12 +130,9 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """
     entries = originals.selectExpr("first_id AS doc_id", "explode(bands) AS bucket")
     shared = entries.groupBy("bucket").agg(*named(members="count(*)")).where("members > 1")
-    members = store(
-        salted_join(entries, shared, "bucket", hot_values(entries, "bucket"), "doc_id").withColumn(
-            "company", F.sum("members").over(Window.partitionBy("doc_id"))
-        ),
-        "members",
-    )
+    members = salted_join(entries, shared, "bucket", hot_values(entries, "bucket"), "doc_id")
+    company = F.sum("members").over(Window.partitionBy("doc_id"))
+    members = store(members.withColumn("company", company), "members")
     centres = members.groupBy("bucket").agg(*named(centre="min_by(doc_id, (-company, doc_id))"))
     centred = salted_join(members, centres, "bucket", hot_values(members, "bucket"), "doc_id")
     return store(centred.drop("company"), "centred")

@@ -1,4 +1,4 @@
-"""Find the pairs of sets in different groups that can be similar, without losing any that is.
+"""Find the pairs of sets in different groups that can be similar, without losing a connection.
 
 This is prefix and positional filtering, as in Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection" (2008). Order all elements from rare to common. Two sets share at most what
@@ -11,44 +11,54 @@ from pyspark.sql import functions as F
 
 from feira.functions import named
 from feira.llm.copies import store
+from feira.llm.crowds import connecting_pairs
+from feira.llm.union_find import union_find
 from feira.operators.skew import hot_values, salted_join
 
+# Where this many sets meet at an element, they are compared in tiles instead of being paired.
+CROWD_SIZE = 16
+
 
 def pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``one`` and ``other`` of ids whose Jaccard similarity may reach ``percent``.
+    """Pairs of ids, ``one`` and ``other``, whose Jaccard similarity may reach ``percent``.
 
-    ``sets`` has ``doc_id``, ``group_id`` and an array of distinct ``elements``.
+    Those that do reach it join the same groups as all similar pairs would. ``sets`` has ``doc_id``,
+    ``group_id`` and an array of distinct ``elements``.
     """
-    prefixes = store(_prefixes(store(sets, "sets"), percent), "prefixes")
-    meetings = (
-        prefixes.groupBy("element", "group_id")
-        .agg(*named(members="count(*)", smallest="min(size)"))
-        .groupBy("element")
-        .agg(
-            *named(
-                groups="count(*)",
-                main_group="max_by(group_id, struct(members, group_id))",
-                smallest="min(smallest)",
-            )
-        )
-        .where("groups > 1")
-    )
-    entries = store(
-        salted_join(prefixes, meetings, "element", hot_values(prefixes, "element"), "doc_id")
-        .where(_can_reach(percent, "remaining", "size + smallest"))
-        .select("element", "doc_id", "group_id", "main_group", "size", "remaining"),
-        "entries",
-    )
-    # Every pair has a member outside the element's main group, so that group never meets itself.
-    return (
-        entries.where("group_id != main_group")
-        .alias("a")
-        .join(entries.alias("b"), "element")
-        .where("a.group_id < b.group_id OR b.group_id = b.main_group")
+    sets = store(sets, "sets")
+    entries = store(_meetings(store(_prefixes(sets, percent), "prefixes"), percent), "meetings")
+    few, many = (entries.where(f"members {test} {CROWD_SIZE}") for test in ("<", ">="))
+    pairs = (
+        few.alias("a")
+        .join(few.alias("b"), "element")
+        .where("a.group_id < b.group_id")
         .where(_can_reach(percent, "least(a.remaining, b.remaining)", "a.size + b.size"))
-        .select(*named(one="least(a.doc_id, b.doc_id)", other="greatest(a.doc_id, b.doc_id)"))
-        .distinct()
+        .select(*named(one="a.doc_id", other="b.doc_id"))
     )
+    if not many.isEmpty():
+        pairs = pairs.union(connecting_pairs(_crowds(many, sets), percent))
+    return pairs.distinct()
+
+
+def _meetings(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The entries at which several groups meet, with the number of ``members`` that do."""
+    totals = named(
+        members="count(*)",
+        is_mixed="min(group_id) < max(group_id)",
+        smallest="min(size)",
+        first_id="min(doc_id)",
+    )
+    meetings = prefixes.groupBy("element").agg(*totals).where("is_mixed").drop("is_mixed")
+    entries = salted_join(prefixes, meetings, "element", hot_values(prefixes, "element"), "doc_id")
+    return entries.where(_can_reach(percent, "remaining", "size + smallest"))
+
+
+def _crowds(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets in large meetings, each once: meetings that share a member are one ``crowd``."""
+    roots = union_find(entries.select("doc_id", "first_id").distinct()).toDF("doc_id", "root")
+    members = entries.select("doc_id").distinct().join(roots, "doc_id", "left")
+    crowds = members.selectExpr("doc_id", "coalesce(root, doc_id) AS crowd")
+    return store(sets.join(crowds, "doc_id"), "crowds")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:

@@ -53,7 +53,7 @@ def remove_repeated_spans(
     texts = texts_of(docs)
 
     def build() -> DataFrame:
-        stretches = store(repeated_stretches(texts, k, bucket_bytes), "stretches")
+        stretches = store(repeated_stretches(texts, k, bucket_bytes).distinct(), "stretches")
         walks = store(_glued(stretches), "walks")
         return _spelled_walks(walks, _spelled_unitigs(_unitigs(walks), texts, k))
 

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from feira.llm import queries, superminhash
+from feira.llm import crowds, queries, superminhash
 from feira.llm.near_duplicates import Likeness, drop_near_duplicates, group_near_duplicates
 from feira.llm.prefix_filter import pairs_across_groups
 from feira.llm.union_find import union_find
@@ -25,13 +25,21 @@ def are_alike(one: set, other: set, percent: int) -> bool:
     return 100 * len(one & other) >= percent * len(one | other) > 0
 
 
+def merged(groups: dict, links: list[tuple]) -> dict:
+    for one, other in links:
+        low, high = sorted((groups[one], groups[other]))
+        groups = {doc_id: low if group == high else group for doc_id, group in groups.items()}
+    return groups
+
+
 def grouped_by_brute_force(rows: list[tuple], percent: int) -> list[tuple]:
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
-    groups = {doc_id: doc_id for doc_id, _ in sets}
-    for (one, left), (other, right) in combinations(sets, 2):
-        if None not in (one, other) and are_alike(left, right, percent):
-            low, high = sorted((groups[one], groups[other]))
-            groups = {doc_id: low if group == high else group for doc_id, group in groups.items()}
+    links = [
+        (one, other)
+        for (one, left), (other, right) in combinations(sets, 2)
+        if None not in (one, other) and are_alike(left, right, percent)
+    ]
+    groups = merged({doc_id: doc_id for doc_id, _ in sets}, links)
     return [(doc_id, len(own), groups[doc_id], groups[doc_id] == doc_id) for doc_id, own in sets]
 
 
@@ -108,16 +116,22 @@ def test_stopping_early_changes_no_signature(monkeypatch):
     assert (superminhash.signatures(np.array([300]), elements, 64) == alone.min(axis=0)).all()
 
 
-def test_the_prefix_filter_loses_no_similar_pair(spark):
+def test_a_crowd_around_the_threshold_is_connected_by_few_pairs(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "TILE_ELEMENTS", 30_000)
+    monkeypatch.setattr(crowds, "COLUMNS_AT_ONCE", 7)
     random = Random(3)
-    rows = [(at, at % 7, random.sample(range(24), random.randint(15, 22))) for at in range(80)]
+    crowd = [random.sample(range(30), random.randint(20, 22)) for _ in range(400)]
+    trios = [random.sample(range(at // 3 * 99, at // 3 * 99 + 24), 21) for at in range(3, 63)]
+    sets = dict(enumerate(crowd + trios))
+    rows = [(at, max(at, 40), elements) for at, elements in sets.items()]
     found = pairs_across_groups(spark.createDataFrame(rows, SETS), 80).collect()
-    similar = {
-        (one[0], other[0])
-        for one, other in combinations(rows, 2)
-        if one[1] != other[1] and are_alike(set(one[2]), set(other[2]), 80)
-    }
-    assert similar and similar <= set(found)
+
+    def joined_by(pairs) -> dict:
+        similar = [(a, b) for a, b in pairs if are_alike(set(sets[a]), set(sets[b]), 80)]
+        return merged({at: group for at, group, _ in rows}, similar)
+
+    assert joined_by(found) == joined_by(combinations(sets, 2)) != joined_by([])
+    assert len(found) < 3 * len(sets)
 
 
 def test_the_prefix_filter_pairs_neither_boilerplate_nor_one_group_with_itself(spark):
