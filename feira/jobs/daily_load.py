@@ -15,6 +15,7 @@ from feira.plans.order_states import ORDER_STATE, latest_states, latest_updates
 from feira.reporting import observe_sums
 from feira.sources.schemas import ORDER_VALUES
 from feira.sources.scratch import materialize, temporary_copies
+from feira.sources.stored_table import StoredTable
 from feira.sources.tables import DataFolder
 from feira.sources.warehouse import TableFolder
 
@@ -24,7 +25,7 @@ JOB = "daily_load"
 TABLE = "orders"
 
 
-def order_changes(stored: DataFrame, updates: DataFrame, run_time: datetime) -> DataFrame:
+def order_changes(stored: StoredTable, updates: DataFrame, run_time: datetime) -> DataFrame:
     """The rows to upsert: each order's newest message, unless the stored one is as new.
 
     A newer message that changes no value is stored as well, so that later arrivals are judged
@@ -32,8 +33,7 @@ def order_changes(stored: DataFrame, updates: DataFrame, run_time: datetime) ->
     """
     newest = materialize(latest_updates(updates), "updates")
     image, position = F.struct(*ORDER_VALUES), F.struct("changed_at", "update_id")
-    # While the day's ids are few enough to broadcast, the stored table is scanned, not shuffled.
-    before = stored.join(newest.select("order_id"), "order_id", "left_semi").select(
+    before = stored.lookup(newest).select(
         "order_id", image.alias("_image"), position.alias("_position"), *STAMPS
     )
     now = timestamp(run_time)
@@ -66,7 +66,7 @@ def store_first_orders(exported: DataFrame, earlier: DataFrame, target: TableFol
 
 def merge_orders(pending: DataFrame, target: TableFolder, run_time: datetime) -> int:
     """Upsert the pending messages, and return the number of orders that they have changed."""
-    changes, seen = order_changes(target[TABLE], pending, run_time), Observation()
+    changes, seen = order_changes(target.table(TABLE), pending, run_time), Observation()
     target.upsert(TABLE, observe_sums(changes, seen, orders="1"))
     log.info("Merged the updates of %d orders.", seen.get["orders"])
     return seen.get["orders"]

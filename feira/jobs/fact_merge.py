@@ -61,7 +61,7 @@ def merge_order_fact(
     derived = materialize(keyed_orders(sources, star), "derived_orders")
     report_dropped(derived.where(LACKS_A_REQUIRED_KEY).count())
     wanted = derived.where(f"NOT ({LACKS_A_REQUIRED_KEY})")
-    stored = fact.join(orders.select("order_id"), "order_id", "left_semi")
+    stored = star.table("fct_orders").lookup(orders)
     changes = changes_to_reach(
         wanted, stored, ["order_id"], "order_key", next_key, run_time, [number_by]
     )

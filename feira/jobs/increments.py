@@ -41,8 +41,7 @@ def updated_orders(updates: DataFrame, star: TableFolder) -> DataFrame:
     newest, has_earlier = materialize(latest_updates(updates), "updates"), NEWEST_MESSAGES in star
     star.upsert(NEWEST_MESSAGES, newest)
     if has_earlier:
-        known = star[NEWEST_MESSAGES].join(newest.select("order_id"), "order_id", "left_semi")
-        newest = materialize(known, "updates")
+        newest = materialize(star.table(NEWEST_MESSAGES).lookup(newest), "updates")
     return _as_orders(newest)
 
 

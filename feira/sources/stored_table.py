@@ -71,22 +71,13 @@ class StoredTable:
         Filters reach the snapshot's files, and only the changes are shuffled: their keys are
         broadcast while they are few, and dealt to the snapshot's buckets beyond that.
         """
-        snapshot, numbers = self.snapshot(), self._pending_changes()
-        if not numbers:
-            return snapshot
-        changes = (
-            self.spark.read.schema(StructType(list(snapshot.schema)).add(DELETED, "boolean"))
-            .option("basePath", self._changes_path())
-            .parquet(*(self._changes_path(f"change={number}") for number in numbers))
-        )
-        changed_keys = changes.select(*self.key)
-        if not fits_broadcast(changed_keys):
-            snapshot = self._bucketed_snapshot()
-        if self.precedence:
-            rivals = snapshot.join(changed_keys, self.key, "left_semi")
-            changes = changes.unionByName(rivals, allowMissingColumns=True)
-        untouched = snapshot.join(changed_keys, self.key, "left_anti")
-        return self._winners(changes).unionByName(untouched)
+        return self._with_changes(self.snapshot())
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows with these keys. However many they are, the snapshot is not shuffled."""
+        keys = keys.select(*self.key)
+        snapshot = self.snapshot() if fits_broadcast(keys) else self._bucketed_snapshot()
+        return self._with_changes(snapshot).join(keys, self.key, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's contents. They may be computed from :meth:`read`."""
@@ -153,6 +144,24 @@ class StoredTable:
     def size_in_bytes(self) -> int:
         return files.size_in_bytes(self.spark, self.snapshot_path()) + self._changes_size()
 
+    def _with_changes(self, snapshot: DataFrame) -> DataFrame:
+        numbers = self._pending_changes()
+        if not numbers:
+            return snapshot
+        changes = (
+            self.spark.read.schema(StructType(list(snapshot.schema)).add(DELETED, "boolean"))
+            .option("basePath", self._changes_path())
+            .parquet(*(self._changes_path(f"change={number}") for number in numbers))
+        )
+        changed_keys = changes.select(*self.key)
+        if not fits_broadcast(changed_keys):
+            snapshot = self._bucketed_snapshot()
+        if self.precedence:
+            rivals = snapshot.join(changed_keys, self.key, "left_semi")
+            changes = changes.unionByName(rivals, allowMissingColumns=True)
+        untouched = snapshot.join(changed_keys, self.key, "left_anti")
+        return self._winners(changes).unionByName(untouched)
+
     def _bucketed_snapshot(self) -> DataFrame:
         current = self._current()
         if current not in self._bucketed:

@@ -3,7 +3,7 @@
 A stream-stream join would need a watermark or unbounded state, and could not take back an order
 that an earlier line later replaces. Here both streams become changes to one stored row per order.
 A batch takes the old rows of its orders out of the totals and puts the new ones in. So the history
-is never summed again, and is only scanned as long as a batch's order ids can be broadcast.
+is scanned for a batch's orders, but never shuffled or summed again.
 """
 
 from functools import partial
@@ -41,7 +41,7 @@ def sales_events(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def apply_batch(target: TableFolder, events: DataFrame, batch_id: int) -> None:
     """Update the totals and then the orders. Each skips a batch that it has already taken in."""
-    orders = _changed_orders(target.get("order_sales", ORDER_SALES), events, batch_id).persist()
+    orders = _changed_orders(target, events, batch_id).persist()
     try:
         totals = target.get("daily_sales", DAILY_SALES)
         # A batch that emptied the totals left no id there. Its replay can only take orders away
@@ -75,7 +75,7 @@ def stream_daily_sales(
     return target.get("daily_sales", DAILY_SALES).drop("batch_id")
 
 
-def _changed_orders(stored: DataFrame, events: DataFrame, batch_id: int) -> DataFrame:
+def _changed_orders(target: TableFolder, events: DataFrame, batch_id: int) -> DataFrame:
     """The new row of each order in the batch, with its stored one as the struct ``old``."""
     news = events.groupBy("order_id").agg(
         *named(
@@ -85,7 +85,8 @@ def _changed_orders(stored: DataFrame, events: DataFrame, batch_id: int) -> Data
             new_revenue=money_or_zero("sum(value)"),
         )
     )
-    touched = stored.join(news.select("order_id"), "order_id", "left_semi")
+    stored = target.table("order_sales")
+    touched = stored.lookup(news) if stored.exists() else target.get("order_sales", ORDER_SALES)
     comes_first = "old.line_no IS NULL OR new_line < old.line_no"
     return (
         news.join(touched.selectExpr("order_id", "struct(*) AS old"), "order_id", "left")

@@ -139,6 +139,17 @@ def test_a_read_after_an_upsert_filters_the_snapshot_and_never_shuffles_it(strai
     assert "EqualTo(value,5000)" in plan[scan] and "PartitionFilters: []" not in plan[scan]
 
 
+def test_a_lookup_of_many_keys_deals_them_to_the_snapshots_buckets(strained, target):
+    table = StoredTable(strained, target, key=["id"])
+    table.replace(strained.range(9_000).selectExpr("id", "id AS value"))
+    for _ in range(2):
+        found = table.lookup(strained.range(50, 150))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        above_snapshot = plan[: plan.index("Bucketed: true")].rsplit("LeftSemi", 1)[1]
+        assert found.count() == 100 and "Exchange" not in above_snapshot
+        table.upsert(strained.range(100).selectExpr("id", "0L AS value"))
+
+
 def test_a_published_table_follows_the_compactions_of_any_writer(spark, target):
     Warehouse(spark, target, "followed").replace("dim_date", spark.range(3).toDF("date_key"))
     for key in (3, 4, 5):
