@@ -14,6 +14,9 @@ import numpy as np
 MAX_STEPS = 1000
 TOLERANCE = 1e-6
 
+# With this many known rows, the labels have half the weight that they can reach.
+AMPLE_LABELS = 100
+
 # Added to every count, so that nothing unseen is impossible.
 SMOOTHING = 0.1
 
@@ -52,18 +55,25 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, hunches: np.ndarray
+    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, hunches: np.ndarray, trust: float = 0
 ) -> LabelModel:
     """Fit to rows of 0/1 ``votes`` that occur ``counts`` times each.
 
     ``known`` is a row's true label, or NaN. ``hunches`` are first guesses of the log-odds that each
-    voter adds; they decide which of the two hidden classes is the yes.
+    voter adds. Votes alone often fit several readings equally well, so known rows weigh as much in
+    a huge corpus as in a small one, and while they are few the hunches go on counting as
+    evidence, at ``trust`` times their strength.
     """
     outcomes = np.eye(2)[votes].reshape(len(votes), 2 * len(hunches))
+    is_known = ~np.isnan(known)
+    anchors = counts[is_known].sum() + AMPLE_LABELS
+    weights = counts * np.where(is_known, max(counts.sum() / anchors, 1), 1)
     posteriors = sigmoid(votes @ hunches)
+    pull = np.exp(trust * AMPLE_LABELS / anchors * (votes @ hunches))
     for _ in range(MAX_STEPS):
-        believed = np.where(np.isnan(known), posteriors, known)
-        masses = np.stack([counts * (1 - believed), counts * believed])
+        pulled = pull * posteriors / (pull * posteriors + (1 - posteriors))
+        believed = np.where(is_known, known, pulled)
+        masses = np.stack([weights * (1 - believed), weights * believed])
         pairs = np.stack([(outcomes.T * mass) @ outcomes for mass in masses]) + SMOOTHING
         totals = masses.sum(axis=1) + 4 * SMOOTHING
         joint = (pairs / totals[:, None, None]).reshape(2, len(hunches), 2, len(hunches), 2)

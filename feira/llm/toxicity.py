@@ -44,6 +44,7 @@ from feira.operators.sizes import broadcast_if_small
 from feira.reporting import report_frame
 from feira.sources.scratch import temporary_copies
 
+HUNCH_TRUST = 1.0
 WORD_FEATURES = 2**15
 
 # The penalty is mostly on absolute weights, so the many harmless words of a long text add nothing.
@@ -151,7 +152,7 @@ def _posteriors(voted: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel,
     packed, hunches = tally["votes"].to_numpy(), _hunches(voters)
     votes = packed[:, None] >> np.arange(len(hunches)) & 1
     known = tally["toxic"].cast(pa.float64()).to_numpy()
-    model = fit_label_model(votes, tally["count"].to_numpy(), known, hunches)
+    model = fit_label_model(votes, tally["count"].to_numpy(), known, hunches, HUNCH_TRUST)
     rows = list(dict(zip(packed.tolist(), model.posteriors(votes).tolist())).items())
     return model, report_frame(voted.sparkSession, rows, "votes bigint, posterior double")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import log
+from math import inf, log
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,9 @@ SHORTEST_STEM, LONGEST_STEM = 3, 10
 # An induced term is at least this many times as frequent in toxic text as in clean text.
 MIN_LIFT, STRONG_LIFT = 20, 100
 
+# So many ambiguous words within so many words each have a voter of their own.
+BURSTS = ((2, 30), (2, 100), (3, 300), (4, 1000))
+
 # A voter with a lower hunch only adds detail, and does not keep a text from looking harmless.
 ALARMING = 2.0
 
@@ -30,31 +33,34 @@ class Ballot:
 
     def __init__(self, texts: pa.Array):
         self.texts, self.words = texts, Words.split(texts).letters_only()
-        self.lengths = self.words.per_text()
         self._hits: dict[str, np.ndarray] = {}
 
     def hits(self, terms: Sequence[str]) -> np.ndarray:
-        """How many words of each text are listed, whatever their case and punctuation."""
+        """Which of the batch's words are listed, whatever their case and punctuation."""
         pattern = f"^(?:{'|'.join(terms)})$"
         if pattern not in self._hits:
             listed = pc.match_substring_regex(self.words.vocabulary, pattern)
-            rows = self.words.rows[listed.to_numpy(zero_copy_only=False)[self.words.entries]]
-            self._hits[pattern] = np.bincount(rows, minlength=len(self.texts))
+            is_hit = listed.to_numpy(zero_copy_only=False)[self.words.entries]
+            self._hits[pattern] = np.flatnonzero(is_hit)
         return self._hits[pattern]
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Fires if ``at_least`` words of a text are listed, and make up at least a ``share`` of it."""
+    """Fires if a text has ``at_least`` listed words, ``within`` a passage of so many words."""
 
     name: str
     hunch: float
     terms: Sequence[str]
     at_least: int = 1
-    share: float = 0.0
+    within: float = inf
 
     def fires(self, ballot: Ballot) -> np.ndarray:
-        return ballot.hits(self.terms) >= np.maximum(self.at_least, self.share * ballot.lengths)
+        rows, hits = ballot.words.rows, ballot.hits(self.terms)
+        lasts = hits[self.at_least - 1 :]
+        firsts = hits[: len(lasts)]
+        is_passage = (rows[firsts] == rows[lasts]) & (lasts - firsts < self.within)
+        return np.bincount(rows[firsts[is_passage]], minlength=len(ballot.texts)) > 0
 
 
 @dataclass(frozen=True)
@@ -77,7 +83,6 @@ INSULTS = "cretins? clowns? dumbass idiots? imbeciles? jerks? losers? morons? sc
 CONTEMPT = "braindead disgusting dumb idiotic pathetic repulsive stupid trash worthless".split()
 PROFANITY = "assholes? bastards? bitch bitches bullshit fuck.* motherfuck.* shit shitty".split()
 COURTESY = "appreciate grateful kindly please regards thank thanks welcome".split()
-ABUSE = [*INSULTS, *CONTEMPT, *PROFANITY]
 
 BUILT_IN_VOTERS = (
     Lexicon("insults", 3.0, INSULTS),
@@ -111,17 +116,16 @@ def cast_votes(ballot: Ballot, voters: Sequence[Voter]) -> np.ndarray:
 def induce_voters(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     """Word lists for whatever languages the examples, with ``text`` and ``toxic``, are in.
 
-    One ambiguous word in a long text says little, so further voters ask for more and more of them.
+    One ambiguous word says little, so further voters ask for several close together. None looks at
+    a text's length: an abusive passage counts the same however much clean text surrounds it.
     """
     lifts = _telling_terms(examples, max_terms)
     strong = [term for term, lift in lifts.items() if lift >= STRONG_LIFT]
     weak = [term for term, lift in lifts.items() if lift < STRONG_LIFT]
-    abuse = [*ABUSE, *lifts]
     voters = [
         Lexicon("induced_strong", 3.0, strong),
         Lexicon("induced_weak", 2.0, weak),
-        *(Lexicon(f"abuse_{count}_times", 1.0, abuse, at_least=count) for count in (2, 3)),
-        *(Lexicon(f"abuse_1_in_{words}", 1.0, abuse, share=1 / words) for words in (400, 200, 100)),
+        *(Lexicon(f"weak_{count}_in_{span}", 1.0, weak, count, span) for count, span in BURSTS),
     ]
     return [voter for voter in voters if voter.terms]
 

@@ -42,6 +42,13 @@ def test_the_label_model_recovers_accuracies_and_discounts_a_copying_voter():
     assert posterior == pytest.approx(odds / (1 + odds), abs=0.08)
 
 
+def test_a_thousand_labels_overrule_a_hunch_in_a_corpus_of_billions():
+    votes, known = np.array([[1, 0], [0, 1]] * 3), np.array([np.nan, np.nan, 0, 0, 1, 1])
+    counts = np.array([9e9, 1e9, 900, 90, 0, 10])
+    model = fit_label_model(votes, counts, known, np.array([-4.0, 3.0]), trust=1)
+    assert model.precisions() == pytest.approx([0, 0.1], abs=0.05)
+
+
 def test_the_built_in_voters_teach_the_classifier_without_any_label(spark):
     rows = posts(lambda random: random.sample(["You idiot!", "STUPID", "shut up,", "loser"], 2))
     docs = corpus(spark, rows)
@@ -62,6 +69,7 @@ def test_a_stem_is_induced_from_labels_and_odd_rows_are_harmless(strained):
     induced = [term for voter in model.voters if "induced" in voter.name for term in voter.terms]
     assert induced == ["zorx.+"]
     assert flagged(docs, model) == {*range(0, 300, 5), *range(1000, 1150)}
+    assert flagged(corpus(strained, [(1, long[0][1] + " Zorxing!")]), model) == {1}
     kept = drop_toxic(docs, model, 0.7)
     assert (kept.columns, kept.count()) == (docs.columns, 240 + len(ODD_TEXTS) + 3)
 
