@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return rows with the columns that they were given. Nulls, repeated rows
-and empty tables are treated as the stage's operator describes.
+tables. All but the last return rows with the columns that they were given, extra ones included.
+Every stage reads whole texts, and makes an empty table of an empty one.
 """
 
 from functools import partial
@@ -21,18 +21,27 @@ from feira.sources.scratch import settle
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. The folder's ``labels`` help to train the model."""
+    """Drop the documents that score as toxic. The folder's ``labels`` help to train the model.
+
+    Only the text decides, so repeated rows stay or go together, and null or empty texts stay.
+    """
     model = fit_toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model, TOXICITY_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by 80% of their five-word shingles."""
+    """Keep one document of each group that is linked by 80% of their five-word shingles.
+
+    The smallest id stays, once even if its row is repeated. Rows without words or an id stay too.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and bring ``n_chars`` up to date if it is there."""
+    """Replace personal data by marks, and bring ``n_chars`` up to date if it is there.
+
+    Every row stays. A text without personal data, null or empty ones included, is unchanged.
+    """
     redacted = redact_personal_data(docs, fit_span_classifier(docs))
     if "n_chars" not in docs.columns:
         return redacted
@@ -40,12 +49,18 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source towards its weight. A repeated document keeps its id."""
+    """Repeat or thin out each source towards its weight. A repeated document keeps its id.
+
+    Null is a source like any other, a null text has no words, and repeated rows share their draw.
+    """
     return mix_sources(docs, plan_mix(docs, SOURCE_WEIGHTS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the tokens of every row, repeats included, their place in a training sequence."""
+    """Give the tokens of every row, repeats included, their place in a training sequence.
+
+    A null or empty text has a row without a sequence, and a very long one has several pieces.
+    """
     return pack_sequences(count_tokens(docs))
 
 
