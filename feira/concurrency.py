@@ -1,7 +1,7 @@
 """Submit independent Spark jobs side by side, so that one's tail does not idle the cluster."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
@@ -12,17 +12,23 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 
-def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Run all steps and return their results by name, or raise the first one's failure.
+def attempt_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[
+    str, Future[T]
+]:
+    """Run all steps to their end, and return the outcome of each by name.
 
     The threads inherit the caller's job group, scheduler pool and block of temporary copies.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = {
+        return {
             name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
-        return {name: future.result() for name, future in running.items()}
+
+
+def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Run all steps and return their results by name, or raise the first one's failure."""
+    return {name: outcome.result() for name, outcome in attempt_together(spark, steps).items()}
 
 
 def for_each(spark: SparkSession, names: Iterable[str], step: Callable[[str], T]) -> dict[str, T]:

@@ -1,15 +1,16 @@
 """Extract phase: the nine CSV exports become typed source tables."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 from graphlib import TopologicalSorter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feira.concurrency import for_each
+from feira.concurrency import attempt_together
 from feira.jobs import DEFAULT_RUN_TIME, require_count
 from feira.operators.dedupe import first_with_copies
 from feira.operators.merge import with_created_at
@@ -18,6 +19,7 @@ from feira.reporting import observe_sums, report_frame
 from feira.sources.csv_files import read_csv
 from feira.sources.export_files import export_paths
 from feira.sources.schemas import EXPORTS
+from feira.sources.stored_table import Snapshot
 from feira.sources.warehouse import SourceFolder
 
 log = logging.getLogger(__name__)
@@ -25,6 +27,9 @@ log = logging.getLogger(__name__)
 # These keep only the first row of each id. The others keep every row, for cleaning to judge.
 DEDUPLICATED = ("customers", "order_reviews")
 
+PARENTS = {name: export.parents for name, export in EXPORTS.items()}
+PARENTS_FIRST = tuple(TopologicalSorter(PARENTS).static_order())
+
 REPORT = (
     "table_name string, rows_read bigint, duplicates_removed bigint, rows_loaded bigint,"
     " invalid_times bigint"
@@ -45,35 +50,37 @@ def source_rows(exported: DataFrame, table: str, run_time: datetime) -> DataFram
     return with_created_at(rows, run_time)
 
 
-def extract_table(
-    paths: list[str], sources: SourceFolder, run_time: datetime, table: str
-) -> Extracted:
-    """Replace one source table by its export, all rows or none. The files are parsed once."""
-    exported = read_csv(sources.spark, paths, EXPORTS[table].schema)
-    typed, seen = _typed_rows(exported, table), Observation()
-    rows = observe_sums(typed, seen, read="_copies", kept="1", invalid="_invalid_times")
-    sources.replace(table, with_created_at(rows.drop("_copies", "_invalid_times"), run_time))
-
-    read, kept, loaded = seen.get["read"], seen.get["kept"], sources[table].count()
-    require_count(table, kept, loaded)
-    log.info("Loaded %d rows into %s and removed %d repeats.", loaded, table, read - kept)
-    return Extracted(table, read, read - kept, loaded, seen.get["invalid"])
-
-
-def extract_all(
-    csv_dir: str, sources: SourceFolder, run_time: datetime, file_names: Mapping[str, str] | None
+def extract_tables(
+    csv_dir: str,
+    sources: SourceFolder,
+    run_time: datetime,
+    file_names: Mapping[str, str] | None,
+    tables: Sequence[str] = PARENTS_FIRST,
 ) -> list[Extracted]:
-    """Load all exports, parents before children. No table is started after one has failed."""
+    """Replace source tables by their exports, each with all its rows or none.
 
-    def extract(table: str) -> Extracted:
+    The files are parsed once, side by side. The tables then take effect one after the other, and
+    none does after one has failed.
+    """
+
+    def parse(table: str) -> tuple[Snapshot, Extracted]:
         paths = export_paths(sources.spark, csv_dir, table, file_names)
-        return extract_table(paths, sources, run_time, table)
+        typed = _typed_rows(read_csv(sources.spark, paths, EXPORTS[table].schema), table)
+        seen = Observation()
+        rows = observe_sums(typed, seen, read="_copies", kept="1", invalid="_invalid_times")
+        stamped = with_created_at(rows.drop("_copies", "_invalid_times"), run_time)
+        snapshot = sources.table(table).prepare(stamped)
+
+        read, loaded = seen.get["read"], sources.table(table).snapshot(snapshot).count()
+        require_count(table, seen.get["kept"], loaded)
+        return snapshot, Extracted(table, read, read - loaded, loaded, seen.get["invalid"])
 
-    return [
-        extracted
-        for generation in _generations()
-        for extracted in for_each(sources.spark, generation, extract).values()
-    ]
+    parsed = attempt_together(sources.spark, {table: partial(parse, table) for table in tables})
+    for table in tables:
+        snapshot, (_, _, repeats, loaded, _) = parsed[table].result()
+        sources.table(table).commit(snapshot)
+        log.info("Loaded %d rows into %s and removed %d repeats.", loaded, table, repeats)
+    return [outcome.result()[1] for outcome in parsed.values()]
 
 
 def ingest_csv_sources(
@@ -88,7 +95,7 @@ def ingest_csv_sources(
     ``invalid_times`` counts the time texts of loaded rows that were no real time and became null.
     ``file_names`` gives the file or glob of any table that cannot be found by its name.
     """
-    extracted = extract_all(csv_dir, SourceFolder(spark, target_dir), run_time, file_names)
+    extracted = extract_tables(csv_dir, SourceFolder(spark, target_dir), run_time, file_names)
     log.info("Loaded %d source rows in all.", sum(table.rows_loaded for table in extracted))
     return report_frame(spark, extracted, REPORT)
 
@@ -103,7 +110,7 @@ def ingest_csv(
 ) -> DataFrame:
     """Load one export and return the stored table."""
     sources = SourceFolder(spark, target_dir)
-    extract_table(export_paths(spark, csv_dir, table, file_names), sources, run_time, table)
+    extract_tables(csv_dir, sources, run_time, file_names, [table])
     return sources[table]
 
 
@@ -119,12 +126,3 @@ def _typed_rows(exported: DataFrame, table: str) -> DataFrame:
     if table in DEDUPLICATED:
         return first_with_copies(rows, export.primary_key)
     return rows.withColumn("_copies", F.lit(1))
-
-
-def _generations() -> Iterator[tuple[str, ...]]:
-    """The exports in groups whose parents are all in earlier groups."""
-    tables = TopologicalSorter({name: export.parents for name, export in EXPORTS.items()})
-    tables.prepare()
-    while generation := tables.get_ready():
-        yield generation
-        tables.done(*generation)

@@ -9,14 +9,15 @@ import logging
 import time
 from collections.abc import Collection, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from feira.concurrency import for_each
+from feira.concurrency import for_each, run_together
 from feira.functions import named
 from feira.functions.numbers import money, money_or_zero
 from feira.jobs import DEFAULT_RUN_TIME
-from feira.jobs.extract import extract_all
+from feira.jobs.extract import extract_tables
 from feira.jobs.load import load
 from feira.jobs.stage import stage_all
 from feira.jobs.transform import transform
@@ -69,18 +70,22 @@ def etl_full_run(
     sources = SourceFolder(spark, files.join(root, "sources"))
     staging, star = (Lake(spark, files.join(root, name)) for name in ("staging", "star"))
 
-    extracted = extract_all(csv_dir, sources, run_time, file_names)
+    extracted = extract_tables(csv_dir, sources, run_time, file_names)
     written = [("extract", table.table_name, table.rows_loaded, None) for table in extracted]
     if "stage" in phases:
         staged = stage_all(sources, staging)
         written += [("stage", table.table_name, table.row_count, None) for table in staged]
     if "transform" in phases:
         transform(staging, star)
-        written += [("transform", *totals) for totals in _star_totals(star)]
-    if "load" in phases:
+
+    def load_star() -> list[Row]:
         warehouse = Warehouse(spark, files.join(root, "warehouse"), database)
         load(star, warehouse, run_time)
-        written += [("load", *totals) for totals in _star_totals(warehouse)]
+        return _star_totals(warehouse)
+
+    steps = {"transform": partial(_star_totals, star), "load": load_star}
+    totals = run_together(spark, {phase: step for phase, step in steps.items() if phase in phases})
+    written += [(phase, *table) for phase, tables in totals.items() for table in tables]
 
     log.info("Ran %s in %.1f s.", ", ".join(phases), time.monotonic() - started)
     return report_frame(spark, written, REPORT)

@@ -59,11 +59,12 @@ class StoredTable:
         """The folder of the current snapshot, which lacks any pending changes."""
         return self._current().folder
 
-    def snapshot(self) -> DataFrame:
-        current = self._current()
-        if current not in self._opened:
-            self._opened = {current: self.spark.read.parquet(current.folder)}
-        return self._opened[current]
+    def snapshot(self, prepared: Snapshot | None = None) -> DataFrame:
+        """The rows of the current snapshot, or of one that is not committed yet."""
+        wanted = prepared or self._current()
+        if wanted not in self._opened:
+            self._opened = {wanted: self.spark.read.parquet(wanted.folder)}
+        return self._opened[wanted]
 
     def read(self) -> DataFrame:
         """The current rows. The result stays readable until the table is replaced twice more.

@@ -197,8 +197,8 @@ def test_broken_keys_are_counted_and_warned_of(spark, finished_run, target, capl
 
 
 def test_a_count_mismatch_stops_the_load_before_the_fact(spark, finished_run, target, monkeypatch):
-    replace = Warehouse.replace
-    monkeypatch.setattr(Warehouse, "replace", lambda *call: replace(*call[:2], call[2].limit(1)))
+    prepare = Warehouse.prepare
+    monkeypatch.setattr(Warehouse, "prepare", lambda *call: prepare(*call[:2], call[2].limit(1)))
     with pytest.raises(LoadError, match="dim_customers should hold"):
         load_warehouse(spark, str(finished_run[0] / "star"), target)
     assert "fct_orders" not in TableFolder(spark, target)
