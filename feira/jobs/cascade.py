@@ -23,8 +23,10 @@ def empty_facts_that_would_lose_members(star: TableFolder, incoming: Tables, fac
         if table in star
     }
     # A load that stopped after emptying a dimension has left nothing to compare with.
-    is_comparable = all(row_counts({table: star[table] for table in rekeyed}).values())
-    if not is_comparable or any(row_counts(rekeyed).values()):
+    emptied = (
+        table for table in rekeyed if star[table].isEmpty() and not incoming[table].isEmpty()
+    )
+    if any(emptied) or any(row_counts(rekeyed).values()):
         log.warning("Emptying %s, whose members get other keys. Build its star again.", fact)
         for table in (*DEPENDANTS[fact], fact):
             star.truncate(table)

@@ -11,8 +11,8 @@ from feira.functions import named
 from feira.functions.numbers import money, money_or_zero
 from feira.jobs import DEFAULT_RUN_TIME
 from feira.jobs.daily_load import JOB, TABLE, merge_orders, split_at_mark, store_first_orders
-from feira.jobs.increments import updated_orders
-from feira.jobs.item_merge import merge_into_facts, store_missing_stars
+from feira.jobs.increments import holds_rows, take_in_members, updated_orders
+from feira.jobs.item_merge import complete_stars, merge_into_facts
 from feira.jobs.item_star import SUMMARIES
 from feira.jobs.load import invalid_references
 from feira.jobs.run_log import RunLog
@@ -20,6 +20,7 @@ from feira.jobs.views import ORDER_VIEWS, refresh
 from feira.operators.numbering import number_rows
 from feira.operators.stacking import stack_labelled
 from feira.plans.history import HISTORY_START
+from feira.plans.order_fact import ORDER_DIMENSIONS
 from feira.quality.references import REFERENCES
 from feira.reporting import report_frame
 from feira.sources.scratch import temporary_copies
@@ -27,6 +28,7 @@ from feira.sources.tables import DataFolder, Tables
 from feira.sources.warehouse import Warehouse
 
 FACTS = tuple(REFERENCES)
+MERGED = (TABLE, *FACTS, *SUMMARIES, *ORDER_DIMENSIONS, "dim_calendar")
 REPORTED = (TABLE, *FACTS, *SUMMARIES, *ORDER_VIEWS)
 REVENUE = {
     "fct_orders": "order_total_value",
@@ -68,11 +70,10 @@ def etl_daily_run(
             ),
         }
         merged = run_together(spark, steps)["orders"]
-        changed = (TABLE, *FACTS, *SUMMARIES, "dim_date", "dim_calendar")
-        for_each(spark, changed, warehouse.publish)
+        for_each(spark, MERGED, warehouse.publish)
         for_each(spark, FACTS, partial(invalid_references, warehouse))
         refresh(warehouse, warehouse, ORDER_VIEWS)
-        for_each(spark, (*changed, *ORDER_VIEWS), warehouse.analyze)
+        for_each(spark, (*MERGED, *ORDER_VIEWS), warehouse.analyze)
         return merged
 
     with temporary_copies():
@@ -89,16 +90,20 @@ def _store_as_of_mark(
     tables: Tables, earlier: DataFrame, warehouse: Warehouse, run_time: datetime
 ) -> None:
     """Store each missing table. Facts from a full load catch up with the earlier updates."""
+    stored_facts = [fact for fact in FACTS if holds_rows(warehouse, fact)]
+    if stored_facts:
+        take_in_members(tables, warehouse, run_time)
     if TABLE not in warehouse:
         updated = updated_orders(earlier, warehouse)
-        if any(fact in warehouse for fact in FACTS):
+        if stored_facts:
+            complete_stars(tables, warehouse, run_time)
             merge_into_facts(updated, tables, warehouse, run_time)
         store_first_orders(tables["orders"], earlier, warehouse)
-    if all(table in warehouse for table in REPORTED):
-        return
-    sources = ChainMap({"orders": number_rows(warehouse[TABLE], "line_no")}, tables)
-    store_missing_stars(sources, warehouse, HISTORY_START)
-    refresh(warehouse, warehouse, [view for view in ORDER_VIEWS if view not in warehouse])
+    missing = [table for table in REPORTED if table not in warehouse]
+    if missing or len(stored_facts) < len(FACTS):
+        sources = ChainMap({"orders": number_rows(warehouse[TABLE], "line_no")}, tables)
+        complete_stars(sources, warehouse, HISTORY_START)
+        refresh(warehouse, warehouse, ORDER_VIEWS.keys() & missing)
 
 
 def _totals(warehouse: Warehouse) -> dict[str, Row]:

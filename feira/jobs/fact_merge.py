@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.concurrency import run_together
 from feira.functions.orders import PURCHASE
 from feira.jobs import DEFAULT_RUN_TIME
-from feira.jobs.increments import store_missing_members, updated_orders, with_children
+from feira.jobs.increments import holds_rows, take_in_members, updated_orders, with_children
 from feira.operators.merge import changes_to_reach, key_after, with_stamps
 from feira.operators.numbering import number_rows
 from feira.plans.calendars import day_span, order_star_dates, purchase_dates, purchase_span
@@ -30,17 +30,16 @@ MERGED_MEASURES = (
 )
 
 
+def store_first_order_fact(tables: Tables, star: TableFolder, run_time: datetime) -> None:
+    """Store the exported orders and their days under the star's members, unless it has orders."""
+    if not holds_rows(star, "fct_orders"):
+        star.replace("dim_date", with_stamps(order_star_dates(purchase_span(tables)), run_time))
+        star.replace("fct_orders", with_stamps(order_fact(tables, star), run_time))
+
+
 def store_first_star(tables: Tables, star: TableFolder, run_time: datetime) -> None:
-    """Store the order star as exported, unless there is one. The fact is written last."""
-    if "fct_orders" in star:
-        return
-    dates = with_stamps(order_star_dates(purchase_span(tables)), run_time)
-    steps = {
-        "members": partial(store_missing_members, tables, star, run_time),
-        "dates": partial(star.replace, "dim_date", dates),
-    }
-    run_together(star.spark, steps)
-    star.replace("fct_orders", with_stamps(order_fact(tables, star), run_time))
+    take_in_members(tables, star, run_time)
+    store_first_order_fact(tables, star, run_time)
 
 
 def merge_order_fact(
@@ -97,8 +96,8 @@ def fct_orders_incremental_merge(
     """Merge the order updates into the stored order fact, and return its orders afterwards.
 
     Existing orders keep their surrogate key, late ones are numbered after the greatest, and one
-    that has lost its purchase time or its customer is deleted and reported. New customers come in
-    through ``load_new_exports``. A target without a star first gets the one of the export.
+    that has lost its purchase time or its customer is deleted and reported. The target first gets
+    the exported members that it lacks, and the exported orders if it has none.
     """
     tables, star = DataFolder(spark, data_dir), TableFolder(spark, target_dir)
     store_first_star(tables, star, run_time)

@@ -6,10 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from feira.concurrency import for_each
-from feira.operators.merge import with_stamps
+from feira.operators.merge import key_after, with_stamps
+from feira.operators.numbering import number_rows
 from feira.operators.skew import rows_matching
 from feira.plans.cleaning import clean
-from feira.plans.dimensions import DIMENSION_TABLES, dimension, surrogate_keys
+from feira.plans.dimensions import DIMENSION_TABLES, dimension, listed, members, surrogate_keys
+from feira.plans.history import as_current
 from feira.plans.order_states import latest_updates
 from feira.sources.schemas import ORDER_VALUES
 from feira.sources.scratch import materialize
@@ -22,18 +24,25 @@ log = logging.getLogger(__name__)
 NEWEST_MESSAGES = "order_messages"
 
 
-def store_missing_members(tables: Tables, star: TableFolder, run_time: datetime) -> None:
-    """Store the customer, product and seller dimensions, except those that the other star has."""
+def holds_rows(star: TableFolder, table: str) -> bool:
+    """False also for a fact that a reload has emptied, which must be built and not merged into."""
+    return table in star and not star[table].isEmpty()
 
-    def store(kind: str) -> None:
-        build = dimension
-        if kind == "product" and "category_translation" not in tables:
+
+def take_in_members(tables: Tables, star: TableFolder, run_time: datetime) -> None:
+    """Store the exported customers, products and sellers that the star lacks, changing no key."""
+
+    def take_in(kind: str) -> None:
+        table = DIMENSION_TABLES[kind]
+        if table in star:
+            _add_newcomers(tables, star, kind, run_time)
+        elif kind == "product" and "category_translation" not in tables:
             log.warning("Without category names, dim_products is stored with its keys alone.")
-            build = surrogate_keys
-        star.replace(DIMENSION_TABLES[kind], with_stamps(build(tables, kind), run_time))
+            star.replace(table, with_stamps(surrogate_keys(tables, kind), run_time))
+        else:
+            star.replace(table, with_stamps(dimension(tables, kind), run_time))
 
-    missing = [kind for kind, table in DIMENSION_TABLES.items() if table not in star]
-    for_each(star.spark, missing, store)
+    for_each(star.spark, DIMENSION_TABLES, take_in)
 
 
 def updated_orders(updates: DataFrame, star: TableFolder) -> DataFrame:
@@ -69,5 +78,19 @@ def with_children(orders: DataFrame, tables: Tables) -> dict[str, DataFrame]:
     return {"orders": orders} | for_each(orders.sparkSession, names, children)
 
 
+def _add_newcomers(tables: Tables, star: TableFolder, kind: str, run_time: datetime) -> None:
+    table, member_id, key = DIMENSION_TABLES[kind], f"{kind}_id", f"{kind}_key"
+    stored = star[table]
+    if f"{kind}s" not in tables:
+        return
+    if listed(tables, kind).join(stored, member_id, "left_anti").isEmpty():
+        return
+    has_keys_alone = kind == "product" and "product_category_name" not in stored.columns
+    exported = (listed if has_keys_alone else members)(tables, kind)
+    newcomers = exported.join(stored, member_id, "left_anti")
+    keyed = number_rows(newcomers, key, order_by=[key], first=key_after(stored, key))
+    star.upsert(table, with_stamps(as_current(keyed, run_time), run_time))
+
+
 def _as_orders(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("update_id AS line_no", "order_id", *ORDER_VALUES)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from feira.concurrency import for_each, run_together
 from feira.jobs import DEFAULT_RUN_TIME
-from feira.jobs.fact_merge import merge_order_fact, store_first_star
-from feira.jobs.increments import store_missing_members, updated_orders, with_children
+from feira.jobs.fact_merge import merge_order_fact, store_first_order_fact
+from feira.jobs.increments import holds_rows, take_in_members, updated_orders, with_children
 from feira.jobs.item_star import SUMMARIES, fill_calendar, standard_calendar, stored_item_fact
 from feira.operators.merge import changes_to_reach, key_after, with_stamps
 from feira.operators.skew import hot_values, rows_matching, salted_join
@@ -29,32 +29,29 @@ STALE = "stale_summaries"
 STALE_COLUMNS = ("customer_key", "product_key", f"{MONTH} AS month")
 
 
-def store_first_item_star(tables: Tables, star: TableFolder, run_time: datetime) -> None:
-    """Store whichever of the item fact, its dimensions and its summaries the star lacks."""
+def store_first_item_fact(tables: Tables, star: TableFolder, run_time: datetime) -> None:
+    """Store whichever of the item fact and its summaries the star lacks, under its members."""
+    if not holds_rows(star, "fct_order_items"):
+        fill_calendar(star, standard_calendar(star.spark, tables), run_time)
+        star.replace("fct_order_items", with_stamps(stored_item_fact(tables, star), run_time))
 
-    def store(table: str, rows: DataFrame) -> None:
-        if table not in star:
-            star.replace(table, with_stamps(rows, run_time))
+    def summarize(table: str) -> None:
+        if not holds_rows(star, table):
+            star.replace(table, with_stamps(SUMMARIES[table](item_star_in(star).facts()), run_time))
 
-    if "fct_order_items" not in star:
-        steps = {
-            "members": partial(store_missing_members, tables, star, run_time),
-            "days": partial(fill_calendar, star, standard_calendar(star.spark, tables), run_time),
-        }
-        run_together(star.spark, steps)
-        store("fct_order_items", stored_item_fact(tables, star))
-    items = item_star_in(star).facts()
-    for_each(star.spark, SUMMARIES, lambda table: store(table, SUMMARIES[table](items)))
+    for_each(star.spark, SUMMARIES, summarize)
 
 
-def store_missing_stars(tables: Tables, star: TableFolder, run_time: datetime) -> None:
-    """Store whatever the folder lacks of both stars, which share their members."""
-    store_missing_members(tables, star, run_time)
+def complete_stars(tables: Tables, star: TableFolder, run_time: datetime) -> bool:
+    """Store the members and facts that a folder lacks. True if it had a fact to merge into."""
+    had_a_fact = holds_rows(star, "fct_orders") or holds_rows(star, "fct_order_items")
+    take_in_members(tables, star, run_time)
     steps = {
-        "orders": partial(store_first_star, tables, star, run_time),
-        "items": partial(store_first_item_star, tables, star, run_time),
+        "orders": partial(store_first_order_fact, tables, star, run_time),
+        "items": partial(store_first_item_fact, tables, star, run_time),
     }
     run_together(star.spark, steps)
+    return had_a_fact
 
 
 def merge_item_fact(sources: Tables, star: TableFolder, run_time: datetime) -> None:
@@ -127,7 +124,8 @@ def item_fact_incremental_merge(
     """
     tables, star = DataFolder(spark, data_dir), TableFolder(spark, target_dir)
     with temporary_copies():
-        store_first_item_star(tables, star, run_time)
+        take_in_members(tables, star, run_time)
+        store_first_item_fact(tables, star, run_time)
         updates = with_news_since(tables["order_updates"], "order_id", since, spread_by="update_id")
         merge_item_fact(with_children(updated_orders(updates, star), tables), star, run_time)
 

@@ -12,7 +12,7 @@ from feira.functions.orders import PURCHASE
 from feira.functions.times import month_key
 from feira.jobs import DEFAULT_RUN_TIME
 from feira.jobs.increments import current_orders
-from feira.jobs.item_merge import merge_into_facts, store_missing_stars
+from feira.jobs.item_merge import complete_stars, merge_into_facts
 from feira.operators.stacking import stack_labelled
 from feira.plans.calendars import Period
 from feira.plans.stars import item_star_in, order_star_in
@@ -43,15 +43,14 @@ def partition_facts_by_month(
     """Store both facts in one folder per purchase month, and sum up each month and a period of it.
 
     Facts that the target already holds are derived again under their keys: wholly, or just for the
-    ``month`` given as ``yyyyMM``. That reads only this month of them and rewrites no file; like any
-    upsert, SQL sees it after ``publish_warehouse``.
+    ``month`` given as ``yyyyMM``. That writes only the rows that differ and leaves all months'
+    files as they are; like any upsert, SQL sees it after ``publish_warehouse``.
     """
     tables, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target_dir, database)
     with temporary_copies():
-        if any(fact in warehouse for fact in FACTS):
+        if complete_stars(tables, warehouse, run_time):
             orders = materialize(_orders_to_reload(tables, warehouse, month), "orders")
             merge_into_facts(orders, tables, warehouse, run_time, number_by="line_no")
-        store_missing_stars(tables, warehouse, run_time)
     if month is None:
         for_each(spark, FACTS, warehouse.publish)
     totals = {fact: _monthly_totals(warehouse, fact, period) for fact in FACTS}

@@ -11,16 +11,13 @@ from feira.functions import named
 from feira.functions.numbers import money_or_zero, money_sum
 from feira.jobs import DEFAULT_RUN_TIME
 from feira.jobs.increments import current_orders
-from feira.jobs.item_merge import merge_into_facts, store_missing_stars
+from feira.jobs.item_merge import complete_stars, merge_into_facts
 from feira.jobs.load import invalid_references
-from feira.operators.merge import action_at, key_after, with_created_at, with_stamps
-from feira.operators.numbering import number_rows
+from feira.operators.merge import action_at, with_created_at
 from feira.operators.skew import rows_matching
 from feira.operators.stacking import stack
 from feira.plans.calendars import purchase_dates
 from feira.plans.cleaning import with_types
-from feira.plans.dimensions import DIMENSION_TABLES, members
-from feira.plans.history import as_current
 from feira.plans.source_views import SOURCE_VIEWS
 from feira.quality.references import REFERENCES
 from feira.reporting import report_frame
@@ -62,12 +59,9 @@ def load_new_exports(
 
     with scratch.temporary_copies():
         for_each(spark, APPENDED, partial(append_records, delivery, staging, run_time))
-        stored_kinds = [kind for kind, table in DIMENSION_TABLES.items() if table in star]
-        for_each(spark, stored_kinds, partial(add_members, delivery, staging, star, run_time))
-        if any(fact in star for fact in REFERENCES):
+        if complete_stars(staging, star, run_time):
             orders = scratch.materialize(_affected_orders(delivery, staging, star), "orders")
             merge_into_facts(orders, staging, star, run_time, number_by="line_no")
-        store_missing_stars(staging, star, run_time)
     for_each(spark, REFERENCES, partial(invalid_references, star))
     for name, view in SOURCE_VIEWS.items():
         view.rows(staging).createOrReplaceTempView(name)
@@ -89,18 +83,6 @@ def append_records(delivery: Tables, staging: Lake, run_time: datetime, table: s
     staging.append(table, joined.where(is_new.otherwise(clash)).select(rows.columns))
 
 
-def add_members(
-    delivery: Tables, staging: Lake, star: TableFolder, run_time: datetime, kind: str
-) -> None:
-    """Add the delivery's unknown members, each as its first record of all deliveries has it."""
-    table, member_id, key = DIMENSION_TABLES[kind], f"{kind}_id", f"{kind}_key"
-    records = rows_matching(staging[f"{kind}s"], delivery[f"{kind}s"].select(member_id), "line_no")
-    sources = {f"{kind}s": records, "category_translation": staging["category_translation"]}
-    newcomers = members(sources, kind).join(star[table], member_id, "left_anti")
-    keyed = number_rows(newcomers, key, order_by=[key], first=key_after(star[table], key))
-    star.upsert(table, with_stamps(as_current(keyed, run_time), run_time))
-
-
 def _affected_orders(delivery: Tables, staging: Lake, star: TableFolder) -> DataFrame:
     """The orders that the delivery names, or whose customer, product or seller it names.
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 START_SETTINGS = {
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates hundreds of classes, and with room for 100 Spark compiles many again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # For a run that ``spark-submit`` did not start, and that so has no settings of its own.

@@ -61,15 +61,22 @@ def with_buckets(rows: DataFrame, folder: str, key: Sequence[str]) -> DataFrame:
     return rows
 
 
-def point_catalog_at(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
-    """Make an external table of this name show the folder. It never shows only a part of it."""
+def catalog_folder(spark: SparkSession, name: str) -> str | None:
+    """The folder that the catalog's table of this name shows, if there is such a table."""
     if not spark.catalog.tableExists(name):
-        _create_table(spark, name, folder, schema)
-        return
+        return None
     details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
     # Dropping an external table leaves its files alone; dropping any other would not.
     if details.get("Type") != "EXTERNAL":
         raise ValueError(f"{name} exists and does not belong to this warehouse.")
+    return files.qualified(spark, details["Location"])
+
+
+def point_catalog_at(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
+    """Make an external table of this name show the folder. It never shows only a part of it."""
+    if catalog_folder(spark, name) is None:
+        _create_table(spark, name, folder, schema)
+        return
     if MONTH not in schema.names and spark.table(name).schema == schema:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(folder)}")
         return

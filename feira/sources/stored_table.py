@@ -96,8 +96,9 @@ class StoredTable:
     def commit(self, prepared: Snapshot) -> None:
         """Make a prepared snapshot the current one, also in the catalog."""
         files.create_marker(self.spark, files.join(prepared.folder, f"_version_{prepared.version}"))
-        for sql_name in filter(self.spark.catalog.tableExists, self._publications()):
-            self.show_as(sql_name)
+        for sql_name, folder in self._publications().items():
+            if layout.catalog_folder(self.spark, sql_name) == folder:
+                self.show_as(sql_name)
 
     def show_as(self, sql_name: str, lasting: bool = True) -> None:
         """Point a catalog table at the current snapshot.
@@ -105,14 +106,12 @@ class StoredTable:
         A ``lasting`` one then follows every commit. A writer that cannot see its catalog leaves it
         on its snapshot, and never overwrites that.
         """
-        layout.point_catalog_at(self.spark, sql_name, self.snapshot_path(), self.snapshot().schema)
-        if lasting and not self.is_shown_as(sql_name):
-            files.create_marker(self.spark, files.join(self.snapshot_path(), PUBLISHED + sql_name))
-
-    def is_shown_as(self, sql_name: str) -> bool:
-        """Whether a lasting catalog table of this name points at the current snapshot."""
-        is_recorded = self._publications().get(sql_name) == self.snapshot_path()
-        return is_recorded and self.spark.catalog.tableExists(sql_name)
+        folder = self.snapshot_path()
+        is_recorded = self._publications().get(sql_name) == folder
+        if not is_recorded or layout.catalog_folder(self.spark, sql_name) != folder:
+            layout.point_catalog_at(self.spark, sql_name, folder, self.snapshot().schema)
+        if lasting and not is_recorded:
+            files.create_marker(self.spark, files.join(folder, PUBLISHED + sql_name))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, one per key; a row with ``_deleted`` true removes its key.

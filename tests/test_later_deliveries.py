@@ -25,7 +25,18 @@ from feira.sources.tables import DataFolder
 from feira.sources.warehouse import TableFolder
 from feira.specification import specification
 from tests.comparing import assert_same_rows, by_key, run_sql
-from tests.shops import change, customer, deliver, item, order, payment, product, seller, update
+from tests.shops import (
+    change,
+    customer,
+    deliver,
+    item,
+    logged_run,
+    order,
+    payment,
+    product,
+    seller,
+    update,
+)
 
 FIRST, SECOND, THIRD = (datetime(2019, month, 1) for month in (1, 2, 3))
 MEMBERS = {"customers": [customer()], "products": [product()], "sellers": [seller()]}
@@ -62,7 +73,14 @@ def test_a_stopped_item_merge_leaves_no_summary_stale(strained, odd_shop, target
     star = TableFolder(strained, target)
     assert_as_rebuilt(star, ("fct_order_items", *item_merge.SUMMARIES), odd_shop)
     assert star["fct_order_items"].where(f"updated_at > '{FIRST}'").isEmpty()
-    assert items.where("month_quantity IS NULL OR customer_spent IS NULL").isEmpty()
+    month = "OVER (PARTITION BY product_key, purchase_date_key DIV 100)"
+    account = "OVER (PARTITION BY customer_key)"
+    agreement = items.selectExpr(
+        f"month_quantity = count(*) {month} AND month_revenue = sum(price) {month}"
+        f" AND customer_orders = size(collect_set(order_id) {account})"
+        f" AND customer_spent = sum(total_order_value) {account}"
+    )
+    assert agreement.distinct().collect() == [(True,)]
 
 
 def test_a_stopped_nightly_run_is_logged_and_made_up_for(spark, medium_shop, target, monkeypatch):
@@ -78,6 +96,26 @@ def test_a_stopped_nightly_run_is_logged_and_made_up_for(spark, medium_shop, tar
     assert after["fct_orders"] == len(rebuilt("fct_orders", medium_shop)[1])
 
 
+def test_a_nightly_run_catches_a_full_load_up_and_takes_in_new_customers(spark, shop, target):
+    orders, items = [order("o1"), order("o2")], [item("o1"), item("o2"), item("o3", price="98")]
+    load_warehouse(spark, shop(orders=orders, order_items=items, **MEMBERS), target)
+    folder = shop(
+        customers=[customer("c2", line_no=2)],
+        etl_control=[logged_run(1, "2018-01-01")],
+        order_updates=[
+            update(1, "2017-12-01", order_id="o2", status="canceled"),
+            update(2, "2017-11-01", received="2018-02-01", order_id="o2", status="shipped"),
+            update(3, "2018-02-01", order_id="o3", customer_id="c2"),
+        ],
+    )
+    report = daily_run.etl_daily_run(spark, folder, target)
+    totals = by_key(report, *report.columns)
+    assert totals["orders"] == (2, 3, None, None)
+    assert totals["fct_orders"] == totals["fct_order_items"] == (2, 3, 24, 124)
+    assert totals["fct_customer_summary"] == (1, 2, 24, 124)
+    assert totals["mv_sales_by_month"] == (1, 1, 12, 112)
+
+
 def test_waiting_records_count_once_their_member_is_delivered(spark, tmp_path, target, caplog):
     orders = [
         order("o1", "c2", bought="2017-02-01 00:00:00"), order("o2"), order("o3"), order("o4")
