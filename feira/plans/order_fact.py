@@ -62,14 +62,14 @@ def measured_orders(tables: Tables, *totals: str) -> DataFrame:
     return orders.withColumn("delay_days", F.expr("greatest(delivery_delay_days, 0)"))
 
 
-def orders_with_members(tables: Tables, dimensions: Tables) -> DataFrame:
-    """Every cleaned order with all its totals and its three member keys, null if not found."""
+def orders_with_members(tables: Tables, dimensions: Tables, *totals: str) -> DataFrame:
+    """Every cleaned order with the named totals and its three member keys, null if not found."""
     hot = hot_keys(tables["orders"], "customer_id")
     # Orders without items have no product or seller, however many they are.
     for key, values in hot_keys(tables["order_items"], "product_id", "seller_id").items():
         hot[key] = values | SPREAD_NULLS
 
-    orders = measured_orders(tables, *TOTALS)
+    orders = measured_orders(tables, *totals)
     for kind, table in DIMENSION_TABLES.items():
         keys = dimensions[table].select(f"{kind}_id", f"{kind}_key")
         orders = salted_join(orders, keys, f"{kind}_id", hot[f"{kind}_id"], "order_id", "left")
@@ -78,7 +78,8 @@ def orders_with_members(tables: Tables, dimensions: Tables) -> DataFrame:
 
 def keyed_orders(tables: Tables, dimensions: Tables) -> DataFrame:
     """Every cleaned order as a fact row with its month and ``line_no``; keys not found are null."""
-    orders, dates = orders_with_members(tables, dimensions), purchase_dates(dimensions["dim_date"])
+    orders = orders_with_members(tables, dimensions, *TOTALS)
+    dates = purchase_dates(dimensions["dim_date"])
     month = month_key("purchase_date").alias(MONTH)
     return orders.join(dates, "purchase_date", "left").select("line_no", *ORDER_FACT_COLUMNS, month)
 

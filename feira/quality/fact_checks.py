@@ -6,6 +6,7 @@ from feira.functions import named
 from feira.functions.numbers import money_or_zero, money_sum
 from feira.functions.orders import purchase_month
 from feira.operators.stacking import stack_labelled
+from feira.plans.calendars import ALL_TIME, Period
 from feira.plans.dimensions import DIMENSION_TABLES, listed
 from feira.plans.item_fact import sold_items
 from feira.plans.order_fact import orders_with_members
@@ -31,10 +32,12 @@ def fact_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled(profiles, "table_name")
 
 
-def undelivered_order_items(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+def undelivered_order_items(
+    spark: SparkSession, data_dir: str, count: int = 100, period: Period = ALL_TIME
+) -> DataFrame:
     """The first items, by order and position, that have no delivery date whatever their status."""
     return (
-        item_star_in(DataFolder(spark, data_dir))
+        item_star_in(DataFolder(spark, data_dir), period)
         .facts()
         .where("delivery_date_key IS NULL")
         .select("order_id", "order_item_id", "purchase_date_key", "delivery_date_key")
@@ -72,20 +75,20 @@ def reconcile(orders: OrderStar, items: ItemStar) -> DataFrame:
     )
 
 
-def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_reconciliation(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Month by month, the order fact's revenue against the item fact's and against the payments.
 
     The item fact lacks repeated items and those of unlisted products or sellers, so it may hold
     less, and never holds more.
     """
     tables = DataFolder(spark, data_dir)
-    return reconcile(order_star_in(tables), item_star_in(tables))
+    return reconcile(order_star_in(tables, period), item_star_in(tables, period))
 
 
 def _derived(tables: Tables) -> dict[str, DataFrame]:
     """Both facts under provisional keys, which are null exactly where the final ones are."""
     dimensions = {table: listed(tables, kind) for kind, table in DIMENSION_TABLES.items()}
-    orders = orders_with_members(tables, dimensions)
+    orders = orders_with_members(tables, dimensions, "items", "reviews")
     return {
         "fct_orders": orders.where("customer_key IS NOT NULL AND purchase_date IS NOT NULL"),
         "fct_order_items": sold_items(tables, {}, reviews=True),
