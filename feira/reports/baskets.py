@@ -39,7 +39,7 @@ def products_bought_together(
             "product_orders",
             "other_product_orders",
             "orders_together / product_orders AS confidence",
-            f"confidence * {baskets.count()} / other_product_orders AS lift",
+            f"confidence / (other_product_orders / {baskets.count()}) AS lift",
         )
 
     return settle(build, "bought_together")

@@ -37,7 +37,7 @@ def in_parallel(spark: SparkSession, paths: list[str], header: str, line_end: st
     if splits.where("opens_a_field").isEmpty():
         return {"path": paths, "multiLine": False}
 
-    folder = scratch.new_folder(spark, "chunks")
+    folder = scratch.copy_folder(spark, "chunks")
     _in_chunks(lines, splits, header).write.partitionBy("chunk").text(folder, lineSep=line_end)
     return {"path": folder, "multiLine": True, "recursiveFileLookup": True}
 

@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from threading import RLock
 
 from py4j.protocol import Py4JError
@@ -32,6 +32,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(_run_folder(spark), unique_name(label))
 
 
+def copy_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that goes with the surrounding block of temporary copies, if there is one."""
+    path, removals = new_folder(spark, label), _temporary.get()
+    if removals is not None:
+        system, own_folder = files.resolve(spark, path)
+        removals.callback(system.delete, own_folder, True)
+    return path
+
+
 def new_database(spark: SparkSession) -> str:
     """An empty catalog database under a name that no real one has."""
     name = unique_name("feira")
@@ -55,7 +64,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, lets several readers share the work, and gives the optimizer a real
     size. Unlike cached blocks, the copy survives the loss of any executor.
     """
-    return _write_copy(rows, label, _temporary.get())
+    return _write_copy(rows, copy_folder(rows.sparkSession, label))
 
 
 @contextmanager
@@ -68,9 +77,10 @@ def temporary_copies() -> Iterator[None]:
 
 def settle(build: Callable[[], DataFrame], label: str) -> DataFrame:
     """Materialize what ``build`` returns, and remove the copies that it made along the way."""
-    outer = _temporary.get()
+    outside = copy_context()
     with temporary_copies():
-        return _write_copy(build(), label, outer)
+        rows = build()
+        return _write_copy(rows, outside.run(copy_folder, rows.sparkSession, label))
 
 
 @atexit.register
@@ -82,14 +92,9 @@ def release() -> None:
         _made.close()
 
 
-def _write_copy(rows: DataFrame, label: str, removals: ExitStack | None) -> DataFrame:
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    if removals is not None:
-        system, own_folder = files.resolve(spark, path)
-        removals.callback(system.delete, own_folder, True)
+def _write_copy(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -15,6 +15,7 @@ from feira.operators import numbering
 from feira.quality.source_checks import duplicate_natural_keys, source_constraint_violations
 from feira.reports.ad_hoc import run_query
 from feira.reports.baskets import products_bought_together
+from feira.sources import scratch
 from feira.sources.export_files import export_paths
 from feira.sources.warehouse import Warehouse
 from tests.comparing import assert_as_specified, by_key, specified
@@ -44,6 +45,16 @@ def test_a_query_needs_no_table_that_cannot_affect_it(spark, small_shop, tmp_pat
     assert_as_specified(result, query, small_shop)
 
 
+@pytest.mark.parametrize(
+    "job", ["build_order_star", "load_warehouse", "refresh_materialized_views"]
+)
+def test_no_working_copy_outlives_its_job(spark, small_shop, target, job):
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_DIR))
+    before = set(shared.glob("*/*/*.parquet"))
+    ENTRY_POINTS[job](spark, small_shop, target).collect()
+    assert set(shared.glob("*/*/*.parquet")) == before
+
+
 def test_a_key_audit_fails_if_a_source_table_is_missing(spark, small_shop, tmp_path):
     with pytest.raises(FileNotFoundError, match="lacks sellers"):
         duplicate_natural_keys(spark, without(("sellers",), small_shop, tmp_path))
