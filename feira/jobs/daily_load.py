@@ -50,9 +50,8 @@ def order_changes(stored: StoredTable, updates: DataFrame, run_time: datetime) -
     )
 
 
-def split_at_mark(updates: DataFrame, runs: RunLog) -> tuple[DataFrame, DataFrame]:
-    """The messages received by the start of the last successful daily load, and those since."""
-    mark = runs.last_success(JOB)
+def split_at_mark(updates: DataFrame, mark: datetime | None) -> tuple[DataFrame, DataFrame]:
+    """The messages received by the start of the last successful load, and those since."""
     log.info("Loading the updates received after %s.", mark)
     is_pending = F.lit(True) if mark is None else F.col("received_at") > timestamp(mark)
     return updates.where(~is_pending), updates.where(is_pending)
@@ -86,7 +85,7 @@ def daily_incremental_load(
     """
     tables, target = DataFolder(spark, data_dir), TableFolder(spark, target_dir)
     runs = RunLog(target, earlier=tables)
-    earlier, pending = split_at_mark(tables["order_updates"], runs)
+    earlier, pending = split_at_mark(tables["order_updates"], runs.last_success(JOB))
 
     def merge_pending() -> int:
         store_first_orders(tables["orders"], earlier, target)

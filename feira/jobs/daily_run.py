@@ -11,7 +11,7 @@ from feira.functions import named
 from feira.functions.numbers import money, money_or_zero
 from feira.jobs import DEFAULT_RUN_TIME
 from feira.jobs.daily_load import JOB, TABLE, merge_orders, split_at_mark, store_first_orders
-from feira.jobs.increments import holds_rows, take_in_members, updated_orders
+from feira.jobs.increments import delivery_over, holds_rows, take_in_members, updated_orders
 from feira.jobs.item_merge import complete_stars, merge_into_facts
 from feira.jobs.item_star import SUMMARIES
 from feira.jobs.load import invalid_references
@@ -24,9 +24,12 @@ from feira.plans.order_fact import ORDER_DIMENSIONS
 from feira.quality.references import REFERENCES
 from feira.reporting import report_frame
 from feira.sources.scratch import temporary_copies
-from feira.sources.tables import DataFolder, Tables
+from feira.sources.tables import Tables
 from feira.sources.warehouse import Warehouse
 
+# A load of the orders alone moves the logged mark too, so the facts keep how far they have come.
+CARRIED = "carried_until"
+
 FACTS = tuple(REFERENCES)
 MERGED = (TABLE, *FACTS, *SUMMARIES, *ORDER_DIMENSIONS, "dim_calendar")
 REPORTED = (TABLE, *FACTS, *SUMMARIES, *ORDER_VIEWS)
@@ -47,6 +50,7 @@ def etl_daily_run(
     target_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     database: str | None = None,
+    staging_dir: str | None = None,
 ) -> DataFrame:
     """Carry the order updates since the last successful daily load through the whole warehouse.
 
@@ -54,10 +58,12 @@ def etl_daily_run(
     views and publishes all of them with fresh statistics. Only then is it logged as a success, so
     after a stop it is simply started again. A target first gets whatever it lacks, as of the last
     success. Returns each table's rows and revenue before and after.
+    If the delivery lacks earlier records, ``staging_dir`` must name the folder that has them all.
     """
-    tables, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target_dir, database)
+    tables = delivery_over(spark, data_dir, staging_dir)
+    warehouse = Warehouse(spark, target_dir, database)
     runs = RunLog(warehouse, earlier=tables)
-    earlier, pending = split_at_mark(tables["order_updates"], runs)
+    earlier, pending = split_at_mark(tables["order_updates"], _mark(runs, warehouse))
     before = {}
 
     def carry_through() -> int:
@@ -74,6 +80,7 @@ def etl_daily_run(
         for_each(spark, FACTS, partial(invalid_references, warehouse))
         refresh(warehouse, warehouse, ORDER_VIEWS)
         for_each(spark, (*MERGED, *ORDER_VIEWS), warehouse.analyze)
+        warehouse.table(CARRIED).replace(report_frame(spark, [(run_time,)], "mark timestamp_ntz"))
         return merged
 
     with temporary_copies():
@@ -86,6 +93,13 @@ def etl_daily_run(
     return report_frame(spark, rows, REPORT)
 
 
+def _mark(runs: RunLog, warehouse: Warehouse) -> datetime | None:
+    logged = runs.last_success(JOB)
+    if logged and CARRIED in warehouse:
+        return min(logged, warehouse[CARRIED].first().mark)
+    return logged
+
+
 def _store_as_of_mark(
     tables: Tables, earlier: DataFrame, warehouse: Warehouse, run_time: datetime
 ) -> None:

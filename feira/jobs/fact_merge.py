@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.concurrency import run_together
 from feira.functions.orders import PURCHASE
 from feira.jobs import DEFAULT_RUN_TIME
-from feira.jobs.increments import holds_rows, take_in_members, updated_orders, with_children
+from feira.jobs.increments import (
+    delivery_over,
+    holds_rows,
+    take_in_members,
+    updated_orders,
+    with_children,
+)
 from feira.operators.merge import changes_to_reach, key_after, with_stamps
 from feira.operators.numbering import number_rows
 from feira.plans.calendars import day_span, order_star_dates, purchase_dates, purchase_span
 from feira.plans.feeds import with_news_since
 from feira.plans.order_fact import LACKS_A_REQUIRED_KEY, keyed_orders, order_fact, report_dropped
 from feira.sources.scratch import materialize, temporary_copies
-from feira.sources.tables import DataFolder, Tables
+from feira.sources.tables import Tables
 from feira.sources.warehouse import TableFolder
 
 MERGED_MEASURES = (
@@ -92,14 +98,16 @@ def fct_orders_incremental_merge(
     target_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     since: datetime | None = None,
+    staging_dir: str | None = None,
 ) -> DataFrame:
     """Merge the order updates into the stored order fact, and return its orders afterwards.
 
     Existing orders keep their surrogate key, late ones are numbered after the greatest, and one
     that has lost its purchase time or its customer is deleted and reported. The target first gets
     the exported members that it lacks, and the exported orders if it has none.
+    If the delivery lacks earlier records, ``staging_dir`` must name the folder that has them all.
     """
-    tables, star = DataFolder(spark, data_dir), TableFolder(spark, target_dir)
+    tables, star = delivery_over(spark, data_dir, staging_dir), TableFolder(spark, target_dir)
     store_first_star(tables, star, run_time)
     merge_order_updates(tables, star, run_time, since)
     orders = star["fct_orders"].join(purchase_dates(star["dim_date"]), "purchase_date_key")

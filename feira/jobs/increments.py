@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feira.concurrency import for_each
 from feira.operators.merge import key_after, with_stamps
@@ -13,9 +13,9 @@ from feira.plans.cleaning import clean
 from feira.plans.dimensions import DIMENSION_TABLES, dimension, listed, members, surrogate_keys
 from feira.plans.history import as_current
 from feira.plans.order_states import latest_updates
-from feira.sources.schemas import ORDER_VALUES
+from feira.sources.schemas import EXPORTS, FEEDS, ORDER_VALUES
 from feira.sources.scratch import materialize
-from feira.sources.tables import Tables
+from feira.sources.tables import DataFolder, Tables
 from feira.sources.warehouse import TableFolder
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,20 @@ log = logging.getLogger(__name__)
 NEWEST_MESSAGES = "order_messages"
 
 
+def delivery_over(spark: SparkSession, data_dir: str, staging_dir: str | None) -> Tables:
+    """A delivery's feeds, with the source tables from which its orders can be derived again.
+
+    Those must hold all records so far. If the delivery has only the newest, they are the staged
+    ones.
+    """
+    delivery = DataFolder(spark, data_dir)
+    if not staging_dir:
+        return delivery
+    staged = DataFolder(spark, staging_dir)
+    exports = {table: staged[table] for table in EXPORTS if table in staged}
+    return exports | {table: delivery[table] for table in FEEDS if table in delivery}
+
+
 def holds_rows(star: TableFolder, table: str) -> bool:
     """False also for a fact that a reload has emptied, which must be built and not merged into."""
     return table in star and not star[table].isEmpty()

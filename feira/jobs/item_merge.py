@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from feira.concurrency import for_each, run_together
 from feira.jobs import DEFAULT_RUN_TIME
 from feira.jobs.fact_merge import merge_order_fact, store_first_order_fact
-from feira.jobs.increments import holds_rows, take_in_members, updated_orders, with_children
+from feira.jobs.increments import (
+    delivery_over,
+    holds_rows,
+    take_in_members,
+    updated_orders,
+    with_children,
+)
 from feira.jobs.item_star import SUMMARIES, fill_calendar, standard_calendar, stored_item_fact
 from feira.operators.merge import changes_to_reach, key_after, with_stamps
 from feira.operators.skew import hot_values, rows_matching, salted_join
@@ -20,7 +26,7 @@ from feira.plans.stars import item_star_in
 from feira.sources.layout import MONTH
 from feira.sources.schemas import TABLE_KEYS
 from feira.sources.scratch import materialize, temporary_copies
-from feira.sources.tables import DataFolder, Tables
+from feira.sources.tables import Tables
 from feira.sources.warehouse import TableFolder
 
 # The summary rows that a change of the fact may have outdated. They are listed before the fact
@@ -116,13 +122,15 @@ def item_fact_incremental_merge(
     target_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     since: datetime | None = None,
+    staging_dir: str | None = None,
 ) -> DataFrame:
     """Merge the order updates into the stored item fact and both summaries, and return the items.
 
     Each item comes with the stored totals of its product's month and of its customer. Rows that
     remain keep their surrogate keys. A target without the star first gets the one of the export.
+    If the delivery lacks earlier records, ``staging_dir`` must name the folder that has them all.
     """
-    tables, star = DataFolder(spark, data_dir), TableFolder(spark, target_dir)
+    tables, star = delivery_over(spark, data_dir, staging_dir), TableFolder(spark, target_dir)
     with temporary_copies():
         take_in_members(tables, star, run_time)
         store_first_item_fact(tables, star, run_time)

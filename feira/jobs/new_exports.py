@@ -13,11 +13,12 @@ from feira.jobs import DEFAULT_RUN_TIME
 from feira.jobs.increments import current_orders
 from feira.jobs.item_merge import complete_stars, merge_into_facts
 from feira.jobs.load import invalid_references
-from feira.operators.merge import action_at, with_created_at
+from feira.operators.merge import action_at, with_created_at, with_stamps
 from feira.operators.skew import rows_matching
 from feira.operators.stacking import stack
 from feira.plans.calendars import purchase_dates
 from feira.plans.cleaning import with_types
+from feira.plans.order_states import exported_states
 from feira.plans.source_views import SOURCE_VIEWS
 from feira.quality.references import REFERENCES
 from feira.reporting import report_frame
@@ -62,6 +63,9 @@ def load_new_exports(
         if complete_stars(staging, star, run_time):
             orders = scratch.materialize(_affected_orders(delivery, staging, star), "orders")
             merge_into_facts(orders, staging, star, run_time, number_by="line_no")
+    if "orders" in star:
+        unknown = exported_states(staging).join(star["orders"], "order_id", "left_anti")
+        star.upsert("orders", with_stamps(unknown, run_time))
     for_each(spark, REFERENCES, partial(invalid_references, star))
     for name, view in SOURCE_VIEWS.items():
         view.rows(staging).createOrReplaceTempView(name)

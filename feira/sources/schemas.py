@@ -220,6 +220,7 @@ PRECEDENCE = {
 
 # Tables in which the jobs keep track of their own work.
 BOOKKEEPING = {
+    "carried_until",
     "etl_control",
     "stale_summaries",
     *(f"{kind}_messages" for kind in ("order", *MEMBER_KINDS)),

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from feira.jobs import daily_run, item_merge
+from feira.jobs.daily_load import daily_incremental_load
 from feira.jobs.fact_merge import fct_orders_incremental_merge
 from feira.jobs.history import update_history
 from feira.jobs.item_star import build_item_star
@@ -115,6 +116,14 @@ def test_a_nightly_run_catches_a_full_load_up_and_takes_in_new_customers(spark,
     assert totals["fct_customer_summary"] == (1, 2, 24, 124)
     assert totals["mv_sales_by_month"] == (1, 1, 12, 112)
 
+    # The next delivery has a feed alone, and its orders are loaded ahead of the nightly run.
+    feed = deliver(Path(folder, "feed"), order_updates=[update(4, "2019-06-02", status="canceled")])
+    daily_incremental_load(spark, feed, target, datetime(2019, 6, 3))
+    report = daily_run.etl_daily_run(spark, feed, target, datetime(2019, 6, 4), staging_dir=folder)
+    totals = by_key(report, *report.columns)
+    assert totals["fct_orders"] == (3, 3, 124, 124)
+    assert totals["mv_sales_by_month"] == (1, 1, 112, 100)
+
 
 def test_waiting_records_count_once_their_member_is_delivered(spark, tmp_path, target, caplog):
     orders = [
