@@ -51,11 +51,17 @@ def map_texts(
         for batch in batches:
             for part in _parts(batch["text"], text_bytes):
                 yield pa.RecordBatch.from_pydict(function(batch[part]), declared)
+            free_unused_memory()
 
     apply.__name__ = function.__name__
     return rows.mapInArrow(apply, schema)
 
 
+def free_unused_memory() -> None:
+    """A worker outlives its task, and would otherwise keep the memory of its largest batch."""
+    pa.default_memory_pool().release_unused()
+
+
 def filter_texts(docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows whose ``text`` a function of a batch accepts. No other column leaves the JVM."""
     _limit_arrow_batches(docs.sparkSession)

@@ -18,7 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.llm.batches import Columns, Words, arrow_schema, as_lists, map_texts, mix, run_bounds
+from feira.llm.batches import (
+    Columns,
+    Words,
+    arrow_schema,
+    as_lists,
+    free_unused_memory,
+    map_texts,
+    mix,
+    run_bounds,
+)
 
 TEXT_BYTES_PER_BUCKET = 8 * 1024 * 1024
 
@@ -135,5 +144,6 @@ def _packets(occurrences: pd.DataFrame, buckets: np.ndarray, schema: pa.Schema)
 
 
 def _unpacked(packets: pa.Table, *names: str) -> pd.DataFrame:
+    free_unused_memory()
     columns = {name: pc.list_flatten(packets[name]).to_numpy() for name in names}
     return pd.DataFrame(columns, copy=False)
