@@ -9,13 +9,18 @@ each. Each batch of documents first points its own repeats at its own first hold
 that one's edges on, so a passage that is everywhere reaches its reducer once per batch. One hash
 picks an edge's bucket and an independent one tells the edges in a bucket apart; as buckets do not
 grow with the corpus, neither does an edge's chance of a collision, about 1 in 10**13.
+
+A huge corpus has more buckets than a batch has edges, which would leave one edge to a packet. Its
+packets go to hubs first, each serving some lanes of buckets, and are packed anew there.
 """
 
+from math import isqrt
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feira.llm.batches import (
@@ -31,14 +36,18 @@ from feira.llm.batches import (
 
 TEXT_BYTES_PER_BUCKET = 8 * 1024 * 1024
 
+# A batch still has about twenty edges for each of this many buckets.
+MAX_DIRECT_BUCKETS = 2**15
+
 # Paths are cut at every multiple of this source position, which bounds all later groups.
 BLOCK_EDGES = 512
 
 # A packet lists occurrences. It has either their ``edge`` or, once known, an earlier holder of the
-# edge, with the ``shift`` from the position here to the position there.
+# edge, with the ``shift`` from the position here to the position there. On the way to a hub,
+# ``bucket`` is the hub, and each occurrence has the ``lane`` that leads from there to its bucket.
 PACKET = (
     "bucket bigint, doc_id array<bigint>, position array<int>, edge array<bigint>, "
-    "source_id array<bigint>, shift array<int>"
+    "source_id array<bigint>, shift array<int>, lane array<int>"
 )
 STRETCH = "doc_id bigint, source_id bigint, block int, shift int, head int, tail int"
 
@@ -54,10 +63,15 @@ def repeated_stretches(
     """
     texts = texts.where("doc_id IS NOT NULL")
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
+    lanes = isqrt(buckets) if buckets > MAX_DIRECT_BUCKETS else 1
     packet, stretch = arrow_schema(PACKET), arrow_schema(STRETCH)
 
     def pack(occurrences: pd.DataFrame, keys: np.ndarray | pd.Series) -> pa.Table:
-        return _packets(occurrences, mix(np.asarray(keys).view(np.uint64)) % buckets, packet)
+        targets = mix(np.asarray(keys).view(np.uint64)) % buckets
+        if lanes == 1:
+            return _packets(occurrences, targets, packet)
+        hubs, lane = np.divmod(targets, lanes)
+        return _packets(occurrences.assign(lane=lane.astype(np.int32)), hubs, packet)
 
     def list_edges(batch: pa.RecordBatch) -> Columns:
         occurrences, routes = _occurrences(batch, k)
@@ -76,13 +90,36 @@ def repeated_stretches(
         repeats = _unpacked(packets, "doc_id", "position", "source_id", "shift")
         return pa.table(_stretches(_traced_to_sources(repeats)), stretch)
 
-    return (
-        map_texts(texts, list_edges, PACKET)
-        .groupBy("bucket")
-        .applyInArrow(find_sources, PACKET)
-        .groupBy("bucket")
-        .applyInArrow(find_stretches, STRETCH)
-    )
+    edges = map_texts(texts, list_edges, PACKET)
+    repeats = _by_bucket(edges, lanes).applyInArrow(find_sources, PACKET)
+    return _by_bucket(repeats, lanes).applyInArrow(find_stretches, STRETCH)
+
+
+def _by_bucket(packets: DataFrame, lanes: int) -> GroupedData:
+    """Bring packets to their buckets. A hub works in as many shares as it has lanes.
+
+    A share is thus about as large as a bucket, and no task ever holds all of a hub's packets.
+    Packets without lanes name their bucket already. They have no share, and pass through.
+    """
+    if lanes == 1:
+        return packets.groupBy("bucket")
+    packet = arrow_schema(PACKET)
+
+    def repack(arrived: pa.Table) -> pa.Table:
+        def onward(chosen: pa.ChunkedArray, *names: str) -> pa.Table:
+            occurrences = _unpacked(arrived.filter(chosen), "lane", "doc_id", "position", *names)
+            lane = occurrences.pop("lane").to_numpy(np.int64)
+            return _packets(occurrences, arrived["bucket"][0].as_py() * lanes + lane, packet)
+
+        if arrived["share"].null_count:
+            return arrived.drop_columns("share").cast(packet)
+        is_open = pc.is_valid(arrived["edge"])
+        both = [onward(is_open, "edge"), onward(pc.invert(is_open), "source_id", "shift")]
+        return pa.concat_tables(both)
+
+    share = F.expr(f"if(lane IS NULL, NULL, pmod(xxhash64(doc_id[0], position[0]), {lanes}))")
+    shares = packets.withColumn("share", share).groupBy("bucket", "share")
+    return shares.applyInArrow(repack, PACKET).groupBy("bucket")
 
 
 def _occurrences(batch: pa.RecordBatch, k: int) -> tuple[pd.DataFrame, np.ndarray]:

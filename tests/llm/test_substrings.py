@@ -4,10 +4,10 @@ from random import Random
 
 import pytest
 
-from feira.llm import batches, queries
+from feira.llm import batches, kmer_edges, queries
 from feira.llm.substrings import remove_repeated_spans
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, assert_as_stated, corpus, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, assert_as_stated, corpus, plan_of, prose, words_of
 
 
 def trimmed_by_brute_force(rows: list[tuple], k: int) -> list[tuple]:
@@ -63,6 +63,15 @@ def test_exactly_the_words_of_earlier_windows_go(strained, k, partitions):
     assert_same_rows(outcomes(trimmed.collect()), trimmed_by_brute_force(rows, k))
 
 
+def test_packets_that_travel_through_hubs_remove_the_same_words(strained, monkeypatch):
+    monkeypatch.setattr(kmer_edges, "MAX_DIRECT_BUCKETS", 4)
+    rows = branching_rows()
+    docs = corpus(strained, rows, 4)
+    assert plan_of(kmer_edges.repeated_stretches(docs, 13, 5_000)).count("repack(") == 2
+    trimmed = remove_repeated_spans(docs, 13, bucket_bytes=5_000)
+    assert_same_rows(outcomes(trimmed.collect()), trimmed_by_brute_force(rows, 13))
+
+
 def test_a_span_names_its_first_source_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "x a b c d"), (2, "a b c d"), (3, "One,\ttwo.\na b c d\nThree."), (4, None)]
     trimmed = {
