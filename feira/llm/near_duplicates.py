@@ -81,10 +81,27 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The document with the smallest id of each group, with all columns; repeated rows once."""
-    dropped = group_near_duplicates(docs, likeness).where("NOT kept").select("doc_id")
-    kept = docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    """The document with the smallest id of each group, with all its columns.
+
+    Of rows that agree in id and text, null being a value, one stays. Only rows that share their id
+    are compared for that, so other texts are not shuffled while the dropped ids fit a broadcast.
+    """
+
+    def join_ids(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_small(ids), docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+
+    exceptions = store(
+        group_near_duplicates(docs, likeness)
+        .groupBy("doc_id")
+        .agg(*named(kept="bool_and(kept)", is_repeated="count(*) > 1"))
+        .where("is_repeated OR NOT kept"),
+        "exceptions",
+    )
+    single, repeated = join_ids(exceptions, "left_anti"), exceptions.where("kept")
+    if repeated.isEmpty():
+        return single
+    repeats = join_ids(store(repeated, "repeated"), "left_semi")
+    return single.union(repeats.dropDuplicates(["doc_id", "text"]))
 
 
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -11,7 +11,7 @@ from feira.llm.near_duplicates import Likeness, drop_near_duplicates, group_near
 from feira.llm.prefix_filter import pairs_across_groups
 from feira.llm.union_find import union_find
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, assert_as_stated, corpus, prose
+from tests.llm.corpora import ODD_TEXTS, assert_as_stated, corpus, plan_of, prose
 
 SETS = "doc_id bigint, group_id bigint, elements array<bigint>"
 
@@ -88,6 +88,19 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 7]
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_copies(spark, tmp_path):
+    corpus(spark, [(1, "a b"), (2, "A  b"), (3, "c"), (None, "c")]).write.parquet(f"{tmp_path}/in")
+    kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/in"))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert_same_rows(kept.select("doc_id").collect(), [(1,), (3,), (None,)])
+
+
+def test_rows_that_share_an_id_or_have_none_stay_once_per_text(strained):
+    rows = [(1, "a"), (1, "b"), (1, None), (None, "a"), (None, "c"), (None, None), (2, "b")]
+    kept = drop_near_duplicates(corpus(strained, [*rows, *rows, (3, "d")]))
+    assert_same_rows(kept.select("doc_id", "text").collect(), [*rows[:-1], (3, "d")])
+
+
 def test_no_documents_give_no_groups(spark):
     assert group_near_duplicates(corpus(spark, [])).isEmpty()
 
