@@ -46,7 +46,7 @@ from feira.plans import (
     source_views,
     summaries,
 )
-from feira.quality import fact_checks, references, source_checks
+from feira.quality import arrivals, fact_checks, references, source_checks
 from feira.reports import (
     ad_hoc,
     baskets,
@@ -72,7 +72,7 @@ TOPICS: Topics = {
     "Months and histories": (months, history, versioned_star),
     "Streams": (orders, daily_sales),
     "Views, queries and exports": (views, ad_hoc, export),
-    "Checks": (verify, load_audit, statistics, source_checks, references, fact_checks),
+    "Checks": (verify, load_audit, statistics, source_checks, references, fact_checks, arrivals),
     "Cleaned tables": (cleaning, source_views, locations, identity),
     "Star tables": (dimensions, calendars, order_fact, item_fact, summaries),
     "Sales reports": (overview, sales, categories, sellers, baskets, funnel),
