@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.functions import named
+from feira.operators.sieve import is_worth_sieving, split_repeats
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str = "line_no") -> DataFrame:
@@ -19,6 +20,17 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str = "line_no") -
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def first_in_place(rows: DataFrame, key: Sequence[str], order: str = "line_no") -> DataFrame:
+    """The same rows as :func:`first_per_key`, for callers that do not need them partitioned by key.
+
+    Only fingerprints and the rows that may be repeats are shuffled, at the price of three scans.
+    """
+    if not is_worth_sieving(rows):
+        return first_per_key(rows, key, order)
+    alone, others = split_repeats(rows, key)
+    return alone.unionByName(first_per_key(others, key, order))
+
+
 def first_with_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's row with the lowest ``line_no``, and in ``_copies`` how many rows the key had."""
     return (

@@ -19,6 +19,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(leaves.apply(at).computeStats().sizeInBytes() for at in range(leaves.size()))
 
 
+def table_bytes(rows: DataFrame) -> int:
+    """Like :func:`input_bytes`, but a table counts once however often it is scanned."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(table.computeStats().sizeInBytes() for table in tables.values())
+
+
 def broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feira.functions import named, times
 from feira.functions.orders import PURCHASE
+from feira.operators.dedupe import first_in_place
 from feira.operators.sizes import broadcast_if_small
 from feira.plans.cleaning import with_types
 from feira.sources.layout import MONTH
@@ -47,8 +48,7 @@ def day_span(rows: DataFrame, time: str) -> DataFrame:
 def purchase_span(tables: Tables) -> DataFrame:
     """The span of all purchases, whatever their status or customer."""
     exported = with_types(tables["orders"], "orders")
-    purchases = exported.groupBy("order_id").agg(*named(bought=f"min_by({PURCHASE}, line_no)"))
-    return day_span(purchases, "bought")
+    return day_span(first_in_place(exported, ["order_id"]), PURCHASE)
 
 
 def fixed_span(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:

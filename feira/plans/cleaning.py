@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feira.functions.places import normal_city, normal_state, parse_coordinate
 from feira.functions.products import category_or_default
 from feira.functions.times import parse_time
-from feira.operators.dedupe import first_per_key
+from feira.operators.dedupe import first_in_place, first_per_key
 from feira.sources.schemas import EXPORTS, PRODUCT_MEASURES
 from feira.sources.tables import DataFolder, Tables
 
@@ -71,11 +71,14 @@ def normalised(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumns(changes) if changes else rows
 
 
-def clean(tables: Tables, table: str) -> DataFrame:
-    """One table, cleaned, with its ``line_no``. Cleaning the result again changes nothing."""
+def clean(tables: Tables, table: str, in_place: bool = False) -> DataFrame:
+    """One table, cleaned, with its ``line_no``. Cleaning the result again changes nothing.
+
+    ``in_place`` spares the shuffle by primary key, which pays unless a join on that key follows.
+    """
     rules, rows = RULES[table], normalised(exported_columns(tables, table), table)
     if rules.first_row_only:
-        rows = first_per_key(rows, EXPORTS[table].primary_key)
+        rows = (first_in_place if in_place else first_per_key)(rows, EXPORTS[table].primary_key)
     return rows.where(rules.valid)
 
 

@@ -16,13 +16,13 @@ from feira.sources.tables import DataFolder, Tables
 DIMENSION_TABLES = {"customer": "dim_customers", "product": "dim_products", "seller": "dim_sellers"}
 
 
-def members(tables: Tables, kind: str) -> DataFrame:
+def members(tables: Tables, kind: str, in_place: bool = False) -> DataFrame:
     """A dimension's rows under provisional keys.
 
     The provisional key is the member's ``line_no``: unique and in the final order, but with gaps.
     That is all a report needs, and unlike a dense key it costs no extra pass.
     """
-    rows = clean(tables, f"{kind}s").withColumnRenamed("line_no", f"{kind}_key")
+    rows = clean(tables, f"{kind}s", in_place).withColumnRenamed("line_no", f"{kind}_key")
     if kind != "product":
         return rows.withColumn(f"{kind}_region", region(f"{kind}_state"))
     return with_english_category(rows, tables).select(
@@ -65,7 +65,7 @@ def surrogate_keys(tables: Tables, kind: str) -> DataFrame:
 
 def dimension(tables: Tables, kind: str) -> DataFrame:
     """A dimension's rows, numbered 1 to n in the order of the export."""
-    return with_dense_keys(members(tables, kind), kind, count_members(tables, kind))
+    return with_dense_keys(members(tables, kind, in_place=True), kind, count_members(tables, kind))
 
 
 def with_english_category(products: DataFrame, tables: Tables) -> DataFrame:

@@ -56,7 +56,8 @@ class History:
 
     def first_versions(self, tables: Tables) -> DataFrame:
         """One current version per cleaned member, whose ``line_no`` becomes its key."""
-        exported = clean(tables, f"{self.kind}s").withColumnRenamed("line_no", self.key)
+        exported = clean(tables, f"{self.kind}s", in_place=True)
+        exported = exported.withColumnRenamed("line_no", self.key)
         versions = self.describe(as_current(exported, HISTORY_START), tables)
         return versions.select(self.key, self.member_id, *self.attributes, *VALIDITY)
 

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.concurrency import run_together
+from feira.functions.orders import PURCHASE
 from feira.functions.times import month_key
 from feira.operators.numbering import BlockSizes, block_sizes, rank_along
 from feira.operators.skew import SPREAD_NULLS, hot_keys, hot_values, salted_join
 from feira.plans.calendars import order_star_dates, purchase_dates, purchase_span
+from feira.plans.cleaning import clean
 from feira.plans.dimensions import DIMENSION_TABLES, count_members, listed, members, with_dense_keys
 from feira.plans.orders import timed_orders, with_items, with_payments, with_review_score
 from feira.sources.layout import MONTH
@@ -93,8 +95,9 @@ def count_orders(tables: Tables, customers: DataFrame) -> BlockSizes:
     """What it takes to number the fact, found without any of the orders' children."""
     hot = hot_values(tables["orders"], "customer_id")
     keys = customers.select("customer_id", "customer_key")
-    orders = salted_join(timed_orders(tables), keys, "customer_id", hot, "order_id", "left")
-    is_dropped = "customer_key IS NULL OR purchase_date IS NULL"
+    cleaned = clean(tables, "orders", in_place=True)
+    orders = salted_join(cleaned, keys, "customer_id", hot, "line_no", "left")
+    is_dropped = f"customer_key IS NULL OR {PURCHASE} IS NULL"
     sizes = block_sizes(orders.selectExpr(f"if({is_dropped}, NULL, line_no) AS place"), "place")
     report_dropped(orders.where(is_dropped).count() if sizes is None else sizes.get(None, 0))
     return sizes
@@ -124,7 +127,7 @@ def order_star_tables(
     for kind, table in DIMENSION_TABLES.items():
         keys[table] = with_dense_keys(listed(tables, kind), kind, sizes[kind])
         if table in names:
-            star[table] = with_dense_keys(members(tables, kind), kind, sizes[kind])
+            star[table] = with_dense_keys(members(tables, kind, in_place=True), kind, sizes[kind])
     star["fct_orders"] = _numbered(tables, keys, sizes["order"])
     return {name: star[name] for name in names}
 

@@ -6,7 +6,7 @@ nulls included. It is the newest by when it happened, not by when it arrived.
 
 from pyspark.sql import DataFrame
 
-from feira.operators.dedupe import first_per_key
+from feira.operators.dedupe import first_in_place, first_per_key
 from feira.plans.cleaning import clean, normalised
 from feira.sources.schemas import NEWEST_FIRST, ORDER_VALUES
 from feira.sources.tables import Tables
@@ -29,4 +29,4 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 def latest_states(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Each order's newest message, else its first exported row, which has no ``update_id``."""
     rows = normalised(orders.unionByName(updates, allowMissingColumns=True), "orders")
-    return first_per_key(rows, ["order_id"], f"{NEWEST_FIRST}, line_no").select(*ORDER_STATE)
+    return first_in_place(rows, ["order_id"], f"{NEWEST_FIRST}, line_no").select(*ORDER_STATE)

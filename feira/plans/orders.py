@@ -67,7 +67,7 @@ def payment_totals(tables: Tables) -> DataFrame:
 def review_totals(tables: Tables) -> DataFrame:
     """Per order, its number of ``reviews`` and their ``review_points``."""
     totals = named(reviews="count(*)", review_points="sum(review_score)")
-    return clean(tables, "order_reviews").groupBy("order_id").agg(*totals)
+    return clean(tables, "order_reviews", in_place=True).groupBy("order_id").agg(*totals)
 
 
 def with_items(orders: DataFrame, tables: Tables) -> DataFrame:

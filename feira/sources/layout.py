@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feira.functions import quoted
-from feira.operators.sizes import broadcast_limit, input_bytes, shuffle_partitions
+from feira.operators.sizes import broadcast_limit, shuffle_partitions, table_bytes
 from feira.sources import files, scratch
 
 MONTH, DAY = "purchase_month", "purchase_date_key"
@@ -29,7 +29,7 @@ def write_table(rows: DataFrame, folder: str, key: Sequence[str] = ()) -> DataFr
     options = {"path": folder, "compression": "snappy", "partitionOverwriteMode": "static"}
     settings = {"format": "parquet", "mode": "overwrite", "partitionBy": months, **options}
 
-    if key and (size := input_bytes(rows)) > broadcast_limit(rows):
+    if key and (size := table_bytes(rows)) > broadcast_limit(rows):
         buckets = min(size // BUCKET_BYTES + 1, shuffle_partitions(rows))
         dealt = rows.repartition(*months, F.pmod(F.hash(*key), F.lit(buckets)))
         writer = dealt.write.bucketBy(buckets, *key).sortBy(*days, *key)
