@@ -154,7 +154,8 @@ def item_fact_incremental_merge(
 
 
 def _product_month(month: str) -> Column:
-    return F.expr(f"concat(product_key, ' ', {month})").alias("product_month")
+    """One number for a product and a ``yyyyMM`` month."""
+    return F.expr(f"1000000L * product_key + ({month})").alias("product_month")
 
 
 def _refresh_product_months(star: TableFolder, run_time: datetime) -> None:
@@ -175,5 +176,5 @@ def _refresh_customers(star: TableFolder, run_time: datetime) -> None:
     stale = star[STALE].select("customer_key")
     items = rows_matching(item_star_in(star).facts(), stale, "order_fact_key")
     wanted = SUMMARIES["fct_customer_summary"](items)
-    stored = star["fct_customer_summary"].join(stale.distinct(), "customer_key", "left_semi")
+    stored = rows_matching(star["fct_customer_summary"], stale, "customer_summary_key")
     merge_rows(star, "fct_customer_summary", "customer_summary_key", wanted, stored, run_time)

@@ -60,3 +60,11 @@ def split_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataF
     repeated = repeated_fingerprints(rows, key)
     alone, others = (join_sieve(rows, key, repeated, how) for how in ("left_anti", "left_semi"))
     return alone, others
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that equal one of ``keys`` in its columns, and as few others as is cheap."""
+    key = keys.columns
+    if not is_worth_sieving(rows) or rows.select(*key).dtypes != keys.dtypes:
+        return rows
+    return join_sieve(rows, key, fingerprints(keys, key), "left_semi")

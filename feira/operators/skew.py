@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.functions import quoted
+from feira.operators.sieve import sift
 from feira.operators.sizes import fits_broadcast, hash_if_small, shuffle_partitions
 
 # A column's hot values, each with the number of slices into which its rows are cut.
@@ -89,11 +90,12 @@ def salted_join(
 
 
 def rows_matching(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
-    """The rows whose key occurs in the one-column table ``keys``."""
+    """The rows whose key occurs in the one-column table ``keys``. Few others are shuffled."""
     (key,) = keys.columns
     if fits_broadcast(keys):
         return rows.join(keys, key, "left_semi")
-    return salted_join(rows, keys.distinct(), key, hot_values(rows, key), spread_by, "left_semi")
+    hot = hot_values(rows, key)
+    return salted_join(sift(rows, keys), keys.distinct(), key, hot, spread_by, "left_semi")
 
 
 def _slices(key: str, hot: HotKeys) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feira.operators.dedupe import first_in_place, first_per_key
+from feira.operators.skew import rows_matching
 from feira.plans.order_states import latest_states
 from feira.sources.tables import DataFolder
 from tests.comparing import assert_same_rows
@@ -81,3 +82,10 @@ def test_a_sieve_loses_no_first_row_however_full_it_is(frugal, keys):
     rows = rows.union(rows.where("line_no = 1999"))
     found, expected = (first(rows, ["key"]).collect() for first in (first_in_place, first_per_key))
     assert_same_rows(found, expected)
+
+
+def test_rows_that_match_no_key_are_not_shuffled(tables, shuffled):
+    ids = tables["orders"].where("line_no <= 100").select("order_id")
+    found = rows_matching(tables["order_items"], ids, "line_no")
+    assert shuffled(found.collect) < 1
+    assert sorted(row.line_no for row in found.collect()) == list(range(1, 101))
