@@ -1,6 +1,7 @@
 """What the incremental loads of both facts share: their members, and the orders to derive again."""
 
 import logging
+from collections import ChainMap
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.concurrency import for_each
 from feira.operators.merge import key_after, with_stamps
 from feira.operators.numbering import number_rows
+from feira.operators.sieve import sift
 from feira.operators.skew import rows_matching
 from feira.plans.cleaning import clean
 from feira.plans.dimensions import DIMENSION_TABLES, dimension, listed, members, surrogate_keys
 from feira.plans.history import as_current
 from feira.plans.order_states import latest_updates
 from feira.sources.schemas import EXPORTS, FEEDS, ORDER_VALUES
-from feira.sources.scratch import materialize
+from feira.sources.scratch import materialize, temporary_copies
 from feira.sources.tables import DataFolder, Tables
 from feira.sources.warehouse import TableFolder
 
@@ -56,7 +58,8 @@ def take_in_members(tables: Tables, star: TableFolder, run_time: datetime) -> No
         else:
             star.replace(table, with_stamps(dimension(tables, kind), run_time))
 
-    for_each(star.spark, DIMENSION_TABLES, take_in)
+    with temporary_copies():
+        for_each(star.spark, DIMENSION_TABLES, take_in)
 
 
 def updated_orders(updates: DataFrame, star: TableFolder) -> DataFrame:
@@ -70,7 +73,7 @@ def updated_orders(updates: DataFrame, star: TableFolder) -> DataFrame:
 
 def current_orders(tables: Tables, star: TableFolder) -> DataFrame:
     """Every cleaned order as exported, or as the newest message that the star has seen left it."""
-    exported = clean(tables, "orders")
+    exported = clean(tables, "orders", in_place=True)
     if NEWEST_MESSAGES not in star:
         return exported
     updated = _as_orders(star[NEWEST_MESSAGES])
@@ -97,11 +100,14 @@ def _add_newcomers(tables: Tables, star: TableFolder, kind: str, run_time: datet
     stored = star[table]
     if f"{kind}s" not in tables:
         return
-    if listed(tables, kind).join(stored, member_id, "left_anti").isEmpty():
+    unknown = listed(tables, kind).join(stored, member_id, "left_anti")
+    new_ids = materialize(unknown.select(member_id), "new_ids")
+    if new_ids.isEmpty():
         return
     has_keys_alone = kind == "product" and "product_category_name" not in stored.columns
-    exported = (listed if has_keys_alone else members)(tables, kind)
-    newcomers = exported.join(stored, member_id, "left_anti")
+    candidates = ChainMap({f"{kind}s": sift(tables[f"{kind}s"], new_ids)}, tables)
+    exported = (listed if has_keys_alone else members)(candidates, kind)
+    newcomers = exported.join(sift(stored, new_ids), member_id, "left_anti")
     keyed = number_rows(newcomers, key, order_by=[key], first=key_after(stored, key))
     star.upsert(table, with_stamps(as_current(keyed, run_time), run_time))
 

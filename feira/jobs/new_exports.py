@@ -14,6 +14,7 @@ from feira.jobs.increments import current_orders
 from feira.jobs.item_merge import complete_stars, merge_into_facts
 from feira.jobs.load import invalid_references
 from feira.operators.merge import action_at, with_created_at, with_stamps
+from feira.operators.sieve import sift
 from feira.operators.skew import rows_matching
 from feira.operators.stacking import stack
 from feira.plans.calendars import purchase_dates
@@ -81,7 +82,8 @@ def append_records(delivery: Tables, staging: Lake, run_time: datetime, table: s
         return
     place = ["line_no"] if "line_no" in rows.columns else list(export.primary_key)
     own_id = F.struct(*(F.expr(f"nullif(string({name}), '')") for name in export.primary_key))
-    joined = rows.join(staging[table].select(*place, own_id.alias("_staged")), place, "left")
+    staged = sift(staging[table], rows.select(*place)).select(*place, own_id.alias("_staged"))
+    joined = rows.join(staged, place, "left")
     clash = F.raise_error(f"A line number of {table} has already been staged with another id.")
     is_new = F.when(F.isnull("_staged"), True).when(own_id == F.col("_staged"), False)
     staging.append(table, joined.where(is_new.otherwise(clash)).select(rows.columns))
@@ -98,8 +100,8 @@ def _affected_orders(delivery: Tables, staging: Lake, star: TableFolder) -> Data
         rows_matching(rows, delivery[f"{kind}s"].select(f"{kind}_id"), "line_no")
         for kind, rows in referring.items()
     ]
-    ids = stack(rows.select("order_id") for rows in naming).distinct()
-    return orders.join(ids, "order_id", "left_semi")
+    ids = scratch.materialize(stack(rows.select("order_id") for rows in naming).distinct(), "ids")
+    return sift(orders, ids).join(ids, "order_id", "left_semi")
 
 
 def _loaded_orders(star: TableFolder, run_time: datetime) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feira.operators.dedupe import first_per_key
+from feira.operators.dedupe import first_in_place, first_per_key
 from feira.operators.sizes import fits_broadcast
 from feira.sources import files, layout
 
@@ -170,7 +170,9 @@ class StoredTable:
         return self._bucketed[current]
 
     def _winners(self, candidates: DataFrame) -> DataFrame:
-        winners = first_per_key(candidates, self.key, self.precedence or "change DESC NULLS LAST")
+        expects_repeats = self.precedence or len(self._pending_changes()) > 1
+        first = first_per_key if expects_repeats else first_in_place
+        winners = first(candidates, self.key, self.precedence or "change DESC NULLS LAST")
         return winners.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "change")
 
     def _snapshots(self) -> list[Snapshot]:

@@ -8,9 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from feira.jobs import DEFAULT_RUN_TIME
+from feira.jobs.new_exports import append_records
 from feira.operators.dedupe import first_in_place, first_per_key
 from feira.operators.skew import rows_matching
 from feira.plans.order_states import latest_states
+from feira.sources.lake import Lake
 from feira.sources.tables import DataFolder
 from tests.comparing import assert_same_rows
 from tests.shops import customer, deliver, item, order, product, review, seller
@@ -89,3 +92,15 @@ def test_rows_that_match_no_key_are_not_shuffled(tables, shuffled):
     found = rows_matching(tables["order_items"], ids, "line_no")
     assert shuffled(found.collect) < 1
     assert sorted(row.line_no for row in found.collect()) == list(range(1, 101))
+
+
+def test_a_delivery_is_appended_without_shuffling_the_staged_records(frugal, tables, shuffled):
+    staging, items = Lake(frugal), tables["order_items"]
+
+    def append(condition: str) -> None:
+        delivery = {"order_items": items.where(condition)}
+        append_records(delivery, staging, DEFAULT_RUN_TIME, "order_items")
+
+    append("line_no % 50 > 0")
+    assert shuffled(lambda: append("line_no % 50 + order_item_id <= 2")) < 0.5
+    assert staging["order_items"].count() == ROWS
