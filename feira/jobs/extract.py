@@ -14,12 +14,13 @@ from feira.concurrency import attempt_together
 from feira.jobs import DEFAULT_RUN_TIME, require_count
 from feira.operators.dedupe import first_with_copies
 from feira.operators.merge import with_created_at
+from feira.operators.sieve import is_worth_sieving, split_repeats
 from feira.plans.cleaning import with_types
 from feira.reporting import observe_sums, report_frame
 from feira.sources.csv_files import read_csv
 from feira.sources.export_files import export_paths
 from feira.sources.schemas import EXPORTS
-from feira.sources.scratch import temporary_copies
+from feira.sources.scratch import materialize, temporary_copies
 from feira.sources.stored_table import Snapshot
 from feira.sources.warehouse import SourceFolder
 
@@ -66,7 +67,11 @@ def extract_tables(
 
     def parse(table: str) -> tuple[Snapshot, Extracted]:
         paths = export_paths(sources.spark, csv_dir, table, file_names)
-        typed = _typed_rows(read_csv(sources.spark, paths, EXPORTS[table].schema), table)
+        exported = read_csv(sources.spark, paths, EXPORTS[table].schema)
+        if table in DEDUPLICATED and is_worth_sieving(exported):
+            # A sieve scans its rows three times, which is cheaper from a copy than from text.
+            exported = materialize(exported, table)
+        typed = _typed_rows(exported, table)
         seen = Observation()
         rows = observe_sums(typed, seen, read="_copies", kept="1", invalid="_invalid_times")
         stamped = with_created_at(rows.drop("_copies", "_invalid_times"), run_time)
@@ -125,6 +130,10 @@ def _typed_rows(exported: DataFrame, table: str) -> DataFrame:
         .transform(with_types, table)
         .withColumn("_invalid_times", F.expr(f"_invalid_times - ({filled_times})"))
     )
-    if table in DEDUPLICATED:
+    if table not in DEDUPLICATED:
+        return rows.withColumn("_copies", F.lit(1))
+    if not is_worth_sieving(exported):
         return first_with_copies(rows, export.primary_key)
-    return rows.withColumn("_copies", F.lit(1))
+    alone, others = split_repeats(rows, export.primary_key)
+    firsts = first_with_copies(others, export.primary_key)
+    return alone.withColumn("_copies", F.lit(1)).unionByName(firsts)

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feira.jobs import DEFAULT_RUN_TIME
+from feira.jobs.extract import source_rows
 from feira.jobs.new_exports import append_records
 from feira.operators.dedupe import first_in_place, first_per_key
 from feira.operators.skew import rows_matching
 from feira.plans.order_states import latest_states
 from feira.sources.lake import Lake
+from feira.sources.stored_table import StoredTable
 from feira.sources.tables import DataFolder
 from tests.comparing import assert_same_rows
 from tests.shops import customer, deliver, item, order, product, review, seller
@@ -104,3 +106,10 @@ def test_a_delivery_is_appended_without_shuffling_the_staged_records(frugal, tab
     append("line_no % 50 > 0")
     assert shuffled(lambda: append("line_no % 50 + order_item_id <= 2")) < 0.5
     assert staging["order_items"].count() == ROWS
+
+
+def test_extracted_ids_are_not_shuffled_and_are_stored_compressed(frugal, tables, shuffled, target):
+    table = StoredTable(frugal, target)
+    rows = source_rows(tables["customers"], "customers", DEFAULT_RUN_TIME)
+    assert shuffled(lambda: table.replace(rows)) < 0.5
+    assert table.size_in_bytes() < 0.7 * ID_COLUMN_BYTES and table.read().count() == ROWS
