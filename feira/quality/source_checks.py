@@ -1,11 +1,20 @@
 """What a relational database would have refused in the source tables."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feira.concurrency import for_each
 from feira.functions import named
+from feira.operators.sieve import (
+    fingerprints,
+    is_worth_sieving,
+    join_sieve,
+    repeated_fingerprints,
+    sift,
+)
 from feira.operators.skew import hot_keys, rows_matching, salted_join
 from feira.operators.stacking import stack_labelled
 from feira.plans.cleaning import exported_columns
@@ -102,6 +111,9 @@ def _violations(tables: Tables, name: str) -> DataFrame:
     # A position is a number, so no two keys are spelled alike. A null id stays null.
     own = named(own_key=" || ' ' || ".join([*position, own_id]), too_long=" OR ".join(too_long))
     rows = rows.select("line_no", *references.values(), *own)
+    rows = rows.withColumn("null_key", F.isnull("own_key"))
+    if is_worth_sieving(tables[name]):
+        rows = materialize(_suspects(rows, tables, references), "suspects")
     hot = hot_keys(rows, "own_key", *references.values())
 
     repeated = (
@@ -111,14 +123,37 @@ def _violations(tables: Tables, name: str) -> DataFrame:
     )
     rows = salted_join(rows, repeated, "own_key", hot["own_key"], "line_no", "left")
     rules = {
-        "null_key": "own_key IS NULL",
+        "null_key": "null_key",
         "repeated_key": "line_no > first_line",
         "too_long": "too_long",
     }
     for parent, key in references.items():
-        known = tables[parent].selectExpr(key, f"true AS in_{parent}").distinct()
+        ids = sift(tables[parent], rows.select(key))
+        known = ids.selectExpr(key, f"true AS in_{parent}").distinct()
         rows = salted_join(rows, known, key, hot[key], "line_no", "left")
         rules[f"unknown_{key.removesuffix('_id')}"] = f"{key} IS NOT NULL AND in_{parent} IS NULL"
 
     flags = ", ".join(f"if({is_broken}, '{rule}', NULL)" for rule, is_broken in rules.items())
     return rows.selectExpr("line_no", f"explode(array({flags})) AS rule").where("rule IS NOT NULL")
+
+
+def _suspects(rows: DataFrame, tables: Tables, references: Mapping[str, str]) -> DataFrame:
+    """Every row that breaks a rule or shares its key, and a few others.
+
+    No row is shuffled to find them, just fingerprints and the distinct ids of each reference.
+    A key that is beyond doubt comes back as null, so that it is not carried any further.
+    """
+    doubtful = {"own_key": repeated_fingerprints(rows, ["own_key"])}
+    for parent, key in references.items():
+        used, known = (side.select(key).dropna().distinct() for side in (rows, tables[parent]))
+        doubtful[key] = fingerprints(used.join(known, key, "left_anti"), [key])
+
+    marked = rows.withColumn("_suspect", F.expr("null_key OR too_long"))
+    for key, prints in doubtful.items():
+        marked = (
+            join_sieve(marked, [key], prints, "left")
+            .withColumn(key, F.expr(f"if(_caught, {key}, NULL)"))
+            .withColumn("_suspect", F.expr("_suspect OR _caught"))
+            .drop("_caught")
+        )
+    return marked.where("_suspect").drop("_suspect")

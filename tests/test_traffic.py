@@ -14,10 +14,11 @@ from feira.jobs.new_exports import append_records
 from feira.operators.dedupe import first_in_place, first_per_key
 from feira.operators.skew import rows_matching
 from feira.plans.order_states import latest_states
+from feira.quality.source_checks import source_constraint_violations
 from feira.sources.lake import Lake
 from feira.sources.stored_table import StoredTable
 from feira.sources.tables import DataFolder
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, specified
 from tests.shops import customer, deliver, item, order, product, review, seller
 
 ROWS = 2_000
@@ -113,3 +114,13 @@ def test_extracted_ids_are_not_shuffled_and_are_stored_compressed(frugal, tables
     rows = source_rows(tables["customers"], "customers", DEFAULT_RUN_TIME)
     assert shuffled(lambda: table.replace(rows)) < 0.5
     assert table.size_in_bytes() < 0.7 * ID_COLUMN_BYTES and table.read().count() == ROWS
+
+
+def test_the_constraint_audit_shuffles_only_both_sides_of_each_reference(frugal, tables, shuffled):
+    found = []
+
+    def audit() -> None:
+        found.extend(source_constraint_violations(frugal, tables.root).collect())
+
+    assert shuffled(audit) < 14
+    assert_same_rows(found, specified("source_constraint_violations", tables.root))
