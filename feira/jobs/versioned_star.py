@@ -15,9 +15,10 @@ from feira.jobs.history import update_history
 from feira.jobs.item_merge import merge_rows
 from feira.jobs.item_star import fill_calendar, standard_calendar
 from feira.operators.merge import with_stamps
-from feira.operators.skew import hot_keys, salted_join
+from feira.operators.skew import hot_keys, hot_values, salted_join
 from feira.operators.stacking import row_counts
 from feira.operators.temporal import as_of_join
+from feira.plans.dimensions import listed
 from feira.plans.history import HISTORIES
 from feira.plans.item_fact import ITEM_FACT_COLUMNS, sold_items
 from feira.plans.stars import VERSIONED_FACT
@@ -54,8 +55,8 @@ def item_star_with_history(
             for kind, history in HISTORIES.items()
         }
         steps["days"] = partial(fill_calendar, star, standard_calendar(spark, tables), run_time)
-        steps["items"] = partial(_items_with_ids, tables)
-        items = _under_version_keys(run_together(spark, steps)["items"], star)
+        steps["items"] = partial(_provisional_items, tables)
+        items = _under_version_keys(run_together(spark, steps)["items"], tables, star)
         if VERSIONED_FACT in star:
             merge_rows(
                 star, VERSIONED_FACT, "order_fact_key", items, star[VERSIONED_FACT], run_time
@@ -66,19 +67,25 @@ def item_star_with_history(
     return _resolved_items(star)
 
 
-def _items_with_ids(tables: Tables) -> DataFrame:
-    also = (PURCHASE, *(history.member_id for history in HISTORIES.values()))
-    return materialize(sold_items(tables, {}, reviews=True, payments=True, also=also), "items")
+def _provisional_items(tables: Tables) -> DataFrame:
+    """The items under their members' provisional keys, which are far shorter than their ids."""
+    items = sold_items(tables, {}, reviews=True, payments=True, also=[PURCHASE])
+    return materialize(items.withColumn("_item", F.monotonically_increasing_id()), "items")
 
 
-def _under_version_keys(items: DataFrame, star: Tables) -> DataFrame:
-    hot = hot_keys(items, *(history.member_id for history in HISTORIES.values()))
-    for history in HISTORIES.values():
+def _under_version_keys(items: DataFrame, tables: Tables, star: Tables) -> DataFrame:
+    """Only an item's number, member and time enter a timeline. Its measures are shuffled once."""
+    keys = [history.key for history in HISTORIES.values()]
+    hot, keyed = hot_keys(items, *keys), items.drop(*keys)
+    for kind, history in HISTORIES.items():
         member, key = history.member_id, history.key
-        versions = star[history.table].select(member, "valid_from", key)
-        matched = as_of_join(items, versions, member, PURCHASE, hot[member])
-        items = matched.withColumn(key, F.col("version")[key]).drop(member, "version", "latest")
-    return items.select(*ITEM_FACT_COLUMNS, month_key(PURCHASE).alias(MONTH))
+        stored = star[history.table].select(member, "valid_from", key)
+        exported = listed(tables, kind).withColumnRenamed(key, "_member")
+        versions = salted_join(stored, exported, member, hot_values(stored, member), key)
+        sales = items.selectExpr("_item", f"{key} AS _member", PURCHASE)
+        matched = as_of_join(sales, versions.drop(member), "_member", PURCHASE, hot[key])
+        keyed = keyed.join(matched.select("_item", f"version.{key}").hint("merge"), "_item")
+    return keyed.select(*ITEM_FACT_COLUMNS, month_key(PURCHASE).alias(MONTH))
 
 
 def _require_sound_versions(star: Tables) -> None:

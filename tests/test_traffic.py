@@ -11,14 +11,16 @@ from pyspark.sql import SparkSession
 from feira.jobs import DEFAULT_RUN_TIME
 from feira.jobs.extract import source_rows
 from feira.jobs.new_exports import append_records
+from feira.jobs.versioned_star import item_star_with_history
 from feira.operators.dedupe import first_in_place, first_per_key
 from feira.operators.skew import rows_matching
+from feira.operators.temporal import as_of_join
 from feira.plans.order_states import latest_states
 from feira.quality.source_checks import source_constraint_violations
 from feira.sources.lake import Lake
 from feira.sources.stored_table import StoredTable
 from feira.sources.tables import DataFolder
-from tests.comparing import assert_same_rows, specified
+from tests.comparing import assert_as_specified, assert_same_rows, specified
 from tests.shops import customer, deliver, item, order, product, review, seller
 
 ROWS = 2_000
@@ -124,3 +126,16 @@ def test_the_constraint_audit_shuffles_only_both_sides_of_each_reference(frugal,
 
     assert shuffled(audit) < 14
     assert_same_rows(found, specified("source_constraint_violations", tables.root))
+
+
+def test_no_id_or_measure_of_an_item_enters_a_timeline(frugal, odd_shop, monkeypatch):
+    carried = []
+
+    def recording_join(events, *arguments):
+        carried.append([kind for _, kind in events.dtypes])
+        return as_of_join(events, *arguments)
+
+    monkeypatch.setattr("feira.jobs.versioned_star.as_of_join", recording_join)
+    result = item_star_with_history(frugal, odd_shop)
+    assert carried == 3 * [["bigint", "bigint", "timestamp_ntz"]]
+    assert_as_specified(result, "item_star_with_history", odd_shop)
