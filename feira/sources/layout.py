@@ -18,11 +18,22 @@ from feira.sources import files, scratch
 MONTH, DAY = "purchase_month", "purchase_date_key"
 BUCKET_BYTES = 128 * 1024 * 1024
 
+# A table is dealt anew once it needs this many times its buckets, or has this many files in each.
+MAX_GROWTH = 2
+MAX_FILES_PER_BUCKET = 4
+
 
 def write_table(
-    rows: DataFrame, folder: str, key: Sequence[str] = (), codec: str | None = None
+    rows: DataFrame,
+    folder: str,
+    key: Sequence[str] = (),
+    codec: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Replace an earlier write in the folder by these rows, and open the result."""
+    """Replace an earlier write in the folder by these rows, and open the result.
+
+    Rows that already lie in so many ``buckets`` are written from where they are.
+    """
     spark = rows.sparkSession
     files.require_replaceable(spark, folder, "parquet", partition=MONTH)
     months, days = ([name] if name in rows.columns else [] for name in (MONTH, DAY))
@@ -33,10 +44,11 @@ def write_table(
     options = {"path": folder, "compression": codec, "partitionOverwriteMode": "static"}
     settings = {"format": "parquet", "mode": "overwrite", "partitionBy": months, **options}
 
-    if key and (size := table_bytes(rows)) > broadcast_limit(rows):
-        buckets = min(size // BUCKET_BYTES + 1, shuffle_partitions(rows))
-        dealt = rows.repartition(*months, F.pmod(F.hash(*key), F.lit(buckets)))
-        writer = dealt.write.bucketBy(buckets, *key).sortBy(*days, *key)
+    if key and not buckets and table_bytes(rows) > broadcast_limit(rows):
+        buckets = _buckets_needed(rows)
+        rows = in_buckets(rows, key, buckets)
+    if buckets:
+        writer = rows.write.bucketBy(buckets, *key).sortBy(*days, *key)
         writer.saveAsTable(scratch.new_table_name(spark), **settings)
         files.create_marker(spark, files.join(folder, f"_buckets_{buckets}"))
     else:
@@ -49,6 +61,23 @@ def write_table(
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def in_buckets(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
+    """Bring the rows of each file of a bucketed table into one task."""
+    months = [MONTH] if MONTH in rows.columns else []
+    return rows.repartition(*months, F.pmod(F.hash(*key), F.lit(buckets)))
+
+
+def buckets_to_keep(rows: DataFrame, folder: str) -> int | None:
+    """The number of a folder's buckets, if it has any and they still suit its table's new rows."""
+    spark = rows.sparkSession
+    buckets = _stored_buckets(spark, folder)
+    if not buckets or _buckets_needed(rows) > MAX_GROWTH * buckets:
+        return None
+    places = files.join(folder, f"{MONTH}=*") if _has_months(spark, folder) else folder
+    most = MAX_FILES_PER_BUCKET * buckets * files.count_matching(spark, places)
+    return buckets if files.count_matching(spark, files.join(places, "*.parquet")) < most else None
+
+
 def has_files(spark: SparkSession, folder: str) -> bool:
     plain = files.count_matching(spark, files.join(folder, "*.parquet"))
     return plain > 0 or _has_months(spark, folder)
@@ -57,8 +86,8 @@ def has_files(spark: SparkSession, folder: str) -> bool:
 def with_buckets(rows: DataFrame, folder: str, key: Sequence[str]) -> DataFrame:
     """A folder's rows opened once more, so that Spark knows of their buckets if they have any."""
     spark = rows.sparkSession
-    for marker in files.matching(spark, files.join(folder, "_buckets_*")):
-        name, count = scratch.new_table_name(spark), marker.rsplit("_", 1)[1]
+    if count := _stored_buckets(spark, folder):
+        name = scratch.new_table_name(spark)
         buckets = f"CLUSTERED BY ({', '.join(key)}) INTO {count} BUCKETS"
         _create_table(spark, name, folder, rows.schema, buckets)
         return spark.table(name)
@@ -90,6 +119,15 @@ def point_catalog_at(spark: SparkSession, name: str, folder: str, schema: Struct
     spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
 
 
+def _buckets_needed(rows: DataFrame) -> int:
+    return min(table_bytes(rows) // BUCKET_BYTES + 1, shuffle_partitions(rows))
+
+
+def _stored_buckets(spark: SparkSession, folder: str) -> int | None:
+    markers = files.matching(spark, files.join(folder, "_buckets_*"))
+    return int(markers[0].rsplit("_", 1)[1]) if markers else None
+
+
 def _has_months(spark: SparkSession, folder: str) -> bool:
     return files.count_matching(spark, files.join(folder, f"{MONTH}=*")) > 0
 

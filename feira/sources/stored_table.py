@@ -84,13 +84,17 @@ class StoredTable:
         """Make ``rows`` the table's contents. They may be computed from :meth:`read`."""
         self.commit(self.prepare(rows))
 
-    def prepare(self, rows: DataFrame) -> Snapshot:
-        """Write the next snapshot, which no reader sees until it is committed."""
+    def prepare(self, rows: DataFrame, buckets: int | None = None) -> Snapshot:
+        """Write the next snapshot, which no reader sees until it is committed.
+
+        Rows that already lie in so many ``buckets`` are not shuffled.
+        """
         version, current_folder = max(self._snapshots(), default=(-1, None))
         in_use = {current_folder, *self._publications().values()}
         folders = (files.join(self.path, letter) for letter in ascii_lowercase)
         prepared = Snapshot(version + 1, next(folder for folder in folders if folder not in in_use))
-        self._opened = {prepared: layout.write_table(rows, prepared.folder, self.key)}
+        written = layout.write_table(rows, prepared.folder, self.key, buckets=buckets)
+        self._opened = {prepared: written}
         return prepared
 
     def commit(self, prepared: Snapshot) -> None:
@@ -137,14 +141,21 @@ class StoredTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the pending changes into a new snapshot."""
-        if self._pending_changes():
-            self.replace(self.read())
+        """Fold the pending changes into a new snapshot.
+
+        While the table's buckets still suit it, only the changes are shuffled.
+        """
+        if not self._pending_changes():
+            return
+        rows = self.read()
+        if buckets := layout.buckets_to_keep(rows, self.snapshot_path()):
+            rows = self._with_changes(self.snapshot(), buckets)
+        self.commit(self.prepare(rows, buckets))
 
     def size_in_bytes(self) -> int:
         return files.size_in_bytes(self.spark, self.snapshot_path()) + self._changes_size()
 
-    def _with_changes(self, snapshot: DataFrame) -> DataFrame:
+    def _with_changes(self, snapshot: DataFrame, buckets: int | None = None) -> DataFrame:
         numbers = self._pending_changes()
         if not numbers:
             return snapshot
@@ -160,7 +171,10 @@ class StoredTable:
             rivals = snapshot.join(changed_keys, self.key, "left_semi")
             changes = changes.unionByName(rivals, allowMissingColumns=True)
         untouched = snapshot.join(changed_keys, self.key, "left_anti")
-        return self._winners(changes).unionByName(untouched)
+        winners = self._winners(changes)
+        if buckets:
+            winners = layout.in_buckets(winners, self.key, buckets)
+        return winners.unionByName(untouched)
 
     def _bucketed_snapshot(self) -> DataFrame:
         current = self._current()

@@ -139,3 +139,14 @@ def test_no_id_or_measure_of_an_item_enters_a_timeline(frugal, odd_shop, monkeyp
     result = item_star_with_history(frugal, odd_shop)
     assert carried == 3 * [["bigint", "bigint", "timestamp_ntz"]]
     assert_as_specified(result, "item_star_with_history", odd_shop)
+
+
+def test_folding_changes_in_shuffles_only_them(frugal, tables, shuffled, target):
+    table, items = StoredTable(frugal, target, ["order_id"]), tables["order_items"]
+    table.replace(items)
+    for last in (10, 20):
+        changed = items.where(f"line_no <= {last}")
+        table.upsert(changed.withColumn("price", changed["freight_value"]))
+        assert shuffled(table.compact) < 0.5
+        assert table.snapshot().where("price = freight_value").count() == last
+        assert table.lookup(items).count() == table.snapshot().count() == ROWS
