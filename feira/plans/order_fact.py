@@ -5,6 +5,7 @@ each item its own.
 """
 
 import logging
+from collections import ChainMap
 from collections.abc import Collection
 from functools import partial
 
@@ -17,7 +18,7 @@ from feira.functions.times import month_key
 from feira.operators.numbering import BlockSizes, block_sizes, rank_along
 from feira.operators.skew import SPREAD_NULLS, hot_keys, hot_values, salted_join
 from feira.plans.calendars import order_star_dates, purchase_dates, purchase_span
-from feira.plans.cleaning import clean
+from feira.plans.cleaning import clean, with_types
 from feira.plans.dimensions import DIMENSION_TABLES, count_members, listed, members, with_dense_keys
 from feira.plans.orders import timed_orders, with_items, with_payments, with_review_score
 from feira.sources.layout import MONTH
@@ -71,11 +72,15 @@ def orders_with_members(tables: Tables, dimensions: Tables, *totals: str) -> Dat
     for key, values in hot_keys(tables["order_items"], "product_id", "seller_id").items():
         hot[key] = values | SPREAD_NULLS
 
-    orders = measured_orders(tables, *totals)
-    for kind, table in DIMENSION_TABLES.items():
-        keys = dimensions[table].select(f"{kind}_id", f"{kind}_key")
-        orders = salted_join(orders, keys, f"{kind}_id", hot[f"{kind}_id"], "order_id", "left")
-    return orders
+    def with_key(rows: DataFrame, kind: str, spread_by: str = "order_id") -> DataFrame:
+        keys = dimensions[DIMENSION_TABLES[kind]].select(f"{kind}_id", f"{kind}_key")
+        return salted_join(rows, keys, f"{kind}_id", hot[f"{kind}_id"], spread_by, "left")
+
+    # Each id gives way to its short key as early as it can: the customer's before an order has its
+    # totals, and the seller's, which is the likelier to need no shuffle, before the product's.
+    matched = with_key(with_types(tables["orders"], "orders"), "customer", spread_by="line_no")
+    orders = measured_orders(ChainMap({"orders": matched}, tables), *totals)
+    return with_key(with_key(orders, "seller"), "product")
 
 
 def keyed_orders(tables: Tables, dimensions: Tables) -> DataFrame:

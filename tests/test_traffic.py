@@ -15,6 +15,8 @@ from feira.jobs.versioned_star import item_star_with_history
 from feira.operators.dedupe import first_in_place, first_per_key
 from feira.operators.skew import rows_matching
 from feira.operators.temporal import as_of_join
+from feira.plans.dimensions import DIMENSION_TABLES, listed
+from feira.plans.order_fact import orders_with_members
 from feira.plans.order_states import latest_states
 from feira.quality.source_checks import source_constraint_violations
 from feira.sources.lake import Lake
@@ -150,3 +152,13 @@ def test_folding_changes_in_shuffles_only_them(frugal, tables, shuffled, target)
         assert shuffled(table.compact) < 0.5
         assert table.snapshot().where("price = freight_value").count() == last
         assert table.lookup(items).count() == table.snapshot().count() == ROWS
+
+
+def test_an_order_meets_its_customer_before_it_carries_its_items_ids(tables, shuffled):
+    dimensions = {table: listed(tables, kind) for kind, table in DIMENSION_TABLES.items()}
+    keys = orders_with_members(tables, dimensions, "items").select(
+        "order_id", "customer_key", "product_key", "seller_key"
+    )
+    assert shuffled(keys.collect) < 17
+    expected = [(long_id("o", key - 1), key, key, key) for key in range(1, ROWS + 1)]
+    assert_same_rows(keys.collect(), expected)
