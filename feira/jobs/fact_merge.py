@@ -11,6 +11,7 @@ from feira.jobs import DEFAULT_RUN_TIME
 from feira.jobs.increments import (
     delivery_over,
     holds_rows,
+    members_named_in,
     take_in_members,
     updated_orders,
     with_children,
@@ -63,7 +64,7 @@ def merge_order_fact(
     }
     next_key = run_together(star.spark, steps)["next_key"]
 
-    derived = materialize(keyed_orders(sources, star), "derived_orders")
+    derived = materialize(keyed_orders(sources, members_named_in(sources, star)), "derived_orders")
     report_dropped(derived.where(LACKS_A_REQUIRED_KEY).count())
     wanted = derived.where(f"NOT ({LACKS_A_REQUIRED_KEY})")
     stored = star.table("fct_orders").lookup(orders)

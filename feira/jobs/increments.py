@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 # Each order's newest message of all deliveries so far, since a feed need not keep old ones.
 NEWEST_MESSAGES = "order_messages"
 
+COMMENTS = ("review_comment_title", "review_comment_message")
+
 
 def delivery_over(spark: SparkSession, data_dir: str, staging_dir: str | None) -> Tables:
     """A delivery's feeds, with the source tables from which its orders can be derived again.
@@ -81,20 +83,35 @@ def current_orders(tables: Tables, star: TableFolder) -> DataFrame:
 
 
 def with_children(orders: DataFrame, tables: Tables) -> dict[str, DataFrame]:
-    """Source tables of just these orders, and the items, payments and reviews that bear on them."""
+    """Source tables of just these orders, and the items, payments and reviews that bear on them.
+
+    Those come without their times and comments, which no fact holds.
+    """
 
     def children(name: str) -> DataFrame:
-        rows = rows_matching(tables[name], orders.select("order_id"), spread_by="line_no")
+        exported = tables[name].drop(*EXPORTS[name].times, *COMMENTS)
+        rows = rows_matching(exported, orders.select("order_id"), spread_by="line_no")
         if name == "order_reviews":
             # Whether a review counts depends on all rows with its id, also those of other orders.
             review_ids = materialize(rows.select("review_id"), "review_ids")
-            rows = rows_matching(tables[name], review_ids, spread_by="line_no")
+            rows = rows_matching(exported, review_ids, spread_by="line_no")
         return materialize(rows, name)
 
     names = ("order_items", "order_payments", "order_reviews")
     return {"orders": orders} | for_each(orders.sparkSession, names, children)
 
 
+def members_named_in(sources: Tables, star: Tables) -> Tables:
+    """The star, its members narrowed to about the ids and keys that these orders and items need."""
+
+    def narrowed(kind: str) -> DataFrame:
+        naming = sources["orders" if kind == "customer" else "order_items"]
+        keys = star[DIMENSION_TABLES[kind]].select(f"{kind}_id", f"{kind}_key")
+        return sift(keys, naming.select(f"{kind}_id"))
+
+    return ChainMap({table: narrowed(kind) for kind, table in DIMENSION_TABLES.items()}, star)
+
+
 def _add_newcomers(tables: Tables, star: TableFolder, kind: str, run_time: datetime) -> None:
     table, member_id, key = DIMENSION_TABLES[kind], f"{kind}_id", f"{kind}_key"
     stored = star[table]

@@ -12,6 +12,7 @@ from feira.jobs.fact_merge import merge_order_fact, store_first_order_fact
 from feira.jobs.increments import (
     delivery_over,
     holds_rows,
+    members_named_in,
     take_in_members,
     updated_orders,
     with_children,
@@ -65,9 +66,9 @@ def merge_item_fact(sources: Tables, star: TableFolder, run_time: datetime) -> N
 
     ``sources`` holds just those orders and their children.
     """
-    ids = sources["orders"].select("order_id")
+    ids, members = sources["orders"].select("order_id"), members_named_in(sources, star)
     steps = {
-        "wanted": lambda: materialize(stored_item_fact(sources, star), "derived_items"),
+        "wanted": lambda: materialize(stored_item_fact(sources, members), "derived_items"),
         "stored": lambda: materialize(
             rows_matching(star["fct_order_items"], ids, "order_fact_key"), "stored_items"
         ),

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from feira.jobs import DEFAULT_RUN_TIME
 from feira.jobs.extract import source_rows
+from feira.jobs.increments import members_named_in, with_children
 from feira.jobs.new_exports import append_records
 from feira.jobs.versioned_star import item_star_with_history
 from feira.operators.dedupe import first_in_place, first_per_key
@@ -22,7 +23,7 @@ from feira.quality.source_checks import source_constraint_violations
 from feira.sources.lake import Lake
 from feira.sources.stored_table import StoredTable
 from feira.sources.tables import DataFolder
-from tests.comparing import assert_as_specified, assert_same_rows, specified
+from tests.comparing import assert_as_specified, assert_same_rows, by_key, specified
 from tests.shops import customer, deliver, item, order, product, review, seller
 
 ROWS = 2_000
@@ -162,3 +163,14 @@ def test_an_order_meets_its_customer_before_it_carries_its_items_ids(tables, shu
     assert shuffled(keys.collect) < 17
     expected = [(long_id("o", key - 1), key, key, key) for key in range(1, ROWS + 1)]
     assert_same_rows(keys.collect(), expected)
+
+
+def test_a_merge_takes_only_the_members_and_columns_that_it_needs(tables):
+    sources = with_children(tables["orders"].where("line_no <= 100"), tables)
+    assert sources["order_reviews"].drop("line_no", "review_id", "order_id").columns == [
+        "review_score"
+    ]
+    star = {table: listed(tables, kind) for kind, table in DIMENSION_TABLES.items()}
+    for kind, table in DIMENSION_TABLES.items():
+        keys = by_key(members_named_in(sources, star)[table], f"{kind}_key", f"{kind}_id")
+        assert keys.keys() >= set(range(1, 101)) and len(keys) < 200
