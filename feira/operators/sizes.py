@@ -30,6 +30,11 @@ def broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def split_bytes(rows: DataFrame) -> int:
+    """How much of a file one task scans."""
+    return rows.sparkSession._jconf.filesMaxPartitionBytes()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feira.functions import quoted
-from feira.operators.sizes import broadcast_limit, shuffle_partitions, table_bytes
+from feira.operators.sizes import broadcast_limit, shuffle_partitions, split_bytes, table_bytes
 from feira.sources import files, scratch
 
 MONTH, DAY = "purchase_month", "purchase_date_key"
 BUCKET_BYTES = 128 * 1024 * 1024
 
+# Without months, one task sorts a whole bucket, whose rows take several times their Parquet size.
+BUCKETS_PER_SPLIT = 8
+
 # A table is dealt anew once it needs this many times its buckets, or has this many files in each.
 MAX_GROWTH = 2
 MAX_FILES_PER_BUCKET = 4
@@ -63,8 +66,9 @@ def write_table(
 
 def in_buckets(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
     """Bring the rows of each file of a bucketed table into one task."""
-    months = [MONTH] if MONTH in rows.columns else []
-    return rows.repartition(*months, F.pmod(F.hash(*key), F.lit(buckets)))
+    if MONTH in rows.columns:
+        return rows.repartition(MONTH, F.pmod(F.hash(*key), F.lit(buckets)))
+    return rows.repartition(buckets, *key)
 
 
 def buckets_to_keep(rows: DataFrame, folder: str) -> int | None:
@@ -120,7 +124,8 @@ def point_catalog_at(spark: SparkSession, name: str, folder: str, schema: Struct
 
 
 def _buckets_needed(rows: DataFrame) -> int:
-    return min(table_bytes(rows) // BUCKET_BYTES + 1, shuffle_partitions(rows))
+    share = BUCKET_BYTES if MONTH in rows.columns else split_bytes(rows) / BUCKETS_PER_SPLIT
+    return min(int(table_bytes(rows) / share) + 1, shuffle_partitions(rows))
 
 
 def _stored_buckets(spark: SparkSession, folder: str) -> int | None:

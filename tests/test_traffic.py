@@ -174,3 +174,11 @@ def test_a_merge_takes_only_the_members_and_columns_that_it_needs(tables):
     for kind, table in DIMENSION_TABLES.items():
         keys = by_key(members_named_in(sources, star)[table], f"{kind}_key", f"{kind}_id")
         assert keys.keys() >= set(range(1, 101)) and len(keys) < 200
+
+
+def test_a_dimension_of_one_file_split_is_written_by_several_equal_tasks(frugal, tables, target):
+    table = StoredTable(frugal, target, ["line_no"])
+    table.replace(tables["customers"])
+    parts = table.snapshot().groupBy("_metadata.file_name").count().collect()
+    tasks = {name.split("-")[1] for name, _ in parts}
+    assert len(tasks) == len(parts) > 1 and max(rows for _, rows in parts) < 0.6 * ROWS
