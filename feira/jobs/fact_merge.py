@@ -37,6 +37,7 @@ MERGED_MEASURES = (
 )
 
 
+@temporary_copies()
 def store_first_order_fact(tables: Tables, star: TableFolder, run_time: datetime) -> None:
     """Store the exported orders and their days under the star's members, unless it has orders."""
     if not holds_rows(star, "fct_orders"):

@@ -75,6 +75,7 @@ def stored_item_fact(tables: Tables, star: Tables) -> DataFrame:
     return item_fact(tables, keys).selectExpr("*", f"int(purchase_date_key DIV 100) AS {MONTH}")
 
 
+@temporary_copies()
 def store_item_star(tables: Tables, warehouse: TableFolder, run_time: datetime) -> None:
     """Replace the eight tables, and fail if a key of the fact is missing from its dimension.
 

@@ -8,12 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from feira.catalog import ENTRY_POINTS
+from feira.concurrency import for_each
 from feira.jobs import DEFAULT_RUN_TIME
 from feira.jobs.extract import source_rows
 from feira.jobs.increments import members_named_in, with_children
 from feira.jobs.new_exports import append_records
 from feira.jobs.versioned_star import item_star_with_history
 from feira.operators.dedupe import first_in_place, first_per_key
+from feira.operators.numbering import block_sizes, rank_along
 from feira.operators.skew import rows_matching
 from feira.operators.temporal import as_of_join
 from feira.plans.dimensions import DIMENSION_TABLES, listed
@@ -182,3 +185,31 @@ def test_a_dimension_of_one_file_split_is_written_by_several_equal_tasks(frugal,
     parts = table.snapshot().groupBy("_metadata.file_name").count().collect()
     tasks = {name.split("-")[1] for name, _ in parts}
     assert len(tasks) == len(parts) > 1 and max(rows for _, rows in parts) < 0.6 * ROWS
+
+
+def test_rows_get_their_dense_keys_without_being_shuffled(tables, shuffled):
+    spaced = "(line_no - 900) * 2 + (line_no DIV 500 - 1) * 5000000"
+    rows = tables["customers"].selectExpr("line_no", "customer_id", f"{spaced} AS place")
+    ranked = rank_along(rows, "key", "place", block_sizes(rows, "place"))
+    assert shuffled(ranked.collect) < 0.1
+    assert by_key(ranked, "key", "line_no") == {key: key for key in range(1, ROWS + 1)}
+
+
+def test_repeated_line_numbers_still_get_keys_of_their_own(frugal):
+    rows = frugal.range(ROWS).selectExpr("id DIV 2 AS line_no")
+    ranked = rank_along(rows, "key", "line_no", block_sizes(rows, "line_no"))
+    assert by_key(ranked, "key", "line_no") == {at + 1: at // 2 for at in range(ROWS)}
+
+
+def test_sieves_and_bitmaps_change_no_result_on_odd_rows(frugal, odd_shop):
+    def compare(job: str) -> None:
+        assert_as_specified(ENTRY_POINTS[job](frugal, odd_shop), job, odd_shop)
+
+    jobs = (
+        "build_order_star",
+        "daily_incremental_load",
+        "fct_orders_incremental_merge",
+        "fct_order_items",
+        "source_constraint_violations",
+    )
+    for_each(frugal, jobs, compare)
