@@ -10,11 +10,14 @@ from feira.concurrency import for_each
 from feira.operators.merge import key_after, with_stamps
 from feira.operators.numbering import number_rows
 from feira.operators.sieve import sift
+from feira.operators.sizes import fits_broadcast
 from feira.operators.skew import rows_matching
-from feira.plans.cleaning import clean
+from feira.plans.cleaning import clean, with_types
 from feira.plans.dimensions import DIMENSION_TABLES, dimension, listed, members, surrogate_keys
 from feira.plans.history import as_current
+from feira.plans.order_fact import member_keys, with_item_members
 from feira.plans.order_states import latest_updates
+from feira.plans.orders import with_customer
 from feira.sources.schemas import EXPORTS, FEEDS, ORDER_VALUES
 from feira.sources.scratch import materialize, temporary_copies
 from feira.sources.tables import DataFolder, Tables
@@ -106,12 +109,36 @@ def members_named_in(sources: Tables, star: Tables) -> Tables:
 
     def narrowed(kind: str) -> DataFrame:
         naming = sources["orders" if kind == "customer" else "order_items"]
-        keys = star[DIMENSION_TABLES[kind]].select(f"{kind}_id", f"{kind}_key")
-        return sift(keys, naming.select(f"{kind}_id"))
+        keys = member_keys(star, kind)
+        return keys if f"{kind}_key" in naming.columns else sift(keys, naming.select(f"{kind}_id"))
 
     return ChainMap({table: narrowed(kind) for kind, table in DIMENSION_TABLES.items()}, star)
 
 
+def under_member_keys(tables: Tables, star: Tables) -> Tables:
+    """The source tables with keys in place of member ids, looked up once for both facts.
+
+    A table whose members can all be broadcast stays as it is, as its lookups shuffle nothing.
+    """
+    kinds = {"orders": ["customer"], "order_items": ["product", "seller"]}
+
+    def keyed(table: str) -> DataFrame:
+        rows, export = tables[table], EXPORTS[table]
+        rows = rows.select(*(name for name in export.schema.names if name in rows.columns))
+        if table == "orders":
+            rows = with_customer(with_types(rows, table), member_keys(star, "customer"), tables)
+        else:
+            rows = with_item_members(rows.drop(*export.times), star, tables, spread_by="line_no")
+        return materialize(rows.drop(*(f"{kind}_id" for kind in kinds[table])), f"keyed_{table}")
+
+    def needs_shuffle(table: str) -> bool:
+        return not all(fits_broadcast(member_keys(star, kind)) for kind in kinds[table])
+
+    spark = tables["orders"].sparkSession
+    shuffled = [table for table in kinds if needs_shuffle(table)]
+    return ChainMap(for_each(spark, shuffled, keyed), tables) if shuffled else tables
+
+
 def _add_newcomers(tables: Tables, star: TableFolder, kind: str, run_time: datetime) -> None:
     table, member_id, key = DIMENSION_TABLES[kind], f"{kind}_id", f"{kind}_key"
     stored = star[table]

@@ -14,6 +14,7 @@ from feira.jobs.increments import (
     holds_rows,
     members_named_in,
     take_in_members,
+    under_member_keys,
     updated_orders,
     with_children,
 )
@@ -53,11 +54,13 @@ def complete_stars(tables: Tables, star: TableFolder, run_time: datetime) -> boo
     """Store the members and facts that a folder lacks. True if it had a fact to merge into."""
     had_a_fact = holds_rows(star, "fct_orders") or holds_rows(star, "fct_order_items")
     take_in_members(tables, star, run_time)
-    steps = {
-        "orders": partial(store_first_order_fact, tables, star, run_time),
-        "items": partial(store_first_item_fact, tables, star, run_time),
-    }
-    run_together(star.spark, steps)
+    with temporary_copies():
+        sources = tables if had_a_fact else under_member_keys(tables, star)
+        steps = {
+            "orders": partial(store_first_order_fact, sources, star, run_time),
+            "items": partial(store_first_item_fact, sources, star, run_time),
+        }
+        run_together(star.spark, steps)
     return had_a_fact
 
 
@@ -96,6 +99,8 @@ def merge_into_facts(
 ) -> None:
     """Bring every fact that the star holds up to date with these states of some orders."""
     sources = with_children(orders, tables)
+    if "fct_orders" in star and "fct_order_items" in star:
+        sources = under_member_keys(sources, members_named_in(sources, star))
     merges = {
         "fct_orders": partial(merge_order_fact, sources, star, run_time, number_by),
         "fct_order_items": partial(merge_item_fact, sources, star, run_time),

@@ -15,7 +15,13 @@ from feira.operators.dedupe import first_per_key
 from feira.operators.skew import hot_keys, salted_join
 from feira.plans.cleaning import clean
 from feira.plans.dimensions import DIMENSION_TABLES, listed, surrogate_keys
-from feira.plans.orders import admitted_orders, payment_totals, with_rating, with_totals
+from feira.plans.orders import (
+    admitted_orders,
+    payment_totals,
+    unkeyed_kinds,
+    with_rating,
+    with_totals,
+)
 from feira.sources.tables import DataFolder, Tables
 
 DATE_KEYS = {
@@ -62,7 +68,8 @@ def sold_items(
     ``reviews`` adds ``review_score`` and ``payments`` adds ``payment_value``, which leaves only
     the fact's own columns and those named in ``also``.
     """
-    hot = hot_keys(tables["order_items"], "order_id", "product_id", "seller_id")
+    kinds = unkeyed_kinds(tables["order_items"])
+    hot = hot_keys(tables["order_items"], "order_id", *(f"{kind}_id" for kind in kinds))
 
     def known(kind: str) -> DataFrame:
         return dimensions[kind] if kind in dimensions else listed(tables, kind)
@@ -70,7 +77,7 @@ def sold_items(
     # Members are looked up before repeats are dropped, here and for the orders. So the shuffle by
     # order is the last one, and serves the deduplication, the joins and all later work per order.
     items = clean(tables, "order_items")
-    for kind in ("seller", "product"):
+    for kind in kinds:
         items = salted_join(items, known(kind), f"{kind}_id", hot[f"{kind}_id"], "line_no", "left")
     if not hot["order_id"]:
         items = items.repartition("order_id")

@@ -16,11 +16,18 @@ from feira.concurrency import run_together
 from feira.functions.orders import PURCHASE
 from feira.functions.times import month_key
 from feira.operators.numbering import BlockSizes, block_sizes, rank_along
-from feira.operators.skew import SPREAD_NULLS, hot_keys, hot_values, salted_join
+from feira.operators.skew import SPREAD_NULLS, hot_keys, salted_join
 from feira.plans.calendars import order_star_dates, purchase_dates, purchase_span
 from feira.plans.cleaning import clean, with_types
 from feira.plans.dimensions import DIMENSION_TABLES, count_members, listed, members, with_dense_keys
-from feira.plans.orders import timed_orders, with_items, with_payments, with_review_score
+from feira.plans.orders import (
+    timed_orders,
+    unkeyed_kinds,
+    with_customer,
+    with_items,
+    with_payments,
+    with_review_score,
+)
 from feira.sources.layout import MONTH
 from feira.sources.tables import DataFolder, Tables
 
@@ -67,20 +74,28 @@ def measured_orders(tables: Tables, *totals: str) -> DataFrame:
 
 def orders_with_members(tables: Tables, dimensions: Tables, *totals: str) -> DataFrame:
     """Every cleaned order with the named totals and its three member keys, null if not found."""
-    hot = hot_keys(tables["orders"], "customer_id")
-    # Orders without items have no product or seller, however many they are.
-    for key, values in hot_keys(tables["order_items"], "product_id", "seller_id").items():
-        hot[key] = values | SPREAD_NULLS
-
-    def with_key(rows: DataFrame, kind: str, spread_by: str = "order_id") -> DataFrame:
-        keys = dimensions[DIMENSION_TABLES[kind]].select(f"{kind}_id", f"{kind}_key")
-        return salted_join(rows, keys, f"{kind}_id", hot[f"{kind}_id"], spread_by, "left")
-
-    # Each id gives way to its short key as early as it can: the customer's before an order has its
-    # totals, and the seller's, which is the likelier to need no shuffle, before the product's.
-    matched = with_key(with_types(tables["orders"], "orders"), "customer", spread_by="line_no")
+    # Each id gives way to its short key as early as it can: the customer's before the totals come.
+    customers = member_keys(dimensions, "customer")
+    matched = with_customer(with_types(tables["orders"], "orders"), customers, tables)
     orders = measured_orders(ChainMap({"orders": matched}, tables), *totals)
-    return with_key(with_key(orders, "seller"), "product")
+    return with_item_members(orders, dimensions, tables, spread_by="order_id")
+
+
+def member_keys(dimensions: Tables, kind: str) -> DataFrame:
+    return dimensions[DIMENSION_TABLES[kind]].select(f"{kind}_id", f"{kind}_key")
+
+
+def with_item_members(
+    rows: DataFrame, dimensions: Tables, tables: Tables, spread_by: str
+) -> DataFrame:
+    """Add the keys of each row's seller and product, null if unknown, unless items bring them."""
+    kinds = unkeyed_kinds(tables["order_items"])
+    hot = hot_keys(tables["order_items"], *(f"{kind}_id" for kind in kinds)) if kinds else {}
+    for kind in kinds:
+        # Orders without items have no product or seller, however many they are.
+        keys, spread = member_keys(dimensions, kind), hot[f"{kind}_id"] | SPREAD_NULLS
+        rows = salted_join(rows, keys, f"{kind}_id", spread, spread_by, "left")
+    return rows
 
 
 def keyed_orders(tables: Tables, dimensions: Tables) -> DataFrame:
@@ -98,10 +113,8 @@ def report_dropped(count: int) -> None:
 
 def count_orders(tables: Tables, customers: DataFrame) -> BlockSizes:
     """What it takes to number the fact, found without any of the orders' children."""
-    hot = hot_values(tables["orders"], "customer_id")
     keys = customers.select("customer_id", "customer_key")
-    cleaned = clean(tables, "orders", in_place=True)
-    orders = salted_join(cleaned, keys, "customer_id", hot, "line_no", "left")
+    orders = with_customer(clean(tables, "orders", in_place=True), keys, tables)
     is_dropped = f"customer_key IS NULL OR {PURCHASE} IS NULL"
     sizes = block_sizes(orders.selectExpr(f"if({is_dropped}, NULL, line_no) AS place"), "place")
     report_dropped(orders.where(is_dropped).count() if sizes is None else sizes.counts.get(None, 0))

@@ -28,11 +28,22 @@ def accepted(orders: DataFrame, customers: DataFrame, tables: Tables) -> DataFra
     return salted_join(dated, customers, "customer_id", hot, spread_by="order_id")
 
 
+def with_customer(orders: DataFrame, customers: DataFrame, tables: Tables) -> DataFrame:
+    """Add each order's customer, null if unknown, unless the orders already have its key."""
+    if "customer_key" in orders.columns:
+        return orders
+    hot = hot_values(tables["orders"], "customer_id")
+    return salted_join(orders, customers, "customer_id", hot, "line_no", "left")
+
+
+def unkeyed_kinds(items: DataFrame) -> list[str]:
+    """The members whose keys the items lack. The seller, likelier to need no shuffle, is first."""
+    return [kind for kind in ("seller", "product") if f"{kind}_key" not in items.columns]
+
+
 def admitted_orders(tables: Tables, customers: DataFrame) -> DataFrame:
     """The same orders as :func:`accepted` gives, but partitioned by order, not by customer."""
-    exported = with_types(tables["orders"], "orders")
-    hot = hot_values(exported, "customer_id")
-    matched = salted_join(exported, customers, "customer_id", hot, "line_no", "left")
+    matched = with_customer(with_types(tables["orders"], "orders"), customers, tables)
     admitted = f"{PURCHASE} IS NOT NULL AND customer_key IS NOT NULL"
     return timed_orders({"orders": matched}).where(admitted)
 
@@ -44,14 +55,15 @@ def with_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
 
 def item_totals(tables: Tables) -> DataFrame:
     """Per order, the sums over its usable items, and the product and seller of the first."""
+    items = clean(tables, "order_items")
+    members = ("product_id", "seller_id", "product_key", "seller_key")
     totals = named(
         items_count="count(*)",
         total_items_price=money_sum("price"),
         total_freight=money_sum("freight_value"),
-        product_id="min_by(product_id, line_no)",
-        seller_id="min_by(seller_id, line_no)",
+        **{name: f"min_by({name}, line_no)" for name in members if name in items.columns},
     )
-    return clean(tables, "order_items").groupBy("order_id").agg(*totals)
+    return items.groupBy("order_id").agg(*totals)
 
 
 def payment_totals(tables: Tables) -> DataFrame:

@@ -12,11 +12,13 @@ from feira.catalog import ENTRY_POINTS
 from feira.concurrency import for_each
 from feira.jobs import DEFAULT_RUN_TIME
 from feira.jobs.extract import source_rows
-from feira.jobs.increments import members_named_in, with_children
+from feira.jobs.increments import members_named_in, take_in_members, with_children
+from feira.jobs.item_merge import complete_stars
 from feira.jobs.new_exports import append_records
 from feira.jobs.versioned_star import item_star_with_history
 from feira.operators.dedupe import first_in_place, first_per_key
 from feira.operators.numbering import block_sizes, rank_along
+from feira.operators.sizes import hash_if_small
 from feira.operators.skew import rows_matching
 from feira.operators.temporal import as_of_join
 from feira.plans.dimensions import DIMENSION_TABLES, listed
@@ -26,6 +28,7 @@ from feira.quality.source_checks import source_constraint_violations
 from feira.sources.lake import Lake
 from feira.sources.stored_table import StoredTable
 from feira.sources.tables import DataFolder
+from feira.sources.warehouse import TableFolder
 from tests.comparing import assert_as_specified, assert_same_rows, by_key, specified
 from tests.shops import customer, deliver, item, order, product, review, seller
 
@@ -98,6 +101,22 @@ def test_a_sieve_loses_no_first_row_however_full_it_is(frugal, keys):
     assert_same_rows(found, expected)
 
 
+def test_both_facts_share_one_lookup_of_each_kind_of_member(strained, odd_shop, monkeypatch):
+    sources, star, joined = DataFolder(strained, odd_shop), TableFolder(strained, None), []
+
+    def recording_hint(members):
+        joined.extend(name for name in members.columns if len(members.columns) == 2)
+        return hash_if_small(members)
+
+    take_in_members(sources, star, DEFAULT_RUN_TIME)
+    monkeypatch.setattr("feira.operators.skew.hash_if_small", recording_hint)
+    complete_stars(sources, star, DEFAULT_RUN_TIME)
+    assert [joined.count(f"{kind}_id") for kind in DIMENSION_TABLES] == [1, 1, 1]
+    for fact in ("fct_orders", "fct_order_items"):
+        alone = ENTRY_POINTS[fact](strained, odd_shop)
+        assert_same_rows(star[fact].select(alone.columns).collect(), alone.collect())
+
+
 def test_rows_that_match_no_key_are_not_shuffled(tables, shuffled):
     ids = tables["orders"].where("line_no <= 100").select("order_id")
     found = rows_matching(tables["order_items"], ids, "line_no")
