@@ -11,7 +11,7 @@ from feira.operators.merge import key_after, with_stamps
 from feira.operators.numbering import number_rows
 from feira.operators.sieve import sift
 from feira.operators.sizes import fits_broadcast
-from feira.operators.skew import rows_matching
+from feira.operators.skew import candidate_rows
 from feira.plans.cleaning import clean, with_types
 from feira.plans.dimensions import DIMENSION_TABLES, dimension, listed, members, surrogate_keys
 from feira.plans.history import as_current
@@ -88,16 +88,17 @@ def current_orders(tables: Tables, star: TableFolder) -> DataFrame:
 def with_children(orders: DataFrame, tables: Tables) -> dict[str, DataFrame]:
     """Source tables of just these orders, and the items, payments and reviews that bear on them.
 
-    Those come without their times and comments, which no fact holds.
+    Those come without their times and comments, which no fact holds. A few children of other orders
+    may be among them, which the facts drop when they join them to these orders.
     """
 
     def children(name: str) -> DataFrame:
         exported = tables[name].drop(*EXPORTS[name].times, *COMMENTS)
-        rows = rows_matching(exported, orders.select("order_id"), spread_by="line_no")
+        rows = candidate_rows(exported, orders.select("order_id"), spread_by="line_no")
         if name == "order_reviews":
             # Whether a review counts depends on all rows with its id, also those of other orders.
             review_ids = materialize(rows.select("review_id"), "review_ids")
-            rows = rows_matching(exported, review_ids, spread_by="line_no")
+            rows = candidate_rows(exported, review_ids, spread_by="line_no")
         return materialize(rows, name)
 
     names = ("order_items", "order_payments", "order_reviews")

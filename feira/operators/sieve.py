@@ -19,12 +19,20 @@ SLOT_BYTES = 16
 BIT_SHIFTS = (0, 6, 12)
 SLOT_SHIFT = 18
 
+# Up to this many keys in a slot, a sieve catches no more than about 6% of the other rows.
+KEYS_PER_SLOT = 10
+
 
 def is_worth_sieving(rows: DataFrame) -> bool:
     """False for a small table, and in a session that allows no broadcast."""
     return broadcast_limit(rows) >= SLOT_BYTES and not fits_broadcast(rows)
 
 
+def fits_sieve(keys: DataFrame) -> bool:
+    """Whether a sieve of these keys catches few other rows. This counts them."""
+    return keys.count() <= KEYS_PER_SLOT * (broadcast_limit(keys) // SLOT_BYTES)
+
+
 def fingerprints(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """A hash of each row's key. Equal keys of the same types have the same one, null included."""
     return rows.select(F.xxhash64(*key).alias("_print"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.functions import quoted
-from feira.operators.sieve import sift
+from feira.operators.sieve import fits_sieve, is_worth_sieving, sift
 from feira.operators.sizes import fits_broadcast, hash_if_small, shuffle_partitions
 
 # A column's hot values, each with the number of slices into which its rows are cut.
@@ -98,6 +98,16 @@ def rows_matching(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame
     return salted_join(sift(rows, keys), keys.distinct(), key, hot, spread_by, "left_semi")
 
 
+def candidate_rows(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+    """:func:`rows_matching` and maybe a few others, for callers that join exactly later on.
+
+    No row is shuffled while the keys fit a sieve.
+    """
+    if not fits_broadcast(keys) and is_worth_sieving(rows) and fits_sieve(keys):
+        return sift(rows, keys)
+    return rows_matching(rows, keys, spread_by)
+
+
 def _slices(key: str, hot: HotKeys) -> Column:
     """A row's number of slices, which is 1 unless its key is hot."""
     tiers = (

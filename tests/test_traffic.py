@@ -136,6 +136,14 @@ def test_a_delivery_is_appended_without_shuffling_the_staged_records(frugal, tab
     assert staging["order_items"].count() == ROWS
 
 
+def test_the_children_of_changed_orders_are_found_without_being_shuffled(tables, shuffled):
+    orders, sources = tables["orders"].where("line_no <= 500"), {}
+    assert shuffled(lambda: sources.update(with_children(orders, tables))) < 0.2
+    for name in ("order_items", "order_reviews"):
+        lines = [row.line_no for row in sources[name].collect()]
+        assert set(lines) >= set(range(1, 501)) and len(lines) == len(set(lines)) < 600
+
+
 def test_extracted_ids_are_not_shuffled_and_are_stored_compressed(frugal, tables, shuffled, target):
     table = StoredTable(frugal, target)
     rows = source_rows(tables["customers"], "customers", DEFAULT_RUN_TIME)
